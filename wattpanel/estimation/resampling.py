@@ -24,6 +24,7 @@ from wattpanel.scratch import materialize
 
 UNITS_PER_BLOCK = 512
 _DRAWS_PER_BATCH = 64
+_SUMS = "sums array<double>"
 
 
 def bootstrap_slopes(
@@ -36,14 +37,10 @@ def bootstrap_slopes(
     """
     cells, (term,) = regression.cells, regression.terms
     by, periods = list(cells.by), np.array(cells.periods)
-    n_units = max((fit.n_units for fit in regression.fits.values()), default=0)
-    n_blocks = max(math.ceil(n_units / units_per_block), 1)
-    frame = cells.frame.selectExpr(
-        *by, "unit", "period", "w", f"{term}_within AS x", "y_within AS y",
-        f"pmod(xxhash64(unit), {n_blocks}) AS block",
-    )
+    frame, n_blocks = _in_blocks(regression, units_per_block)
+    blocks = frame.groupBy(*by, "block")
     sizes = defaultdict(lambda: np.zeros(n_blocks, dtype=int))
-    for *model, block, n in collect_summary(frame.groupBy(*by, "block").agg(F.count_distinct("unit"))):
+    for *model, block, n in collect_summary(blocks.agg(F.count_distinct("unit"))):
         sizes[tuple(model)][block] = n
     floors = {model: EXPLAINED * regression.variation(model, term) for model in sizes}
 
@@ -52,7 +49,8 @@ def bootstrap_slopes(
         size, total = sizes[model][number], sizes[model].sum()
         split = np.random.default_rng([seed, 0]).multinomial(total, sizes[model] / total, n_draws)
         random = np.random.default_rng([seed, number + 1])
-        sums = random.multinomial(split[:, number], [1 / size] * size) @ _unit_pieces(block, periods)
+        picks = random.multinomial(split[:, number], [1 / size] * size)
+        sums = picks @ _unit_pieces(block, periods)
         firsts = range(0, n_draws, _DRAWS_PER_BATCH)
         return pd.DataFrame([(*model, i, sums[i : i + _DRAWS_PER_BATCH].ravel()) for i in firsts])
 
@@ -63,14 +61,36 @@ def bootstrap_slopes(
         return pd.DataFrame([(*model, first + i, xy[i] / xx[i]) for i in usable])
 
     return (
-        frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *by, "block")
-        .groupBy(*by, "block")
-        .applyInPandas(draw_block, cells.model_schema("first_draw int, sums array<double>"))
+        blocks.applyInPandas(draw_block, cells.model_schema(f"first_draw int, {_SUMS}"))
         .groupBy(*by, "first_draw")
         .applyInPandas(solve_draws, cells.model_schema("draw int, slope double"))
     )
 
 
+def jackknife_slopes(regression: Regression, units_per_block: int = UNITS_PER_BLOCK) -> DataFrame:
+    """The exact `slope` of each model without each `unit`; null if it is then not identified."""
+    cells, (term,) = regression.cells, regression.terms
+    periods = np.array(cells.periods)
+    blocks = _in_blocks(regression, units_per_block)[0].groupBy(*cells.by, "block")
+    floors = {model: EXPLAINED * regression.variation(model, term) for model in regression.moments}
+
+    def sum_block(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([(*key[:-1], _unit_pieces(block, periods).sum(axis=0))])
+
+    totals = defaultdict(float)
+    for row in collect_summary(blocks.applyInPandas(sum_block, cells.model_schema(_SUMS))):
+        totals[cells.model_of(row)] += np.array(row.sums)
+
+    def leave_out(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        model = key[:-1]
+        xx, xy = _partial_out_periods(totals[model] - _unit_pieces(block, periods), len(periods))
+        slopes = np.divide(xy, xx, out=np.full(len(xx), np.nan), where=xx > floors[model])
+        return pd.DataFrame([(*model, *pair) for pair in zip(np.unique(block["unit"]), slopes)])
+
+    schema = cells.frame.select(*cells.by, "unit", F.lit(None).cast("double").alias("slope")).schema
+    return blocks.applyInPandas(leave_out, schema)
+
+
 def permutation_slopes(
     regression: Regression, exposure: str, timing: str, n_draws: int, seed: int = 0
 ) -> DataFrame:
@@ -125,7 +145,20 @@ def permutation_slopes(
     )
 
 
-def _dot(left, right):
+def _in_blocks(regression: Regression, units_per_block: int) -> tuple[DataFrame, int]:
+    """The absorbed cells with their units hashed into blocks, and the number of blocks."""
+    cells, (term,) = regression.cells, regression.terms
+    n_units = max((fit.n_units for fit in regression.fits.values()), default=0)
+    n_blocks = max(math.ceil(n_units / units_per_block), 1)
+    frame = cells.frame.selectExpr(
+        *cells.by, "unit", "period", "w", f"{term}_within AS x", "y_within AS y",
+        f"pmod(xxhash64(unit), {n_blocks}) AS block",
+    )
+    parallelism = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(parallelism, *cells.by, "block"), n_blocks
+
+
+def _dot(left: Column, right: Column) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
 
 

@@ -21,6 +21,19 @@ from wattpanel.sources.tables import Tables
 SWITCH_YEARS = 2
 
 
+def with_exposure_group(stored: DataFrame, county: str, n_groups: int) -> DataFrame:
+    """Add `exposure_group`: 0 without shale, else from 1 by the county's rank. Ties share one."""
+    level = F.when(F.col("shale_index") > 0, F.round("shale_index", 9))
+    rows = stored.withColumn("level", level)
+    exposed = rows.where("level IS NOT NULL")
+    levels = exposed.groupBy("level").agg(F.count_distinct(county).alias("n"))
+    groups = running_totals(levels, [], ["level"], "n").selectExpr(
+        "level", f"int(ceil({n_groups:d} * running / overall)) AS exposure_group"
+    )
+    grouped = lookup(rows, groups, ["level"], bounded_by=[stored])
+    return grouped.fillna({"exposure_group": 0}).drop("level")
+
+
 @job
 def fuel_mix_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the capacity of every source by county, state and nation, with its yearly share."""
@@ -75,17 +88,9 @@ def coal_to_gas_switches(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def exposure_group_trends(spark: SparkSession, data_dir: str, n_groups: int = 4) -> DataFrame:
     """Give yearly mean capacity for counties without shale (group 0) and by quartile of it."""
-    panel = load_panel(Tables(spark, data_dir)).where("shale_index IS NOT NULL")
-    level = F.when(F.col("shale_index") > 0, F.round("shale_index", 9))
-    panel = materialize(panel.withColumn("level", level))
-    exposed = panel.where("level IS NOT NULL")
-    levels = exposed.groupBy("level").agg(F.count_distinct("fips_5").alias("n"))
-    groups = running_totals(levels, [], ["level"], "n").selectExpr(
-        "level", f"int(ceil({n_groups:d} * running / overall)) AS exposure_group"
-    )
+    panel = materialize(load_panel(Tables(spark, data_dir)).where("shale_index IS NOT NULL"))
     return (
-        lookup(panel, groups, ["level"], bounded_by=[panel])
-        .fillna({"exposure_group": 0})
+        with_exposure_group(panel, "fips_5", n_groups)
         .groupBy("exposure_group", "year")
         .agg(
             F.count("*").alias("n_counties"),

@@ -6,13 +6,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattpanel.estimation.heterogeneity import calibration, cross_fitted_effects
+from wattpanel.estimation.ols import two_way_regression
 from wattpanel.estimation.quantile import quantile_effects
 from wattpanel.functions.numbers import normalize_id
+from wattpanel.operators.aggregates import total
 from wattpanel.operators.joins import lookup
+from wattpanel.plans.descriptives import with_exposure_group
 from wattpanel.plans.design import CUTOFF_YEAR, OUTCOMES, SOURCE_NAMES, megawatts
+from wattpanel.plans.enrichment import online_years
 from wattpanel.plans.panels import PANEL_KEY, load_analysis_rows
-from wattpanel.plans.prediction import online_years
-from wattpanel.plans.study import SLOPE_COLUMNS, TREATMENT, outcome_records
+from wattpanel.plans.study import (
+    SLOPE_COLUMNS,
+    TERMS,
+    TREATMENT,
+    county_year_cells,
+    outcome_records,
+    plant_cells,
+    store_model_columns,
+    treatment_regression,
+)
 from wattpanel.registry import job
 from wattpanel.scratch import materialize
 from wattpanel.sources.outputs import Outputs
@@ -73,6 +85,48 @@ def quantile_did(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def dose_response_did(spark: SparkSession, data_dir: str, n_groups: int = 4) -> DataFrame:
+    """Estimate a separate effect for each quartile of shale potential against no shale.
+
+    The main regression takes the effect to grow in step with the index; this shows whether it does.
+    """
+    cells = plant_cells(spark, data_dir)
+    cells = cells.transform(lambda frame: materialize(with_exposure_group(frame, "unit", n_groups)))
+    terms = {
+        f"group_{group}": F.expr(f"IF(exposure_group = {group}, post, 0)")
+        for group in range(1, n_groups + 1)
+    }
+    estimates = two_way_regression(cells.with_columns(**terms), list(terms)).estimates()
+    group = F.substring_index("term", "_", -1).cast("int")
+    return estimates.select("outcome", group.alias("exposure_group"), *SLOPE_COLUMNS)
+
+
+@job
+def entry_exit_did(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the county-level effect among plants that stayed, entered and left.
+
+    A plant `stayed` if it filed on both sides of the cutoff, `entered` if only from it on, and
+    `left` if only before. The three slopes of an outcome add up to that of the county study.
+    """
+    rows = store_model_columns(load_analysis_rows(Tables(spark, data_dir)), "facilid")
+    margin = F.when(F.min("post") == 1, "entered").when(F.max("post") == 0, "left")
+    plants = rows.groupBy("facilid").agg(margin.otherwise("stayed").alias("margin"))
+    parts = {
+        f"{outcome}:{name}": total(F.when(F.col("margin") == name, F.col(outcome)))
+        for outcome in OUTCOMES
+        for name in ("stayed", "entered", "left")
+    }
+    panel = (
+        lookup(rows, plants, ["facilid"])
+        .groupBy(*PANEL_KEY, *TERMS)
+        .agg(*[value.alias(name) for name, value in parts.items()])
+    )
+    estimates = treatment_regression(county_year_cells(panel, list(parts))).estimates()
+    name = F.split("outcome", ":")
+    return estimates.select(name[0].alias("outcome"), name[1].alias("margin"), *SLOPE_COLUMNS)
+
+
 @job
 def effect_heterogeneity(
     spark: SparkSession, data_dir: str, out_dir: str | None = None

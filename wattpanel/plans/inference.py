@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattpanel.estimation.records import cluster_score_sums, record_residuals
-from wattpanel.estimation.resampling import bootstrap_slopes, permutation_slopes
+from wattpanel.estimation.resampling import bootstrap_slopes, jackknife_slopes, permutation_slopes
 from wattpanel.functions.codes import state_of
 from wattpanel.functions.numbers import normalize_id
 from wattpanel.operators.small import collect_summary
@@ -108,3 +108,23 @@ def exposure_permutation_test(
         .groupBy("outcome", "coef")
         .agg(F.lit(n_draws).alias("n_draws"), pval.alias("pval"))
     )
+
+
+@job
+def county_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each main effect moves when a single county is left out.
+
+    `shift_in_se` is that move in standard errors; a county near 1 carries the result alone.
+    """
+    regression = treatment_regression(plant_cells(spark, data_dir))
+    return (
+        jackknife_slopes(regression)
+        .join(regression.estimates(), "outcome")
+        .selectExpr(
+            "outcome",
+            "unit AS fips_5",
+            "slope AS coef_without",
+            "slope - coef AS coef_change",
+            "try_divide(slope - coef, se) AS shift_in_se",
+        )
+    )

@@ -51,6 +51,16 @@ def require_capacities(filings: DataFrame) -> DataFrame:
     return require_columns(filings, needed, "the capacity filings")
 
 
+def with_study_variables(df: DataFrame, cutoff: int = CUTOFF_YEAR) -> DataFrame:
+    """Add renewable capacity and the treatment to rows with capacities, scores and a year."""
+    derived = {
+        "cap_re": F.col("cap_wind") + F.col("cap_solar"),
+        "shale_raw": F.col(SCORE_SUM),
+        "shale_index": log_index(SCORE_SUM),
+    }
+    return with_treatment(df.withColumns(derived), cutoff)
+
+
 def build_panel(
     scored: DataFrame, cutoff: int = CUTOFF_YEAR, pool_as: str | None = None
 ) -> DataFrame:
@@ -66,13 +76,13 @@ def build_panel(
         sums={name: name for name in CAPACITY_SOURCES},
         maxima={name: name for name in (SCORE_SUM, SCORE_MAX)},
     )
-    return _with_study_variables(panel, cutoff)
+    return with_study_variables(panel, cutoff)
 
 
 def build_analysis_rows(scored: DataFrame, cutoff: int = CUTOFF_YEAR) -> DataFrame:
     """Scored filings that have a county, with numeric capacities. Other columns pass through."""
     coded = _with_capacities(scored).withColumn("fips_5", standardize_code(scored, COUNTY_CODE))
-    return _with_study_variables(coded.dropna(subset=[COUNTY_CODE]), cutoff)
+    return with_study_variables(coded.dropna(subset=[COUNTY_CODE]), cutoff)
 
 
 def load_panel(tables: Tables) -> DataFrame:
@@ -169,12 +179,3 @@ def county_year_generation(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_capacities(scored: DataFrame) -> DataFrame:
     parsed = {name: megawatts(source) for name, source in CAPACITY_SOURCES.items()}
     return require_capacities(scored).withColumns(parsed)
-
-
-def _with_study_variables(df: DataFrame, cutoff: int) -> DataFrame:
-    derived = {
-        "cap_re": F.col("cap_wind") + F.col("cap_solar"),
-        "shale_raw": F.col(SCORE_SUM),
-        "shale_index": log_index(SCORE_SUM),
-    }
-    return with_treatment(df.withColumns(derived), cutoff)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattpanel.estimation.logistic import area_under_roc, fit_logistic
-from wattpanel.functions.numbers import finite, normalize_id
+from wattpanel.functions.numbers import finite
 from wattpanel.operators.joins import lookup
 from wattpanel.plans.design import COAL, CUTOFF_YEAR, GAS
+from wattpanel.plans.enrichment import online_years
 from wattpanel.plans.filings import (
     GENERATION_KEY,
     capacity_by_source,
@@ -28,12 +29,6 @@ _SEASON = ["source_code", "month", "rated"]
 _KIND = ["source_code", "annual"]
 
 
-def online_years(locations: DataFrame) -> DataFrame:
-    """The earliest `online_year` that the register gives for each `facilid`."""
-    plants = locations.groupBy(normalize_id("plant_code").alias("facilid"))
-    return plants.agg(F.min("online_year").cast("bigint").alias("online_year"))
-
-
 def with_capacity_months(filings: DataFrame, capacity: DataFrame) -> DataFrame:
     """Add `exposure`, the megawatt-months behind each generation filing, and whether it is `rated`.
 

@@ -34,15 +34,17 @@ def write_csv(
     writer.csv(path, quoteAll=quote_all, emptyValue="", lineSep="\n")
 
 
-def read_csv_as_text(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+def read_csv_as_text(
+    spark: SparkSession, path: str, multi_line: bool = True, line_end: str | None = None
+) -> DataFrame:
     """Read files with a common header, keeping every value as text; missing tokens become null.
 
-    Quoted fields may span lines, so each file is one unit of work. If `line_end` is not given it
-    is detected per file, and line breaks inside fields are then read as LF.
+    While quoted fields may span lines, each file is one unit of work; turn `multi_line` off to
+    let Spark split large files. If `line_end` is not given it is detected per file, and line
+    breaks inside fields are then read as LF.
     """
-    df = spark.read.options(**_DIALECT).csv(
-        path, multiLine=True, lineSep=line_end, enforceSchema=False
-    )
+    reader = spark.read.options(**_DIALECT)
+    df = reader.csv(path, multiLine=multi_line, lineSep=line_end, enforceSchema=False)
     return map_columns(df, StringType, missing_to_null)
 
 
@@ -51,21 +53,26 @@ def read_csv(
     path: str,
     types: Mapping[str | int, str] | None = None,
     fold_names: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Read files with a common header and give each column a type.
+    """Read files with a common header and `assign_types` to their columns.
 
-    `types` pins columns by name or by position from 1; values that do not fit become null. Every
-    other column gets the narrowest type that holds all its values, at the cost of one more pass.
     With `fold_names`, headings are first put in lower case and lose their spaces.
     """
-    df = read_csv_as_text(spark, path)
+    df = read_csv_as_text(spark, path, multi_line)
     if fold_names:
         df = rename(df, lambda name: name.lower().replace(" ", ""))
-    pinned = {
-        df.columns[key - 1] if isinstance(key, int) else key: kind
-        for key, kind in (types or {}).items()
-    }
-    require_columns(df, pinned, path)
+    return assign_types(df, types or {})
+
+
+def assign_types(df: DataFrame, types: Mapping[str | int, str]) -> DataFrame:
+    """Give each column of an all-text table a type.
+
+    `types` pins columns by name or by position from 1; values that do not fit become null. Every
+    other column gets the narrowest type that holds all its values, at the cost of one more pass.
+    """
+    pinned = {df.columns[k - 1] if isinstance(k, int) else k: kind for k, kind in types.items()}
+    require_columns(df, pinned)
     chosen = {name.lower(): kind for name, kind in pinned.items()}
     open_columns = [name for name in df.columns if name.lower() not in chosen]
     if open_columns:

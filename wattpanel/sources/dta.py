@@ -55,6 +55,12 @@ def decode_dta(files: DataFrame, variables: Mapping[str, str]) -> DataFrame:
     )
 
 
+def require_decoded(decoded: DataFrame) -> DataFrame:
+    """The rows of `decode_dta`, failing when it reaches a file that could not be read."""
+    intact = F.assert_true(F.col("error").isNull(), F.concat_ws(": ", "file_name", "error"))
+    return decoded.where(intact.isNull()).drop("error")
+
+
 def write_dta(df: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES) -> None:
     """Replace `folder` with `.dta` files that are each valid alone, and a CSV manifest of them.
 
@@ -88,8 +94,7 @@ def read_dta_export(spark: SparkSession, folder: str, variables: Mapping[str, st
     files = names.repartition(spark.sparkContext.defaultParallelism).mapInArrow(
         partial(_fetch_files, folder=uri), "file_name string, content binary"
     )
-    intact = F.assert_true(F.col("error").isNull(), F.concat_ws(": ", "file_name", "error"))
-    return decode_dta(files, variables).where(intact.isNull()).select(*variables)
+    return require_decoded(decode_dta(files, variables)).select(*variables)
 
 
 def _fetch_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:

@@ -57,7 +57,8 @@ def put_file(uri: str, content: bytes) -> None:
 
 def _empty_files(uri: str) -> list[str]:
     files, path = _locate(uri)
-    listing = files.get_file_info(fs.FileSelector(path))
+    target = files.get_file_info(path)
+    listing = [target] if target.is_file else files.get_file_info(fs.FileSelector(path))
     names = [item.base_name for item in listing if item.is_file and item.size == 0]
     return [name for name in names if not name.startswith(("_", "."))]
 
