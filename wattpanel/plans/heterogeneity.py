@@ -109,7 +109,10 @@ def entry_exit_did(spark: SparkSession, data_dir: str) -> DataFrame:
     A plant `stayed` if it filed on both sides of the cutoff, `entered` if only from it on, and
     `left` if only before. The three slopes of an outcome add up to that of the county study.
     """
-    rows = store_model_columns(load_analysis_rows(Tables(spark, data_dir)), "facilid")
+    # As in the panel, an unreadable wind or solar figure does not void the other.
+    renewable = F.zeroifnull("cap_wind") + F.zeroifnull("cap_solar")
+    rows = load_analysis_rows(Tables(spark, data_dir)).withColumn("cap_re", renewable)
+    rows = store_model_columns(rows, "facilid")
     margin = F.when(F.min("post") == 1, "entered").when(F.max("post") == 0, "left")
     plants = rows.groupBy("facilid").agg(margin.otherwise("stayed").alias("margin"))
     parts = {
