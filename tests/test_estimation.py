@@ -7,20 +7,23 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force as brute
 from tests.helpers import assert_same_rows, rows, table, to_pandas
+from wattpanel.estimation import ConvergenceError
 from wattpanel.estimation.cells import collapse_to_cells
 from wattpanel.estimation.dyadic import dyadic_regression
 from wattpanel.estimation.effects import fixed_effects
 from wattpanel.estimation.grouped import absorb_grouped
 from wattpanel.estimation.heterogeneity import calibration, cross_fitted_effects
+from wattpanel.estimation.jackknife import estimates_without_groups, slopes_without_units
 from wattpanel.estimation.logistic import area_under_roc, fit_logistic
 from wattpanel.estimation.model import fe_ols
-from wattpanel.estimation.movers import ConvergenceError, solve_mover_effects
+from wattpanel.estimation.movers import solve_mover_effects
 from wattpanel.estimation.ols import CLUSTERS_ONLY, Regression, two_way_regression
 from wattpanel.estimation.poisson import poisson_regression
-from wattpanel.estimation.resampling import bootstrap_slopes, jackknife_slopes, permutation_slopes
+from wattpanel.estimation.resampling import bootstrap_slopes, permutation_slopes
 from wattpanel.estimation.singletons import peel_singletons, without_singletons
 from wattpanel.estimation.synthetic import closest_blends
 from wattpanel.estimation.tables import results_table, table_text, term_summary
@@ -190,13 +193,13 @@ def test_bootstrap_draws_are_refits_on_resampled_units(small, small_regression,
         if sample.shale_index[weights > 0].nunique() > 1:
             ways = 120 // math.prod(map(math.factorial, np.bincount(picks)))
             possible += [brute.fit(sample[weights > 0], "y", weights=weights[weights > 0]).coef[0]] * ways
-    draws = to_pandas(bootstrap_slopes(small_regression, 999, units_per_block=2))
+    draws = to_pandas(bootstrap_slopes(small_regression, 999, cells_per_block=6))
     assert 970 < len(draws) < 999
     assert np.abs(draws.slope.to_numpy()[:, None] - possible).min(axis=1).max() < 1e-8
     for limit in np.quantile(possible, [0.1, 0.5, 0.9]) + 1e-8:
         assert np.mean(draws.slope < limit) == pytest.approx(np.mean(possible < limit), abs=0.05)
     setting("spark.sql.shuffle.partitions", "3")
-    assert_same_rows(bootstrap_slopes(small_regression, 999, units_per_block=2), draws)
+    assert_same_rows(bootstrap_slopes(small_regression, 999, cells_per_block=6), draws)
 
 
 def test_permutation_draws_cover_all_permutations_evenly(small, small_regression):
@@ -216,7 +219,23 @@ def test_permutation_draws_cover_all_permutations_evenly(small, small_regression
 def test_jackknife_slopes_are_refits(small, small_regression):
     sample = brute.sample(small, "y")
     wanted = [("y", c, brute.fit(sample[sample.fips_5 != c], "y").coef[0]) for c in {*sample.fips_5}]
-    assert_same_rows(jackknife_slopes(small_regression, units_per_block=2), wanted)
+    assert_same_rows(slopes_without_units(small_regression, cells_per_block=6), wanted)
+
+
+def test_leaving_out_a_group_drops_the_singletons_that_it_leaves_behind(spark):
+    draw = np.random.default_rng(6)
+    cells = [*itertools.product(["a1", "a2", "b1", "b2", "c1", "c2"], range(4)), ("a1", 9)]
+    frame = pd.DataFrame([*cells, ("b3", 9), ("b3", 0)], columns=["fips_5", "year"])
+    frame = frame.assign(shale_post=draw.normal(size=27), y=draw.normal(size=27))
+    cells = collapse_to_cells(to_spark(spark, frame), ["y"], "fips_5", "year", ["shale_post"])
+    regression = two_way_regression(cells, ["shale_post"])
+    refits = estimates_without_groups(regression, F.substring("unit", 1, 1), cells_per_block=9)
+    rests = {group: brute.sample(frame[frame.fips_5.str[0] != group], "y") for group in "abc"}
+    assert [len(rest) for rest in rests.values()] == [16, 16, 19]
+    assert_same_rows(
+        refits.select("left_out", "coef", "se", "pval", "n_obs", "n_clusters"),
+        [(group, *brute.fit(rest, "y").absorbed()) for group, rest in rests.items()],
+    )
 
 
 def test_pairs_that_all_touch_have_no_error(spark):

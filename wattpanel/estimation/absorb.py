@@ -12,10 +12,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattpanel.estimation.cells import Cells, Model, spread
+from wattpanel.functions.vectors import sums_of
 from wattpanel.operators.small import collect_summary
 
 _RANK_TOLERANCE = 1e-11
@@ -82,7 +83,7 @@ class Absorbed:
 
 def absorb(cells: Cells, variables: Sequence[str], unit_trends: bool = False) -> Absorbed:
     """Project unit and period effects, and optionally a line per unit, out of `variables`."""
-    window = cells.over("unit")
+    cells, window = cells.by_unit(), cells.over("unit")
     dummies = period_dummies(cells.periods)
     plain = {f"{name}_within": name for name in variables}
     demeaned = demean(cells.frame, plain | dummies, window, unit_trends)
@@ -125,9 +126,12 @@ def demean(
     )
     if not trend:
         return frame
-    slope = f"coalesce(try_divide(sum(w * _time * {{}}) {window}, sum(w * _time * _time) {window}), 0)"
-    detrended = {name: F.expr(f"{name} - _time * {slope.format(name)}") for name in columns}
-    return frame.withColumns(detrended).drop("_time")
+
+    def detrended(name: str) -> Column:
+        slope = f"try_divide(sum(w * _time * {name}) {window}, sum(w * _time * _time) {window})"
+        return F.expr(f"{name} - _time * coalesce({slope}, 0)")
+
+    return frame.withColumns({name: detrended(name) for name in columns}).drop("_time")
 
 
 def cross_moments(
@@ -163,7 +167,7 @@ def cross_moments(
     sums = (
         cells.frame.selectExpr("*", f"inline(array({', '.join(equations)}))")
         .groupBy(*cells.by, "row")
-        .agg(F.expr(f"array({', '.join(f'sum({term})' for term in terms)}) AS sums"))
+        .agg(sums_of(terms).alias("sums"))
     )
     tables = defaultdict(lambda: np.zeros((len(products), len(terms))))
     for row in collect_summary(sums):

@@ -14,6 +14,7 @@ from wattpanel.operators.small import summary_frame
 from wattpanel.scratch import ScratchTable
 
 MAX_PERIODS = 400
+_CELLS_PER_TASK = (2_000_000, 8_000)
 
 Model = tuple
 
@@ -27,28 +28,44 @@ class Cells:
             outcome `y`; and the regressors.
         by: The columns that tell models apart. A tuple of their values is a `Model`.
         periods: All periods, sorted.
+        size: The number of cells, or more.
         models: Models to report on even if they have no cells.
         varying: The variables that differ between the records of a cell. For each pair of them
             there is a `spread` column.
+        partitioned: Whether `frame` is already partitioned by unit.
     """
 
     frame: DataFrame
     by: tuple[str, ...]
     periods: tuple[int, ...]
+    size: int
     models: tuple[Model, ...] = ()
     varying: tuple[str, ...] = ("y",)
+    partitioned: bool = False
 
     @classmethod
     def store(cls, frame: DataFrame, by: Sequence[str], models: Sequence[Model] = ()) -> Cells:
         """Compute `frame` once. It is the only step of a fit whose work grows with the records."""
-        stored = ScratchTable(frame, periods=F.collect_set("period"))
+        stored = ScratchTable(frame, periods=F.collect_set("period"), size=F.count("*"))
         periods = tuple(sorted(stored.metrics["periods"]))
         if len(periods) > MAX_PERIODS:
             raise ValueError(
                 f"{len(periods)} periods are more than the {MAX_PERIODS} that can be solved for"
                 " at once; split the effect into a group and a period, and use absorb_grouped"
             )
-        return cls(stored.frame, tuple(by), periods, tuple(models))
+        return cls(stored.frame, tuple(by), periods, stored.metrics["size"], tuple(models))
+
+    def by_unit(self) -> Cells:
+        """The cells with each unit's together in one task.
+
+        Cells are small but costly, so left to judge by bytes Spark would use too few tasks.
+        """
+        if self.partitioned:
+            return self
+        cores = self.frame.sparkSession.sparkContext.defaultParallelism
+        fewest, most = (self.size // limit + 1 for limit in _CELLS_PER_TASK)
+        frame = self.frame.repartition(max(fewest, min(most, cores)), "unit")
+        return replace(self, frame=frame, partitioned=True)
 
     def transform(self, function: Callable[[DataFrame], DataFrame]) -> Cells:
         return replace(self, frame=function(self.frame))
@@ -64,11 +81,11 @@ class Cells:
 
         The copies are made after the shuffle by unit, so they are never shuffled or stored.
         """
-        partitions = self.frame.sparkSession.sparkContext.defaultParallelism
-        frame = self.frame.repartition(partitions, "unit")
+        cells = replace(self, size=self.size * len(values)).by_unit()
+        copies = F.explode(F.lit(list(values)).cast(f"array<{kind}>"))
         return replace(
-            self,
-            frame=frame.withColumn(name, F.explode(F.lit(list(values)).cast(f"array<{kind}>"))),
+            cells,
+            frame=cells.frame.withColumn(name, copies),
             by=(*self.by, name),
             models=tuple((*model, value) for model in self.models for value in values),
         )

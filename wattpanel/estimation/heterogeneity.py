@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattpanel.functions.vectors import sums_of
 from wattpanel.operators.small import collect_summary, summary_frame
 
 N_FOLDS = 5
@@ -67,12 +68,11 @@ def _cross_products(
     df: DataFrame, by: Sequence[str], columns: Sequence[str]
 ) -> dict[tuple, np.ndarray]:
     size = len(columns)
-    sums = ", ".join(f"sum(col * _values[{i}])" for i in range(size))
     rows = (
         df.selectExpr(*by, f"array({', '.join(columns)}) AS _values")
         .select("*", F.posexplode("_values"))
         .groupBy(*by, "pos")
-        .agg(F.expr(f"array({sums})"))
+        .agg(sums_of(f"col * _values[{i}]" for i in range(size)))
     )
     products = defaultdict(lambda: np.zeros((size, size)))
     for *key, position, values in collect_summary(rows):

@@ -12,7 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattpanel.estimation.movers import ConvergenceError
+from wattpanel.estimation import ConvergenceError
+from wattpanel.functions.vectors import sums_of
 from wattpanel.operators.ranking import running_totals
 
 MAX_STEPS = 100
@@ -35,8 +36,8 @@ def fit_logistic(
     penalty = np.diag([0.0] + [ridge] * len(features))
     sums = [
         F.expr(f"sum(greatest(_z, 0) + log1p(exp(-abs(_z))) - IF({label}, _z, 0))"),
-        _sums([f"(_p - int({label})) * {column}" for column in columns]),
-        _sums([f"_p * (1 - _p) * {columns[i]} * {columns[j]}" for i, j in zip(*upper)]),
+        sums_of(f"(_p - int({label})) * {column}" for column in columns),
+        sums_of(f"_p * (1 - _p) * {columns[i]} * {columns[j]}" for i, j in zip(*upper)),
     ]
 
     coef, best = np.zeros(len(columns)), np.inf
@@ -63,12 +64,9 @@ def area_under_roc(cases: DataFrame, label: str, score: str) -> float | None:
     counts = cases.groupBy(score).agg(
         F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives")
     )
-    area = "try_divide(sum(positives * (running - negatives / 2)), sum(positives * double(overall)))"
-    return running_totals(counts, [], [score], "negatives").selectExpr(area).first()[0]
-
-
-def _sums(terms: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")
+    wins = F.expr("sum(positives * (running - negatives / 2))")
+    area = F.try_divide(wins, F.expr("sum(positives * double(overall))"))
+    return running_totals(counts, [], [score], "negatives").agg(area).first()[0]
 
 
 def _index(coef: np.ndarray, columns: Sequence[str]) -> Column:

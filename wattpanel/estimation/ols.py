@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattpanel.estimation.absorb import Absorbed, absorb
 from wattpanel.estimation.cells import Cells, Model, spread
-from wattpanel.estimation.collinear import screen_terms
+from wattpanel.estimation.collinear import EXPLAINED, screen_terms
 from wattpanel.estimation.singletons import without_singletons
 from wattpanel.functions.distributions import normal_two_sided, student_two_sided
-from wattpanel.operators.small import collect_summary
+from wattpanel.functions.vectors import sums_of
+from wattpanel.operators.small import collect_summary, summary_frame
 
 # A sum of squares below this share of the outcome's own is rounding noise, and counts as 0.
 _NOISE = 1e-24
@@ -28,11 +30,11 @@ class Fit:
     """One fitted model. Arrays are indexed by the `kept` terms; the others were omitted."""
 
     terms: tuple[str, ...]
-    kept: tuple[str, ...]
-    coef: np.ndarray
-    sandwich: np.ndarray
-    term_means: np.ndarray
-    outcome_mean: float = 0.0
+    kept: tuple[str, ...] = ()
+    coef: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    sandwich: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
+    term_means: np.ndarray | None = None
+    outcome_mean: float | None = None
     n_obs: int = 0
     n_clusters: int = 0
     n_units: int = 0
@@ -123,9 +125,17 @@ class Regression:
         explained = effects[:, self._positions(list(slopes))] @ list(slopes.values())
         return effects[:, self._position("y")] - explained
 
-    def variation(self, model: Model, name: str) -> float:
-        """The sum of squares of a variable about its mean."""
-        return float(self.moments[model].total[self._position(name)])
+    def identification_floors(self) -> dict[Model, float]:
+        """How much of the first term's sum of squares a refit must keep to have a slope."""
+        first = self._position(self.terms[0])
+        return {
+            model: max(EXPLAINED * moments.total[first], _NOISE * moments.raw[first])
+            for model, moments in self.moments.items()
+        }
+
+    def noise(self, model: Model) -> float:
+        """The size below which a sum of squares in the outcome's units counts as 0."""
+        return _NOISE * self.moments[model].raw[self._position("y")]
 
     def variation_within(self, model: Model, name: str) -> float:
         """The sum of squares of a variable that the effects leave."""
@@ -149,54 +159,24 @@ class Regression:
     @cached_property
     def fits(self) -> dict[Model, Fit]:
         """Every model's fit. One without records has all terms omitted."""
-        nothing = Fit(self.terms, (), np.zeros(0), np.zeros((0, 0)), np.zeros(0))
         sums = defaultdict(dict)
         for row in collect_summary(self._cluster_sums()):
             sums[self.cells.model_of(row)][self.terms[row["pos"]]] = row
         fits = {model: self._fit(model, by_term) for model, by_term in sums.items()}
-        return dict.fromkeys(self.cells.models, nothing) | fits
+        return dict.fromkeys(self.cells.models, Fit(self.terms)) | fits
 
     def estimates(self, constant: bool = False) -> DataFrame:
-        """One row per model and `term`, with `coef`, `se`, `t`, `pval` and the fit's statistics.
-
-        The `constant` is the intercept at which the effects average 0. Like any undefined value
-        it is null if no slope could be estimated.
-        """
-        rows = []
-        for model, fit in self.fits.items():
-            covariance = self.convention.covariance(fit)
-            # Each reported number is an offset plus a weighted sum of the slopes.
-            reported = {term: (0.0, weights) for term, weights in zip(fit.kept, np.eye(len(fit.kept)))}
-            if fit.kept:
-                reported["constant"] = (fit.outcome_mean, -fit.term_means)
-            for term in self.terms + ("constant",) * constant:
-                coef = se = None
-                if term in reported:
-                    offset, weights = reported[term]
-                    coef = offset + weights @ fit.coef
-                    if covariance is not None:
-                        se = max(weights @ covariance @ weights, 0.0) ** 0.5
-                omitted = term in fit.terms and term not in fit.kept
-                rows.append((*model, term, coef, se, omitted, fit.n_obs, fit.n_clusters, fit.r2))
-        table = self.cells.model_table(
-            rows,
-            "term string, coef double, se double, omitted boolean,"
-            " n_obs bigint, n_clusters bigint, r2 double",
-        )
-        t = F.try_divide("coef", "se")
-        student = self.convention.student
-        pval = student_two_sided(t, F.col("n_clusters") - 1) if student else normal_two_sided(t)
-        return table.select(
-            *self.cells.by, "term", "coef", "se", t.alias("t"), pval.alias("pval"),
-            "omitted", "n_obs", "n_clusters", "r2",
-        )
+        """The `tidy_estimates` of all models."""
+        frame = self.cells.frame
+        keys = frame.select(*self.cells.by).schema
+        return tidy_estimates(frame.sparkSession, keys, self.fits, self.convention, constant)
 
     def _positions(self, names: Sequence[str]) -> list[int]:
         return [self._position(name) for name in names]
 
     def _is_flat(self, model: Model) -> bool:
         moments, y = self.moments[model], self._position("y")
-        floor = max(self.convention.flat_share * moments.total[y], _NOISE * moments.raw[y])
+        floor = max(self.convention.flat_share * moments.total[y], self.noise(model))
         return moments.within[y, y] <= floor
 
     def _cluster_sums(self) -> DataFrame:
@@ -210,7 +190,7 @@ class Regression:
             fitted = [f"{term}_slope * {spread(name, term)}" for term in varying]
             return f"({' - '.join([spread(name, 'y'), *fitted])})"
 
-        scores = [f"sum(w * {term}_within * residual + {inside(term)})" for term in self.terms]
+        scores = [f"w * {term}_within * residual + {inside(term)}" for term in self.terms]
         unexplained = " - ".join([inside("y"), *[f"{t}_slope * {inside(t)}" for t in varying]])
         totals = {
             "n_obs": "sum(n)",
@@ -219,15 +199,14 @@ class Regression:
             "variation": f"sum(w * pow(y - y_mean, 2) + {spread('y', 'y')})",
         }
         clusters = self.residuals.groupBy(*self.cells.by, self._cluster).agg(
-            F.expr(f"array({', '.join(scores)}) AS scores"),
+            sums_of(scores).alias("scores"),
             *[F.expr(value).alias(name) for name, value in totals.items()],
         )
-        products = ", ".join(f"sum(col * scores[{i}])" for i in range(len(scores)))
         return (
             clusters.select("*", F.posexplode("scores"))
             .groupBy(*self.cells.by, "pos")
             .agg(
-                F.expr(f"array({products}) AS products"),
+                sums_of(f"col * scores[{i}]" for i in range(len(scores))).alias("products"),
                 F.count("*").alias("n_clusters"),
                 *[F.sum(name).alias(name) for name in totals],
             )
@@ -236,7 +215,7 @@ class Regression:
     def _fit(self, model: Model, sums: dict[str, Row]) -> Fit:
         moments, slopes, totals = self.moments[model], self.slopes[model], sums[self.terms[0]]
         at, y = self._positions(list(slopes)), self._position("y")
-        noise = _NOISE * moments.raw[y]
+        noise = self.noise(model)
         design = moments.within[np.ix_(at, at)]
         meat = np.array(
             [sums[a].products[self.terms.index(b)] for a in slopes for b in slopes]
@@ -266,3 +245,48 @@ def two_way_regression(
     if convention.drops_singletons:
         cells = without_singletons(cells)
     return Regression(absorb(cells, [*terms, "y"]), terms, convention, cluster)
+
+
+def tidy_estimates(
+    spark: SparkSession,
+    keys: StructType,
+    fits: Mapping[Model, Fit],
+    convention: Convention,
+    constant: bool = False,
+) -> DataFrame:
+    """One row per model and `term`, with `coef`, `se`, `t`, `pval` and the fit's statistics.
+
+    `keys` declares the model columns. The `constant` is the intercept at which the effects
+    average 0. Like any undefined value, it is null if no slope could be estimated.
+    """
+    rows = [
+        (*model, *line, fit.n_obs, fit.n_clusters, fit.r2)
+        for model, fit in fits.items()
+        for line in _term_lines(fit, convention.covariance(fit), constant)
+    ]
+    columns = StructType.fromDDL(
+        "term string, coef double, se double, omitted boolean,"
+        " n_obs bigint, n_clusters bigint, r2 double"
+    )
+    t, dof = F.try_divide("coef", "se"), F.col("n_clusters") - 1
+    pval = student_two_sided(t, dof) if convention.student else normal_two_sided(t)
+    return summary_frame(spark, rows, StructType([*keys, *columns])).select(
+        *keys.names, "term", "coef", "se", t.alias("t"), pval.alias("pval"),
+        "omitted", "n_obs", "n_clusters", "r2",
+    )
+
+
+def _term_lines(fit: Fit, covariance: np.ndarray | None, constant: bool) -> Iterator[tuple]:
+    def error(weights: np.ndarray) -> float | None:
+        return None if covariance is None else max(weights @ covariance @ weights, 0.0) ** 0.5
+
+    for term in fit.terms:
+        if term in fit.kept:
+            i = fit.kept.index(term)
+            yield term, fit.coef[i], error(np.eye(len(fit.kept))[i]), False
+        else:
+            yield term, None, None, True
+    if constant and fit.kept:
+        yield "constant", fit.outcome_mean - fit.term_means @ fit.coef, error(fit.term_means), False
+    elif constant:
+        yield "constant", None, None, False

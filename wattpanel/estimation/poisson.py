@@ -25,7 +25,7 @@ def poisson_regression(
     form, so each Newton step is one weighted pass over the cells. Returns the last step's
     regression, whose estimates are the Poisson ones, and whether each model converged.
     """
-    cells = cells.with_columns(unit_total=F.expr(f"sum(n * y) {cells.over('unit')}"))
+    cells = cells.by_unit().with_columns(unit_total=F.expr(f"sum(n * y) {cells.over('unit')}"))
     cells = cells.where("unit_total > 0")
     periods = cells.frame.groupBy(*cells.by, "period").agg(
         F.expr("sum(n * y) / sum(n) AS mean"), F.min(term).alias("low"), F.max(term).alias("high")

@@ -1,13 +1,11 @@
 """Inference by resampling units, for a regression on one term with unit and period effects.
 
-No draw touches the records again, or refits from scratch: a draw's normal equations are a
-weighted sum of per-unit pieces. Draws depend on the seed and the units alone, never on the order
-or partitioning of rows, so a retried task repeats its own.
+No draw touches the records again. Draws depend on the seed and the units alone, never on the
+order or partitioning of rows, so a retried task repeats its own.
 """
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 
 import numpy as np
@@ -15,92 +13,64 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattpanel.estimation.absorb import demean, invert_period_system, period_dummies
-from wattpanel.estimation.collinear import EXPLAINED
+from wattpanel.estimation.absorb import demean, period_dummies
 from wattpanel.estimation.ols import Regression
+from wattpanel.estimation.pieces import CELLS_PER_BLOCK, Refits, unit_blocks, unit_pieces
+from wattpanel.functions.vectors import dot, sums_of
 from wattpanel.operators.joins import lookup
 from wattpanel.operators.small import collect_summary
 from wattpanel.scratch import materialize
 
-UNITS_PER_BLOCK = 512
 _DRAWS_PER_BATCH = 64
-_SUMS = "sums array<double>"
 
 
 def bootstrap_slopes(
-    regression: Regression, n_draws: int, seed: int = 0, units_per_block: int = UNITS_PER_BLOCK
+    regression: Regression, n_draws: int, seed: int = 0, cells_per_block: int = CELLS_PER_BLOCK
 ) -> DataFrame:
     """One `slope` per model and usable `draw` of as many units as it has, with replacement.
 
     Units are hashed into blocks. Every task derives the same split of a draw's picks over the
     blocks and then picks within its own block, which together is one uniform draw from all units.
     """
-    cells, (term,) = regression.cells, regression.terms
-    by, periods = list(cells.by), np.array(cells.periods)
-    frame, n_blocks = _in_blocks(regression, units_per_block)
-    blocks = frame.groupBy(*by, "block")
+    cells, periods = regression.cells, regression.cells.periods
+    blocks, n_blocks = unit_blocks(regression, cells_per_block)
     sizes = defaultdict(lambda: np.zeros(n_blocks, dtype=int))
     for *model, block, n in collect_summary(blocks.agg(F.count_distinct("unit"))):
         sizes[tuple(model)][block] = n
-    floors = {model: EXPLAINED * regression.variation(model, term) for model in sizes}
+    floors = regression.identification_floors()
 
     def draw_block(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         model, number = key[:-1], int(key[-1])
         size, total = sizes[model][number], sizes[model].sum()
-        split = np.random.default_rng([seed, 0]).multinomial(total, sizes[model] / total, n_draws)
-        random = np.random.default_rng([seed, number + 1])
-        picks = random.multinomial(split[:, number], [1 / size] * size)
-        sums = picks @ _unit_pieces(block, periods)
+        shared, own = (np.random.default_rng([seed, stream]) for stream in (0, number + 1))
+        split = shared.multinomial(total, sizes[model] / total, n_draws)
+        sums = own.multinomial(split[:, number], [1 / size] * size) @ unit_pieces(block, periods)
         firsts = range(0, n_draws, _DRAWS_PER_BATCH)
         return pd.DataFrame([(*model, i, sums[i : i + _DRAWS_PER_BATCH].ravel()) for i in firsts])
 
     def solve_draws(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
         model, first = key[:-1], int(key[-1])
-        xx, xy = _partial_out_periods(parts["sums"].sum(), len(periods))
-        usable = np.flatnonzero(xx > floors[model])
-        return pd.DataFrame([(*model, first + i, xy[i] / xx[i]) for i in usable])
+        slopes = Refits(parts["sums"].sum(), len(periods), floors[model]).slope
+        return pd.DataFrame([(*model, *pair) for pair in enumerate(slopes, first)])
 
     return (
-        blocks.applyInPandas(draw_block, cells.model_schema(f"first_draw int, {_SUMS}"))
-        .groupBy(*by, "first_draw")
+        blocks.applyInPandas(draw_block, cells.model_schema("first_draw int, sums array<double>"))
+        .groupBy(*cells.by, "first_draw")
         .applyInPandas(solve_draws, cells.model_schema("draw int, slope double"))
+        .where("slope IS NOT NULL")
     )
 
 
-def jackknife_slopes(regression: Regression, units_per_block: int = UNITS_PER_BLOCK) -> DataFrame:
-    """The exact `slope` of each model without each `unit`; null if it is then not identified."""
-    cells, (term,) = regression.cells, regression.terms
-    periods = np.array(cells.periods)
-    blocks = _in_blocks(regression, units_per_block)[0].groupBy(*cells.by, "block")
-    floors = {model: EXPLAINED * regression.variation(model, term) for model in regression.moments}
-
-    def sum_block(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([(*key[:-1], _unit_pieces(block, periods).sum(axis=0))])
-
-    totals = defaultdict(float)
-    for row in collect_summary(blocks.applyInPandas(sum_block, cells.model_schema(_SUMS))):
-        totals[cells.model_of(row)] += np.array(row.sums)
-
-    def leave_out(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        model = key[:-1]
-        xx, xy = _partial_out_periods(totals[model] - _unit_pieces(block, periods), len(periods))
-        slopes = np.divide(xy, xx, out=np.full(len(xx), np.nan), where=xx > floors[model])
-        return pd.DataFrame([(*model, *pair) for pair in zip(np.unique(block["unit"]), slopes)])
-
-    schema = cells.frame.select(*cells.by, "unit", F.lit(None).cast("double").alias("slope")).schema
-    return blocks.applyInPandas(leave_out, schema)
-
-
 def permutation_slopes(
     regression: Regression, exposure: str, timing: str, n_draws: int, seed: int = 0
 ) -> DataFrame:
     """One `slope` per model and `draw` that deals the units' `exposure` values out afresh.
 
-    The regressor is `exposure` times `timing`. A slope that is not identified counts as 0.
+    The regressor is `exposure` times `timing`. A slope that is not identified counts as 0. Each
+    draw ranks one row per unit, so the work grows with units and draws but not with records.
     """
-    cells, (term,) = regression.cells, regression.terms
-    by, slots = list(cells.by), range(len(cells.periods))
-    loads = [f"sum(w * _timing * {dummy})" for dummy in period_dummies(cells.periods).values()]
+    cells = regression.cells
+    by, dummies = list(cells.by), period_dummies(cells.periods).values()
     units = materialize(
         demean(cells.frame, {"_timing": timing}, cells.over("unit"))
         .groupBy(*by, "unit")
@@ -108,77 +78,37 @@ def permutation_slopes(
             F.max(exposure).alias("value"),
             F.expr("sum(w * _timing * _timing) AS xx"),
             F.expr("sum(w * _timing * y_within) AS xy"),
-            F.expr(f"array({', '.join(loads)})").cast("array<double>").alias("loads"),
+            sums_of(f"w * _timing * {dummy}" for dummy in dummies).alias("loads"),
         )
         .withColumn("seat", F.row_number().over(Window.partitionBy(*by).orderBy("unit")))
     )
 
     # Only one copy of the units per lane is shuffled; each lane then makes its own draws.
     lanes = min(units.sparkSession.sparkContext.defaultParallelism * 4, n_draws)
-    shuffled = Window.partitionBy("draw", "lane", *by).orderBy(F.xxhash64(F.lit(seed), "draw", "seat"))
+    ticket = F.xxhash64(F.lit(seed), "draw", "seat")
+    shuffled = Window.partitionBy("draw", "lane", *by).orderBy(ticket)
     dealt = (
         units.select(*by, "seat", "value", F.expr(f"explode(sequence(0, {lanes - 1})) AS lane"))
         .repartition(lanes, "lane", *by)
         .withColumn("draw", F.expr(f"explode(sequence(lane, {n_draws - 1}, {lanes}))"))
         .withColumn("seat", F.row_number().over(shuffled))
     )
-    sums = lookup(dealt, units.drop("unit", "value"), [*by, "seat"]).groupBy(*by, "lane", "draw").agg(
+    seated = lookup(dealt, units.drop("unit", "value"), [*by, "seat"])
+    sums = seated.groupBy(*by, "lane", "draw").agg(
         F.expr("sum(value * value * xx) AS xx"),
         F.expr("sum(value * xy) AS xy"),
-        F.expr(f"array({', '.join(f'sum(value * loads[{t}])' for t in slots)})")
-        .cast("array<double>")
-        .alias("loads"),
+        sums_of(f"value * loads[{slot}]" for slot in range(len(dummies))).alias("loads"),
     )
+
+    floors = regression.identification_floors()
     systems = cells.model_table(
-        [
-            (*model, moments.period_inverse.tolist(), EXPLAINED * regression.variation(model, term))
-            for model, moments in regression.moments.items()
-        ],
+        [(*m, regression.moments[m].period_inverse.tolist(), floor) for m, floor in floors.items()],
         "inverse array<array<double>>, floor double",
     )
-    explained = _dot(F.transform("inverse", lambda row: _dot(row, F.col("loads"))), F.col("loads"))
+    explained = dot(F.transform("inverse", lambda row: dot(row, "loads")), "loads")
     slope = F.when(F.col("xx") > F.col("floor"), F.col("xy") / F.col("xx")).otherwise(0.0)
     return (
         sums.join(F.broadcast(systems), by)
         .withColumn("xx", F.col("xx") - explained)
         .select(*by, "draw", slope.alias("slope"))
     )
-
-
-def _in_blocks(regression: Regression, units_per_block: int) -> tuple[DataFrame, int]:
-    """The absorbed cells with their units hashed into blocks, and the number of blocks."""
-    cells, (term,) = regression.cells, regression.terms
-    n_units = max((fit.n_units for fit in regression.fits.values()), default=0)
-    n_blocks = max(math.ceil(n_units / units_per_block), 1)
-    frame = cells.frame.selectExpr(
-        *cells.by, "unit", "period", "w", f"{term}_within AS x", "y_within AS y",
-        f"pmod(xxhash64(unit), {n_blocks}) AS block",
-    )
-    parallelism = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(parallelism, *cells.by, "block"), n_blocks
-
-
-def _dot(left: Column, right: Column) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-
-
-def _unit_pieces(cells: pd.DataFrame, periods: np.ndarray) -> np.ndarray:
-    """Per unit, in sorted order: xx, xy, the weight, x and y by period, and the period overlaps."""
-    unit = pd.factorize(cells["unit"], sort=True)[0]
-    w, x, y = (cells[name].to_numpy() for name in "wxy")
-    by_period = np.zeros((unit.max() + 1, 3, len(periods)))
-    for i, values in enumerate((w, w * x, w * y)):
-        np.add.at(by_period[:, i], (unit, np.searchsorted(periods, cells["period"])), values)
-    weights = by_period[:, 0]
-    overlaps = weights[:, :, None] * (weights / weights.sum(axis=1, keepdims=True))[:, None, :]
-    pieces = np.bincount(unit, w * x * x), np.bincount(unit, w * x * y), by_period, overlaps
-    return np.hstack([piece.reshape(len(weights), -1) for piece in pieces])
-
-
-def _partial_out_periods(sums: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each draw's xx and xy after the period effects, from its summed `_unit_pieces`."""
-    sums = sums.reshape(-1, 2 + 3 * size + size * size)
-    weights, x, y = sums[:, 2 : 2 + 3 * size].reshape(-1, 3, size).swapaxes(0, 1)
-    system = weights[:, :, None] * np.eye(size) - sums[:, 2 + 3 * size :].reshape(-1, size, size)
-    effects = np.einsum("dst,dt->ds", invert_period_system(system, weights), x)
-    return sums[:, 0] - (effects * x).sum(axis=1), sums[:, 1] - (effects * y).sum(axis=1)

@@ -21,6 +21,7 @@ from wattpanel.scratch import ScratchTable
 
 def without_singletons(cells: Cells) -> Cells:
     """Drop records alone in their unit or in their period, until none is."""
+    cells = cells.by_unit()
     unit_size = F.expr(f"sum(n) {cells.over('unit')}")
     keys, frame, lone_periods = [*cells.by, "period"], cells.frame, []
     while True:
@@ -39,24 +40,28 @@ def peel_singletons(counts: DataFrame, effects: Sequence[Sequence[str]], count:
 
     `counts` holds the number of records for each combination of keys and is read once per pass,
     so it should be a stored table. Each pass drops every record that is alone at its start, and
-    `pass_no` tells which did. A group of one gives away its record's other keys in the aggregate
-    that counts it, so `counts` is never joined to its own group sizes or rewritten.
+    `pass_no` tells which did. After the first pass, only the groups that have just lost a record
+    are counted again, so `counts` is neither shuffled whole a second time nor rewritten.
     """
     keys = list(dict.fromkeys(itertools.chain(*effects)))
-    remaining, dropped = counts, None
+
+    def alone(rows: DataFrame, effect: Sequence[str]) -> DataFrame:
+        """A group of one gives away its record's other keys in the aggregate that counts it."""
+        others = [F.max(key).alias(key) for key in keys if key not in effect]
+        groups = rows.groupBy(*effect).agg(F.sum(count).alias("_size"), *others)
+        return groups.where("_size = 1").select(*keys)
+
+    suspects, dropped = [counts] * len(effects), None
     for pass_no in itertools.count(1):
-        alone = [
-            remaining.groupBy(*effect)
-            .agg(F.sum(count).alias("_size"), *[F.max(k).alias(k) for k in keys if k not in effect])
-            .where("_size = 1")
-            .select(*keys, F.lit(pass_no).alias("pass_no"))
-            for effect in effects
-        ]
+        found = reduce(DataFrame.union, map(alone, suspects, effects)).distinct()
+        found = found.withColumn("pass_no", F.lit(pass_no))
         previous = dropped
-        so_far = reduce(DataFrame.union, alone + ([previous.frame] if previous else []))
-        dropped = ScratchTable(so_far.distinct(), last_pass=F.max("pass_no"))
+        so_far = found.union(previous.frame) if previous else found
+        dropped = ScratchTable(so_far, last_pass=F.max("pass_no"))
         if previous:
             previous.discard()
         if dropped.metrics["last_pass"] != pass_no:
             return dropped.frame
         remaining = counts.join(dropped.frame, keys, "left_anti")
+        latest = dropped.frame.where(F.col("pass_no") == pass_no)
+        suspects = [remaining.join(latest, list(effect), "left_semi") for effect in effects]

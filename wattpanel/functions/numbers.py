@@ -7,61 +7,58 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattpanel.functions.text import as_column
-
-# A decimal number between optional white space. Spark's own cast also takes `1d`, `nan` and
-# hexadecimal floats. Groups: number, sign, whole digits, fraction, exponent sign, exponent digits.
-_NUMBER = (
-    r"(?U)\A\s*+(([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?)([0-9]++))?)\s*+\z"
+from wattpanel.functions.text import WHITE_SPACE, as_column
+
+# Spark's own cast takes more than this: also `1d`, `nan` and hexadecimal floats.
+_DECIMAL = r"[+-]?(?=\.?[0-9])[0-9]*+\.?[0-9]*+(?:[eE][+-]?[0-9]++)?"
+_NUMBER = rf"(?U)\A\s*+{_DECIMAL}\s*+\z"
+_ZERO = rf"(?U)\A\s*+(?=[-+0.]*+(?![0-9])){_DECIMAL}\s*+\z"
+# At most 19 significant digits, which is as many as a 64-bit integer has.
+_SHORT_NUMBER = (
+    rf"(?U)\A\s*+(?=[-+0.]*+(?:[0-9]\.?){{1,19}}+[0.]*+(?![0-9])){_DECIMAL}\s*+\z"
 )
 _PLAIN_ID = r"\A[1-9][0-9]{0,17}\z"
-_INTEGER = r"\A *[+-]?[0-9]+ *\z"
-_SPACE_PADDED = r"\A *[!-~]+ *\z"
-_LONG_DIGITS = 19
 
 
 def finite(number: Column | str) -> Column:
     """Null for NaN and infinities, which would otherwise poison sums and maxima."""
-    number = as_column(number)
-    return F.when(F.abs(number) < math.inf, number)
+    # The remainder is NaN unless the number is finite, and evaluates a costly argument only once.
+    return F.nanvl(as_column(number) % math.inf, F.lit(None))
 
 
 def parse_number(text: Column | str, ignore: str = ",") -> Column:
     """Read a finite decimal number after removing the thousands separator `ignore`."""
     text = as_column(text)
-    number = F.regexp_extract(F.replace(text, F.lit(ignore)), _NUMBER, 1).try_cast("double")
+    valid = F.replace(text, F.lit(ignore)).rlike(_NUMBER)
+    number = F.translate(text, ignore + WHITE_SPACE, "").cast("double")
     # Most filed measures are a plain zero, which needs no pattern.
-    return F.when(text == "0", 0.0).otherwise(finite(number))
+    return F.when(text == "0", 0.0).when(valid, finite(number))
 
 
 def normalize_id(raw: Column | str) -> Column:
     """The plain integer text of an id: `12`, `12.0`, ` 012 ` and `1.2e1` all give `12`.
 
-    Anything that is not a whole number within 64 bits gives null. The decimal point is moved
-    in the text rather than by arithmetic, so no digit of a long id is lost.
+    Anything that is not a whole number within 64 bits gives null. A short number of at least 1
+    fits a decimal exactly, so no digit of a long id is lost and no fraction is rounded away.
     """
     raw = as_column(raw).cast("string")
-    digits = F.regexp_replace(raw, _NUMBER, "$3$4")
-    exponent = F.regexp_replace(raw, _NUMBER, r"$5\0$6").try_cast("double")
-    point = F.greatest(F.length(F.regexp_extract(raw, _NUMBER, 3)) + exponent, F.lit(0))
-    # Padding any further than this overflows just the same.
-    width = F.least(point, F.length(raw) + _LONG_DIGITS).cast("int")
-    whole = F.concat(F.regexp_replace(raw, _NUMBER, r"$2\0"), F.rpad(digits, width, "0"))
-    is_whole = F.length(F.rtrim(digits, F.lit("0"))) <= point
-    return F.when(raw.rlike(_PLAIN_ID), raw).when(
-        raw.rlike(_NUMBER) & is_whole, whole.try_cast("bigint").cast("string")
+    bare = F.btrim(raw, F.lit(WHITE_SPACE))
+    exact = bare.try_cast("decimal(38,19)")
+    whole = raw.rlike(_SHORT_NUMBER) & (F.abs(bare.try_cast("double")) >= 1) & (exact % 1 == 0)
+    return (
+        F.when(raw.rlike(_PLAIN_ID), raw)
+        .when(whole, exact.try_cast("bigint").cast("string"))
+        .when(raw.rlike(_ZERO), "0")
     )
 
 
 def value_kind(text: Column | str) -> Column:
     """The narrowest class of a field: `missing` (null), `integer`, `decimal` or `text`."""
     text = as_column(text)
-    return (
-        F.when(text.isNull(), "missing")
-        .when(text.rlike(_INTEGER) & text.try_cast("bigint").isNotNull(), "integer")
-        .when(text.rlike(_SPACE_PADDED) & text.rlike(_NUMBER) & _is_finite(text), "decimal")
-        .otherwise("text")
-    )
+    integer = text.rlike(r"\A *[+-]?[0-9]+ *\z") & text.try_cast("bigint").isNotNull()
+    decimal = text.rlike(rf"\A *{_DECIMAL} *\z") & finite(text.try_cast("double")).isNotNull()
+    kind = F.when(text.isNull(), "missing").when(integer, "integer").when(decimal, "decimal")
+    return kind.otherwise("text")
 
 
 def has_leading_zero(text: Column | str) -> Column:
@@ -76,7 +73,3 @@ def narrowest_type(n_integer: Column, n_decimal: Column, n_text: Column) -> Colu
         .when((n_integer > 0) & (n_decimal == 0), "bigint")
         .otherwise("double")
     )
-
-
-def _is_finite(text: Column) -> Column:
-    return F.abs(text.try_cast("double")) < math.inf

@@ -20,22 +20,18 @@ from wattpanel.operators.joins import lookup, repeated_keys
 from wattpanel.operators.ranking import running_totals
 from wattpanel.operators.rows import stack
 from wattpanel.operators.small import summary_frame
-from wattpanel.plans.crosswalks import (
-    STATE_KEY,
-    CountyDirectory,
-    clean_county_sheet,
-    clean_state_sheet,
-)
+from wattpanel.plans.crosswalks import STATE_KEY, clean_county_sheet, clean_state_sheet
 from wattpanel.plans.enrichment import (
+    FLAGS,
     PLACE,
-    attach_county_codes,
+    attach_location,
     attach_scores,
     clean_place,
     clean_register,
     coded_filings,
-    locate_plants,
+    coded_register,
 )
-from wattpanel.plans.filings import GENERATION_KEY, clean_generation, plant_owner_years
+from wattpanel.plans.filings import GENERATION_KEY, clean_generation, ids_as_text, plant_owner_years
 from wattpanel.registry import job
 from wattpanel.scratch import materialize
 from wattpanel.session import run_together
@@ -69,8 +65,8 @@ def enrichment_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many rows each enrichment step takes in, gives out and matches."""
     tables = Tables(spark, data_dir)
     plants = materialize(rows_per_plant(tables))
-    located = locate_plants(plants, tables.locations)
-    coded = attach_county_codes(located, CountyDirectory.from_sheets(tables))
+    located = attach_location(plants, clean_register(tables.locations))
+    coded = attach_location(plants, coded_register(tables))
     scored = attach_scores(coded.where("dataset = 'capacity'"), tables.scores)
 
     def tally(rows: DataFrame, matched: str, placeless: str = "county IS NULL") -> DataFrame:
@@ -134,8 +130,9 @@ def unmatched_fact_rows(
 ) -> DataFrame:
     """Dump the filings that find no county, each with the first reason that applies."""
     tables, out = Tables(spark, data_dir), Outputs(spark, out_dir)
-    directory = CountyDirectory.from_sheets(tables)
-    states = directory.states.select(clean_name("state_name").alias("state_clean")).distinct()
+    register = materialize(coded_register(tables))
+    states = clean_state_sheet(tables.state_sheet)
+    states = states.select(clean_name("state_name").alias("state_clean")).distinct()
     reason = (
         F.when(F.col("facilid").isNull(), "bad_id")
         .when(~F.col("has_location"), "no_location")
@@ -145,9 +142,9 @@ def unmatched_fact_rows(
     )
 
     def dump(name: str) -> DataFrame:
-        lost = coded_filings(tables, tables.filings[name], directory).where("NOT has_county")
+        lost = coded_filings(tables.filings[name], register).where("NOT has_county")
         explained = lookup(lost, states, ["state_clean"], indicator="has_state")
-        flags = ["has_location", "has_county", "has_state"]
+        flags = [*FLAGS, "has_state"]
         stored = out.publish(f"{name}_unmatched", explained.withColumn("reason", reason), flags)
         return stored.select("facilid", "utilid", "year", "state", "county", "reason")
 
@@ -159,13 +156,12 @@ def unmatched_fact_rows(
 def unmatched_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the place spellings that match no county by the number of filings they cost."""
     tables = Tables(spark, data_dir)
-    located = locate_plants(rows_per_plant(tables), tables.locations).where("has_location")
-    coded = attach_county_codes(located, CountyDirectory.from_sheets(tables))
+    misses = coded_register(tables).where("NOT has_county").select("plant_code", *PLACE)
     costs = [
         total(F.when(F.col("dataset") == name, F.col("n"))).alias(f"n_{name}_rows")
         for name in tables.filings
     ]
-    lost = coded.where("NOT has_county").groupBy(*PLACE)
+    lost = attach_location(rows_per_plant(tables), misses).where("has_location").groupBy(*PLACE)
     names = materialize(
         lost.agg(F.count_distinct("facilid").alias("n_plants"), *costs, F.sum("n").alias("loss"))
     )
@@ -233,9 +229,9 @@ def owner_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     register = clean_register(tables.locations)
-    owners = register.selectExpr("plant_code AS facilid", "utility_id AS utilid").dropna()
-    lowest = F.expr("string(min(bigint(utilid))) AS register_utility_id")
-    return (
+    owners = register.selectExpr("bigint(plant_code) facilid", "bigint(utility_id) utilid").dropna()
+    lowest = F.min("utilid").cast("string").alias("register_utility_id")
+    return ids_as_text(
         filed.join(owners.distinct(), ["facilid", "utilid"], "left_anti")
         .join(owners.groupBy("facilid").agg(lowest), "facilid")
         .select("dataset", "facilid", "utilid", "register_utility_id", *filed.columns[3:])

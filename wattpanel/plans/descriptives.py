@@ -9,8 +9,8 @@ from wattpanel.functions.codes import state_of
 from wattpanel.operators.aggregates import total
 from wattpanel.operators.joins import lookup
 from wattpanel.operators.ranking import exact_quantiles, running_totals
-from wattpanel.plans.design import COAL, GAS, OUTCOMES, SOURCE_NAMES, by_source, megawatts
-from wattpanel.plans.enrichment import scored_capacity
+from wattpanel.plans.design import COAL, GAS, OUTCOMES, SOURCE_NAMES, all_megawatts, by_source
+from wattpanel.plans.enrichment import attach_exposure, clean_filings
 from wattpanel.plans.filings import current_capacity
 from wattpanel.plans.panels import load_analysis_rows, load_panel, plant_shale_index
 from wattpanel.registry import job
@@ -37,18 +37,24 @@ def with_exposure_group(stored: DataFrame, county: str, n_groups: int) -> DataFr
 @job
 def fuel_mix_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the capacity of every source by county, state and nation, with its yearly share."""
-    values = by_source([megawatts(source) for source in SOURCE_NAMES], "mw")
+    tables = Tables(spark, data_dir)
+    filings = clean_filings(tables.capacity).withColumn("megawatts", all_megawatts())
+    # This is the only large shuffle: its partitioning also serves the distinct counts.
+    plants = (
+        by_source(filings, "megawatts", "mw")
+        .where("mw > 0 AND year IS NOT NULL")
+        .groupBy("facilid", "year", "source_code")
+        .agg(F.sum("mw").alias("mw"))
+    )
     areas = {"county": F.col("fips_5"), "state": state_of("fips_5"), "nation": F.lit("all")}
+    each_area = F.explode(F.map_from_arrays(F.lit(list(areas)), F.array(*areas.values())))
     area_year = ["area_level", "area", "year"]
     source_name = F.element_at(F.lit(list(SOURCE_NAMES.values())), F.col("source_code"))
     overall = F.sum("total_mw").over(Window.partitionBy(*area_year))
     return (
-        scored_capacity(Tables(spark, data_dir))
-        .dropna(subset=["fips_5", "year"])
-        .select("facilid", "fips_5", "year", values)
-        .where("mw > 0")
-        .withColumns(areas)
-        .unpivot(["facilid", "year", "source_code", "mw"], list(areas), "area_level", "area")
+        attach_exposure(plants, tables)
+        .where("fips_5 IS NOT NULL")
+        .select("*", each_area.alias("area_level", "area"))
         .groupBy(*area_year, "source_code")
         .agg(
             source_name.alias("source_name"),

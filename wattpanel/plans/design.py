@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattpanel.functions.numbers import parse_number
-from wattpanel.functions.text import as_column
 from wattpanel.functions.treatment import post_flag
 
 # The first year in which shale potential is taken to matter, and the year before it.
@@ -45,10 +44,25 @@ def megawatts(source: int) -> Column:
     return parse_number(capacity_column(source))
 
 
-def by_source(values: list[Column] | list[str], name: str) -> Column:
-    """Turn one value per source, in code order, into rows of `source_code` and `name`."""
-    cells = [cell for pair in zip(map(F.lit, SOURCE_NAMES), values) for cell in pair]
-    return F.stack(F.lit(len(values)), *map(as_column, cells)).alias("source_code", name)
+def capacity_texts() -> Column:
+    """The filed capacity of every source, as an array in code order."""
+    return F.array(*map(capacity_column, SOURCE_NAMES))
+
+
+def all_megawatts() -> Column:
+    """`capacity_texts` as numbers. Twelve inlined parsers would be too long for the JIT compiler."""
+    return F.transform(capacity_texts(), lambda text: parse_number(text))
+
+
+def of_source(values: str, source: int) -> Column:
+    """One source's entry in the array column `values`."""
+    return F.element_at(values, source)
+
+
+def by_source(df: DataFrame, values: Column | str, name: str) -> DataFrame:
+    """One row per row of `df` and `source_code`, with that entry of `values` as `name`."""
+    rows = df.select("*", F.posexplode(values).alias("source_code", name))
+    return rows.withColumn("source_code", F.col("source_code") + 1)
 
 
 def with_treatment(df: DataFrame, cutoff: int = CUTOFF_YEAR) -> DataFrame:

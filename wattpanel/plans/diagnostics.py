@@ -15,9 +15,9 @@ from wattpanel.operators.aggregates import total
 from wattpanel.operators.joins import lookup
 from wattpanel.operators.small import summary_frame
 from wattpanel.plans.design import OUTCOMES
-from wattpanel.plans.enrichment import COUNTY_CODE, scored_capacity
-from wattpanel.plans.filings import plant_owner_years
-from wattpanel.plans.panels import build_analysis_rows, load_analysis_rows
+from wattpanel.plans.enrichment import COUNTY_CODE
+from wattpanel.plans.filings import ids_as_text, plant_owner_years
+from wattpanel.plans.panels import build_analysis_rows, exposed_capacity, load_analysis_rows
 from wattpanel.plans.study import (
     TERMS,
     TREATMENT,
@@ -36,7 +36,7 @@ from wattpanel.sources.tables import Tables
 @job
 def estimation_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every capacity filing on its way into each regression's sample."""
-    scored = scored_capacity(Tables(spark, data_dir))
+    scored = exposed_capacity(Tables(spark, data_dir))
     rows, (n_input, n_coded) = run_together(
         spark,
         lambda: store_model_columns(build_analysis_rows(scored), "facilid"),
@@ -84,7 +84,7 @@ def drop_singletons(spark: SparkSession, data_dir: str) -> DataFrame:
     filings = plant_owner_years(Tables(spark, data_dir).capacity).where("year IS NOT NULL")
     counts = materialize(filings.groupBy(*keys).agg(F.count("*").alias("n_rows")))
     dropped = peel_singletons(counts, [["facilid"], ["utilid", "year"]], "n_rows")
-    return counts.join(dropped, keys, "left").selectExpr(
+    return ids_as_text(counts.join(dropped, keys, "left")).selectExpr(
         *keys, "n_rows", "pass_no IS NULL AS kept", "pass_no AS dropped_in_round"
     )
 

@@ -1,8 +1,8 @@
 """Giving each filing its plant's location, its county code and that county's shale scores.
 
 The three steps are left joins, so no filing is lost, and each adds a `has_` column that tells
-whether it found a partner. Chained, they run in one pass over the filings, with no shuffle for as
-long as the plant register can be broadcast.
+whether it found a partner. The last two depend on the plant alone. So where the steps run
+together, those two are applied to the register, and the filings meet a single join.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ LOCATION_COLUMNS = (
 )
 PLACE = ("state_clean", "county_clean")
 COUNTY_CODE = "fips_state_county_5digit"
+FLAGS = ("has_location", "has_county", "has_score")
 
 
 def clean_register(locations: DataFrame) -> DataFrame:
@@ -52,18 +53,17 @@ def clean_place() -> dict[str, Column]:
     return {"state_clean": clean_name("state"), "county_clean": clean_name("county")}
 
 
-def attach_location(filings: DataFrame, locations: DataFrame) -> DataFrame:
-    """Join filings to the register on the plant alone, since owners change over time."""
+def clean_filings(filings: DataFrame) -> DataFrame:
+    """Filings with a canonical plant id, a stripped owner id, and null in place of NaN."""
     require_columns(filings, ["facilid", "utilid"], "the filings")
     filings = map_columns(filings, DoubleType, lambda value: F.nanvl(value, F.lit(None)))
-    ids = {"facilid": normalize_id("facilid"), "utilid": clean_text("utilid")}
-    return locate_plants(filings.withColumns(ids), locations)
+    return filings.withColumns({"facilid": normalize_id("facilid"), "utilid": clean_text("utilid")})
 
 
-def locate_plants(rows: DataFrame, locations: DataFrame) -> DataFrame:
-    """Add the register's columns to rows whose `facilid` is already canonical."""
+def attach_location(rows: DataFrame, register: DataFrame) -> DataFrame:
+    """Join clean rows to a clean register on the plant alone, since owners change over time."""
     on = {"facilid": "plant_code"}
-    return lookup(rows, clean_register(locations), on, suffix="_loc", indicator="has_location")
+    return lookup(rows, register, on, suffix="_loc", indicator="has_location")
 
 
 def attach_county_codes(located: DataFrame, directory: CountyDirectory) -> DataFrame:
@@ -96,29 +96,43 @@ def attach_scores(coded: DataFrame, scores: DataFrame) -> DataFrame:
     return scored.fillna(0.0, [SCORE_SUM, SCORE_MAX])
 
 
-def coded_filings(
-    tables: Tables, filings: DataFrame, directory: CountyDirectory | None = None
-) -> DataFrame:
-    """`filings` with their locations and county codes."""
-    located = attach_location(filings, tables.locations)
-    return attach_county_codes(located, directory or CountyDirectory.from_sheets(tables))
+def coded_register(tables: Tables) -> DataFrame:
+    """The clean register with county codes."""
+    register = clean_register(tables.locations)
+    return attach_county_codes(register, CountyDirectory.from_sheets(tables))
+
+
+def coded_filings(filings: DataFrame, register: DataFrame) -> DataFrame:
+    """Raw `filings` with their locations and county codes from a `coded_register`."""
+    return attach_location(clean_filings(filings), register).fillna({"has_county": False})
 
 
 def scored_capacity(tables: Tables) -> DataFrame:
-    """The capacity filings after all three steps."""
-    return attach_scores(coded_filings(tables, tables.capacity), tables.scores)
+    """The capacity filings with all columns of all three steps."""
+    return attach_scores(coded_filings(tables.capacity, coded_register(tables)), tables.scores)
+
+
+def attach_exposure(rows: DataFrame, tables: Tables) -> DataFrame:
+    """The rows that the three steps make of clean `rows`, but with only codes and scores added.
+
+    This narrow form of the register can be broadcast for several times as many plants.
+    """
+    scored = attach_scores(coded_register(tables), tables.scores)
+    register = scored.select("plant_code", COUNTY_CODE, "fips_5", SCORE_SUM, SCORE_MAX)
+    return attach_location(rows, register).fillna(0.0, [SCORE_SUM, SCORE_MAX])
 
 
 def store_located(out: Outputs, name: str, filings: DataFrame, locations: DataFrame) -> DataFrame:
     """Publish located filings, and report plant counts and the share without a county."""
-    located = attach_location(filings, locations).drop("has_location")
+    located = attach_location(clean_filings(filings), clean_register(locations))
+    missing = null_fraction("county")
 
     def plants(table: DataFrame, id_column: str) -> int:
         return table.agg(distinct_count(normalize_id(id_column))).first()[0]
 
     stored, registered, filing = run_together(
         out.spark,
-        lambda: out.publish(name, located, missing_county_share=null_fraction("county")),
+        lambda: out.publish(name, located, FLAGS, missing_county_share=missing),
         lambda: plants(locations, "plant_code"),
         lambda: plants(filings, "facilid"),
     )
@@ -126,21 +140,16 @@ def store_located(out: Outputs, name: str, filings: DataFrame, locations: DataFr
     return stored
 
 
-def store_coded_capacity(out: Outputs, located: DataFrame, directory: CountyDirectory) -> DataFrame:
-    coded, figures = attach_county_codes(located, directory), match_figures("has_county")
-    return out.publish("capacity_add_fips", coded, ["has_county"], **figures)
+def store_coded_capacity(out: Outputs, coded: DataFrame) -> DataFrame:
+    return out.publish("capacity_add_fips", coded, FLAGS, **match_figures("has_county"))
 
 
-def store_coded_generation(
-    out: Outputs, located: DataFrame, directory: CountyDirectory
-) -> DataFrame:
-    coded, figures = attach_county_codes(located, directory), match_figures("has_county")
-    return out.publish_blanked("generation_add_fips", coded, ["has_county"], **figures)
+def store_coded_generation(out: Outputs, coded: DataFrame) -> DataFrame:
+    return out.publish_blanked("generation_add_fips", coded, FLAGS, **match_figures("has_county"))
 
 
-def store_scored_capacity(out: Outputs, coded: DataFrame, scores: DataFrame) -> DataFrame:
-    scored, figures = attach_scores(coded, scores), match_figures("has_score")
-    return out.publish_blanked("capacity_add_shale", scored, ["has_score"], **figures)
+def store_scored_capacity(out: Outputs, scored: DataFrame) -> DataFrame:
+    return out.publish_blanked("capacity_add_shale", scored, FLAGS, **match_figures("has_score"))
 
 
 @job
@@ -165,9 +174,8 @@ def generation_add_location(
 def capacity_add_fips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give located capacity filings their county codes, and report the match rate."""
     tables = Tables(spark, data_dir)
-    located = attach_location(tables.capacity, tables.locations).drop("has_location")
-    directory = CountyDirectory.from_sheets(tables)
-    return store_coded_capacity(Outputs(spark, out_dir), located, directory)
+    coded = coded_filings(tables.capacity, coded_register(tables))
+    return store_coded_capacity(Outputs(spark, out_dir), coded)
 
 
 @job
@@ -176,17 +184,14 @@ def generation_add_fips(
 ) -> DataFrame:
     """Give located generation filings their county codes, and report the match rate."""
     tables = Tables(spark, data_dir)
-    located = attach_location(tables.generation, tables.locations).drop("has_location")
-    directory = CountyDirectory.from_sheets(tables)
-    return store_coded_generation(Outputs(spark, out_dir), located, directory)
+    coded = coded_filings(tables.generation, coded_register(tables))
+    return store_coded_generation(Outputs(spark, out_dir), coded)
 
 
 @job
 def capacity_add_shale(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Attach the county's shale scores to every coded capacity filing."""
-    tables = Tables(spark, data_dir)
-    coded = coded_filings(tables, tables.capacity).drop("has_location", "has_county")
-    return store_scored_capacity(Outputs(spark, out_dir), coded, tables.scores)
+    return store_scored_capacity(Outputs(spark, out_dir), scored_capacity(Tables(spark, data_dir)))
 
 
 @job

@@ -10,31 +10,35 @@ from wattpanel.operators.columns import map_columns
 from wattpanel.operators.graph import connected_components
 from wattpanel.operators.joins import lookup
 from wattpanel.operators.rows import greatest_per_key
-from wattpanel.plans.design import SOURCE_NAMES, by_source, megawatts
+from wattpanel.plans.design import SOURCE_NAMES, all_megawatts, by_source, of_source
 from wattpanel.registry import job
 from wattpanel.scratch import materialize
 from wattpanel.sources.tables import Tables
 
-MEGAWATT_COLUMNS = [f"mw_{source}" for source in SOURCE_NAMES]
+_IDS = ["facilid", "utilid"]
 GENERATION_KEY = ["facilid", "unit_id", "source_code", "year", "month"]
 # The latest filing wins. The figures only break ties, so that arrival order never matters.
-CAPACITY_PRECEDENCE = ["filed_at", *MEGAWATT_COLUMNS]
+CAPACITY_PRECEDENCE = ["filed_at", "megawatts"]
 GENERATION_PRECEDENCE = ["filed_at", "net_mwh", "fuel_mmbtu"]
 
 
 def current_capacity(capacity: DataFrame) -> DataFrame:
-    """The latest filing of each plant and year, whole and numeric, and `n_filings`."""
+    """The latest filing of each plant and year, and `n_filings`.
+
+    Its capacities come as the array `megawatts` and as the columns `mw_1` to `mw_12`.
+    """
     key, count = ["facilid", "year"], F.count("*").alias("n_filings")
-    parsed = dict(zip(MEGAWATT_COLUMNS, map(megawatts, SOURCE_NAMES)))
-    filings = capacity.withColumns({"facilid": normalize_id("facilid"), **parsed})
-    latest = greatest_per_key(filings.dropna(subset=key), key, CAPACITY_PRECEDENCE, count)
-    return latest.select(*key, *MEGAWATT_COLUMNS, "filed_at", "n_filings")
+    numeric = {"facilid": normalize_id("facilid"), "megawatts": all_megawatts()}
+    filings = capacity.withColumns(numeric).dropna(subset=key)
+    latest = greatest_per_key(filings, key, CAPACITY_PRECEDENCE, count)
+    columns = [of_source("megawatts", source).alias(f"mw_{source}") for source in SOURCE_NAMES]
+    return latest.select(*key, *columns, "filed_at", "n_filings", "megawatts")
 
 
 def capacity_by_source(capacity: DataFrame) -> DataFrame:
     """The current, positive `capacity_mw` of each plant, year and `source_code`."""
-    values = by_source(MEGAWATT_COLUMNS, "capacity_mw")
-    return current_capacity(capacity).select("facilid", "year", values).where("capacity_mw > 0")
+    rows = by_source(current_capacity(capacity), "megawatts", "capacity_mw")
+    return rows.where("capacity_mw > 0").select("facilid", "year", "source_code", "capacity_mw")
 
 
 def clean_generation(generation: DataFrame) -> DataFrame:
@@ -52,15 +56,19 @@ def current_generation(generation: DataFrame) -> DataFrame:
 
 
 def plant_owner_years(filings: DataFrame) -> DataFrame:
-    """`facilid`, `utilid` and `year` of the filings in which both ids are usable."""
-    ids = ["facilid", "utilid"]
-    return map_columns(filings.select(*ids, "year"), ids, normalize_id).dropna(subset=ids)
+    """`facilid` and `utilid` as numbers, and `year`, of the filings with two usable ids."""
+    ids = [normalize_id(name).cast("bigint").alias(name) for name in _IDS]
+    return filings.select(*ids, "year").dropna(subset=_IDS)
+
+
+def ids_as_text(df: DataFrame) -> DataFrame:
+    return map_columns(df, _IDS, lambda number: number.cast("string"))
 
 
 @job
 def latest_capacity_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve repeats and amendments to one numeric capacity record per plant and year."""
-    return current_capacity(Tables(spark, data_dir).capacity)
+    return current_capacity(Tables(spark, data_dir).capacity).drop("megawatts")
 
 
 @job
@@ -101,14 +109,12 @@ def capacity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(mw > previous, "expanded")
         .otherwise("reduced")
     )
-    # Most plants never have most sources, and those series are dropped before they are sorted.
-    in_use = map_columns(
-        current_capacity(Tables(spark, data_dir).capacity),
-        MEGAWATT_COLUMNS,
-        lambda value: F.when(F.max(value).over(plant) > 0, value),
-    )
+    # Most series never change, and those are dropped before the rest are sorted.
+    values = [F.col(f"mw_{source}") for source in SOURCE_NAMES]
+    varying = F.array(*[F.when(F.min(v).over(plant) < F.max(v).over(plant), v) for v in values])
+    current = current_capacity(Tables(spark, data_dir).capacity).withColumn("varying", varying)
     return (
-        in_use.select("facilid", "year", by_source(MEGAWATT_COLUMNS, "mw"))
+        by_source(current, "varying", "mw")
         .where(mw >= 0)
         .select(
             "facilid",
@@ -156,7 +162,7 @@ def owner_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     edge, and the graph to search has owners alone.
     """
     capacity, generation = map(plant_owner_years, Tables(spark, data_dir).filings.values())
-    pairs = capacity.union(generation).selectExpr("bigint(facilid) plant", "bigint(utilid) owner")
+    pairs = capacity.union(generation).selectExpr("facilid AS plant", "utilid AS owner")
     links = materialize(pairs.distinct())
     links = lookup(links, links.groupBy("plant").agg(F.min("owner").alias("home")), ["plant"])
     components = connected_components(links.where("owner != home").selectExpr("owner a", "home b"))

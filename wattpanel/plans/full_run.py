@@ -15,6 +15,8 @@ from wattpanel.filesystem import SharedPath
 from wattpanel.operators.small import summary_frame
 from wattpanel.plans.crosswalks import CountyDirectory, clean_county_sheet, clean_state_sheet
 from wattpanel.plans.enrichment import (
+    attach_county_codes,
+    attach_scores,
     store_coded_capacity,
     store_coded_generation,
     store_located,
@@ -84,13 +86,12 @@ def full_study_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         run.stage(name, [f"{level}_sheet"], lambda sheet: out.publish(name, clean(sheet)))
 
     def locate_and_code(kind: str, store: Callable[..., DataFrame]) -> None:
+        def code(located: DataFrame, states: DataFrame, counties: DataFrame) -> DataFrame:
+            return store(out, attach_county_codes(located, CountyDirectory(states, counties)))
+
         name = f"{kind}_add_location"
         run.stage(name, [f"plant_{kind}", "plant_locations"], partial(store_located, out, name))
-        run.stage(
-            f"{kind}_add_fips",
-            [name, "state_crosswalk", "county_crosswalk"],
-            lambda rows, states, counties: store(out, rows, CountyDirectory(states, counties)),
-        )
+        run.stage(f"{kind}_add_fips", [name, "state_crosswalk", "county_crosswalk"], code)
 
     def county_study() -> None:
         scored, panel = "capacity_add_shale", "county_year_panel"
@@ -104,8 +105,11 @@ def full_study_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     def capacity_branch() -> None:
         locate_and_code("capacity", store_coded_capacity)
-        inputs = ["capacity_add_fips", "shale_scores"]
-        run.stage("capacity_add_shale", inputs, partial(store_scored_capacity, out))
+        run.stage(
+            "capacity_add_shale",
+            ["capacity_add_fips", "shale_scores"],
+            lambda coded, scores: store_scored_capacity(out, attach_scores(coded, scores)),
+        )
         run_together(spark, county_study, plant_study)
 
     def generation_branch() -> None:

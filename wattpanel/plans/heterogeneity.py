@@ -12,7 +12,7 @@ from wattpanel.functions.numbers import normalize_id
 from wattpanel.operators.aggregates import total
 from wattpanel.operators.joins import lookup
 from wattpanel.plans.descriptives import with_exposure_group
-from wattpanel.plans.design import CUTOFF_YEAR, OUTCOMES, SOURCE_NAMES, megawatts
+from wattpanel.plans.design import CUTOFF_YEAR, OUTCOMES, all_megawatts
 from wattpanel.plans.enrichment import online_years
 from wattpanel.plans.panels import PANEL_KEY, load_analysis_rows
 from wattpanel.plans.study import (
@@ -45,7 +45,7 @@ def plant_profiles(tables: Tables) -> DataFrame:
     def positive(value: Column | str) -> Column:
         return F.greatest(value, F.lit(0.0))
 
-    size = sum(positive(megawatts(source)) for source in SOURCE_NAMES)
+    size = F.aggregate(all_megawatts(), F.lit(0.0), lambda so_far, mw: so_far + positive(mw))
     rows = load_analysis_rows(tables).dropna(subset=[TREATMENT])
     rows = rows.withColumns({"size": size, "owner": normalize_id("utilid")})
     size_mw = mean(F.col("size"))

@@ -8,8 +8,9 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattpanel.estimation.jackknife import slopes_without_units
 from wattpanel.estimation.records import cluster_score_sums, record_residuals
-from wattpanel.estimation.resampling import bootstrap_slopes, jackknife_slopes, permutation_slopes
+from wattpanel.estimation.resampling import bootstrap_slopes, permutation_slopes
 from wattpanel.functions.codes import state_of
 from wattpanel.functions.numbers import normalize_id
 from wattpanel.operators.small import collect_summary
@@ -118,7 +119,7 @@ def county_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     regression = treatment_regression(plant_cells(spark, data_dir))
     return (
-        jackknife_slopes(regression)
+        slopes_without_units(regression)
         .join(regression.estimates(), "outcome")
         .selectExpr(
             "outcome",

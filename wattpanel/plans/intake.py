@@ -16,8 +16,8 @@ from wattpanel.scratch import ScratchTable, materialize
 from wattpanel.session import run_together
 from wattpanel.sources.deliveries import (
     check_headers,
-    field,
     file_records,
+    named_records,
     parse_files,
     profile_columns,
 )
@@ -44,9 +44,7 @@ def parse_deliveries(files: DataFrame) -> DataFrame:
 
 def accepted_records(parsed: DataFrame, *carried: str) -> DataFrame:
     """The records that fit their header, typed, with the `carried` columns of their file."""
-    fields = [field(name).alias(name) for name in (*REQUIRED_FIELDS, "plantname", "zip")]
-    named = file_records(parsed).where("fits").select("file_name", *carried, *fields)
-    return named.select(
+    return named_records(parsed, [*REQUIRED_FIELDS, "plantname", "zip"]).select(
         "file_name",
         normalize_id("facilid").alias("facilid"),
         "utilid",

@@ -9,7 +9,6 @@ from wattpanel.functions.codes import standardize_code
 from wattpanel.functions.treatment import log_index
 from wattpanel.operators.aggregates import collapse, total
 from wattpanel.operators.columns import require_columns
-from wattpanel.plans.crosswalks import CountyDirectory
 from wattpanel.plans.design import (
     CAPACITY_SOURCES,
     COAL,
@@ -26,9 +25,9 @@ from wattpanel.plans.design import (
 )
 from wattpanel.plans.enrichment import (
     COUNTY_CODE,
-    attach_county_codes,
-    attach_scores,
-    locate_plants,
+    FLAGS,
+    attach_exposure,
+    clean_filings,
     scored_capacity,
 )
 from wattpanel.plans.filings import current_generation
@@ -85,14 +84,17 @@ def build_analysis_rows(scored: DataFrame, cutoff: int = CUTOFF_YEAR) -> DataFra
     return with_study_variables(coded.dropna(subset=[COUNTY_CODE]), cutoff)
 
 
+def exposed_capacity(tables: Tables) -> DataFrame:
+    """The capacity filings with their county's code and scores."""
+    return attach_exposure(clean_filings(require_capacities(tables.capacity)), tables)
+
+
 def load_panel(tables: Tables) -> DataFrame:
-    require_capacities(tables.capacity)
-    return build_panel(scored_capacity(tables))
+    return build_panel(exposed_capacity(tables))
 
 
 def load_analysis_rows(tables: Tables) -> DataFrame:
-    require_capacities(tables.capacity)
-    return build_analysis_rows(scored_capacity(tables))
+    return build_analysis_rows(exposed_capacity(tables))
 
 
 def plant_shale_index(tables: Tables) -> DataFrame:
@@ -129,10 +131,8 @@ def build_generation_panel(tables: Tables) -> DataFrame:
         .groupBy("facilid", "year")
         .agg(*[total(value).alias(name) for name, value in sums.items()])
     )
-    located = locate_plants(plants, tables.locations)
-    coded = attach_county_codes(located, CountyDirectory.from_sheets(tables))
     panel = (
-        attach_scores(coded, tables.scores)
+        attach_exposure(plants, tables)
         .dropna(subset=["fips_5"])
         .groupBy(*PANEL_KEY)
         .agg(
@@ -149,6 +149,11 @@ def store_panel(out: Outputs, panel: DataFrame) -> DataFrame:
     return stored
 
 
+def store_analysis_rows(out: Outputs, tables: Tables) -> DataFrame:
+    require_capacities(tables.capacity)
+    return out.table("plant_analysis_rows", build_analysis_rows(scored_capacity(tables)), FLAGS)
+
+
 @job
 def county_year_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Collapse capacity filings to counties and years, with the treatment variables."""
@@ -160,8 +165,8 @@ def plant_analysis_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Build the plant-level table of the main regression. The stored copy keeps every column."""
-    rows = load_analysis_rows(Tables(spark, data_dir))
-    return Outputs(spark, out_dir).table("plant_analysis_rows", rows).select(*ANALYSIS_COLUMNS)
+    stored = store_analysis_rows(Outputs(spark, out_dir), Tables(spark, data_dir))
+    return stored.select(*ANALYSIS_COLUMNS)
 
 
 @job

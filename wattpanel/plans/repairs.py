@@ -15,12 +15,11 @@ from wattpanel.plans.design import SCORE_SUM
 from wattpanel.plans.enrichment import (
     COUNTY_CODE,
     PLACE,
-    attach_county_codes,
     clean_place,
-    clean_register,
+    coded_register,
     roll_up_scores,
-    scored_capacity,
 )
+from wattpanel.plans.panels import exposed_capacity
 from wattpanel.registry import job
 from wattpanel.scratch import materialize
 from wattpanel.sources.tables import Tables
@@ -43,7 +42,7 @@ def orphan_shale_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     recoded = lookup(orphans, successors, ["fips_5"])
     counts = {"n_capacity_rows": F.count("*"), "n_plants": F.count_distinct("facilid")}
     affected = (
-        scored_capacity(tables)
+        exposed_capacity(tables)
         .groupBy(F.col("fips_5").alias("current_fips"))
         .agg(*[count.alias(name) for name, count in counts.items()])
     )
@@ -82,10 +81,9 @@ def county_by_nearest_plant(
     """Propose a county for plants whose names match none, from the nearest plant that has one."""
     tables = Tables(spark, data_dir)
     position = ["longitude", "latitude"]
-    register = clean_register(tables.locations).where(is_position(*position))
-    coded = attach_county_codes(register, CountyDirectory.from_sheets(tables))
     sites = materialize(
-        coded.dropna(subset=["plant_code"])
+        coded_register(tables)
+        .where(is_position(*position) & F.col("plant_code").isNotNull())
         .groupBy("plant_code", *position, *PLACE)
         .agg(F.min(COUNTY_CODE).alias("suggested_fips"), F.expr("bigint(plant_code) AS donor"))
     )

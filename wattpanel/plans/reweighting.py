@@ -9,6 +9,7 @@ from wattpanel.estimation.cells import collapse_to_cells
 from wattpanel.estimation.logistic import fit_logistic
 from wattpanel.estimation.ols import CLUSTERS_ONLY, two_way_regression
 from wattpanel.estimation.synthetic import closest_blends
+from wattpanel.functions.vectors import vector_sum
 from wattpanel.operators.joins import lookup
 from wattpanel.plans.design import CUTOFF_YEAR, OUTCOMES
 from wattpanel.plans.panels import balance_panel, load_panel
@@ -80,5 +81,4 @@ def synthetic_controls(spark: SparkSession, data_dir: str, outcome: str = "cap_n
 
 
 def _mean(values: Column, skip: int, length: int) -> Column:
-    chosen = F.slice(values, skip + 1, length)
-    return F.try_divide(F.aggregate(chosen, F.lit(0.0), lambda a, b: a + b), F.lit(length))
+    return F.try_divide(vector_sum(F.slice(values, skip + 1, length)), F.lit(length))

@@ -15,7 +15,7 @@ from wattpanel.estimation.ols import ABSORB, DUMMY, Regression, two_way_regressi
 from wattpanel.estimation.tables import results_table, table_text, term_summary
 from wattpanel.operators.small import collect_summary
 from wattpanel.plans.design import OUTCOMES
-from wattpanel.plans.panels import load_analysis_rows, load_panel, store_panel
+from wattpanel.plans.panels import load_analysis_rows, load_panel, store_analysis_rows, store_panel
 from wattpanel.registry import job
 from wattpanel.scratch import materialize
 from wattpanel.sources.outputs import Outputs
@@ -90,8 +90,7 @@ def county_did_study(spark: SparkSession, data_dir: str, out_dir: str | None = N
 @job
 def plant_did_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the main regression on plant filings, and store the table that it used."""
-    rows = load_analysis_rows(Tables(spark, data_dir))
-    return estimate_on_plants(Outputs(spark, out_dir).table("plant_analysis_rows", rows))
+    return estimate_on_plants(store_analysis_rows(Outputs(spark, out_dir), Tables(spark, data_dir)))
 
 
 @job

@@ -64,10 +64,19 @@ def fits_header(fields: Column) -> Column:
     return F.size(fields) == F.size("folded_names")
 
 
-def field(name: str) -> Column:
-    """A record's value under a folded name; null if the file lacks the column or it is missing."""
-    position = F.array_position("folded_names", name).cast("int")
-    return missing_to_null(F.get("fields", position - 1))
+def named_records(parsed: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The records that fit their header, with a column for each of the folded `names`.
+
+    A value is null if it is a missing token or if its file lacks the column.
+    """
+    def position(name: Column) -> Column:
+        return F.array_position("folded_names", name).cast("int") - 1
+
+    placed = parsed.withColumn("_positions", F.transform(F.lit(list(names)), position))
+    values = F.transform("_positions", lambda at: missing_to_null(F.get("fields", at)))
+    records = file_records(placed).where("fits").withColumn("_values", values)
+    columns = {name: F.col("_values")[i] for i, name in enumerate(names)}
+    return records.withColumns(columns).drop("_positions", "_values")
 
 
 def profile_columns(parsed: DataFrame) -> DataFrame:

@@ -9,14 +9,14 @@ from wattpanel.functions.numbers import normalize_id
 from wattpanel.operators.joins import lookup
 from wattpanel.operators.rows import greatest_per_key
 from wattpanel.operators.small import collect_summary
-from wattpanel.plans.crosswalks import CountyDirectory, clean_county_sheet, clean_state_sheet
 from wattpanel.plans.design import SOURCE_NAMES, capacity_column
 from wattpanel.plans.enrichment import (
     COUNTY_CODE,
-    attach_county_codes,
-    attach_scores,
-    clean_register,
+    FLAGS,
+    attach_exposure,
+    clean_filings,
     coded_filings,
+    coded_register,
 )
 from wattpanel.plans.filings import GENERATION_KEY, GENERATION_PRECEDENCE, clean_generation
 from wattpanel.plans.panels import build_panel
@@ -60,8 +60,7 @@ def stream_enrich_generation(
     """Append arriving generation filings, with location and county codes, to a stored table."""
     tables, out, name = Tables(spark, data_dir), Outputs(spark, out_dir), "coded_generation"
     filings = read_landed(spark, landing_dir, GENERATION_SCHEMA, files_per_batch)
-    coded = coded_filings(tables, filings, _stored_directory(tables))
-    coded = coded.drop("has_location", "has_county")
+    coded = coded_filings(filings, materialize(coded_register(tables))).drop(*FLAGS)
     catch_up(coded.writeStream.format("parquet").option("path", out.path(name)), out, name)
     return spark.read.schema(coded.schema).parquet(out.path(name))
 
@@ -75,9 +74,8 @@ def stream_county_year_panel(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the county panel current as capacity filings arrive; the state is the panel itself."""
-    tables = Tables(spark, data_dir)
     filings = read_landed(spark, landing_dir, CAPACITY_SCHEMA, files_per_batch)
-    scored = attach_scores(coded_filings(tables, filings, _stored_directory(tables)), tables.scores)
+    scored = attach_exposure(clean_filings(filings), Tables(spark, data_dir))
     return publish_totals(build_panel(scored), Outputs(spark, out_dir), "county_year_panel")
 
 
@@ -90,9 +88,7 @@ def stream_match_monitor(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Publish, by filing month, how many arriving generation filings can be placed in a county."""
-    tables = Tables(spark, data_dir)
-    directory = CountyDirectory.from_sheets(tables)
-    register = attach_county_codes(clean_register(tables.locations), directory)
+    register = coded_register(Tables(spark, data_dir))
     plants = register.groupBy("plant_code").agg((F.count(COUNTY_CODE) > 0).alias("coded"))
     filings = clean_generation(read_landed(spark, landing_dir, GENERATION_SCHEMA, files_per_batch))
     counts = (
@@ -138,13 +134,3 @@ def stream_upsert_generation(
     filings = read_landed(spark, landing_dir, GENERATION_SCHEMA, files_per_batch)
     catch_up(filings.writeStream.foreachBatch(apply), out, name)
     return table.read()
-
-
-def _stored_directory(tables: Tables) -> CountyDirectory:
-    """The county directory on stored crosswalks, so that batches do not clean the sheets anew."""
-    crosswalks = run_together(
-        tables.spark,
-        lambda: materialize(clean_state_sheet(tables.state_sheet)),
-        lambda: materialize(clean_county_sheet(tables.county_sheet)),
-    )
-    return CountyDirectory(*crosswalks)
