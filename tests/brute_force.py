@@ -56,7 +56,8 @@ class Fit:
         self.bread = np.linalg.inv(self.x.T @ (self.x * self.weights[:, None]))
         self.coef = self.bread @ self.x.T @ (self.y * self.weights)
         self.residual = self.y - self.x @ self.coef
-        self.n, self.g, self.t = len(self.rows), self.rows.fips_5.nunique(), self.rows.year.nunique()
+        self.n = len(self.rows)
+        self.g, self.t = self.rows.fips_5.nunique(), self.rows.year.nunique()
 
     @property
     def r2(self) -> float:

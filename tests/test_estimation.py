@@ -114,7 +114,8 @@ def test_degenerate_outcomes_do_not_disturb_each_other(spark, small):
         "absent": np.nan,
     }
     df = to_spark(spark, small.assign(**outcomes))
-    fitted = fe_ols(df, list(outcomes), ["shale_post"], "fips_5", "year").where("term != 'constant'")
+    fitted = fe_ols(df, list(outcomes), ["shale_post"], "fips_5", "year")
+    fitted = fitted.where("term != 'constant'")
     assert_same_rows(
         fitted.selectExpr("outcome", "coef", "se", "pval", "omitted", "n_obs", "r2 IS NULL"),
         [
@@ -145,7 +146,8 @@ def test_effects_are_anchored_in_each_connected_set(spark):
     keys = [*itertools.product("ab", (1, 2)), *itertools.product("cd", (5, 6))]
     records = [(u, t, 0.0, units[u] + periods[t]) for u, t in keys]
     df = table(spark, "u string, t int, x double, y double", *records)
-    effects = fixed_effects(two_way_regression(collapse_to_cells(df, ["y"], "u", "t", ["x"]), ["x"]))
+    cells = collapse_to_cells(df, ["y"], "u", "t", ["x"])
+    effects = fixed_effects(two_way_regression(cells, ["x"]))
     wanted = [(str(level), effect) for level, effect in (units | periods).items()]
     assert_same_rows(effects.select("level", "effect"), wanted)
 
@@ -168,7 +170,8 @@ def test_grouped_effects_with_movers(spark, spells_per_task):
 
 def test_an_unconverged_fit_is_an_error(spark):
     schema = "s int, unit int, group int, weights array<double>, pull array<double>"
-    spells = table(spark, f"{schema}, target double, scale double", (0, 1, 1, [2.0], [0.5], 1.0, 1.0))
+    spell = (0, 1, 1, [2.0], [0.5], 1.0, 1.0)
+    spells = table(spark, f"{schema}, target double, scale double", spell)
     with pytest.raises(ConvergenceError):
         solve_mover_effects(spells, ["s"], spells_per_task=0, max_steps=1)
     with pytest.raises(Exception, match="did not converge"):
@@ -192,7 +195,8 @@ def test_bootstrap_draws_are_refits_on_resampled_units(small, small_regression,
         weights = np.bincount(picks, minlength=5)[county]
         if sample.shale_index[weights > 0].nunique() > 1:
             ways = 120 // math.prod(map(math.factorial, np.bincount(picks)))
-            possible += [brute.fit(sample[weights > 0], "y", weights=weights[weights > 0]).coef[0]] * ways
+            refit = brute.fit(sample[weights > 0], "y", weights=weights[weights > 0])
+            possible += [refit.coef[0]] * ways
     draws = to_pandas(bootstrap_slopes(small_regression, 999, cells_per_block=6))
     assert 970 < len(draws) < 999
     assert np.abs(draws.slope.to_numpy()[:, None] - possible).min(axis=1).max() < 1e-8
@@ -218,7 +222,10 @@ def test_permutation_draws_cover_all_permutations_evenly(small, small_regression
 
 def test_jackknife_slopes_are_refits(small, small_regression):
     sample = brute.sample(small, "y")
-    wanted = [("y", c, brute.fit(sample[sample.fips_5 != c], "y").coef[0]) for c in {*sample.fips_5}]
+    wanted = [
+        ("y", county, brute.fit(sample[sample.fips_5 != county], "y").coef[0])
+        for county in sample.fips_5.unique()
+    ]
     assert_same_rows(slopes_without_units(small_regression, cells_per_block=6), wanted)
 
 
@@ -246,14 +253,15 @@ def test_pairs_that_all_touch_have_no_error(spark):
 
 
 def test_logistic_fit_stays_finite_on_separable_cases(spark):
-    df = table(spark, "hit boolean, x double", (False, -30.0), (False, -1.0), (True, 1.0), (True, 30.0))
+    df = table(spark, "hit boolean, x double", *[(x > 0, x) for x in (-30.0, -1.0, 1.0, 30.0)])
     chances = [chance for _, chance in rows(df.select("x", fit_logistic(df, "hit", ["x"])))]
     assert 0 < chances[0] < chances[1] < 0.5 and sum(chances) == pytest.approx(2)
     assert fit_logistic(df.where("hit"), "hit", ["x"]) is None
 
 
 def test_area_under_roc_counts_ties_half(spark):
-    df = table(spark, "hit boolean, risk double", (False, 0.1), (False, 0.5), (True, 0.5), (True, 0.9))
+    cases = (False, 0.1), (False, 0.5), (True, 0.5), (True, 0.9)
+    df = table(spark, "hit boolean, risk double", *cases)
     assert area_under_roc(df, "hit", "risk") == 0.875
 
 
@@ -262,8 +270,9 @@ def test_blends_cannot_be_improved_by_any_donor(spark, units_per_block):
     draw = np.random.default_rng(4)
     pool = np.vstack([draw.normal(size=(14, 4)), np.zeros((2, 4))])
     wanted = np.vstack([draw.normal(size=(4, 4)) * 2, pool[:3].mean(axis=0), pool[5]])
+    names = [f"{i:02d}" for i in range(len(pool))]
     donors, targets = (
-        table(spark, "unit string, path array<double>", *[(f"{i:02d}", p) for i, p in enumerate(paths)])
+        table(spark, "unit string, path array<double>", *zip(names, paths))
         for paths in (pool.tolist(), wanted.tolist())
     )
     found = closest_blends(targets, donors, 3, units_per_block).collect()

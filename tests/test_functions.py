@@ -15,11 +15,8 @@ from wattpanel.functions import codes, distributions, formatting, geo, numbers,
 from wattpanel.operators.small import summary_frame
 
 NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
-NUMBER_LIKE = st.lists(
-    st.from_regex(r"[ \t\xa0]?[+-]?0{0,2}[0-9]{0,20}\.?[05]{0,3}([eE][+-]?[0-9]{1,2})?[ \nd]?", fullmatch=True),
-    min_size=100,
-    max_size=100,
-)
+SPELLING = r"[ \t\xa0]?[+-]?0{0,2}[0-9]{0,20}\.?[05]{0,3}([eE][+-]?[0-9]{1,2})?[ \nd]?"
+NUMBER_LIKE = st.lists(st.from_regex(SPELLING, fullmatch=True), min_size=100, max_size=100)
 FEW = settings(max_examples=5, deadline=None, derandomize=True, database=None)
 
 
@@ -114,7 +111,8 @@ def test_code_standardisation_follows_the_column_type(spark):
 def test_treatment_variables(spark):
     indexes = {0.0: 0.0, None: 0.0, 1.0: math.log(2), -1.0: None, -999.0: None}
     check(spark, treatment.log_index, indexes, "double")
-    check(spark, lambda year: treatment.post_flag(year, 2010), {2009: 0, 2010: 1, None: None}, "int")
+    flags = {2009: 0, 2010: 1, None: None}
+    check(spark, lambda year: treatment.post_flag(year, 2010), flags, "int")
 
 
 def test_stars_need_a_value_strictly_below_the_level(spark):

@@ -16,6 +16,7 @@ from wattpanel.plans import intake
 from wattpanel.plans.panels import county_year_panel
 from wattpanel.plans.raw_import import import_raw_files
 
+MARK = "\N{BYTE ORDER MARK}"
 HEADER = "facilid,utilid,year," + ",".join(f"capacity source {n}" for n in (1, 3, 4, 5))
 NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
@@ -35,11 +36,12 @@ def deliveries(expected):
     """Each file with its names, first missing name, status and records, by the csv module."""
     parsed = []
     for file in expected("capacity_files").itertuples():
-        text = io.StringIO(file.csv_text.removeprefix("\N{BYTE ORDER MARK}"), newline="")
+        text = io.StringIO(file.csv_text.removeprefix(MARK), newline="")
         header, *lines = [line for line in csv.reader(text) if line] or [[]]
         names = [name.lower().replace(" ", "") for name in header]
         missing = next((name for name in intake.REQUIRED_FIELDS if name not in names), None)
-        faults = {"empty": not names, "name_clash": len({*names}) < len(names), "missing_column": missing}
+        clash = len(set(names)) < len(names)
+        faults = {"empty": not names, "name_clash": clash, "missing_column": missing}
         status = next(filter(faults.get, faults), "ok")
         records = [dict(zip(names, line)) for line in lines if len(line) == len(names)]
         parsed.append((file, names, missing, status, records if status == "ok" else []))
@@ -64,7 +66,8 @@ def test_inferred_types(result, deliveries):
                 counts[name]["missing" if value in MISSING_TOKENS else kind] += 1
                 counts[name]["zero"] += bool(re.fullmatch(r"[+-]?0[0-9]+", bare))
     kinds = ("files", "missing", "integer", "decimal", "text", "zero")
-    assert_same_rows(result.iloc[:, :-1], [(name, *[n[k] for k in kinds]) for name, n in counts.items()])
+    wanted = [(name, *[count[kind] for kind in kinds]) for name, count in counts.items()]
+    assert_same_rows(result.drop(columns="inferred_type"), wanted)
     for row in result.itertuples():
         numeric = "bigint" if row.n_integer and not row.n_decimal else "double"
         assert row.inferred_type == ("string" if row.n_text else numeric)
@@ -73,8 +76,8 @@ def test_inferred_types(result, deliveries):
 @pytest.mark.job("upsert_capacity_files")
 def test_upsert_matches_applying_changes_one_by_one(result, deliveries, expected):
     start = {
-        (row.facilid, row.year): (row.mw_1, row.mw_3, row.mw_4, row.mw_5, row.filed_at, None, "kept")
-        for row in expected("latest_capacity_filings").itertuples()
+        (f.facilid, f.year): (f.mw_1, f.mw_3, f.mw_4, f.mw_5, f.filed_at, None, "kept")
+        for f in expected("latest_capacity_filings").itertuples()
     }
     changes = []
     for file, *_, records in deliveries:
@@ -96,7 +99,10 @@ def test_applying_the_same_files_again_changes_nothing(spark, tmp_path):
     text = f"{HEADER}\n1,1,2020,5,,0,0\n2,1,2020,6,0,0,0\n3,1,2021,7,0,0,0\n"
     data = write_tables(
         tmp_path / "data",
-        plant_capacity=[capacity_filing(p, 2020, filed_at=at) for p, at in (("1", early), ("2", late))],
+        plant_capacity=[
+            capacity_filing("1", 2020, filed_at=early),
+            capacity_filing("2", 2020, filed_at=late),
+        ],
         capacity_files=[{"file_name": "a.csv", "received_at": early, "csv_text": text}],
     )
     for _ in range(2):
@@ -112,7 +118,7 @@ def test_a_folder_of_capacity_files(spark, tmp_path):
     folder.mkdir()
     files = {
         "a b%.csv": f'\n{HEADER},ZIP\n 012 , 7,2021.0,"1,234.5",NA,W,,00501\n\n1,2\nend of file',
-        "crlf.csv": f'\N{BYTE ORDER MARK}"Plant Name",{HEADER}\r\n"A ""B"",\r\nC",x,"NA",3e9,1,2,3,4\r\n',
+        "crlf.csv": f'{MARK}"Plant Name",{HEADER}\r\n"A ""B"",\r\nC",x,"NA",3e9,1,2,3,4\r\n',
         "clash.csv": f"{HEADER},Year\n",
         "short.csv": "facilid,year\n1,2021\n",
         "header.csv": HEADER,
@@ -148,9 +154,9 @@ def test_a_folder_of_score_files(spark, tmp_path):
     (folder / "cut").write_bytes((folder / "int").read_bytes()[:-40])
     (folder / "junk").write_bytes(b"not a table")
     (folder / "empty").touch()
-    assert rows(intake.read_score_files(spark, str(folder), str(out))) == [
-        (name, *row) for name in codes for row in ((1, "01000", 1, 0.5, 2.0), (2, None, 2, None, 2.0))
-    ]
+    each_file = (1, "01000", 1, 0.5, 2.0), (2, None, 2, None, 2.0)
+    loaded = intake.read_score_files(spark, str(folder), str(out))
+    assert rows(loaded) == [(name, *row) for name in codes for row in each_file]
     unreadable = pd.read_parquet(out / "unreadable_files.parquet").file_name
     assert sorted(unreadable) == ["cut", "empty", "junk", "no codes"]
 

@@ -17,7 +17,8 @@ def facts(request, spark, setting):
 
 @pytest.fixture
 def places(spark):
-    return table(spark, "code string, State string", ("1", "x"), ("1", "y"), ("2", None), (None, "z"))
+    entries = ("1", "x"), ("1", "y"), ("2", None), (None, "z")
+    return table(spark, "code string, State string", *entries)
 
 
 def test_repeated_keys_multiply_and_null_keys_never_match(facts, places):

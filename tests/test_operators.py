@@ -6,7 +6,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from tests import brute_force as brute
@@ -16,7 +15,12 @@ from wattpanel.operators.fuzzy import edit_distance_join
 from wattpanel.operators.graph import connected_components, hop_distances
 from wattpanel.operators.nearest import nearest_site
 from wattpanel.operators.ranking import exact_quantiles, running_totals
-from wattpanel.operators.rows import drop_blank_rows, drop_sentinel_rows, greatest_per_key, skip_rows
+from wattpanel.operators.rows import (
+    drop_blank_rows,
+    drop_sentinel_rows,
+    greatest_per_key,
+    skip_rows,
+)
 from wattpanel.operators.small import collect_summary
 
 
@@ -89,7 +93,7 @@ def test_running_totals_and_quantiles_across_ranges(spark, setting):
     assert_same_rows(totals.select("g", "v", "running", "overall"), wanted)
 
     levels = {"low": 0.0, "middle": 0.5, "high": 0.99, "top": 1.0}
-    values = {key: [v for g, v, n in data if g == key for _ in range(n)] for key in ("a", None, "c")}
+    values = {k: [v for g, v, n in data if g == k for _ in range(n)] for k in ("a", None, "c")}
     wanted = [(key, *np.quantile(v, list(levels.values()))) for key, v in values.items()]
     assert_same_rows(exact_quantiles(df, ["g"], "v", "n", levels), wanted)
 
@@ -108,7 +112,8 @@ def test_components_of_a_chain_a_star_and_loose_pairs(spark, edges_per_block):
 
 
 def test_hops_along_a_path_longer_than_one_pass(spark):
-    edges = table(spark, "a int, b int", *[(i, i + 1) for i in range(14)], (0, 2), (50, 51), (60, 0))
+    path = [(i, i + 1) for i in range(14)]
+    edges = table(spark, "a int, b int", *path, (0, 2), (50, 51), (60, 0))
     reached = hop_distances(edges, table(spark, "node int", (0,), (99,)))
     assert rows(reached) == [(0, 0), (1, 1), *[(i, i - 1) for i in range(2, 15)], (99, 0)]
 

@@ -60,11 +60,12 @@ def test_suggested_counties(result, expected):
 @pytest.mark.job("approx_plant_counts")
 def test_plant_counts_are_exact_while_the_sketches_have_room(result, expected):
     coded = expected("generation_add_fips").dropna(subset=["fips_state", "year"])
-    levels = {"state_year": [], "state": ["year"], "year": ["fips_state"], "all": ["fips_state", "year"]}
+    keys = ["fips_state", "year"]
+    levels = {"state_year": [], "state": ["year"], "year": ["fips_state"], "all": keys}
     wanted = [
         (level, *key, len(group), group.facilid.nunique())
         for level, pooled in levels.items()
-        for key, group in coded.assign(**dict.fromkeys(pooled, np.nan)).groupby(levels["all"], dropna=False)
+        for key, group in coded.assign(**dict.fromkeys(pooled, np.nan)).groupby(keys, dropna=False)
     ]
     assert_same_rows(result, wanted)
 
@@ -120,7 +121,8 @@ def test_imputation_beats_the_baseline_without_seeing_test_values(
     assert_same_rows(result[[*GENERATION_KEY, "net_mwh"]], filings[~learns].iloc[:, :6])
     assert np.isfinite(result.predicted_mwh).all()
     means = filings[learns].groupby(["source_code", "annual"]).net_mwh.mean().rename("baseline")
-    test = result[result.row_role == "test"].eval("annual = month == 0").join(means, means.index.names)
+    test = result[result.row_role == "test"].eval("annual = month == 0")
+    test = test.join(means, on=means.index.names)
     baseline = (test.net_mwh - test.baseline.fillna(filings.net_mwh[learns].mean())).abs().mean()
     assert (test.net_mwh - test.predicted_mwh).abs().mean() < 0.3 * baseline
 

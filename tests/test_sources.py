@@ -37,12 +37,16 @@ def test_csv_keeps_text_character_for_character(spark, tmp_path_factory, values)
 
 def test_csv_types_are_pinned_or_inferred_from_every_value(spark, tmp_path):
     path = tmp_path / "plants.csv"
-    path.write_text('Fips,Source 1,N,Name,Gap,Zip\n01001,1,7,"A ""B"", C",NA,01\n1003,2.5,n/a,1,,02\n')
+    lines = "Fips,Source 1,N,Name,Gap,Zip", '01001,1,7,"A ""B"", C",NA,01', "1003,2.5,n/a,1,,02"
+    path.write_text("\n".join(lines))
     df = read_csv(spark, str(path), types={1: "string", "zip": "string"}, fold_names=True)
     assert df.columns == ["fips", "source1", "n", "name", "gap", "zip"]
     kinds = [kind for _, kind in df.dtypes]
     assert kinds == ["string", "double", "bigint", "string", "double", "string"]
-    assert rows(df) == [("01001", 1.0, 7, 'A "B", C', None, "01"), ("1003", 2.5, None, "1", None, "02")]
+    assert rows(df) == [
+        ("01001", 1.0, 7, 'A "B", C', None, "01"),
+        ("1003", 2.5, None, "1", None, "02"),
+    ]
 
 
 def test_headings_that_fold_together_are_refused(spark, tmp_path):
@@ -60,9 +64,8 @@ def test_sheets_read_back_what_the_csv_module_wrote(spark, grid):
         csv.writer(buffer, lineterminator=line_end).writerows([["he\nading"], *grid])
         files.append((name, mark + buffer.getvalue()))
     found = sheet_rows(table(spark, "file_name string, csv_text string", *files, ("none", "")))
-    assert rows(found) == [
-        (name, number, cells or [""]) for name in ("crlf", "lf") for number, cells in enumerate(grid, 1)
-    ]
+    lines = [(number, cells or [""]) for number, cells in enumerate(grid, 1)]
+    assert rows(found) == [(name, *line) for name in ("crlf", "lf") for line in lines]
 
 
 def test_a_sheet_grid_pads_short_rows(spark):

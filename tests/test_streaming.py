@@ -41,7 +41,8 @@ def test_enriched_generation(replay, data_dir, expected):
 
 
 def test_county_panel(replay, data_dir, expected):
-    stored = replay(filings.stream_county_year_panel, f"{data_dir}/plant_capacity.parquet", data_dir)
+    source = f"{data_dir}/plant_capacity.parquet"
+    stored = replay(filings.stream_county_year_panel, source, data_dir)
     assert_same_rows(stored, expected("county_year_panel"))
 
 

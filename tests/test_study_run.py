@@ -88,6 +88,10 @@ def finish_times(out):
     return {path.parent.stem: path.stat().st_mtime_ns for path in out.glob(f"*/{RECEIPT}")}
 
 
+def redone(out, earlier_times):
+    return [name for name, time in earlier_times.items() if finish_times(out)[name] != time]
+
+
 def test_reports(out):
     assert read_report(out, "capacity_add_location") == {
         "missing_county_share": 0.2,
@@ -109,7 +113,8 @@ def test_exports(out):
         assert pd.read_parquet(out / f"{stage}.parquet").county.isna().any()
         assert pd.read_parquet(out / f"{stage}.blanked.parquet").county.notna().all()
         assert len(read_csv_folder(out / f"{stage}.csv")) == STAGE_ROWS[stage]
-    assert (out / "published_results_table.txt").read_text().splitlines()[8] == "Observations\t7\t7\t6"
+    lines = (out / "published_results_table.txt").read_text().splitlines()
+    assert lines[8] == "Observations\t7\t7\t6"
 
 
 def test_a_missing_source_is_zero_in_the_panel_but_null_in_a_row(out):
@@ -122,9 +127,7 @@ def test_a_resumed_run_redoes_only_what_was_not_finished(spark, country, out):
     before = finish_times(out)
     (out / "generation_add_fips.parquet" / RECEIPT).unlink()
     assert dict(full_study_run(spark, country, str(out)).collect()) == STAGE_ROWS
-    assert {name for name, time in finish_times(out).items() if time != before[name]} == {
-        "generation_add_fips"
-    }
+    assert redone(out, before) == ["generation_add_fips"]
 
 
 def test_a_failed_validation_leaves_nothing_and_a_corrected_input_is_noticed(spark, tmp_path):
@@ -138,7 +141,7 @@ def test_a_failed_validation_leaves_nothing_and_a_corrected_input_is_noticed(spa
     sheet_file = tmp_path / "data" / "state_sheet.parquet"
     pd.read_parquet(sheet_file, dtype_backend="pyarrow")[:-2].to_parquet(sheet_file)
     assert dict(full_study_run(spark, data, str(out)).collect()) == STAGE_ROWS
-    assert [name for name in before if finish_times(out)[name] != before[name]] == ["state_crosswalk"]
+    assert redone(out, before) == ["state_crosswalk"]
 
 
 def test_absent_columns_fail_before_writing_and_unknown_ones_pass(spark, tmp_path):
@@ -175,7 +178,8 @@ def test_unmatched_and_conflicting_rows_are_set_aside(spark, country, tmp_path):
     assert "capacity_source_12" in dump.columns
     located = audits.validated_location_join(spark, country, str(tmp_path))
     assert rows(located.select("match_status")) == [("both",), ("conflict",), ("left_only",)]
-    assert sorted(pd.read_parquet(tmp_path / "conflicting_locations.parquet").county) == ["Elm", "Oak"]
+    conflicts = pd.read_parquet(tmp_path / "conflicting_locations.parquet")
+    assert sorted(conflicts.county) == ["Elm", "Oak"]
 
 
 def test_the_panel_reads_few_columns_and_never_shuffles_the_filings(spark, data_dir):

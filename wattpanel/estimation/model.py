@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wattpanel.estimation.cells import collapse_to_cells
 from wattpanel.estimation.ols import CONVENTIONS, two_way_regression

@@ -7,7 +7,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wattpanel.scratch import ScratchTable
@@ -38,6 +38,9 @@ def closest_blends(
     parallelism = targets.sparkSession.sparkContext.defaultParallelism
     n_shards = max(parallelism, math.ceil(targets.count() / units_per_block))
 
+    def by_shard(units: DataFrame) -> GroupedData:
+        return units.repartition(n_shards, "shard").groupBy("shard")
+
     def improve(shard: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("unit")
         names, paths = block["unit"].to_numpy(), np.array(block["path"].tolist())
@@ -53,8 +56,7 @@ def closest_blends(
             "unit", "path", f"explode(sequence(0L, {n_shards - 1}L)) AS shard"
         )
         sharded = state.withColumn("shard", F.pmod(F.xxhash64("unit"), F.lit(n_shards)))
-        sides = [side.repartition(n_shards, "shard").groupBy("shard") for side in (sharded, offered)]
-        refitted = sides[0].cogroup(sides[1]).applyInPandas(improve, _SCHEMA)
+        refitted = by_shard(sharded).cogroup(by_shard(offered)).applyInPandas(improve, _SCHEMA)
         stored = ScratchTable(refitted, improved=F.bool_or("improved"))
         state, settled = stored.frame, 1 if stored.metrics["improved"] else settled + 1
         if settled == n_blocks:

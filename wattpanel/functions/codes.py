@@ -26,7 +26,7 @@ def keep_last_digits(code: Column | str, width: int = COUNTY_CODE_WIDTH) -> Colu
 
 
 def format_code(number: Column | str, width: int = COUNTY_CODE_WIDTH) -> Column:
-    """A code stored as a number, rounded half to even and padded; null if negative or not finite."""
+    """A numeric code, rounded half to even and padded; null if it is negative or not finite."""
     number = as_column(number).cast("double")
     text = F.format_string(f"%0{width}.0f", F.abs(F.rint(number)))
     return F.when((number >= 0) & (number < math.inf), text)

@@ -43,5 +43,5 @@ def edit_distance_join(
     pairs = left.withColumn("_piece", F.explode(F.array(*wanted))).join(
         right.withColumn("_piece", F.explode(F.array(*stored))), [*on, "_piece"]
     )
-    measured = pairs.drop("_piece").withColumn("edit_distance", F.levenshtein(left_text, right_text))
-    return measured.where(F.col("edit_distance") <= max_edits).distinct()
+    measured = pairs.withColumn("edit_distance", F.levenshtein(left_text, right_text))
+    return measured.where(F.col("edit_distance") <= max_edits).drop("_piece").distinct()

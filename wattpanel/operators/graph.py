@@ -47,7 +47,8 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     labels = roots.selectExpr("node", "root AS component")
     for level in reversed(parents):
         resolved = lookup(level, labels.toDF("parent", "component"), ["parent"])
-        labels = materialize(resolved.selectExpr("node", "coalesce(component, parent) AS component"))
+        component = F.coalesce("component", "parent").alias("component")
+        labels = materialize(resolved.select("node", component))
     return labels
 
 

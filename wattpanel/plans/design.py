@@ -50,7 +50,7 @@ def capacity_texts() -> Column:
 
 
 def all_megawatts() -> Column:
-    """`capacity_texts` as numbers. Twelve inlined parsers would be too long for the JIT compiler."""
+    """`capacity_texts` as numbers. Twelve inlined parsers are too long for the JIT compiler."""
     return F.transform(capacity_texts(), lambda text: parse_number(text))
 
 

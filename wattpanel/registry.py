@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import importlib
-import inspect
 import pkgutil
 from collections.abc import Callable
 
@@ -26,12 +25,3 @@ def all_jobs() -> dict[str, Job]:
         for module in pkgutil.iter_modules(importlib.import_module(package).__path__):
             importlib.import_module(f"{package}.{module.name}")
     return dict(_jobs)
-
-
-def jobs_on_tables() -> dict[str, Job]:
-    """The jobs that need nothing but the folder of input tables."""
-    def required(function: Job) -> list[str]:
-        parameters = inspect.signature(function).parameters.values()
-        return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-
-    return {name: run for name, run in all_jobs().items() if required(run) == ["spark", "data_dir"]}

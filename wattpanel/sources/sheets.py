@@ -13,13 +13,9 @@ from wattpanel.functions.csv_text import split_fields, split_records
 def sheet_rows(files: DataFrame) -> DataFrame:
     """`file_name`, `row_no` and `cells` of each record below the header; nothing is trimmed."""
     numbered = F.posexplode(split_records("csv_text")).alias("row_no", "record")
-    return (
-        files.select("file_name", numbered)
-        .where("row_no > 0")
-        .select(
-            "file_name", F.col("row_no").cast("bigint"), split_fields(F.col("record")).alias("cells")
-        )
-    )
+    records = files.select("file_name", numbered).where("row_no > 0")
+    cells = split_fields(F.col("record")).alias("cells")
+    return records.select("file_name", F.col("row_no").cast("bigint"), cells)
 
 
 def sheet_grid(rows: DataFrame, width: int) -> DataFrame:
