@@ -1,61 +1,15 @@
-"""Exact removal of unit and period effects from an unbalanced panel.
-
-Unit effects go by demeaning. What is left of the period effects is a linear system with one
-equation per period, which Spark sums up and which is solved directly (Wansbeek and Kapteyn,
-1989). There is no iteration, and no dummy column per unit.
-"""
+"""Exact removal of unit and period effects from the cells of an unbalanced panel."""
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattpanel.estimation.cells import Cells, Model, spread
-from wattpanel.functions.vectors import sums_of
-from wattpanel.operators.small import collect_summary
-
-_RANK_TOLERANCE = 1e-11
-
-
-@dataclass(frozen=True)
-class Moments:
-    """One model's sums, indexed by period and by variable in the order they were asked for.
-
-    Attributes:
-        period_weights: The total weight in each period.
-        period_inverse: A generalised inverse of the period system.
-        period_links: Whether two periods have a unit in common.
-        period_effects: The fitted period effects of each variable.
-        within: The cross-products of the variables after all effects.
-        mean: Each variable's weighted mean.
-        raw: Its sum of squares about 0.
-        total: Its sum of squares about the mean.
-    """
-
-    period_weights: np.ndarray
-    period_inverse: np.ndarray
-    period_links: np.ndarray
-    period_effects: np.ndarray
-    within: np.ndarray
-    mean: np.ndarray
-    raw: np.ndarray
-    total: np.ndarray
-
-    def select(self, positions: list[int]) -> Moments:
-        """The moments of some of the variables."""
-        return replace(
-            self,
-            period_effects=self.period_effects[:, positions],
-            within=self.within[np.ix_(positions, positions)],
-            mean=self.mean[positions],
-            raw=self.raw[positions],
-            total=self.total[positions],
-        )
+from wattpanel.estimation.cells import Cells, Model
+from wattpanel.estimation.moments import Moments, panel_moments
 
 
 @dataclass(frozen=True)
@@ -83,23 +37,16 @@ class Absorbed:
 
 def absorb(cells: Cells, variables: Sequence[str], unit_trends: bool = False) -> Absorbed:
     """Project unit and period effects, and optionally a line per unit, out of `variables`."""
-    cells, window = cells.by_unit(), cells.over("unit")
-    dummies = period_dummies(cells.periods)
-    plain = {f"{name}_within": name for name in variables}
-    demeaned = demean(cells.frame, plain | dummies, window, unit_trends)
-    moments = cross_moments(replace(cells, frame=demeaned), variables, list(dummies))
-
-    effects = cells.model_table(
-        [
-            (*model, period, *map(float, values))
-            for model, sums in moments.items()
-            for period, values in zip(cells.periods, sums.period_effects)
-        ],
-        ", ".join(["period int", *[f"{name}_effect double" for name in variables]]),
-    )
-    net = {f"{name}_within": f"({name} - {name}_effect)" for name in variables}
-    joined = cells.frame.join(F.broadcast(effects), [*cells.by, "period"])
-    within = demean(joined, net, window, unit_trends)
+    net = {f"{name}_within": f"({name} - _effects[{i}])" for i, name in enumerate(variables)}
+    cells = cells.by_unit().drop(*net)
+    moments = panel_moments(cells, variables, unit_trends)
+    effects = [
+        (*model, period, values)
+        for model, sums in moments.items()
+        for period, values in zip(cells.periods, sums.period_effects.tolist())
+    ]
+    joined = cells.attach(effects, "period int, _effects array<double>").frame
+    within = demean(joined, net, cells.over("unit"), unit_trends).drop("_effects")
     return Absorbed(replace(cells, frame=within), tuple(variables), moments)
 
 
@@ -132,75 +79,3 @@ def demean(
         return F.expr(f"{name} - _time * coalesce({slope}, 0)")
 
     return frame.withColumns({name: detrended(name) for name in columns}).drop("_time")
-
-
-def cross_moments(
-    cells: Cells, variables: Sequence[str], dummies: Sequence[str] = ()
-) -> dict[Model, Moments]:
-    """Sum the normal equations of the `_within` variables and partial out the period `dummies`.
-
-    Each cell adds to the equation of its own period and to that of each variable, so the work
-    per cell is linear in the number of periods.
-    """
-    def equation(row: str, factor: str, level: str) -> str:
-        spreads = "".join(
-            f", {spread(level, other) if level in cells.varying else '0D'} AS with_{other}"
-            for other in cells.varying
-        )
-        return f"struct(int({row}) AS row, {factor} AS factor, double({level}) AS level{spreads})"
-
-    size = len(dummies)
-    equations = [equation(size + i, f"{name}_within", name) for i, name in enumerate(variables)]
-    if dummies:
-        slot = f"array_position(array({', '.join(map(str, cells.periods))}), period) - 1"
-        equations.append(equation(slot, "1D", "1"))
-    products = [f"w * factor * {dummy}" for dummy in dummies] + [
-        f"w * factor * {name}_within" + (f" + with_{name}" if name in cells.varying else "")
-        for name in variables
-    ]
-    own_spread = " + ".join(
-        f"IF(row = {size + i}, with_{name}, 0)"
-        for i, name in enumerate(variables)
-        if name in cells.varying
-    )
-    terms = [*products, "w", "w * level", f"w * level * level + {own_spread or 0}"]
-    sums = (
-        cells.frame.selectExpr("*", f"inline(array({', '.join(equations)}))")
-        .groupBy(*cells.by, "row")
-        .agg(sums_of(terms).alias("sums"))
-    )
-    tables = defaultdict(lambda: np.zeros((len(products), len(terms))))
-    for row in collect_summary(sums):
-        tables[cells.model_of(row)][row["row"]] = row["sums"]
-    return {model: _partial_out(table, size) for model, table in tables.items()}
-
-
-def invert_period_system(system: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """A generalised inverse of one period system or a stack of them.
-
-    The system is singular, since a constant can move between the two sets of effects. Scaling
-    by the period `weights` puts its eigenvalues in [0, 1], where noise is easy to recognise.
-    """
-    scale = np.divide(1.0, np.sqrt(weights), out=np.zeros(weights.shape), where=weights > 0)
-    values, vectors = np.linalg.eigh(system * scale[..., :, None] * scale[..., None, :])
-    inverted = np.divide(1.0, values, out=np.zeros(values.shape), where=values > _RANK_TOLERANCE)
-    vectors = vectors * scale[..., :, None]
-    return (vectors * inverted[..., None, :]) @ vectors.swapaxes(-1, -2)
-
-
-def _partial_out(table: np.ndarray, size: int) -> Moments:
-    products, (weight, level, raw) = table[:, :-3], table[:, -3:].T
-    system, targets = products[:size, :size], products[:size, size:]
-    inverse = invert_period_system(system, weight[:size])
-    effects = inverse @ targets
-    mean = level[size:] / weight[size:]
-    return Moments(
-        period_weights=weight[:size],
-        period_inverse=inverse,
-        period_links=system != 0,
-        period_effects=effects,
-        within=products[size:, size:] - targets.T @ effects,
-        mean=mean,
-        raw=raw[size:],
-        total=raw[size:] - mean * level[size:],
-    )

@@ -14,7 +14,7 @@ from wattpanel.operators.small import summary_frame
 from wattpanel.scratch import ScratchTable
 
 MAX_PERIODS = 400
-_CELLS_PER_TASK = (2_000_000, 8_000)
+_MIN_CELLS_PER_TASK, _MAX_CELLS_PER_TASK = 20_000, 200_000
 
 Model = tuple
 
@@ -56,19 +56,20 @@ class Cells:
         return cls(stored.frame, tuple(by), periods, stored.metrics["size"], tuple(models))
 
     def by_unit(self) -> Cells:
-        """The cells with each unit's together in one task.
+        """The cells hashed by unit into tasks of bounded size.
 
         Cells are small but costly, so left to judge by bytes Spark would use too few tasks.
         """
         if self.partitioned:
             return self
         cores = self.frame.sparkSession.sparkContext.defaultParallelism
-        fewest, most = (self.size // limit + 1 for limit in _CELLS_PER_TASK)
-        frame = self.frame.repartition(max(fewest, min(most, cores)), "unit")
+        per_task = min(max(self.size / cores, _MIN_CELLS_PER_TASK), _MAX_CELLS_PER_TASK)
+        frame = self.frame.repartition(max(round(self.size / per_task), 1), "unit")
         return replace(self, frame=frame, partitioned=True)
 
     def transform(self, function: Callable[[DataFrame], DataFrame]) -> Cells:
-        return replace(self, frame=function(self.frame))
+        """Apply any function. Unlike the methods below, it may move cells between tasks."""
+        return replace(self, frame=function(self.frame), partitioned=False)
 
     def where(self, condition: Column | str) -> Cells:
         return replace(self, frame=self.frame.where(condition))
@@ -76,6 +77,15 @@ class Cells:
     def with_columns(self, **columns: Column) -> Cells:
         return replace(self, frame=self.frame.withColumns(columns))
 
+    def drop(self, *columns: str) -> Cells:
+        return replace(self, frame=self.frame.drop(*columns))
+
+    def attach(self, rows: Sequence[Sequence], columns: str) -> Cells:
+        """Join a `model_table`, also by `period` if it declares one. Cells it lacks are dropped."""
+        table = self.model_table(rows, columns)
+        keys = [name for name in (*self.by, "period") if name in table.columns]
+        return replace(self, frame=self.frame.join(F.broadcast(table), keys))
+
     def for_each(self, name: str, values: Sequence, kind: str = "string") -> Cells:
         """A copy of every model per value, told apart by the new column `name` of type `kind`.
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from wattpanel.estimation.absorb import Moments
+from wattpanel.estimation.moments import Moments
 
 # A variable is explained fully once less than this share of its variance is left.
 EXPLAINED = 1e-9

@@ -23,15 +23,14 @@ def fixed_effects(regression: Regression) -> DataFrame:
         slopes = [regression.slopes[model].get(term, 0.0) for term in terms]
         rows += [(*model, *pair, *slopes) for pair in zip(cells.periods, effects)]
     columns = ["period int", "period_level double", *[f"{term}_slope double" for term in terms]]
-    table = cells.model_table(rows, ", ".join(columns))
+    fitted = cells.attach(rows, ", ".join(columns))
     rest = " - ".join(["y", "period_level", *[f"{term}_slope * {term}" for term in terms]])
     levels = F.expr(
         f"stack(2, 'unit', string(unit), {rest}, 'period', string(period), period_level)"
         " AS (effect_type, level, value)"
     )
     return (
-        cells.frame.join(F.broadcast(table), [*cells.by, "period"])
-        .select(*cells.by, "n", "w", levels)
+        fitted.frame.select(*cells.by, "n", "w", levels)
         .groupBy(*cells.by, "effect_type", "level")
         .agg(F.expr("sum(w * value) / sum(w) AS effect"), F.sum("n").alias("n_obs"))
     )

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from wattpanel.estimation.absorb import Absorbed, absorb
 from wattpanel.estimation.cells import Cells, Model, spread
 from wattpanel.estimation.collinear import EXPLAINED, screen_terms
-from wattpanel.estimation.singletons import without_singletons
+from wattpanel.estimation.singletons import without_lone_units, without_singletons
 from wattpanel.functions.distributions import normal_two_sided, student_two_sided
 from wattpanel.functions.vectors import sums_of
 from wattpanel.operators.small import collect_summary, summary_frame
@@ -145,7 +145,7 @@ class Regression:
     def residuals(self) -> DataFrame:
         """The cells with their mean `residual`, each `TERM_slope` and the model's `y_mean`."""
         y = self._position("y")
-        table = self.cells.model_table(
+        fitted = self.cells.attach(
             [
                 (*model, self.moments[model].mean[y], *[slopes.get(t, 0.0) for t in self.terms])
                 for model, slopes in self.slopes.items()
@@ -153,8 +153,7 @@ class Regression:
             ", ".join(["y_mean double", *[f"{term}_slope double" for term in self.terms]]),
         )
         residual = " - ".join(["y_within", *[f"{t}_slope * {t}_within" for t in self.terms]])
-        joined = self.cells.frame.join(F.broadcast(table), list(self.cells.by))
-        return joined.withColumn("residual", F.expr(residual))
+        return fitted.frame.withColumn("residual", F.expr(residual))
 
     @cached_property
     def fits(self) -> dict[Model, Fit]:
@@ -233,7 +232,7 @@ class Regression:
             n_obs=totals.n_obs,
             n_clusters=totals.n_clusters,
             n_units=totals.n_units,
-            n_periods=int(np.count_nonzero(moments.period_weights)),
+            n_periods=int(np.count_nonzero(moments.period_sizes)),
             r2=1 - totals.unexplained / totals.variation if totals.variation > noise else None,
         )
 
@@ -242,9 +241,12 @@ def two_way_regression(
     cells: Cells, terms: Sequence[str], convention: Convention = ABSORB, cluster: str = "unit"
 ) -> Regression:
     """Regress `y` on `terms` with unit and period effects. Clusters must hold whole units."""
-    if convention.drops_singletons:
-        cells = without_singletons(cells)
-    return Regression(absorb(cells, [*terms, "y"]), terms, convention, cluster)
+    variables, dropping = [*terms, "y"], convention.drops_singletons
+    absorbed = absorb(without_lone_units(cells) if dropping else cells, variables)
+    # A period with a single record is rare, and the sums just taken show whether there is one.
+    if dropping and any(1 in moments.period_sizes for moments in absorbed.moments.values()):
+        absorbed = absorb(without_singletons(cells), variables)
+    return Regression(absorbed, terms, convention, cluster)
 
 
 def tidy_estimates(

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, GroupedData
 from pyspark.sql import functions as F
 
-from wattpanel.estimation.absorb import invert_period_system
+from wattpanel.estimation.moments import invert_period_system
 from wattpanel.estimation.ols import Regression
 
 CELLS_PER_BLOCK = 8_000

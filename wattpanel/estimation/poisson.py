@@ -59,15 +59,12 @@ def _linearize(
     cells: Cells, term: str, slopes: dict[Model, float], effects: dict[Model, dict[int, float]]
 ) -> Cells:
     """The weighted least-squares problem whose solution is the next Newton iterate."""
-    table = cells.model_table(
+    current = cells.attach(
         [(*model, *pair, slopes[model]) for model in effects for pair in effects[model].items()],
         "period int, _effect double, _slope double",
     )
     index = f"(_slope * {term} + _effect)"
     expected = f"unit_total * n * exp({index}) / sum(n * exp({index})) {cells.over('unit')}"
-    return cells.transform(
-        lambda df: df.join(F.broadcast(table), [*cells.by, "period"])
-        .withColumn("w", F.expr(expected))
-        .withColumn("y", F.expr(f"{index} + coalesce(try_divide(n * y, w), 0) - 1"))
-        .withColumn(spread("y", "y"), F.lit(0.0))
-    )
+    response = F.expr(f"{index} + coalesce(try_divide(n * y, w), 0) - 1")
+    weighted = current.with_columns(w=F.expr(expected))
+    return weighted.with_columns(**{"y": response, spread("y", "y"): F.lit(0.0)})

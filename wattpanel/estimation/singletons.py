@@ -19,20 +19,24 @@ from wattpanel.operators.small import collect_summary
 from wattpanel.scratch import ScratchTable
 
 
+def without_lone_units(cells: Cells) -> Cells:
+    """Drop the units that have a single record."""
+    sized = cells.by_unit().with_columns(_size=F.expr(f"sum(n) {cells.over('unit')}"))
+    return sized.where("_size > 1").drop("_size")
+
+
 def without_singletons(cells: Cells) -> Cells:
     """Drop records alone in their unit or in their period, until none is."""
-    cells = cells.by_unit()
-    unit_size = F.expr(f"sum(n) {cells.over('unit')}")
-    keys, frame, lone_periods = [*cells.by, "period"], cells.frame, []
+    keys, remaining, lone_periods = [*cells.by, "period"], cells, []
     while True:
-        kept = frame.withColumn("_size", unit_size).where("_size > 1").drop("_size")
-        sizes = kept.groupBy(*keys).agg(F.sum("n").alias("n"))
+        kept = without_lone_units(remaining)
+        sizes = kept.frame.groupBy(*keys).agg(F.sum("n").alias("n"))
         found = collect_summary(sizes.where("n = 1").drop("n"))
         if not found:
-            return replace(cells, frame=kept)
+            return kept
         lone_periods += found
-        dropped = cells.model_table(lone_periods, "period int")
-        frame = cells.frame.join(F.broadcast(dropped), keys, "left_anti")
+        dropped = F.broadcast(cells.model_table(lone_periods, "period int"))
+        remaining = replace(cells, frame=cells.frame.join(dropped, keys, "left_anti"))
 
 
 def peel_singletons(counts: DataFrame, effects: Sequence[Sequence[str]], count: str) -> DataFrame:

@@ -8,9 +8,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from wattpanel.operators.columns import column, require_columns
+from wattpanel.operators.sizing import estimated_bytes, row_bytes
 from wattpanel.scratch import ScratchTable
 
 BROADCAST_SETTING = "spark.wattpanel.broadcastBytes"
@@ -110,25 +110,12 @@ def unmatched(
 def _check_size(table: DataFrame, bounds: Sequence[DataFrame]) -> tuple[DataFrame, bool]:
     """Whether `table` may be broadcast. In doubt it is stored, and measured while being written."""
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if sum(map(_estimated_bytes, bounds)) * _ESTIMATE_MARGIN <= limit:
+    if sum(map(estimated_bytes, bounds)) * _ESTIMATE_MARGIN <= limit:
         return table, True
-    stored = ScratchTable(table, size=F.sum(sum(map(_field_bytes, table.schema))))
+    stored = ScratchTable(table, size=F.sum(row_bytes(table.schema)))
     return stored.frame, (stored.metrics["size"] or 0) <= limit
 
 
-def _estimated_bytes(df: DataFrame) -> int:
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _field_bytes(field: StructField) -> Column:
-    value = column(field.name)
-    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-        value = F.to_json(value)
-    elif not isinstance(field.dataType, (StringType, BinaryType)):
-        return F.lit(8)
-    return F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint") + 8
-
-
 def _salted_join(
     facts: DataFrame, table: DataFrame, left: list[Column], right: list[Column], condition: Column
 ) -> DataFrame:

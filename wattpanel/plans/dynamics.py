@@ -38,7 +38,7 @@ def event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     regression, years = yearly_regression(plant_cells(spark, data_dir))
     periods = regression.cells.periods
     sizes = [
-        (*model, term, year, round(moments.period_weights[periods.index(year)]))
+        (*model, term, year, moments.period_sizes[periods.index(year)])
         for model, moments in regression.moments.items()
         for term, year in years.items()
     ]
@@ -92,7 +92,7 @@ def cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     cutoffs = [
         (*model, f"from_{slot}", samples.periods[slot])
         for model, moments in absorbed.moments.items()
-        for slot in np.flatnonzero(moments.period_weights)[1:]
+        for slot in np.flatnonzero(moments.period_sizes)[1:]
     ]
     estimates = Regression(absorbed.one_at_a_time(list(terms), "variant", "x"), ["x"]).estimates()
     return (
