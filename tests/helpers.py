@@ -14,6 +14,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from hypothesis import Phase, settings
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ TABLES = (
     "plant_generation", "plant_capacity", "plant_locations", "capacity_files", "score_files",
     "state_sheet", "county_sheet", "shale_scores", "county_adjacency",
 )
+# Each example is a Spark job, so there are few, with many rows each, and none is shrunk.
+FEW = settings(max_examples=5, deadline=None, derandomize=True, phases=[Phase.generate])
 
 
 def to_pandas(df: DataFrame | pd.DataFrame) -> pd.DataFrame:

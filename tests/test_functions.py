@@ -5,19 +5,18 @@ import re
 from decimal import Decimal
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.brute_force import f_tail
-from tests.helpers import apply
+from tests.helpers import FEW, apply
 from wattpanel.functions import codes, distributions, formatting, geo, numbers, text, treatment
 from wattpanel.operators.small import summary_frame
 
 NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 SPELLING = r"[ \t\xa0]?[+-]?0{0,2}[0-9]{0,20}\.?[05]{0,3}([eE][+-]?[0-9]{1,2})?[ \nd]?"
 NUMBER_LIKE = st.lists(st.from_regex(SPELLING, fullmatch=True), min_size=100, max_size=100)
-FEW = settings(max_examples=5, deadline=None, derandomize=True, database=None)
 
 
 def check(spark, function, cases, kind="string"):

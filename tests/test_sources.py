@@ -3,17 +3,18 @@
 import csv
 import io
 import math
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pandas as pd
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, rows, table
+from tests.helpers import FEW, assert_same_rows, rows, table
 from wattpanel.functions.text import MISSING_TOKENS
 from wattpanel.scratch import ScratchTable, shared_root
 from wattpanel.sources import dta
@@ -21,14 +22,13 @@ from wattpanel.sources.csv import read_csv, read_csv_as_text, write_csv
 from wattpanel.sources.sheets import sheet_grid, sheet_rows
 from wattpanel.sources.versioned import VersionedTable
 
-AWKWARD_TEXT = st.text(' \t\r\n",\\#0aé\N{GRINNING FACE}', max_size=6)
-FEW = settings(max_examples=5, deadline=None, derandomize=True, database=None)
+AWKWARD_TEXT = st.text(' \t\r\n",\\#0aé\x00\N{GRINNING FACE}', max_size=6)
 
 
 @FEW
 @given(st.lists(st.tuples(AWKWARD_TEXT, AWKWARD_TEXT), min_size=60, max_size=60))
 def test_csv_keeps_text_character_for_character(spark, tmp_path_factory, values):
-    values += [(None, None), ("NA", " NA"), ("a", "b"), ("007", "x\r\ny" * 50_000)]
+    values += [(None, None), ("NA", " NA"), ("a", "b"), ('\x00"', ""), ("007", "x\r\ny" * 50_000)]
     path = str(tmp_path_factory.mktemp("csv"))
     write_csv(table(spark, "a string, b string", *values), path, quote_all=True)
     wanted = [tuple(None if v in MISSING_TOKENS else v for v in pair) for pair in values]
@@ -92,6 +92,13 @@ def test_dta_files_keep_values_and_replace_earlier_ones(spark, tmp_path, setting
         dta.read_dta_export(spark, str(folder), dict(df.dtypes)).collect()
 
 
+def test_dta_files_take_the_nearest_type(spark, tmp_path):
+    row = (True, 2**40, datetime(2020, 1, 2, 3, 4))
+    dta.write_dta(table(spark, "flag boolean, n bigint, at timestamp_ntz", row), str(tmp_path))
+    (path,) = tmp_path.glob("*.dta")
+    assert tuple(pd.read_stata(path).iloc[0]) == (1, 2.0**40, "2020-01-02 03:04:00")
+
+
 def test_a_versioned_table_reads_each_partition_from_its_last_complete_version(spark, tmp_path):
     schema = "year int, mw int"
     stored = VersionedTable(spark, str(tmp_path), schema, partition_by="year")

@@ -18,7 +18,7 @@ from tests.helpers import (
 from wattpanel import cli
 from wattpanel.operators.columns import MissingColumnError
 from wattpanel.operators.joins import BROADCAST_SETTING, DuplicateKeyError
-from wattpanel.plans import audits, crosswalks, enrichment, panels
+from wattpanel.plans import audits, crosswalks, enrichment, exports, panels
 from wattpanel.plans.full_run import RECEIPT, full_study_run
 from wattpanel.sources.tables import Tables
 
@@ -182,6 +182,13 @@ def test_unmatched_and_conflicting_rows_are_set_aside(spark, country, tmp_path):
     assert sorted(conflicts.county) == ["Elm", "Oak"]
 
 
+def test_generation_is_exported_whole_as_dta(spark, country, tmp_path):
+    manifest = exports.export_generation_dta(spark, country, str(tmp_path)).collect()
+    files = [pd.read_stata(tmp_path / "coded_generation.dta" / name) for name, _ in manifest]
+    assert list(map(len, files)) == [n for _, n in manifest]
+    assert sorted(pd.concat(files).fips_state_county_5digit) == ["", "01001", "01003", "01005"]
+
+
 def test_the_panel_reads_few_columns_and_never_shuffles_the_filings(spark, data_dir):
     plan = plan_of(panels.load_panel(Tables(spark, data_dir)))
     for unwanted in ("SortMergeJoin", "Python", "capacity_source_2", "site_notes", "filed_at"):

@@ -53,8 +53,8 @@ def lookup(
 ) -> DataFrame:
     """Add the columns of `table` to `facts`. No fact is lost, and repeated keys multiply rows.
 
-    The table is broadcast if its size allows. Otherwise both sides are shuffled, with the most
-    frequent keys of `facts` spread over all partitions.
+    The table is broadcast if its size and the session allow. Otherwise both sides are shuffled,
+    with the most frequent keys of `facts` spread over all partitions.
 
     Args:
         on: Key names common to both sides, or `{fact key: table key}`. A table key whose name
@@ -109,7 +109,10 @@ def unmatched(
 
 def _check_size(table: DataFrame, bounds: Sequence[DataFrame]) -> tuple[DataFrame, bool]:
     """Whether `table` may be broadcast. In doubt it is stored, and measured while being written."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    conf = table.sparkSession.conf
+    if conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return table, False
+    limit = int(conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if sum(map(estimated_bytes, bounds)) * _ESTIMATE_MARGIN <= limit:
         return table, True
     stored = ScratchTable(table, size=F.sum(row_bytes(table.schema)))

@@ -43,7 +43,8 @@ def read_csv_as_text(
     let Spark split large files. If `line_end` is not given it is detected per file, and line
     breaks inside fields are then read as LF.
     """
-    reader = spark.read.options(**_DIALECT)
+    # By default the NUL character has this role, and vanishes from fields with a quote in them.
+    reader = spark.read.options(**_DIALECT, charToEscapeQuoteEscaping='"')
     df = reader.csv(path, multiLine=multi_line, lineSep=line_end, enforceSchema=False)
     return map_columns(df, StringType, missing_to_null)
 

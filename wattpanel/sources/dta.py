@@ -13,10 +13,18 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType
+from pyspark.sql.types import (
+    BooleanType,
+    ByteType,
+    DataType,
+    DoubleType,
+    IntegerType,
+    NumericType,
+    ShortType,
+)
 
 from wattpanel.filesystem import SharedPath
-from wattpanel.operators.columns import blank_null_strings, map_columns
+from wattpanel.operators.columns import blank_null_strings, column, map_columns
 from wattpanel.sources.csv import write_csv
 from wattpanel.sources.files import get_file, put_file
 
@@ -64,13 +72,11 @@ def require_decoded(decoded: DataFrame) -> DataFrame:
 def write_dta(df: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES) -> None:
     """Replace `folder` with `.dta` files that are each valid alone, and a CSV manifest of them.
 
-    Columns must be `string`, `int` or `double`. Null text is written as empty text, and numbers
-    that the format cannot hold as missing. Only the manifest passes through Spark's commit, so a
-    file left by a failed task attempt is never listed.
+    Null text is written as empty text, and numbers that the format cannot hold as missing. Other
+    types become the nearest of `int`, `double` and `string`. Only the manifest passes through
+    Spark's commit, so a file left by a failed task attempt is never listed.
     """
-    unsupported = [name for name, kind in df.dtypes if kind not in _ARROW_TYPES]
-    if unsupported:
-        raise TypeError(f"Cast column '{unsupported[0]}' to one of {', '.join(_ARROW_TYPES)}")
+    df = df.select(*[column(f.name).cast(_storage_type(f.dataType)) for f in df.schema])
     df = map_columns(df, IntegerType, lambda value: F.when(value.between(*_INT_RANGE), value))
     df = map_columns(df, DoubleType, lambda value: F.when(value.between(*_DOUBLE_RANGE), value))
     uri = str(SharedPath(df.sparkSession, folder))
@@ -97,6 +103,12 @@ def read_dta_export(spark: SparkSession, folder: str, variables: Mapping[str, st
     return require_decoded(decode_dta(files, variables)).select(*variables)
 
 
+def _storage_type(kind: DataType) -> str:
+    if isinstance(kind, (BooleanType, ByteType, ShortType, IntegerType)):
+        return "int"
+    return "double" if isinstance(kind, NumericType) else "string"
+
+
 def _fetch_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for name in batch["file_name"].to_pylist():
