@@ -80,7 +80,9 @@ def test_dta_files_keep_values_and_replace_earlier_ones(spark, tmp_path, setting
     odd = [(None, None, math.nan), ("", 2147483647, 1.7e308), (None, None, math.inf)]
     df = table(spark, "name string, year int, mw double", *plain, *odd)
     dta.write_dta(df.coalesce(1), str(folder), shard_bytes=1)
-    assert [len(pd.read_stata(path)) for path in folder.glob("*.dta")] == [2, 2, 2]
+    sizes = [(path.name, len(pd.read_stata(path))) for path in sorted(folder.glob("*.dta"))]
+    assert rows(dta.read_manifest(spark, str(folder))) == sizes
+    assert [n for _, n in sizes] == [1, 1, 1, 1, 2]
     stored = dta.read_dta_export(spark, str(folder), dict(df.dtypes))
     assert rows(stored) == [("", None, None)] * 3 + sorted(plain)
 

@@ -14,6 +14,7 @@ _OPTION_TYPES = {"int": int, "float": float}
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master, unless spark-submit sets it")
     common.add_argument("--save", metavar="PATH", help="store the result as Parquet, at a new path")
@@ -39,6 +40,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job and print the start of its result."""
     options = vars(build_parser().parse_args(argv))
     job, master, save, show = (options.pop(key) for key in ("job", "master", "save", "show"))
     logging.basicConfig(format="%(message)s")

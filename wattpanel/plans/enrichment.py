@@ -18,6 +18,7 @@ from wattpanel.functions.treatment import log_index
 from wattpanel.operators.aggregates import collapse, distinct_count, match_figures, null_fraction
 from wattpanel.operators.columns import map_columns, require_columns
 from wattpanel.operators.joins import lookup
+from wattpanel.operators.sizing import use_idle_cores
 from wattpanel.plans.crosswalks import CountyDirectory
 from wattpanel.plans.design import SCORE_MAX, SCORE_SUM
 from wattpanel.registry import job
@@ -107,9 +108,19 @@ def coded_filings(filings: DataFrame, register: DataFrame) -> DataFrame:
     return attach_location(clean_filings(filings), register).fillna({"has_county": False})
 
 
+def coded_capacity(tables: Tables) -> DataFrame:
+    """The capacity filings with all columns of the first two steps."""
+    return coded_filings(use_idle_cores(tables.capacity), coded_register(tables))
+
+
+def coded_generation(tables: Tables) -> DataFrame:
+    """The generation filings with all columns of the first two steps."""
+    return coded_filings(use_idle_cores(tables.generation), coded_register(tables))
+
+
 def scored_capacity(tables: Tables) -> DataFrame:
     """The capacity filings with all columns of all three steps."""
-    return attach_scores(coded_filings(tables.capacity, coded_register(tables)), tables.scores)
+    return attach_scores(coded_capacity(tables), tables.scores)
 
 
 def attach_exposure(rows: DataFrame, tables: Tables) -> DataFrame:
@@ -124,7 +135,7 @@ def attach_exposure(rows: DataFrame, tables: Tables) -> DataFrame:
 
 def store_located(out: Outputs, name: str, filings: DataFrame, locations: DataFrame) -> DataFrame:
     """Publish located filings, and report plant counts and the share without a county."""
-    located = attach_location(clean_filings(filings), clean_register(locations))
+    located = attach_location(clean_filings(use_idle_cores(filings)), clean_register(locations))
     missing = null_fraction("county")
 
     def plants(table: DataFrame, id_column: str) -> int:
@@ -141,14 +152,17 @@ def store_located(out: Outputs, name: str, filings: DataFrame, locations: DataFr
 
 
 def store_coded_capacity(out: Outputs, coded: DataFrame) -> DataFrame:
+    """Publish coded capacity filings, and report how many found a county."""
     return out.publish("capacity_add_fips", coded, FLAGS, **match_figures("has_county"))
 
 
 def store_coded_generation(out: Outputs, coded: DataFrame) -> DataFrame:
+    """Publish coded generation filings, and report how many found a county."""
     return out.publish_blanked("generation_add_fips", coded, FLAGS, **match_figures("has_county"))
 
 
 def store_scored_capacity(out: Outputs, scored: DataFrame) -> DataFrame:
+    """Publish scored capacity filings, and report how many found a score."""
     return out.publish_blanked("capacity_add_shale", scored, FLAGS, **match_figures("has_score"))
 
 
@@ -173,8 +187,7 @@ def generation_add_location(
 @job
 def capacity_add_fips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give located capacity filings their county codes, and report the match rate."""
-    tables = Tables(spark, data_dir)
-    coded = coded_filings(tables.capacity, coded_register(tables))
+    coded = coded_capacity(Tables(spark, data_dir))
     return store_coded_capacity(Outputs(spark, out_dir), coded)
 
 
@@ -183,8 +196,7 @@ def generation_add_fips(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Give located generation filings their county codes, and report the match rate."""
-    tables = Tables(spark, data_dir)
-    coded = coded_filings(tables.generation, coded_register(tables))
+    coded = coded_generation(Tables(spark, data_dir))
     return store_coded_generation(Outputs(spark, out_dir), coded)
 
 

@@ -62,6 +62,7 @@ def plant_owner_years(filings: DataFrame) -> DataFrame:
 
 
 def ids_as_text(df: DataFrame) -> DataFrame:
+    """Turn the ids of `plant_owner_years` back into text."""
     return map_columns(df, _IDS, lambda number: number.cast("string"))
 
 

@@ -90,10 +90,12 @@ def exposed_capacity(tables: Tables) -> DataFrame:
 
 
 def load_panel(tables: Tables) -> DataFrame:
+    """The county-by-year panel of the input tables."""
     return build_panel(exposed_capacity(tables))
 
 
 def load_analysis_rows(tables: Tables) -> DataFrame:
+    """The plant-level rows of the input tables, without the names and places of the register."""
     return build_analysis_rows(exposed_capacity(tables))
 
 
@@ -144,12 +146,14 @@ def build_generation_panel(tables: Tables) -> DataFrame:
 
 
 def store_panel(out: Outputs, panel: DataFrame) -> DataFrame:
+    """Store the panel, and export it as CSV in order of county and year."""
     stored = out.table("county_year_panel", panel)
     out.csv("county_year_panel", stored, order_by=PANEL_KEY)
     return stored
 
 
 def store_analysis_rows(out: Outputs, tables: Tables) -> DataFrame:
+    """Store the plant-level rows with every column of the enrichment."""
     require_capacities(tables.capacity)
     return out.table("plant_analysis_rows", build_analysis_rows(scored_capacity(tables)), FLAGS)
 

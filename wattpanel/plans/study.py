@@ -64,10 +64,12 @@ def outcome_records(rows: DataFrame) -> DataFrame:
 
 
 def estimate_on_plants(rows: DataFrame) -> DataFrame:
+    """Every term of the main regressions, the constant included."""
     return two_way_regression(county_year_cells(rows), TERMS, ABSORB).estimates(constant=True)
 
 
 def estimate_on_counties(out: Outputs, panel: DataFrame) -> DataFrame:
+    """The treatment's statistics on the county panel, which are also reported rounded."""
     estimates = two_way_regression(county_year_cells(panel), TERMS, DUMMY).estimates()
     rounded = sorted(collect_summary(term_summary(estimates, TREATMENT, digits=4)))
     out.report("county_did_study", summary=[row.asDict() for row in rounded])
@@ -75,6 +77,7 @@ def estimate_on_counties(out: Outputs, panel: DataFrame) -> DataFrame:
 
 
 def store_results_table(out: Outputs, estimates: DataFrame) -> DataFrame:
+    """The publication table of `estimates`, which is also stored as tab-separated text."""
     table = results_table(estimates, TABLE_TITLES, [TREATMENT, "constant"])
     out.text("published_results_table.txt", table_text(table))
     return table.toDF("line_no", "label", "coal", "gas", "renewable")

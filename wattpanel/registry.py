@@ -21,6 +21,7 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
+    """Every job of the library, by name."""
     for package in _PACKAGES:
         for module in pkgutil.iter_modules(importlib.import_module(package).__path__):
             importlib.import_module(f"{package}.{module.name}")

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import io
+import itertools
 import struct
 from collections.abc import Iterator, Mapping
-from functools import partial
+from functools import partial, reduce
 
 import pandas as pd
 import pyarrow as pa
@@ -34,7 +35,7 @@ SHARD_BYTES = 32 * 2**20
 # The ranges of the format's `long` and `double`; the values above them encode "missing".
 _INT_RANGE = (-2_147_483_647, 2_147_483_620)
 _DOUBLE_RANGE = (-1.7976931348623157e308, 8.988465674311579e307)
-# Wider text is stored out of line, so that one long value does not pad every row.
+# Wider text is stored out of line. That is slow, so the rows that need it get files of their own.
 _FIXED_WIDTH_BYTES = 244
 _ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "double": pa.float64()}
 _DECODING_ERRORS = (
@@ -156,7 +157,8 @@ def _decode(content: bytes, variables: dict[str, str]) -> list[pa.Array]:
 def _write_shards(
     batches: Iterator[pa.RecordBatch], folder: str, shard_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    for number, shard in enumerate(_gather(batches, shard_bytes)):
+    shards = itertools.chain.from_iterable(map(_split_by_width, _gather(batches, shard_bytes)))
+    for number, shard in enumerate(shards):
         name = f"part-{TaskContext.get().partitionId():05d}-{number:04d}.dta"
         put_file(f"{folder}/{name}", _encode(shard))
         yield pa.record_batch({"file_name": [name], "n_rows": [shard.num_rows]})
@@ -174,9 +176,19 @@ def _gather(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _wide_values(rows: pa.Table) -> dict[str, pa.ChunkedArray]:
+    """Per text column, which of its values exceed the fixed width."""
+    texts = [field.name for field in rows.schema if pa.types.is_string(field.type)]
+    return {name: pc.greater(pc.binary_length(rows[name]), _FIXED_WIDTH_BYTES) for name in texts}
+
+
+def _split_by_width(rows: pa.Table) -> list[pa.Table]:
+    wide = reduce(pc.or_, _wide_values(rows).values(), pa.repeat(False, rows.num_rows))
+    return [part for part in (rows.filter(pc.invert(wide)), rows.filter(wide)) if part.num_rows]
+
+
 def _encode(shard: pa.Table) -> bytes:
-    texts = [field.name for field in shard.schema if pa.types.is_string(field.type)]
-    wide = [n for n in texts if pc.max(pc.binary_length(shard[n])).as_py() > _FIXED_WIDTH_BYTES]
+    wide = [name for name, marks in _wide_values(shard).items() if pc.any(marks).as_py()]
     buffer = io.BytesIO()
     table = shard.to_pandas(types_mapper={pa.int32(): pd.Int32Dtype()}.get)
     table.to_stata(buffer, write_index=False, version=FORMAT, convert_strl=wide)

@@ -44,7 +44,11 @@ class VersionedTable:
     def write(self, df: DataFrame) -> None:
         """Commit `df` as the next version. It may be computed from the current one."""
         version = max(self.versions(), default=-1) + 1
-        writer = df.select(*self._empty.columns).write.option("partitionOverwriteMode", "static")
+        df = df.select(*self._empty.columns)
+        if self._partition_by:
+            # Otherwise every task writes a file per partition. Large ones are still split.
+            df = df.hint("rebalance", self._partition_by)
+        writer = df.write.option("partitionOverwriteMode", "static")
         writer.parquet(f"{self._folder}/version={version}", "overwrite", self._partition_by)
 
     def superseded(self) -> list[int]:
