@@ -10,11 +10,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.helpers import assert_same_rows, capacity_filing, rows, write_tables
+from tests.helpers import assert_same_rows, capacity_filing, rows, table, write_tables
 from wattpanel.functions.text import MISSING_TOKENS
 from wattpanel.plans import intake
 from wattpanel.plans.panels import county_year_panel
 from wattpanel.plans.raw_import import import_raw_files
+from wattpanel.sources.deliveries import RECORDS_PER_PART, profile_columns
 
 MARK = "\N{BYTE ORDER MARK}"
 HEADER = "facilid,utilid,year," + ",".join(f"capacity source {n}" for n in (1, 3, 4, 5))
@@ -141,6 +142,18 @@ def test_a_folder_of_capacity_files(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("extra", [0, 1])
+def test_a_large_file_is_parsed_in_parts_and_counted_once(spark, extra):
+    n = 2 * RECORDS_PER_PART + extra
+    text = "\n".join([HEADER, *[f"{plant},1,2021,0,0,0,0" for plant in range(1, n)], "footer"])
+    parsed = intake.parse_deliveries(table(spark, "file_name string, csv_text string", ("f", text)))
+    assert parsed.count() == 2 + extra
+    loaded = intake.accepted_records(parsed).collect()
+    assert sorted(int(record.facilid) for record in loaded) == list(range(1, n))
+    assert rows(intake.quarantined_records(parsed)) == [("f", n, ["footer"])]
+    assert set(rows(profile_columns(parsed).select("n_files", "n_integer"))) == {(1, n - 1)}
+
+
 def test_a_folder_of_score_files(spark, tmp_path):
     folder, out = tmp_path / "in", tmp_path / "out"
     folder.mkdir()

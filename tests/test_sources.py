@@ -15,6 +15,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.helpers import FEW, assert_same_rows, rows, table
+from wattpanel.filesystem import COMPLETE
 from wattpanel.functions.text import MISSING_TOKENS
 from wattpanel.scratch import ScratchTable, shared_root
 from wattpanel.sources import dta
@@ -108,7 +109,7 @@ def test_a_versioned_table_reads_each_partition_from_its_last_complete_version(s
     stored.write(table(spark, schema, (2001, 1), (2002, 2)))
     stored.write(table(spark, schema, (2002, 3)))
     stored.write(table(spark, schema, (2001, 99), (2003, 99)))
-    (tmp_path / "version=2" / "_SUCCESS").unlink()
+    (tmp_path / "version=2" / COMPLETE).unlink()
     assert (rows(stored.read()), stored.superseded()) == ([(2001, 1), (2002, 3)], [])
     stored.write(table(spark, schema, (2001, 4)))
     assert (rows(stored.read()), stored.superseded()) == ([(2001, 4), (2002, 3)], [0])

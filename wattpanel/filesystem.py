@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+COMPLETE = "_COMPLETE"
+
 
 class SharedPath:
     """A path on the cluster's storage: local, HDFS or an object store."""
@@ -29,6 +31,14 @@ class SharedPath:
         depth = pattern.count("/") + 1
         return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
 
+    def mark_complete(self) -> None:
+        """Declare this folder fully written. Spark's own marker can be switched off."""
+        (self / COMPLETE).write_text("")
+
+    def complete_folders(self, pattern: str) -> list[str]:
+        """The names of the folders in this one that match `pattern` and are marked complete."""
+        return [marker.split("/")[0] for marker in self.glob(f"{pattern}/{COMPLETE}")]
+
     def signature(self) -> list:
         """Location, size, file count and modification time: changes when the data is replaced."""
         content = self._files.getContentSummary(self._path)

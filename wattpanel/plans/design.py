@@ -61,7 +61,8 @@ def of_source(values: str, source: int) -> Column:
 
 def by_source(df: DataFrame, values: Column | str, name: str) -> DataFrame:
     """One row per row of `df` and `source_code`, with that entry of `values` as `name`."""
-    rows = df.select("*", F.posexplode(values).alias("source_code", name))
+    # A plain explode would have Spark compute `values` once more, to test it for emptiness.
+    rows = df.select("*", F.posexplode_outer(values).alias("source_code", name))
     return rows.withColumn("source_code", F.col("source_code") + 1)
 
 

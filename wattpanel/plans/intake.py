@@ -38,7 +38,7 @@ CURRENT_CAPACITY_SCHEMA = (
 
 
 def parse_deliveries(files: DataFrame) -> DataFrame:
-    """Capacity files with their `status` and, if that is `ok`, their `records`."""
+    """Capacity files in parts, with their `status` and, if that is `ok`, their `records`."""
     return parse_files(check_headers(files, REQUIRED_FIELDS))
 
 

@@ -1,7 +1,7 @@
 """Delivered CSV files whose headers differ: vetting them and finding fields by name.
 
-The input has one row per file, with its `file_name` and whole `csv_text`. Everything here is a
-projection, so it runs without a shuffle and on streams too.
+The input has one row per file, with its `file_name` and whole `csv_text`. Only finding the ends
+of its records has to be done in one piece; the costlier work on fields is dealt out in parts.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from wattpanel.functions.csv_text import first_record, split_fields, split_recor
 from wattpanel.functions.numbers import has_leading_zero, narrowest_type, value_kind
 from wattpanel.functions.text import fold_name, missing_to_null
 
+RECORDS_PER_PART = 2_000
 _KINDS = ("missing", "integer", "decimal", "text")
 
 
@@ -41,21 +42,37 @@ def check_headers(files: DataFrame, required: Sequence[str]) -> DataFrame:
 
 
 def parse_files(checked: DataFrame) -> DataFrame:
-    """Add `records`, each a list of fields, without the header and empty lines.
+    """One row per part of a file, with its `records`, each a list of fields, and their `offset`.
 
-    A file whose status is not `ok` has none.
+    The header and empty lines are not records. Every file has a part at offset 0. If its status
+    is not `ok`, that part has no records, and only then does it keep the `csv_text`.
     """
-    lines = F.array_remove(split_records("csv_text"), "")
-    body = F.transform(F.filter(lines, lambda _, number: number > 0), split_fields)
-    return checked.withColumn("records", F.when(F.col("status") == "ok", body).otherwise(F.array()))
+    accepted = F.col("status") == "ok"
+    lines = F.when(accepted, F.array_remove(split_records("csv_text"), "")).otherwise(F.array())
+    last = F.greatest(F.size("_lines") - 2, F.lit(0))
+
+    def part(offset: Column) -> Column:
+        chosen = F.slice("_lines", offset + 2, RECORDS_PER_PART)
+        return F.struct(offset.alias("offset"), chosen.alias("records"))
+
+    parts = F.transform(F.sequence(F.lit(0), last, F.lit(RECORDS_PER_PART)), part)
+    return (
+        checked.withColumns({"_lines": lines, "csv_text": F.when(~accepted, F.col("csv_text"))})
+        .select(*checked.columns, F.inline(parts))
+        .repartition("file_name", "offset")
+        .withColumn("records", F.transform("records", split_fields))
+    )
 
 
 def file_records(parsed: DataFrame) -> DataFrame:
     """One row per record with its `record_no`, its `fields` and whether it `fits` the header."""
+    # A plain explode would have Spark split the fields again, to test the part for emptiness.
     return (
-        parsed.select("*", F.posexplode("records").alias("record_no", "fields"))
-        .withColumns({"record_no": F.col("record_no") + 1, "fits": fits_header(F.col("fields"))})
-        .drop("csv_text", "records", "first_missing", "status")
+        parsed.select("*", F.posexplode_outer("records").alias("position", "fields"))
+        .where("fields IS NOT NULL")
+        .withColumn("record_no", F.col("offset") + F.col("position") + 1)
+        .withColumn("fits", fits_header(F.col("fields")))
+        .drop("csv_text", "records", "first_missing", "status", "offset", "position")
     )
 
 
@@ -82,7 +99,8 @@ def named_records(parsed: DataFrame, names: Sequence[str]) -> DataFrame:
 def profile_columns(parsed: DataFrame) -> DataFrame:
     """Per folded name, how many values are of each kind and the type that holds them all."""
     # A null record stands for the header, so that files without records are counted too.
-    records = F.array_prepend(F.filter("records", fits_header), F.lit(None).cast("array<string>"))
+    header = F.array_repeat(F.lit(None), (F.col("offset") == 0).cast("int"))
+    records = F.concat(header, F.filter("records", fits_header))
     value, kind = F.col("value"), F.col("kind")
     values = (
         parsed.where("status = 'ok'")

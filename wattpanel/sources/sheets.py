@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattpanel.functions.csv_text import split_fields, split_records
+from wattpanel.sources.deliveries import RECORDS_PER_PART
 
 
 def sheet_rows(files: DataFrame) -> DataFrame:
     """`file_name`, `row_no` and `cells` of each record below the header; nothing is trimmed."""
     numbered = F.posexplode(split_records("csv_text")).alias("row_no", "record")
     records = files.select("file_name", numbered).where("row_no > 0")
+    records = records.repartition("file_name", F.floor(F.col("row_no") / RECORDS_PER_PART))
     cells = split_fields(F.col("record")).alias("cells")
     return records.select("file_name", F.col("row_no").cast("bigint"), cells)
 

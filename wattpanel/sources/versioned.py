@@ -10,7 +10,7 @@ from wattpanel.operators.small import summary_frame
 
 
 class VersionedTable:
-    """Numbered folders, of which only those that Spark marked as complete are ever read.
+    """Numbered folders, of which only those marked as complete are ever read.
 
     A stop in mid-write therefore leaves the previous version in force. With `partition_by`, a
     version need only hold the partitions it changes, and each partition is read from the latest
@@ -31,7 +31,7 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """The complete versions, oldest first."""
-        return sorted(map(_version_of, self._folder.glob("version=*/_SUCCESS")))
+        return sorted(map(_version_of, self._folder.complete_folders("version=*")))
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -43,13 +43,14 @@ class VersionedTable:
 
     def write(self, df: DataFrame) -> None:
         """Commit `df` as the next version. It may be computed from the current one."""
-        version = max(self.versions(), default=-1) + 1
+        target = self._folder / f"version={max(self.versions(), default=-1) + 1}"
         df = df.select(*self._empty.columns)
         if self._partition_by:
             # Otherwise every task writes a file per partition. Large ones are still split.
             df = df.hint("rebalance", self._partition_by)
         writer = df.write.option("partitionOverwriteMode", "static")
-        writer.parquet(f"{self._folder}/version={version}", "overwrite", self._partition_by)
+        writer.parquet(str(target), "overwrite", self._partition_by)
+        target.mark_complete()
 
     def superseded(self) -> list[int]:
         """The versions from which no current row is read."""

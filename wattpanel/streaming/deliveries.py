@@ -23,13 +23,9 @@ DELIVERY_SCHEMA = "file_name string, received_at timestamp_ntz, csv_text string"
 
 def intake_log(parsed: DataFrame) -> DataFrame:
     """What became of each file: its status, and how many records were loaded and set aside."""
-    n_loaded = F.size(F.filter("records", fits_header)).cast("bigint")
-    return parsed.select(
-        "file_name",
-        "received_at",
-        "status",
-        n_loaded.alias("n_loaded"),
-        (F.size("records") - n_loaded).alias("n_quarantined"),
+    n_loaded = F.sum(F.size(F.filter("records", fits_header)))
+    return parsed.groupBy("file_name", "received_at", "status").agg(
+        n_loaded.alias("n_loaded"), (F.sum(F.size("records")) - n_loaded).alias("n_quarantined")
     )
 
 

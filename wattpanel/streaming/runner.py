@@ -44,11 +44,13 @@ class BatchLog:
         self._folder = SharedPath(out.spark, out.path(name))
 
     def append(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self._folder}/batch={batch_id}")
+        target = self._folder / f"batch={batch_id}"
+        df.write.mode("overwrite").parquet(str(target))
+        target.mark_complete()
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The rows of all complete batches."""
-        batches = [marker.split("/")[0] for marker in self._folder.glob("batch=*/_SUCCESS")]
+        batches = self._folder.complete_folders("batch=*")
         if not batches:
             return summary_frame(self._spark, [], schema)
         return self._spark.read.schema(schema).parquet(*[f"{self._folder}/{b}" for b in batches])
