@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -21,12 +22,13 @@ from wattpanel.estimation.jackknife import estimates_without_groups, slopes_with
 from wattpanel.estimation.logistic import area_under_roc, fit_logistic
 from wattpanel.estimation.model import fe_ols
 from wattpanel.estimation.movers import solve_mover_effects
-from wattpanel.estimation.ols import CLUSTERS_ONLY, Regression, two_way_regression
+from wattpanel.estimation.ols import ABSORB, CLUSTERS_ONLY, Fit, Regression, two_way_regression
 from wattpanel.estimation.poisson import poisson_regression
 from wattpanel.estimation.resampling import bootstrap_slopes, permutation_slopes
 from wattpanel.estimation.singletons import peel_singletons, without_singletons
 from wattpanel.estimation.synthetic import closest_blends
 from wattpanel.estimation.tables import results_table, table_text, term_summary
+from wattpanel.plans.dynamics import yearly_regression
 
 # A county's score and its outcome in 2008 to 2011. The last county is a singleton.
 SMALL_PANEL = {
@@ -131,6 +133,26 @@ def test_degenerate_outcomes_do_not_disturb_each_other(spark, small):
     )
 
 
+def test_without_the_base_year_the_last_yearly_term_is_omitted(spark, small):
+    sample = brute.sample(small[small.year != 2009], "y")
+    cells = collapse_to_cells(to_spark(spark, sample), ["y"], "fips_5", "year", TERMS)
+    regression, years = yearly_regression(cells)
+    fit = regression.fits["y",]
+    assert [years[term] for term in fit.kept] == [2008, 2010]
+    terms = {f"in_{year}": sample.shale_index * (sample.year == year) for year in (2008, 2010)}
+    wanted = brute.fit(sample.assign(**terms), "y", list(terms))
+    assert fit.coef == pytest.approx(wanted.coef)
+    assert ABSORB.covariance(fit) == pytest.approx(wanted.covariance(k=5))
+
+
+def test_a_joint_test_needs_a_regular_covariance_and_enough_clusters():
+    fit = Fit(("a", "b"), ("a", "b"), np.array([1.0, 3.0]), np.eye(2), n_obs=9, n_clusters=3)
+    assert CLUSTERS_ONLY.joint_test(fit, ["a", "b"]) == pytest.approx(5 / 1.5)
+    assert CLUSTERS_ONLY.joint_test(fit, []) is None
+    for broken in (replace(fit, sandwich=np.ones((2, 2))), replace(fit, n_clusters=2)):
+        assert CLUSTERS_ONLY.joint_test(broken, ["a", "b"]) is None
+
+
 def test_singletons_fall_in_a_chain(spark):
     core = [(1, 1), (1, 2), (2, 1), (2, 2), (7, 7), (7, 7)]
     chain = [(3, 2), (3, 3), (4, 3), (4, 4), (5, 4)]

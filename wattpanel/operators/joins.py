@@ -14,9 +14,9 @@ from wattpanel.operators.sizing import estimated_bytes, row_bytes
 from wattpanel.scratch import ScratchTable
 
 BROADCAST_SETTING = "spark.wattpanel.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 256 * 2**20
+DEFAULT_BROADCAST_BYTES = 128 * 2**20
 # Estimates come from compressed files, so one is trusted only if it is this far below the limit.
-_ESTIMATE_MARGIN = 32
+_ESTIMATE_MARGIN = 16
 _HOT_KEY_SAMPLE = 0.01
 _HOT_KEY_SHARE = 0.002
 
@@ -50,6 +50,7 @@ def lookup(
     unique: bool = False,
     null_safe: bool = False,
     bounded_by: Sequence[DataFrame] = (),
+    aggregated: bool = False,
 ) -> DataFrame:
     """Add the columns of `table` to `facts`. No fact is lost, and repeated keys multiply rows.
 
@@ -65,6 +66,8 @@ def lookup(
         null_safe: Let null keys match each other.
         bounded_by: Tables that together are known to be at least as large as `table`. Spark
             overestimates anything built by a join, and these spare it being measured.
+        aggregated: The facts are already reduced to a few rows per key. No key can then be hot,
+            and they need not be computed once more to look for one.
     """
     keys = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
     require_columns(facts, keys, "the facts")
@@ -89,8 +92,8 @@ def lookup(
     table, small = _check_size(table, bounded_by or [table])
     if small:
         joined = facts.join(F.broadcast(table), condition, "left")
-    elif facts.isStreaming:
-        # A trigger bounds the batch, and with it the rows of any one key.
+    elif aggregated or facts.isStreaming:
+        # In a stream, the trigger bounds the batch and with it the rows of any one key.
         joined = facts.join(table.hint("merge"), condition, "left")
     else:
         joined = _salted_join(facts, table, left, right, condition)

@@ -65,8 +65,8 @@ def enrichment_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many rows each enrichment step takes in, gives out and matches."""
     tables = Tables(spark, data_dir)
     plants = materialize(rows_per_plant(tables))
-    located = attach_location(plants, clean_register(tables.locations))
-    coded = attach_location(plants, coded_register(tables))
+    located = attach_location(plants, clean_register(tables.locations), aggregated=True)
+    coded = attach_location(plants, coded_register(tables), aggregated=True)
     scored = attach_scores(coded.where("dataset = 'capacity'"), tables.scores)
 
     def tally(rows: DataFrame, matched: str, placeless: str = "county IS NULL") -> DataFrame:
@@ -161,7 +161,8 @@ def unmatched_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
         total(F.when(F.col("dataset") == name, F.col("n"))).alias(f"n_{name}_rows")
         for name in tables.filings
     ]
-    lost = attach_location(rows_per_plant(tables), misses).where("has_location").groupBy(*PLACE)
+    located = attach_location(rows_per_plant(tables), misses, aggregated=True)
+    lost = located.where("has_location").groupBy(*PLACE)
     names = materialize(
         lost.agg(F.count_distinct("facilid").alias("n_plants"), *costs, F.sum("n").alias("loss"))
     )
@@ -175,8 +176,8 @@ def location_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the plants that the register multiplies, and what matching null ids would add."""
     tables = Tables(spark, data_dir)
     repeated = register_places(tables.locations).where("n_location_rows > 1")
-    joined = lookup(rows_per_plant(tables), repeated, {"facilid": "plant_code"}, null_safe=True)
-    return joined.where("n_location_rows IS NOT NULL").selectExpr(
+    joined = rows_per_plant(tables).join(repeated, F.expr("facilid <=> plant_code"))
+    return joined.selectExpr(
         "dataset",
         "facilid AS plant_id",
         "n AS n_fact_rows",

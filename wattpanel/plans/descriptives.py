@@ -10,9 +10,14 @@ from wattpanel.operators.aggregates import total
 from wattpanel.operators.joins import lookup
 from wattpanel.operators.ranking import exact_quantiles, running_totals
 from wattpanel.plans.design import COAL, GAS, OUTCOMES, SOURCE_NAMES, all_megawatts, by_source
-from wattpanel.plans.enrichment import attach_exposure, clean_filings
+from wattpanel.plans.enrichment import (
+    attach_exposure,
+    clean_filings,
+    exposure_register,
+    plant_shale_index,
+)
 from wattpanel.plans.filings import current_capacity
-from wattpanel.plans.panels import load_analysis_rows, load_panel, plant_shale_index
+from wattpanel.plans.panels import load_analysis_rows, load_panel
 from wattpanel.registry import job
 from wattpanel.scratch import materialize
 from wattpanel.sources.tables import Tables
@@ -52,7 +57,7 @@ def fuel_mix_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     source_name = F.element_at(F.lit(list(SOURCE_NAMES.values())), F.col("source_code"))
     overall = F.sum("total_mw").over(Window.partitionBy(*area_year))
     return (
-        attach_exposure(plants, tables)
+        attach_exposure(plants, exposure_register(tables), aggregated=True)
         .where("fips_5 IS NOT NULL")
         .select("*", each_area.alias("area_level", "area"))
         .groupBy(*area_year, "source_code")

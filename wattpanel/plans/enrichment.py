@@ -61,10 +61,16 @@ def clean_filings(filings: DataFrame) -> DataFrame:
     return filings.withColumns({"facilid": normalize_id("facilid"), "utilid": clean_text("utilid")})
 
 
-def attach_location(rows: DataFrame, register: DataFrame) -> DataFrame:
+def attach_location(rows: DataFrame, register: DataFrame, aggregated: bool = False) -> DataFrame:
     """Join clean rows to a clean register on the plant alone, since owners change over time."""
-    on = {"facilid": "plant_code"}
-    return lookup(rows, register, on, suffix="_loc", indicator="has_location")
+    return lookup(
+        rows,
+        register,
+        {"facilid": "plant_code"},
+        suffix="_loc",
+        indicator="has_location",
+        aggregated=aggregated,
+    )
 
 
 def attach_county_codes(located: DataFrame, directory: CountyDirectory) -> DataFrame:
@@ -123,14 +129,24 @@ def scored_capacity(tables: Tables) -> DataFrame:
     return attach_scores(coded_capacity(tables), tables.scores)
 
 
-def attach_exposure(rows: DataFrame, tables: Tables) -> DataFrame:
-    """The rows that the three steps make of clean `rows`, but with only codes and scores added.
+def exposure_register(tables: Tables) -> DataFrame:
+    """The register after all three steps, with only its codes and scores.
 
-    This narrow form of the register can be broadcast for several times as many plants.
+    This narrow form can be broadcast for several times as many plants.
     """
     scored = attach_scores(coded_register(tables), tables.scores)
-    register = scored.select("plant_code", COUNTY_CODE, "fips_5", SCORE_SUM, SCORE_MAX)
-    return attach_location(rows, register).fillna(0.0, [SCORE_SUM, SCORE_MAX])
+    return scored.select("plant_code", COUNTY_CODE, "fips_5", SCORE_SUM, SCORE_MAX)
+
+
+def attach_exposure(rows: DataFrame, register: DataFrame, aggregated: bool = False) -> DataFrame:
+    """Join clean rows to an `exposure_register`. A plant that is not in it scores 0."""
+    return attach_location(rows, register, aggregated).fillna(0.0, [SCORE_SUM, SCORE_MAX])
+
+
+def plant_shale_index(tables: Tables) -> DataFrame:
+    """The largest `shale_index` of each `facilid` that has a county."""
+    plants = exposure_register(tables).dropna(subset=[COUNTY_CODE]).groupBy("plant_code")
+    return plants.agg(F.max(log_index(SCORE_SUM))).toDF("facilid", "shale_index")
 
 
 def store_located(out: Outputs, name: str, filings: DataFrame, locations: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from wattpanel.plans.enrichment import (
     FLAGS,
     attach_exposure,
     clean_filings,
+    exposure_register,
     scored_capacity,
 )
 from wattpanel.plans.filings import current_generation
@@ -86,7 +87,8 @@ def build_analysis_rows(scored: DataFrame, cutoff: int = CUTOFF_YEAR) -> DataFra
 
 def exposed_capacity(tables: Tables) -> DataFrame:
     """The capacity filings with their county's code and scores."""
-    return attach_exposure(clean_filings(require_capacities(tables.capacity)), tables)
+    filings = clean_filings(require_capacities(tables.capacity))
+    return attach_exposure(filings, exposure_register(tables))
 
 
 def load_panel(tables: Tables) -> DataFrame:
@@ -99,12 +101,6 @@ def load_analysis_rows(tables: Tables) -> DataFrame:
     return build_analysis_rows(exposed_capacity(tables))
 
 
-def plant_shale_index(tables: Tables) -> DataFrame:
-    """The largest `shale_index` of each plant that has a county."""
-    rows = load_analysis_rows(tables)
-    return rows.groupBy("facilid").agg(F.max("shale_index").alias("shale_index"))
-
-
 def balance_panel(panel: DataFrame) -> tuple[DataFrame, list[int]]:
     """The panel with zero capacity in every year that a county lacks, and the list of years."""
     stored = ScratchTable(panel, years=F.collect_set("year"))
@@ -134,7 +130,7 @@ def build_generation_panel(tables: Tables) -> DataFrame:
         .agg(*[total(value).alias(name) for name, value in sums.items()])
     )
     panel = (
-        attach_exposure(plants, tables)
+        attach_exposure(plants, exposure_register(tables), aggregated=True)
         .dropna(subset=["fips_5"])
         .groupBy(*PANEL_KEY)
         .agg(

@@ -9,14 +9,13 @@ from wattpanel.estimation.logistic import area_under_roc, fit_logistic
 from wattpanel.functions.numbers import finite
 from wattpanel.operators.joins import lookup
 from wattpanel.plans.design import COAL, CUTOFF_YEAR, GAS
-from wattpanel.plans.enrichment import online_years
+from wattpanel.plans.enrichment import online_years, plant_shale_index
 from wattpanel.plans.filings import (
     GENERATION_KEY,
     capacity_by_source,
     current_capacity,
     current_generation,
 )
-from wattpanel.plans.panels import plant_shale_index
 from wattpanel.registry import job
 from wattpanel.scratch import ScratchTable, materialize
 from wattpanel.sources.outputs import Outputs

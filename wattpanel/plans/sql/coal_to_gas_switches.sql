@@ -18,5 +18,5 @@ SELECT facilid, last_coal_year, exit_year, coal_mw, gas_before,
 FROM exits
 JOIN latest_capacity_filings USING (facilid)
 LEFT JOIN (SELECT DISTINCT facilid, shale_index FROM plant_analysis_rows) USING (facilid)
-WHERE year BETWEEN exit_year AND exit_year + 2
+WHERE year::BIGINT - exit_year BETWEEN 0 AND 2
 GROUP BY facilid, last_coal_year, exit_year, coal_mw, gas_before

@@ -5,7 +5,7 @@ WITH sites AS (
             WHERE state_key = upper(state) AND county_key = upper(county)) AS code
     FROM plant_register
     WHERE plant_code IS NOT NULL AND abs(longitude) <= 180 AND abs(latitude) <= 90
-      AND (longitude <> 0 OR latitude <> 0)
+      AND isfinite(longitude + latitude) AND (longitude <> 0 OR latitude <> 0)
 ),
 uncoded AS (SELECT DISTINCT plant_code, longitude, latitude FROM sites WHERE code IS NULL),
 distances AS (

@@ -1,7 +1,7 @@
 -- uses: capacity_add_shale
 SELECT coalesce(facilid, '') AS facilid,
        coalesce(utilid, '') AS utilid,
-       year,
+       CASE WHEN year BETWEEN -2147483647 AND 2147483620 THEN year END AS year,
        coalesce(capacity_source_1, '') AS capacity_source_1,
        coalesce(capacity_source_3, '') AS capacity_source_3,
        coalesce(capacity_source_4, '') AS capacity_source_4,

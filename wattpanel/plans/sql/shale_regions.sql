@@ -3,7 +3,10 @@ WITH RECURSIVE shale AS (SELECT * FROM county_shale_scores WHERE shale_index > 0
 linked (fips_5, other) AS (
     SELECT fips_5, fips_5 FROM shale
     UNION
-    SELECT linked.fips_5, b FROM linked JOIN county_borders ON a = other JOIN shale s ON s.fips_5 = b
+    SELECT linked.fips_5, b
+    FROM linked
+    JOIN county_borders ON a = other
+    JOIN shale ON shale.fips_5 = b
 ),
 members AS (SELECT fips_5, min(other) AS region_id FROM linked GROUP BY fips_5)
 SELECT fips_5, region_id, count(*) OVER whole AS n_counties,

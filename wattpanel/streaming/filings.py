@@ -17,6 +17,7 @@ from wattpanel.plans.enrichment import (
     clean_filings,
     coded_filings,
     coded_register,
+    exposure_register,
 )
 from wattpanel.plans.filings import GENERATION_KEY, GENERATION_PRECEDENCE, clean_generation
 from wattpanel.plans.panels import build_panel
@@ -75,7 +76,8 @@ def stream_county_year_panel(
 ) -> DataFrame:
     """Keep the county panel current as capacity filings arrive; the state is the panel itself."""
     filings = read_landed(spark, landing_dir, CAPACITY_SCHEMA, files_per_batch)
-    scored = attach_exposure(clean_filings(filings), Tables(spark, data_dir))
+    register = materialize(exposure_register(Tables(spark, data_dir)))
+    scored = attach_exposure(clean_filings(filings), register)
     return publish_totals(build_panel(scored), Outputs(spark, out_dir), "county_year_panel")
 
 
