@@ -54,7 +54,8 @@ def test_current_generation(replay, data_dir, expected, tmp_path):
     assert len(set_aside) == len(expected("plant_generation")) - latest.n_filings.sum()
 
 
-def test_the_monitor_counts_each_filing_once(replay, tmp_path):
+def test_the_monitor_counts_each_filing_once(replay, spark, setting, tmp_path):
+    setting("spark.sql.shuffle.partitions", "2000")
     march, place = datetime(2020, 3, 31, 23, 59), {"state": "North", "county": "Ash"}
     arrivals = [("1", march), ("2", march), ("x", None), ("1", march), ("3", march)]
     data = write_tables(
@@ -66,6 +67,8 @@ def test_the_monitor_counts_each_filing_once(replay, tmp_path):
     )
     counts = replay(filings.stream_match_monitor, f"{data}/plant_generation.parquet", data)
     assert rows(counts) == [(None, 1, 1, 0, 0, 0.0), (date(2020, 3, 1), 4, 0, 3, 2, 0.5)]
+    assert len(list(tmp_path.glob("out/*.progress/state/0/[0-9]*"))) < 2000
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
 
 
 def test_a_repeated_state_stops_the_stream_before_it_starts(spark, tmp_path):

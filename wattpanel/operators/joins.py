@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattpanel.operators.columns import column, require_columns
+from wattpanel.operators.columns import column, rename, require_columns
 from wattpanel.operators.sizing import estimated_bytes, row_bytes
 from wattpanel.scratch import ScratchTable
 
@@ -75,16 +75,13 @@ def lookup(
     if unique:
         require_unique(table, list(keys.values()))
 
-    taken = {name.lower() for name in facts.columns}
-    payload = [
-        column(name).alias(name + suffix if name.lower() in taken else name)
-        for name in table.columns
-        if keys.get(name) != name
-    ]
-    if indicator:
-        payload.append(F.lit(True).alias(indicator))
     aliases = [f"_key_{i}" for i in range(len(keys))]
-    table = table.select(*payload, *[column(k).alias(a) for k, a in zip(keys.values(), aliases)])
+    added = dict(zip(aliases, map(column, keys.values())))
+    if indicator:
+        facts, added[indicator] = facts.drop(indicator), F.lit(True)
+    table = table.withColumns(added).drop(*[name for name in keys if keys[name] == name])
+    taken = {name.lower() for name in facts.columns}
+    table = rename(table, lambda name: name + suffix if name.lower() in taken else name)
 
     left, right = [column(name) for name in keys], [F.col(alias) for alias in aliases]
     matches = [a.eqNullSafe(b) if null_safe else a == b for a, b in zip(left, right)]

@@ -12,6 +12,7 @@ from wattpanel.plans.intake import (
     rejected_files,
 )
 from wattpanel.registry import job
+from wattpanel.scratch import ScratchTable
 from wattpanel.session import run_together
 from wattpanel.sources.deliveries import fits_header
 from wattpanel.sources.files import stream_text_files
@@ -37,18 +38,17 @@ def load_deliveries(files: DataFrame, out: Outputs) -> DataFrame:
     log = BatchLog(out, "intake_log")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_deliveries(batch).persist()
-        try:
-            run_together(
-                out.spark,
-                lambda: loaded.append(accepted_records(parsed), batch_id),
-                lambda: quarantined.append(quarantined_records(parsed), batch_id),
-                lambda: rejected.append(rejected_files(parsed, "csv_text"), batch_id),
-            )
-            # The log comes last, so that it never lists a file whose records are not stored.
-            log.append(intake_log(parsed), batch_id)
-        finally:
-            parsed.unpersist()
+        stored = ScratchTable(parse_deliveries(batch))
+        parsed = stored.frame
+        run_together(
+            out.spark,
+            lambda: loaded.append(accepted_records(parsed), batch_id),
+            lambda: quarantined.append(quarantined_records(parsed), batch_id),
+            lambda: rejected.append(rejected_files(parsed, "csv_text"), batch_id),
+        )
+        # The log comes last, so that it never lists a file whose records are not stored.
+        log.append(intake_log(parsed), batch_id)
+        stored.discard()
 
     catch_up(files.writeStream.foreachBatch(load), out, "intake_log")
     return log.read(intake_log(parse_deliveries(files)).schema)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -12,6 +15,7 @@ from wattpanel.sources.outputs import Outputs
 from wattpanel.sources.versioned import VersionedTable
 
 FILES_PER_BATCH = 1000
+_MIN_PARTITIONS = 8
 
 
 def read_landed(
@@ -22,17 +26,19 @@ def read_landed(
     return reader.parquet(str(folder))
 
 
-def catch_up(writer: DataStreamWriter, out: Outputs, name: str) -> None:
+def catch_up(writer: DataStreamWriter, out: Outputs, name: str, stateful: bool = False) -> None:
     """Process all that has landed, resuming from the progress kept in `NAME.progress`."""
     writer = writer.option("checkpointLocation", out.path(f"{name}.progress"))
-    writer.trigger(availableNow=True).start().awaitTermination()
+    with _one_partition_per_core(out.spark) if stateful else nullcontext():
+        query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def publish_totals(totals: DataFrame, out: Outputs, name: str) -> DataFrame:
     """Store a streaming aggregate whole after every batch, and return its last version."""
     table = VersionedTable(out.spark, out.path(name), totals.schema)
     writer = totals.writeStream.outputMode("complete")
-    catch_up(writer.foreachBatch(lambda current, _: table.write(current)), out, name)
+    catch_up(writer.foreachBatch(lambda current, _: table.write(current)), out, name, stateful=True)
     return table.read()
 
 
@@ -54,3 +60,20 @@ class BatchLog:
         if not batches:
             return summary_frame(self._spark, [], schema)
         return self._spark.read.schema(schema).parquet(*[f"{self._folder}/{b}" for b in batches])
+
+
+@contextmanager
+def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Hold the shuffle partitions down to the number of cores for a stream that starts now.
+
+    A stateful stream keeps its first setting for good, and commits a state store per partition in
+    every batch. With a setting meant for large batch jobs, it would do little else.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    cores = max(spark.sparkContext.defaultParallelism, _MIN_PARTITIONS)
+    spark.conf.set(key, min(int(before), cores))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
