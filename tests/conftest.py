@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import TABLES, to_pandas
+from tests.helpers import TABLES, to_pandas, write_tables
 from wattpanel.plans.sql import statement
 from wattpanel.registry import all_jobs
 from wattpanel.session import get_session
@@ -74,24 +74,42 @@ def expected(duck):
     return lambda name: fetch(name).to_pandas()
 
 
-@pytest.fixture(scope="module")
-def started_jobs(request, spark, data_dir):
-    """The jobs that the module's selected tests ask for, run side by side to save time."""
-    tests = [item for item in request.session.items if item.module is request.module]
-    names = dict.fromkeys(mark.args[0] for item in tests for mark in item.iter_markers("job"))
-    jobs, pool = all_jobs(), ThreadPoolExecutor(4)
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+def _job_of(mark) -> tuple[str, str]:
+    """The job that a `job` mark names, and the fixture with the folder to run it on."""
+    return mark.args[0], mark.kwargs.get("tables", "data_dir")
+
 
-    def run(name):
-        return to_pandas(jobs[name](spark, data_dir))
+def pytest_collection_modifyitems(items):
+    """Tests that wait for a started job come last, so that the others run meanwhile."""
+    items.sort(key=lambda item: item.get_closest_marker("job") is not None)
 
-    yield {name: pool.submit(run, name) for name in names}
+
+@pytest.fixture(scope="session", autouse=True)
+def started_jobs(request):
+    """The jobs that the selected tests ask for, run in the background in a session of their own."""
+    marks = [mark for item in request.session.items for mark in item.iter_markers("job")]
+    session = request.getfixturevalue("spark").newSession() if marks else None
+    jobs, pool = all_jobs(), ThreadPoolExecutor(3)
+
+    def run(name, folder):
+        return to_pandas(jobs[name](session, folder))
+
+    yield {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+        for name, tables in dict.fromkeys(map(_job_of, marks))
+    }
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
 def result(request, started_jobs):
     """The result of the job named by the test's `job` mark, as a pandas frame."""
-    return started_jobs[request.node.get_closest_marker("job").args[0]].result()
+    return started_jobs[_job_of(request.node.get_closest_marker("job"))].result()
 
 
 @pytest.fixture

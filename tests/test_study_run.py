@@ -109,8 +109,8 @@ def test_exports(out):
     panel = read_csv_folder(out / "county_year_panel.csv")
     assert list(panel.fips_5) == ["01001", "01001", "01003", "01003", "01005", "01005"]
     assert list(panel.year) == ["2009", "2010"] * 3
+    assert pd.read_parquet(out / "capacity_add_shale.parquet").county.isna().any()
     for stage in ("generation_add_fips", "capacity_add_shale"):
-        assert pd.read_parquet(out / f"{stage}.parquet").county.isna().any()
         assert pd.read_parquet(out / f"{stage}.blanked.parquet").county.notna().all()
         assert len(read_csv_folder(out / f"{stage}.csv")) == STAGE_ROWS[stage]
     lines = (out / "published_results_table.txt").read_text().splitlines()
@@ -125,9 +125,9 @@ def test_a_missing_source_is_zero_in_the_panel_but_null_in_a_row(out):
 
 def test_a_resumed_run_redoes_only_what_was_not_finished(spark, country, out):
     before = finish_times(out)
-    (out / "generation_add_fips.parquet" / RECEIPT).unlink()
+    (out / "generation_add_fips.blanked.parquet" / RECEIPT).unlink()
     assert dict(full_study_run(spark, country, str(out)).collect()) == STAGE_ROWS
-    assert redone(out, before) == ["generation_add_fips"]
+    assert redone(out, before) == ["generation_add_fips.blanked"]
 
 
 def test_a_failed_validation_leaves_nothing_and_a_corrected_input_is_noticed(spark, tmp_path):

@@ -66,6 +66,6 @@ def peel_singletons(counts: DataFrame, effects: Sequence[Sequence[str]], count:
             previous.discard()
         if dropped.metrics["last_pass"] != pass_no:
             return dropped.frame
-        remaining = counts.join(dropped.frame, keys, "left_anti")
         latest = dropped.frame.where(F.col("pass_no") == pass_no)
-        suspects = [remaining.join(latest, list(effect), "left_semi") for effect in effects]
+        touched = [counts.join(latest, list(effect), "left_semi") for effect in effects]
+        suspects = [rows.join(dropped.frame, keys, "left_anti") for rows in touched]

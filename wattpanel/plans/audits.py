@@ -207,12 +207,12 @@ def validated_location_join(
     name = "validated_location_join"
     stored, n_input, _ = run_together(
         spark,
-        lambda: out.table(name, located, n_rows=F.count("*")),
+        lambda: out.table(name, located),
         tables.generation.count,
         lambda: out.table("conflicting_locations", conflicts.select(*tables.locations.columns)),
     )
-    if out.figures(name)["n_rows"] != n_input:
-        raise RuntimeError(f"{n_input} filings became {out.figures(name)['n_rows']} located rows")
+    if out.size(name) != n_input:
+        raise RuntimeError(f"{n_input} filings became {out.size(name)} located rows")
     return stored
 
 

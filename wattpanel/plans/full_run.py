@@ -26,7 +26,7 @@ from wattpanel.plans.panels import build_analysis_rows, build_panel, store_panel
 from wattpanel.plans.study import estimate_on_counties, estimate_on_plants, store_results_table
 from wattpanel.registry import job
 from wattpanel.session import run_together
-from wattpanel.sources.outputs import Outputs
+from wattpanel.sources.outputs import BLANKED, Outputs
 from wattpanel.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -46,11 +46,17 @@ class StudyRun:
         self.out = out
         self.receipts: dict[str, dict] = {}
 
-    def stage(self, name: str, inputs: Sequence[str], build: Callable[..., DataFrame]) -> None:
-        """Store `build(*inputs)` under `name`, unless that was done from the same inputs."""
+    def stage(
+        self, name: str, inputs: Sequence[str], build: Callable[..., DataFrame], copy: str = ""
+    ) -> None:
+        """Store `build(*inputs)` under `name`, unless that was done from the same inputs.
+
+        A stage that no other reads may name the suffix of a `copy` that `build` stores anyway.
+        """
+        table = name + copy
         versions = [__version__, name, *map(self._version, inputs)]
         fingerprint = hashlib.sha256(json.dumps(versions).encode()).hexdigest()
-        path = SharedPath(self.out.spark, self.out.path(f"{name}.parquet/{RECEIPT}"))
+        path = SharedPath(self.out.spark, self.out.path(f"{table}.parquet/{RECEIPT}"))
         receipt = _read_receipt(path)
         if receipt.get("fingerprint") == fingerprint:
             log.info("%s: already finished", name)
@@ -58,8 +64,9 @@ class StudyRun:
             if receipt:
                 path.write_text("{}")
             result = build(*map(self._read, inputs))
-            stored = result if self.out.has_stored(name) else self.out.table(name, result)
-            receipt = {"fingerprint": fingerprint, "n_rows": stored.count()}
+            if not self.out.has_stored(table):
+                self.out.table(table, result)
+            receipt = {"fingerprint": fingerprint, "n_rows": self.out.size(table)}
             path.write_text(json.dumps(receipt))
         self.receipts[name] = receipt
 
@@ -85,13 +92,13 @@ def full_study_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         name = f"{level}_crosswalk"
         run.stage(name, [f"{level}_sheet"], lambda sheet: out.publish(name, clean(sheet)))
 
-    def locate_and_code(kind: str, store: Callable[..., DataFrame]) -> None:
+    def locate_and_code(kind: str, store: Callable[..., DataFrame], copy: str = "") -> None:
         def code(located: DataFrame, states: DataFrame, counties: DataFrame) -> DataFrame:
             return store(out, attach_county_codes(located, CountyDirectory(states, counties)))
 
         name = f"{kind}_add_location"
         run.stage(name, [f"plant_{kind}", "plant_locations"], partial(store_located, out, name))
-        run.stage(f"{kind}_add_fips", [name, "state_crosswalk", "county_crosswalk"], code)
+        run.stage(f"{kind}_add_fips", [name, "state_crosswalk", "county_crosswalk"], code, copy)
 
     def county_study() -> None:
         scored, panel = "capacity_add_shale", "county_year_panel"
@@ -113,7 +120,7 @@ def full_study_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         run_together(spark, county_study, plant_study)
 
     def generation_branch() -> None:
-        locate_and_code("generation", store_coded_generation)
+        locate_and_code("generation", store_coded_generation, copy=BLANKED)
 
     run_together(
         spark,

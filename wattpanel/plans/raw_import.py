@@ -74,8 +74,8 @@ def import_raw_files(spark: SparkSession, raw_dir: str, out_dir: str | None = No
 
     def convert(source: str) -> tuple:
         name = source.partition(".")[0]
-        stored = out.table(name, readers[source](spark, f"{raw_dir}/{source}"), n_rows=F.count("*"))
-        return name, out.figures(name)["n_rows"], ", ".join(map(" ".join, stored.dtypes))
+        stored = out.table(name, readers[source](spark, f"{raw_dir}/{source}"))
+        return name, out.size(name), ", ".join(map(" ".join, stored.dtypes))
 
     tables = run_together(spark, *[partial(convert, source) for source in readers])
     return summary_frame(spark, tables, "table_name string, n_rows bigint, columns string")

@@ -7,6 +7,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattpanel.filesystem import SharedPath
 from wattpanel.operators.columns import blank_null_strings
@@ -15,6 +16,8 @@ from wattpanel.sources.csv import write_csv
 
 log = logging.getLogger(__name__)
 
+BLANKED = ".blanked"
+
 
 class Outputs:
     """A folder of named outputs. Writing a name again replaces it.
@@ -26,7 +29,7 @@ class Outputs:
         self.spark = spark
         self.folder = str(folder) if folder else fresh_folder(spark, "outputs")
         self._reports: dict[str, dict] = {}
-        self._stored: set[str] = set()
+        self._sizes: dict[str, int] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -39,11 +42,15 @@ class Outputs:
         `figures` are computed on the way and reported. They may use the columns in `without`,
         which are not stored.
         """
-        return self._store(name, f"{name}.parquet", df, without, figures)
+        return self._store(name, name, df, without, figures)
 
     def has_stored(self, name: str) -> bool:
         """Whether `NAME.parquet` was written through this object."""
-        return f"{name}.parquet" in self._stored
+        return name in self._sizes
+
+    def size(self, name: str) -> int:
+        """The number of rows that this object wrote to `NAME.parquet`."""
+        return self._sizes[name]
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(f"{name}.parquet"))
@@ -68,7 +75,7 @@ class Outputs:
         That copy cannot tell null from empty, so the rows returned are those of `df`.
         """
         blanked = blank_null_strings(df)
-        self.csv(name, self._store(name, f"{name}.blanked.parquet", blanked, without, figures))
+        self.csv(name, self._store(name, name + BLANKED, blanked, without, figures))
         return df.drop(*without)
 
     def text(self, file_name: str, text: str) -> None:
@@ -81,15 +88,12 @@ class Outputs:
         report.update(figures)
         self.text(f"{name}.report.json", json.dumps(report, indent=2) + "\n")
 
-    def figures(self, name: str) -> dict:
-        """What has been reported under `name` through this object."""
-        return dict(self._reports.get(name, {}))
-
     def _store(
-        self, name: str, folder: str, df: DataFrame, without: Sequence[str], figures: dict
+        self, name: str, table: str, df: DataFrame, without: Sequence[str], figures: dict
     ) -> DataFrame:
-        stored, values = write_and_measure(df, self.path(folder), "overwrite", figures, without)
-        self._stored.add(folder)
+        path, metrics = self.path(f"{table}.parquet"), {"_size": F.count("*"), **figures}
+        stored, values = write_and_measure(df, path, "overwrite", metrics, without)
+        self._sizes[table] = values.pop("_size")
         if values:
             self.report(name, **values)
         return stored
