@@ -74,7 +74,8 @@ class Fit:
     def absorbed(self, i: int = 0) -> tuple:
         """coef, se, pval, n_obs and n_clusters with K = T + k and Student's t."""
         se = math.sqrt(self.covariance(self.t + len(self.coef))[i, i])
-        return self.coef[i], se, f_tail((self.coef[i] / se) ** 2, 1, self.g - 1), self.n, self.g
+        pval = f_tail((self.coef[i] / se) ** 2, 1, self.g - 1) if se else None
+        return self.coef[i], se, pval, self.n, self.g
 
     def with_dummies(self) -> tuple:
         """The same with K = G + T + 2 and the normal distribution."""

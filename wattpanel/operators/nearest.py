@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 from functools import reduce
 
@@ -44,11 +43,7 @@ def nearest_site(
 
     reach = radius_m + _ROUNDING_SLACK_M
     side = 2 * reach
-    corners = [
-        _cube([F.col(axis) + offset for axis, offset in zip("xyz", offsets)], side)
-        for offsets in itertools.product((-reach, reach), repeat=3)
-    ]
-    searching = points.withColumn("outer", F.explode(F.array_distinct(F.array(*corners))))
+    searching = _cubes_within_reach(points, reach, side)
     site_axes = [F.col(f"site_{axis}") for axis in "xyz"]
     outer, pairs = _cube(site_axes, side), []
     while True:
@@ -75,6 +70,14 @@ def nearest_site(
     )
 
 
+def _cubes_within_reach(points: DataFrame, reach: float, side: float) -> DataFrame:
+    """Pair each point with the `outer` cubes around it: at most two along each axis."""
+    for axis, index in zip("xyz", "ijk"):
+        first, last = (F.floor((F.col(axis) + offset) / side) for offset in (-reach, reach))
+        points = points.withColumn(index, F.explode(F.sequence(first, last)))
+    return points.withColumn("outer", F.struct(*"ijk")).drop(*"ijk")
+
+
 def _promising_cubes(searching: DataFrame, binned: DataFrame, radius_m: int) -> DataFrame:
     """Pair each point with the cubes that begin no further away than some other cube ends."""
     boxes = binned.groupBy("outer", "cube").agg(

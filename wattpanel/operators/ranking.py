@@ -22,6 +22,7 @@ def running_totals(
     ranged = df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged)
     keys = [*by, "_range"]
+    # This window sees one row per range, never the rows themselves.
     ranges = Window.partitionBy(*by).orderBy("_range")
     everything = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = ranged.groupBy(*keys).agg(F.sum(value).alias("_sum")).select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,14 +46,14 @@ def megawatts(source: int) -> Column:
     return parse_number(capacity_column(source))
 
 
-def capacity_texts() -> Column:
-    """The filed capacity of every source, as an array in code order."""
-    return F.array(*map(capacity_column, SOURCE_NAMES))
+def capacity_texts(sources: Iterable[int] = SOURCE_NAMES) -> Column:
+    """The filed capacity of the `sources`, by default all in code order, as an array."""
+    return F.array(*map(capacity_column, sources))
 
 
-def all_megawatts() -> Column:
+def all_megawatts(sources: Iterable[int] = SOURCE_NAMES) -> Column:
     """`capacity_texts` as numbers. Twelve inlined parsers are too long for the JIT compiler."""
-    return F.transform(capacity_texts(), lambda text: parse_number(text))
+    return F.transform(capacity_texts(sources), lambda text: parse_number(text))
 
 
 def of_source(values: str, source: int) -> Column:
