@@ -75,11 +75,11 @@ def lookup(
     if unique:
         require_unique(table, list(keys.values()))
 
-    aliases = [f"_key_{i}" for i in range(len(keys))]
-    added = dict(zip(aliases, map(column, keys.values())))
     if indicator:
-        facts, added[indicator] = facts.drop(indicator), F.lit(True)
-    table = table.withColumns(added).drop(*[name for name in keys if keys[name] == name])
+        facts, table = facts.drop(indicator), table.withColumn(indicator, F.lit(True))
+    aliases = [f"_key_{i}" for i in range(len(keys))]
+    table = table.withColumns(dict(zip(aliases, map(column, keys.values()))))
+    table = table.drop(*[name for name in keys if keys[name] == name])
     taken = {name.lower() for name in facts.columns}
     table = rename(table, lambda name: name + suffix if name.lower() in taken else name)
 

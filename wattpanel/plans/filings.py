@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattpanel.functions.numbers import finite, normalize_id
+from wattpanel.functions.vectors import vector_sum
 from wattpanel.operators.columns import map_columns
 from wattpanel.operators.graph import connected_components
 from wattpanel.operators.joins import lookup
@@ -16,23 +17,28 @@ from wattpanel.scratch import materialize
 from wattpanel.sources.tables import Tables
 
 _IDS = ["facilid", "utilid"]
+CAPACITY_KEY = ["facilid", "year"]
 GENERATION_KEY = ["facilid", "unit_id", "source_code", "year", "month"]
 # The latest filing wins. The figures only break ties, so that arrival order never matters.
 CAPACITY_PRECEDENCE = ["filed_at", "megawatts"]
 GENERATION_PRECEDENCE = ["filed_at", "net_mwh", "fuel_mmbtu"]
 
 
+def numeric_capacity(capacity: DataFrame) -> DataFrame:
+    """The capacity filings with a usable plant and year, and their `megawatts` as an array."""
+    numeric = {"facilid": normalize_id("facilid"), "megawatts": all_megawatts()}
+    return capacity.withColumns(numeric).dropna(subset=CAPACITY_KEY)
+
+
 def current_capacity(capacity: DataFrame) -> DataFrame:
     """The latest filing of each plant and year, and `n_filings`.
 
     Its capacities come as the array `megawatts` and as the columns `mw_1` to `mw_12`.
     """
-    key, count = ["facilid", "year"], F.count("*").alias("n_filings")
-    numeric = {"facilid": normalize_id("facilid"), "megawatts": all_megawatts()}
-    filings = capacity.withColumns(numeric).dropna(subset=key)
-    latest = greatest_per_key(filings, key, CAPACITY_PRECEDENCE, count)
+    count = F.count("*").alias("n_filings")
+    latest = greatest_per_key(numeric_capacity(capacity), CAPACITY_KEY, CAPACITY_PRECEDENCE, count)
     columns = [of_source("megawatts", source).alias(f"mw_{source}") for source in SOURCE_NAMES]
-    return latest.select(*key, *columns, "filed_at", "n_filings", "megawatts")
+    return latest.select(*CAPACITY_KEY, *columns, "filed_at", "n_filings", "megawatts")
 
 
 def capacity_by_source(capacity: DataFrame) -> DataFrame:
@@ -78,6 +84,32 @@ def latest_generation_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_generation(Tables(spark, data_dir).generation)
 
 
+@job
+def filing_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by year how often capacity was filed more than once, and how much that inflates it.
+
+    The study counts every filing, so `filed_mw` is what it sees and `current_mw` what stood.
+    """
+    filings = numeric_capacity(Tables(spark, data_dir).capacity)
+    size = vector_sum(F.array_compact("megawatts"))
+    plants = greatest_per_key(
+        filings,
+        CAPACITY_KEY,
+        CAPACITY_PRECEDENCE,
+        F.count("*").alias("n_filings"),
+        F.min("megawatts").alias("lowest"),
+        F.max("megawatts").alias("highest"),
+        F.sum(size).alias("filed_mw"),
+    )
+    return plants.groupBy("year").agg(
+        F.count("*").alias("n_plants"),
+        F.count_if(F.col("n_filings") > 1).alias("n_refiled"),
+        F.count_if(F.col("lowest") != F.col("highest")).alias("n_revised"),
+        F.sum("filed_mw").alias("filed_mw"),
+        F.sum(size).alias("current_mw"),
+    )
+
+
 @job
 def plant_reporting_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each plant's unbroken runs of reporting years, and the gaps between them."""
