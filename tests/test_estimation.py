@@ -104,6 +104,16 @@ def test_row_level_regressors_and_coarse_clusters_match_dense_least_squares(spar
         fe_ols(df, ["y"], ["x 1"], "state", "year", cluster="county")
 
 
+def test_a_model_of_effects_alone_still_reports_its_sample(spark, small):
+    df = to_spark(spark, small)
+    fitted = fe_ols(df, ["y"], [], "fips_5", "year")
+    fit = brute.fit(brute.sample(small, "y"), "y")
+    explained = 1 - fit.y.var() / fit.rows.y.var(ddof=0)
+    assert_same_rows(fitted.select("n_obs", "n_clusters", "r2"), [(17, 5, explained)])
+    with pytest.raises(TypeError, match="integers"):
+        fe_ols(df, ["y"], [], "year", "fips_5")
+
+
 def test_degenerate_outcomes_do_not_disturb_each_other(spark, small):
     effects = small.fips_5.astype(float) / 7 + small.year / 3
     outcomes = {

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
 
 from wattpanel.estimation.cells import collapse_to_cells
 from wattpanel.estimation.ols import CONVENTIONS, two_way_regression
@@ -38,6 +39,8 @@ def fe_ols(
     """
     keys = {"unit": unit, "period": period, **({"cluster": cluster} if cluster else {})}
     require_columns(df, [*outcomes, *regressors, *keys.values()])
+    if not isinstance(df.select(column(period)).schema[0].dataType, IntegralType):
+        raise TypeError(f"The period column '{period}' must hold integers")
     ys = {f"y{i}": name for i, name in enumerate(outcomes)}
     xs = {f"x{i}": name for i, name in enumerate(regressors)}
     rows = df.select(

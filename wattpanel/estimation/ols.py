@@ -160,7 +160,7 @@ class Regression:
         """Every model's fit. One without records has all terms omitted."""
         sums = defaultdict(dict)
         for row in collect_summary(self._cluster_sums()):
-            sums[self.cells.model_of(row)][self.terms[row["pos"]]] = row
+            sums[self.cells.model_of(row)][row["pos"]] = row
         fits = {model: self._fit(model, by_term) for model, by_term in sums.items()}
         return dict.fromkeys(self.cells.models, Fit(self.terms)) | fits
 
@@ -202,7 +202,7 @@ class Regression:
             *[F.expr(value).alias(name) for name, value in totals.items()],
         )
         return (
-            clusters.select("*", F.posexplode("scores"))
+            clusters.select("*", F.posexplode_outer("scores"))
             .groupBy(*self.cells.by, "pos")
             .agg(
                 sums_of(f"col * scores[{i}]" for i in range(len(scores))).alias("products"),
@@ -211,14 +211,13 @@ class Regression:
             )
         )
 
-    def _fit(self, model: Model, sums: dict[str, Row]) -> Fit:
-        moments, slopes, totals = self.moments[model], self.slopes[model], sums[self.terms[0]]
+    def _fit(self, model: Model, sums: dict[int, Row]) -> Fit:
+        moments, slopes, totals = self.moments[model], self.slopes[model], next(iter(sums.values()))
         at, y = self._positions(list(slopes)), self._position("y")
         noise = self.noise(model)
         design = moments.within[np.ix_(at, at)]
-        meat = np.array(
-            [sums[a].products[self.terms.index(b)] for a in slopes for b in slopes]
-        ).reshape(design.shape)
+        kept = [self.terms.index(term) for term in slopes]
+        meat = np.reshape([sums[a].products[b] for a in kept for b in kept], design.shape)
         if self._is_flat(model) or (np.diag(meat) <= noise * np.diag(design)).all():
             meat = np.zeros(design.shape)
         bread = np.linalg.inv(design)

@@ -63,3 +63,16 @@ def cluster_score_sums(
         .groupBy(*by, "clustering")
         .agg(F.sum("n_clusters").alias("n_clusters"), F.sum("squares").alias("squares"))
     )
+
+
+def combined_error(
+    parts: Sequence[tuple[int, int, float]], xx: float, n_obs: int, n_parameters: int
+) -> float | None:
+    """A slope's standard error from `(sign, n_clusters, squares)` of one or more clusterings.
+
+    It is None with too few clusters or records, or if the signed variance is negative.
+    """
+    if n_obs <= n_parameters or any(size < 2 for _, size, _ in parts):
+        return None
+    meat = sum(sign * size / (size - 1) * squares for sign, size, squares in parts)
+    return (meat * (n_obs - 1) / (n_obs - n_parameters)) ** 0.5 / xx if meat >= 0 else None

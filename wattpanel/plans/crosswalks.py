@@ -13,6 +13,7 @@ from wattpanel.operators.columns import require_columns
 from wattpanel.operators.joins import lookup, require_unique
 from wattpanel.operators.rows import drop_blank_rows, drop_sentinel_rows, skip_rows
 from wattpanel.registry import job
+from wattpanel.session import run_together
 from wattpanel.sources.outputs import Outputs
 from wattpanel.sources.tables import Tables
 
@@ -63,7 +64,12 @@ class CountyDirectory:
 
     @classmethod
     def from_sheets(cls, tables: Tables) -> CountyDirectory:
-        return cls(clean_state_sheet(tables.state_sheet), clean_county_sheet(tables.county_sheet))
+        states, counties = run_together(
+            tables.spark,
+            lambda: clean_state_sheet(tables.state_sheet),
+            lambda: clean_county_sheet(tables.county_sheet),
+        )
+        return cls(states, counties)
 
 
 @job

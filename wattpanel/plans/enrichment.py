@@ -105,8 +105,12 @@ def attach_scores(coded: DataFrame, scores: DataFrame) -> DataFrame:
 
 def coded_register(tables: Tables) -> DataFrame:
     """The clean register with county codes."""
-    register = clean_register(tables.locations)
-    return attach_county_codes(register, CountyDirectory.from_sheets(tables))
+    register, directory = run_together(
+        tables.spark,
+        lambda: clean_register(tables.locations),
+        lambda: CountyDirectory.from_sheets(tables),
+    )
+    return attach_county_codes(register, directory)
 
 
 def coded_filings(filings: DataFrame, register: DataFrame) -> DataFrame:

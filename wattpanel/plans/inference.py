@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattpanel.estimation.jackknife import slopes_without_units
-from wattpanel.estimation.records import cluster_score_sums, record_residuals
+from wattpanel.estimation.records import cluster_score_sums, combined_error, record_residuals
 from wattpanel.estimation.resampling import bootstrap_slopes, permutation_slopes
 from wattpanel.functions.codes import state_of
 from wattpanel.functions.numbers import normalize_id
@@ -66,13 +65,11 @@ def standard_error_variants(spark: SparkSession, data_dir: str) -> DataFrame:
             parts = [(sign, *sums[(*model, grouping)]) for grouping, sign in signs.items()]
             n_clusters = min(size for _, size, _ in parts)
             k = fit.n_periods + (1 if clustering in _HOLD_WHOLE_COUNTIES else fit.n_units)
-            se = None
-            if fit.kept and n_clusters > 1 and fit.n_obs > k:
-                meat = sum(sign * size / (size - 1) * squares for sign, size, squares in parts)
-                meat *= (fit.n_obs - 1) / (fit.n_obs - k)
-                if meat >= 0:
-                    se = math.sqrt(meat) / regression.variation_within(model, TREATMENT)
-            results.append((*model, clustering, fit.coef[0] if fit.kept else None, se, n_clusters))
+            coef = se = None
+            if fit.kept:
+                coef, xx = fit.coef[0], regression.variation_within(model, TREATMENT)
+                se = combined_error(parts, xx, fit.n_obs, k)
+            results.append((*model, clustering, coef, se, n_clusters))
     columns = "clustering string, coef double, se double, n_clusters bigint"
     return regression.cells.model_table(results, columns)
 
