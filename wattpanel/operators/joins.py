@@ -18,7 +18,8 @@ DEFAULT_BROADCAST_BYTES = 128 * 2**20
 # Estimates come from compressed files, so one is trusted only if it is this far below the limit.
 _ESTIMATE_MARGIN = 16
 _HOT_KEY_SAMPLE = 0.01
-_HOT_KEY_SHARE = 0.002
+_HOT_KEY_ROWS = 1000
+_MAX_HOT_KEYS = 500
 
 
 class DuplicateKeyError(ValueError):
@@ -107,6 +108,20 @@ def unmatched(
     return marked.where("NOT _found").select(*map(column, facts.columns))
 
 
+def salted_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join to a table that grows with the data, with hot keys of `facts` split.
+
+    The keys of `facts` are read once more to find the hot ones, so it should be a stored table.
+    """
+    aliases = {name: f"_key_{i}" for i, name in enumerate(keys)}
+    left, right = [column(name) for name in keys], [F.col(alias) for alias in aliases.values()]
+    condition = reduce(operator.and_, map(operator.eq, left, right))
+    joined = _salted_join(facts, rename(table, aliases), left, right, condition, how)
+    return joined.drop(*aliases.values())
+
+
 def _check_size(table: DataFrame, bounds: Sequence[DataFrame]) -> tuple[DataFrame, bool]:
     """Whether `table` may be broadcast. In doubt it is stored, and measured while being written."""
     conf = table.sparkSession.conf
@@ -120,9 +135,14 @@ def _check_size(table: DataFrame, bounds: Sequence[DataFrame]) -> tuple[DataFram
 
 
 def _salted_join(
-    facts: DataFrame, table: DataFrame, left: list[Column], right: list[Column], condition: Column
+    facts: DataFrame,
+    table: DataFrame,
+    left: list[Column],
+    right: list[Column],
+    condition: Column,
+    how: str = "left",
 ) -> DataFrame:
-    """A shuffled left join that deals the facts of each hot key out over all partitions.
+    """A shuffled join that deals the facts of each hot key out over all partitions.
 
     The salt is the input partition, which separates even identical rows and is the same when a
     task is retried. The sample only picks the keys to salt; it has no effect on the result.
@@ -132,10 +152,11 @@ def _salted_join(
     left_hash = F.xxhash64(*left)
     right_hash = F.xxhash64(*[key.try_cast(kind) for key, kind in zip(right, types)])
     sample = facts.select(*left).sample(_HOT_KEY_SAMPLE, seed=0).select(left_hash.alias("key"))
-    hot = sample.freqItems(["key"], _HOT_KEY_SHARE).first()[0]
+    frequent = sample.groupBy("key").count().where(F.col("count") >= _HOT_KEY_ROWS * _HOT_KEY_SAMPLE)
+    hot = [row.key for row in frequent.orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS)]
 
     salt = F.when(left_hash.isin(hot), F.spark_partition_id() % salts).otherwise(0)
     last_salt = F.when(right_hash.isin(hot), salts - 1).otherwise(0)
     copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_salt))).hint("merge")
     condition = condition & (F.col("_salt") == F.col("_copy"))
-    return facts.withColumn("_salt", salt).join(copies, condition, "left").drop("_salt", "_copy")
+    return facts.withColumn("_salt", salt).join(copies, condition, how).drop("_salt", "_copy")
