@@ -109,16 +109,21 @@ def unmatched(
 
 
 def salted_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join to a table that grows with the data, with hot keys of `facts` split.
 
-    The keys of `facts` are read once more to find the hot ones, so it should be a stored table.
+    The keys are read once more to find the hot ones. If `facts` is costly to compute, name a
+    stored table with the same keys as `profile`.
     """
     aliases = {name: f"_key_{i}" for i, name in enumerate(keys)}
     left, right = [column(name) for name in keys], [F.col(alias) for alias in aliases.values()]
     condition = reduce(operator.and_, map(operator.eq, left, right))
-    joined = _salted_join(facts, rename(table, aliases), left, right, condition, how)
+    joined = _salted_join(facts, rename(table, aliases), left, right, condition, how, profile)
     return joined.drop(*aliases.values())
 
 
@@ -141,6 +146,7 @@ def _salted_join(
     right: list[Column],
     condition: Column,
     how: str = "left",
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffled join that deals the facts of each hot key out over all partitions.
 
@@ -151,8 +157,9 @@ def _salted_join(
     types = [field.dataType for field in facts.select(*left).schema]
     left_hash = F.xxhash64(*left)
     right_hash = F.xxhash64(*[key.try_cast(kind) for key, kind in zip(right, types)])
-    sample = facts.select(*left).sample(_HOT_KEY_SAMPLE, seed=0).select(left_hash.alias("key"))
-    frequent = sample.groupBy("key").count().where(F.col("count") >= _HOT_KEY_ROWS * _HOT_KEY_SAMPLE)
+    sample = (profile or facts).select(*left).sample(_HOT_KEY_SAMPLE, seed=0)
+    counted = sample.groupBy(left_hash.alias("key")).count()
+    frequent = counted.where(F.col("count") >= _HOT_KEY_ROWS * _HOT_KEY_SAMPLE)
     hot = [row.key for row in frequent.orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS)]
 
     salt = F.when(left_hash.isin(hot), F.spark_partition_id() % salts).otherwise(0)
