@@ -14,8 +14,10 @@ from wattpanel.llm.html_text import extract_main_text
 from wattpanel.llm.language_model import train_language_model
 from wattpanel.llm.licenses import scan_licenses
 from wattpanel.llm.mixing import mix_corpus, with_tokens_and_topic
+from wattpanel.llm.near_duplicates import find_near_duplicates
 from wattpanel.llm.neighbors import build_index
 from wattpanel.llm.secrets import scan_secrets
+from wattpanel.llm.toxicity import THRESHOLD, train_toxicity_model
 from wattpanel.llm.urls import ALLOW, BLOCK, Rule, filter_urls, looks_like_junk
 from wattpanel.scratch import materialize
 from wattpanel.sources.tables import Tables
@@ -132,3 +134,22 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a mixture of half the tokens with flatter shares of sources, languages and topics."""
     profiled = with_tokens_and_topic(Tables(spark, data_dir).read("documents"))
     return mix_corpus(materialize(profiled.select("doc_id", "source", "lang", "topic", "n_tokens")))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose three-word shingles agree to 90% or more."""
+    docs = Tables(spark, data_dir).read("documents")
+    return find_near_duplicates(docs, width=3, threshold=0.9).members
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from the labels of two thirds of them."""
+    tables, held_out = Tables(spark, data_dir), fold(3) == 1
+    docs = tables.read("documents")
+    model = train_toxicity_model(docs, tables.read("labels").where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"),
+    )

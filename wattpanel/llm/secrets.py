@@ -121,11 +121,13 @@ def redact_secrets(
     reach: int = REACH,
     mask: str = MASK,
     text: str = "text",
+    length: str | None = None,
 ) -> DataFrame:
     """`docs` with the value in every span of `scan_secrets` replaced by `mask`.
 
     Names such as `password=` stay, and values that overlap share one mask. All rows are kept, and
-    texts without spans, null ones too, are unchanged.
+    texts without spans, null ones too, are unchanged. Where a text changes, the column named by
+    `length` is set to its new number of characters.
     """
     clean, suspects = _set_suspects_apart(docs, shapes, text)
     earlier = Window.partitionBy("row").orderBy("value_start", "shape")
@@ -140,8 +142,16 @@ def redact_secrets(
     original = F.col("doc")[text]
     rest = F.struct(F.col("last_end").alias("start"), F.length(original).alias("value_start"))
     kept = _substrings(original, F.concat("gaps", F.array(rest)))
-    redacted = F.when(F.col("gaps").isNull(), original).otherwise(F.array_join(kept, mask))
-    return clean.unionByName(_unpack(suspects, gaps, F.col("doc").withField(text, redacted)))
+
+    def rewritten(masked: Column) -> Column:
+        doc = F.col("doc").withField(text, masked)
+        if length not in docs.columns:
+            return doc
+        return doc.withField(length, F.length(masked).cast(docs.schema[length].dataType))
+
+    doc = F.when(F.col("gaps").isNull(), F.col("doc"))
+    doc = doc.otherwise(let(F.array_join(kept, mask), rewritten))
+    return clean.unionByName(_unpack(suspects, gaps, doc))
 
 
 def _set_suspects_apart(
