@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from tests.helpers import plan_of, rows, table
 from wattpanel.operators.columns import MissingColumnError
-from wattpanel.operators.joins import BROADCAST_SETTING, DuplicateKeyError, lookup, unmatched
+from wattpanel.operators.joins import (
+    BROADCAST_SETTING,
+    DuplicateKeyError,
+    lookup,
+    salted_join,
+    unmatched,
+)
 
 
 @pytest.fixture(params=["broadcast", "shuffle"])
@@ -75,3 +81,31 @@ def test_a_hot_key_of_identical_rows_is_spread_over_partitions(spark, setting):
     sizes = joined.where("next = id + 1").groupBy(F.spark_partition_id()).count().collect()
     assert sum(size for _, size in sizes) == 90_000
     assert max(size for _, size in sizes) < 9_000
+
+
+def test_a_table_that_only_compresses_well_is_not_broadcast(spark, setting, tmp_path):
+    setting(BROADCAST_SETTING, str(2**20))
+    spark.range(2000).withColumn("note", F.lit("x" * 5000)).write.parquet(f"{tmp_path}/notes")
+    notes = spark.read.parquet(f"{tmp_path}/notes")
+    assert "Broadcast" not in plan_of(lookup(spark.range(10), notes, ["id"]))
+
+
+def test_a_salted_inner_join_keeps_only_matches(facts):
+    codes = table(facts.sparkSession, "id string, code int", ("1", 7), (None, 8))
+    assert rows(salted_join(facts, codes, ["id"])) == [("1", "a", 7)]
+
+
+def test_a_stream_spreads_the_hot_keys_of_its_profile(spark, setting, tmp_path):
+    setting(BROADCAST_SETTING, "0")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    landing, spread = f"{tmp_path}/landing", []
+    spark.range(0, 16_000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id) AS id").write.parquet(landing)
+    facts = spark.readStream.schema("id bigint").parquet(landing)
+    joined = lookup(facts, spark.range(9), ["id"], indicator="found", profile=spark.read.parquet(landing))
+
+    def count_tasks(batch, _):
+        spread.append(batch.select("id", F.spark_partition_id()).where("id = 0").distinct().count())
+
+    writer = joined.writeStream.option("checkpointLocation", f"{tmp_path}/progress")
+    writer.foreachBatch(count_tasks).trigger(availableNow=True).start().awaitTermination()
+    assert spread[0] > 2

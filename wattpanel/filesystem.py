@@ -31,19 +31,19 @@ class SharedPath:
         depth = pattern.count("/") + 1
         return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
 
-    def mark_complete(self) -> None:
+    def mark_complete(self, note: str = "") -> None:
         """Declare this folder fully written. Spark's own marker can be switched off."""
-        (self / COMPLETE).write_text("")
+        (self / COMPLETE).write_text(note)
 
     def complete_folders(self, pattern: str) -> list[str]:
         """The names of the folders in this one that match `pattern` and are marked complete."""
         return [marker.split("/")[0] for marker in self.glob(f"{pattern}/{COMPLETE}")]
 
-    def signature(self) -> list:
-        """Location, size, file count and modification time: changes when the data is replaced."""
-        content = self._files.getContentSummary(self._path)
-        modified = self._files.getFileStatus(self._path).getModificationTime()
-        return [str(self), content.getLength(), content.getFileCount(), modified]
+    def move_into(self, folder: SharedPath) -> None:
+        """Move this file or folder into `folder`, keeping its name."""
+        self._files.mkdirs(folder._path)
+        if not self._files.rename(self._path, (folder / self._path.getName())._path):
+            raise OSError(f"Could not move {self} into {folder}")
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -58,3 +58,11 @@ class SharedPath:
             stream.write(text.encode())
         finally:
             stream.close()
+
+
+class OwnedPath(SharedPath):
+    """A folder that this run has made for itself, and may therefore remove."""
+
+    def discard(self) -> None:
+        """Free the space. Nothing that reads the folder may run afterwards."""
+        self._files.delete(self._path, True)

@@ -16,7 +16,7 @@ from wattpanel.scratch import ScratchTable
 BROADCAST_SETTING = "spark.wattpanel.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
 # Estimates come from compressed files, so one is trusted only if it is this far below the limit.
-_ESTIMATE_MARGIN = 16
+_ESTIMATE_MARGIN = 64
 _HOT_KEY_SAMPLE = 0.01
 _HOT_KEY_ROWS = 1000
 _MAX_HOT_KEYS = 500
@@ -50,13 +50,14 @@ def lookup(
     indicator: str | None = None,
     unique: bool = False,
     null_safe: bool = False,
-    bounded_by: Sequence[DataFrame] = (),
+    fixed_inputs: Sequence[DataFrame] = (),
     aggregated: bool = False,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """Add the columns of `table` to `facts`. No fact is lost, and repeated keys multiply rows.
 
-    The table is broadcast if its size and the session allow. Otherwise both sides are shuffled,
-    with the most frequent keys of `facts` spread over all partitions.
+    The table is broadcast if its measured, uncompressed size and the session allow. Otherwise
+    both sides are shuffled, with the most frequent keys of `facts` spread over all partitions.
 
     Args:
         on: Key names common to both sides, or `{fact key: table key}`. A table key whose name
@@ -65,10 +66,12 @@ def lookup(
         indicator: Name of a boolean column that tells whether the row found a partner.
         unique: Fail at once if the table repeats a key.
         null_safe: Let null keys match each other.
-        bounded_by: Tables that together are known to be at least as large as `table`. Spark
-            overestimates anything built by a join, and these spare it being measured.
+        fixed_inputs: Code lists that do not grow with the data, and are together at least as
+            large as `table`. If their files are tiny, the table is spared being measured.
         aggregated: The facts are already reduced to a few rows per key. No key can then be hot,
             and they need not be computed once more to look for one.
+        profile: A static table with keys like those of `facts`, in which to look for hot keys.
+            A stream needs one.
     """
     keys = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
     require_columns(facts, keys, "the facts")
@@ -87,14 +90,13 @@ def lookup(
     left, right = [column(name) for name in keys], [F.col(alias) for alias in aliases]
     matches = [a.eqNullSafe(b) if null_safe else a == b for a, b in zip(left, right)]
     condition = reduce(operator.and_, matches)
-    table, small = _check_size(table, bounded_by or [table])
+    table, small = _check_size(table, fixed_inputs)
     if small:
         joined = facts.join(F.broadcast(table), condition, "left")
-    elif aggregated or facts.isStreaming:
-        # In a stream, the trigger bounds the batch and with it the rows of any one key.
+    elif aggregated:
         joined = facts.join(table.hint("merge"), condition, "left")
     else:
-        joined = _salted_join(facts, table, left, right, condition)
+        joined = _salted_join(facts, table, left, right, condition, profile=profile)
     joined = joined.drop(*aliases)
     return joined.withColumn(indicator, F.col(indicator).isNotNull()) if indicator else joined
 
@@ -127,13 +129,13 @@ def salted_join(
     return joined.drop(*aliases.values())
 
 
-def _check_size(table: DataFrame, bounds: Sequence[DataFrame]) -> tuple[DataFrame, bool]:
-    """Whether `table` may be broadcast. In doubt it is stored, and measured while being written."""
+def _check_size(table: DataFrame, fixed_inputs: Sequence[DataFrame]) -> tuple[DataFrame, bool]:
+    """Whether `table` may be broadcast. To know, it is stored, and measured while being written."""
     conf = table.sparkSession.conf
     if conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return table, False
     limit = int(conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if sum(map(estimated_bytes, bounds)) * _ESTIMATE_MARGIN <= limit:
+    if fixed_inputs and sum(map(estimated_bytes, fixed_inputs)) * _ESTIMATE_MARGIN < limit:
         return table, True
     stored = ScratchTable(table, size=F.sum(row_bytes(table.schema)))
     return stored.frame, (stored.metrics["size"] or 0) <= limit

@@ -14,6 +14,14 @@ def drop_blank_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.where(F.concat_ws("", *columns) != "")
 
 
+def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drop the rows with a null in any of `columns`.
+
+    Unlike `dropna`, this reaches the scan, and lets Spark make an outer join an inner one.
+    """
+    return reduce(DataFrame.where, [F.col(name).isNotNull() for name in columns], df)
+
+
 def drop_sentinel_rows(df: DataFrame, column: str, value: object) -> DataFrame:
     """Drop the rows marked with `value`, such as totals. Unlike `!=`, this keeps nulls."""
     return df.where(~F.col(column).eqNullSafe(value))

@@ -8,10 +8,6 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from wattpanel.operators.columns import column
 
-# Spark gives a scan about one task per this many bytes, until every core has one.
-_SCAN_BYTES_PER_TASK = 4 * 2**20
-_NOT_WORTH_A_SHUFFLE = 2**20
-
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's estimate. It starts from compressed file sizes and costs no job."""
@@ -23,16 +19,6 @@ def row_bytes(schema: StructType) -> Column:
     return sum(map(_field_bytes, schema))
 
 
-def use_idle_cores(scan: DataFrame) -> DataFrame:
-    """Deal out the rows of an input too small to occupy half the cores; leave others alone.
-
-    This pays only ahead of costly work per row, such as writing wide tables several times.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    small = _NOT_WORTH_A_SHUFFLE < estimated_bytes(scan) < cores * _SCAN_BYTES_PER_TASK / 2
-    return scan.repartition(cores) if small else scan
-
-
 def _field_bytes(field: StructField) -> Column:
     value = column(field.name)
     if isinstance(field.dataType, (ArrayType, MapType, StructType)):

@@ -168,7 +168,7 @@ def unmatched_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     ranks = running_totals(names.groupBy("loss").count(), [], ["loss"], "count")
     ranks = ranks.selectExpr("loss", "overall - running + 1 AS loss_rank")
-    return lookup(names, ranks, ["loss"], bounded_by=[names]).drop("loss")
+    return lookup(names, ranks, ["loss"]).drop("loss")
 
 
 @job

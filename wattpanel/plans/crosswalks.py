@@ -54,7 +54,7 @@ class CountyDirectory:
     def __init__(self, states: DataFrame, counties: DataFrame):
         self.states = require_unique(states, STATE_KEY, "the state crosswalk")
         self.counties = counties
-        self.entries = lookup(counties, states, STATE_KEY).select(
+        self.entries = lookup(counties, states, STATE_KEY, fixed_inputs=[states]).select(
             clean_name("state_name").alias("state_clean"),
             clean_name("county_name").alias("county_clean"),
             F.col("fips_state_code").alias("fips_state"),

@@ -35,7 +35,7 @@ def with_exposure_group(stored: DataFrame, county: str, n_groups: int) -> DataFr
     groups = running_totals(levels, [], ["level"], "n").selectExpr(
         "level", f"int(ceil({n_groups:d} * running / overall)) AS exposure_group"
     )
-    grouped = lookup(rows, groups, ["level"], bounded_by=[stored])
+    grouped = lookup(rows, groups, ["level"])
     return grouped.fillna({"exposure_group": 0}).drop("level")
 
 
@@ -134,7 +134,7 @@ def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     offset, size = value - F.col("p50"), total(F.when(value.isNotNull(), n))
     shift = F.try_divide(F.sum(n * offset), size)
     variance = F.try_divide(F.sum(n * offset * offset) - size * shift * shift, size - 1)
-    groups = lookup(counts, quantiles, by, bounded_by=[counts]).groupBy(*by)
+    groups = lookup(counts, quantiles, by).groupBy(*by)
     return groups.agg(
         size.alias("n_values"),
         (F.sum(n) - size).alias("n_missing"),

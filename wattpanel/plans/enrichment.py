@@ -18,7 +18,6 @@ from wattpanel.functions.treatment import log_index
 from wattpanel.operators.aggregates import collapse, distinct_count, match_figures, null_fraction
 from wattpanel.operators.columns import map_columns, require_columns
 from wattpanel.operators.joins import lookup
-from wattpanel.operators.sizing import use_idle_cores
 from wattpanel.plans.crosswalks import CountyDirectory
 from wattpanel.plans.design import SCORE_MAX, SCORE_SUM
 from wattpanel.registry import job
@@ -61,16 +60,13 @@ def clean_filings(filings: DataFrame) -> DataFrame:
     return filings.withColumns({"facilid": normalize_id("facilid"), "utilid": clean_text("utilid")})
 
 
-def attach_location(rows: DataFrame, register: DataFrame, aggregated: bool = False) -> DataFrame:
-    """Join clean rows to a clean register on the plant alone, since owners change over time."""
-    return lookup(
-        rows,
-        register,
-        {"facilid": "plant_code"},
-        suffix="_loc",
-        indicator="has_location",
-        aggregated=aggregated,
-    )
+def attach_location(rows: DataFrame, register: DataFrame, **options) -> DataFrame:
+    """Join clean rows to a clean register on the plant alone, since owners change over time.
+
+    `options` are those of `lookup`.
+    """
+    keys = {"facilid": "plant_code"}
+    return lookup(rows, register, keys, suffix="_loc", indicator="has_location", **options)
 
 
 def attach_county_codes(located: DataFrame, directory: CountyDirectory) -> DataFrame:
@@ -81,7 +77,7 @@ def attach_county_codes(located: DataFrame, directory: CountyDirectory) -> DataF
         directory.entries,
         PLACE,
         indicator="has_county",
-        bounded_by=[directory.states, directory.counties],
+        fixed_inputs=[directory.states, directory.counties],
     )
 
 
@@ -99,7 +95,7 @@ def attach_scores(coded: DataFrame, scores: DataFrame) -> DataFrame:
     require_columns(coded, [COUNTY_CODE], "the coded records")
     rolled = roll_up_scores(scores).select("fips_5", SCORE_SUM, SCORE_MAX)
     padded = coded.withColumn("fips_5", zero_pad(COUNTY_CODE))
-    scored = lookup(padded, rolled, ["fips_5"], indicator="has_score")
+    scored = lookup(padded, rolled, ["fips_5"], indicator="has_score", fixed_inputs=[scores])
     return scored.fillna(0.0, [SCORE_SUM, SCORE_MAX])
 
 
@@ -113,19 +109,20 @@ def coded_register(tables: Tables) -> DataFrame:
     return attach_county_codes(register, directory)
 
 
-def coded_filings(filings: DataFrame, register: DataFrame) -> DataFrame:
+def coded_filings(filings: DataFrame, register: DataFrame, **options) -> DataFrame:
     """Raw `filings` with their locations and county codes from a `coded_register`."""
-    return attach_location(clean_filings(filings), register).fillna({"has_county": False})
+    located = attach_location(clean_filings(filings), register, **options)
+    return located.fillna({"has_county": False})
 
 
 def coded_capacity(tables: Tables) -> DataFrame:
     """The capacity filings with all columns of the first two steps."""
-    return coded_filings(use_idle_cores(tables.capacity), coded_register(tables))
+    return coded_filings(tables.capacity, coded_register(tables))
 
 
 def coded_generation(tables: Tables) -> DataFrame:
     """The generation filings with all columns of the first two steps."""
-    return coded_filings(use_idle_cores(tables.generation), coded_register(tables))
+    return coded_filings(tables.generation, coded_register(tables))
 
 
 def scored_capacity(tables: Tables) -> DataFrame:
@@ -142,9 +139,9 @@ def exposure_register(tables: Tables) -> DataFrame:
     return scored.select("plant_code", COUNTY_CODE, "fips_5", SCORE_SUM, SCORE_MAX)
 
 
-def attach_exposure(rows: DataFrame, register: DataFrame, aggregated: bool = False) -> DataFrame:
+def attach_exposure(rows: DataFrame, register: DataFrame, **options) -> DataFrame:
     """Join clean rows to an `exposure_register`. A plant that is not in it scores 0."""
-    return attach_location(rows, register, aggregated).fillna(0.0, [SCORE_SUM, SCORE_MAX])
+    return attach_location(rows, register, **options).fillna(0.0, [SCORE_SUM, SCORE_MAX])
 
 
 def plant_shale_index(tables: Tables) -> DataFrame:
@@ -155,11 +152,12 @@ def plant_shale_index(tables: Tables) -> DataFrame:
 
 def store_located(out: Outputs, name: str, filings: DataFrame, locations: DataFrame) -> DataFrame:
     """Publish located filings, and report plant counts and the share without a county."""
-    located = attach_location(clean_filings(use_idle_cores(filings)), clean_register(locations))
+    located = attach_location(clean_filings(filings), clean_register(locations))
     missing = null_fraction("county")
 
     def plants(table: DataFrame, id_column: str) -> int:
-        return table.agg(distinct_count(normalize_id(id_column))).first()[0]
+        spellings = table.select(id_column).distinct()
+        return spellings.agg(distinct_count(normalize_id(id_column))).first()[0]
 
     stored, registered, filing = run_together(
         out.spark,

@@ -9,6 +9,7 @@ from wattpanel.functions.codes import standardize_code
 from wattpanel.functions.treatment import log_index
 from wattpanel.operators.aggregates import collapse, total
 from wattpanel.operators.columns import require_columns
+from wattpanel.operators.rows import drop_missing
 from wattpanel.plans.design import (
     CAPACITY_SOURCES,
     COAL,
@@ -71,7 +72,7 @@ def build_panel(
     rows = _with_capacities(scored)
     rows = rows.fillna({"fips_5": pool_as}) if pool_as else rows
     panel = collapse(
-        rows.dropna(subset=list(PANEL_KEY)),
+        drop_missing(rows, PANEL_KEY),
         PANEL_KEY,
         sums={name: name for name in CAPACITY_SOURCES},
         maxima={name: name for name in (SCORE_SUM, SCORE_MAX)},
@@ -82,7 +83,7 @@ def build_panel(
 def build_analysis_rows(scored: DataFrame, cutoff: int = CUTOFF_YEAR) -> DataFrame:
     """Scored filings that have a county, with numeric capacities. Other columns pass through."""
     coded = _with_capacities(scored).withColumn("fips_5", standardize_code(scored, COUNTY_CODE))
-    return with_study_variables(coded.dropna(subset=[COUNTY_CODE]), cutoff)
+    return with_study_variables(drop_missing(coded, [COUNTY_CODE]), cutoff)
 
 
 def exposed_capacity(tables: Tables) -> DataFrame:
@@ -131,7 +132,7 @@ def build_generation_panel(tables: Tables) -> DataFrame:
     )
     panel = (
         attach_exposure(plants, exposure_register(tables), aggregated=True)
-        .dropna(subset=["fips_5"])
+        .where("fips_5 IS NOT NULL")
         .groupBy(*PANEL_KEY)
         .agg(
             *[F.sum(name).alias(name) for name in sums],

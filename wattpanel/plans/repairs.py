@@ -1,4 +1,4 @@
-"""Proposals for what the exact joins miss. They are there to be checked, and change no result."""
+"""Proposals for what the exact joins miss. `corrections` applies them, once checked."""
 
 from __future__ import annotations
 
@@ -90,6 +90,6 @@ def county_by_nearest_plant(
     uncoded = sites.where("suggested_fips IS NULL").select("plant_code", *position).distinct()
     donors = sites.where("suggested_fips IS NOT NULL")
     nearest = nearest_site(uncoded, donors, radius_m, prefer=["suggested_fips", "donor"])
-    return lookup(uncoded, nearest, position, bounded_by=[sites]).selectExpr(
+    return lookup(uncoded, nearest, position).selectExpr(
         *uncoded.columns, "suggested_fips", "string(donor) AS donor_plant", "distance_m"
     )

@@ -118,7 +118,7 @@ def shale_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     totals = regions.join(plants, "region", "left").fillna({"n_plants": 0})
     listed = members.select("fips_5", "region")
-    return lookup(listed, totals, ["region"], bounded_by=[members]).drop("region")
+    return lookup(listed, totals, ["region"]).drop("region")
 
 
 @job

@@ -9,10 +9,12 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from wattpanel.filesystem import SharedPath
+from wattpanel.filesystem import OwnedPath
+from wattpanel.session import setting
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,7 +34,7 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-class ScratchTable(SharedPath):
+class ScratchTable(OwnedPath):
     """`df` written to a new folder, which lasts until `discard` or the end of the application.
 
     `frame` reads the table back, and `metrics` holds the named aggregates, which are computed
@@ -44,16 +46,21 @@ class ScratchTable(SharedPath):
         self.frame, self.metrics = write_and_measure(df, str(self), "errorifexists", metrics)
         self._files.deleteOnExit(self._path)
 
-    def discard(self) -> None:
-        """Free the space early. Nothing built on `frame` may run afterwards."""
-        self._files.delete(self._path, True)
-
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once, for results that several plans read."""
     return ScratchTable(df).frame
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, Spark frees the shuffle files of each query as soon as it ends.
+
+    Otherwise they stay until the next garbage collection, and a long chain of stored steps holds
+    the disk space of all its shuffles at once.
+    """
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def write_and_measure(
     df: DataFrame, path: str, mode: str, metrics: dict[str, Column], without: Sequence[str] = ()
 ) -> tuple[DataFrame, dict]:
