@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force as brute
-from tests.helpers import assert_same_rows, rows, table, to_pandas
+from tests.helpers import assert_same_rows, plan_of, rows, table, to_pandas
 from wattpanel.estimation import ConvergenceError
 from wattpanel.estimation.cells import collapse_to_cells
 from wattpanel.estimation.dyadic import dyadic_regression
@@ -173,6 +173,48 @@ def test_singletons_fall_in_a_chain(spark):
     assert rows(dropped) == [(*keys, 5 - i) for i, keys in enumerate(chain)] + [(9, 9, 1)]
 
 
+def peel_one_round_at_a_time(pairs):
+    dropped, left = [], pd.DataFrame(pairs, columns=["a", "b"])
+    for number in itertools.count(1):
+        alone = ~left.a.duplicated(keep=False) | ~left.b.duplicated(keep=False)
+        if not alone.any():
+            return sorted(dropped)
+        dropped += [(a, b, number) for a, b in left[alone].to_numpy().tolist()]
+        left = left[~alone]
+
+
+def test_a_long_chain_is_peeled_in_a_single_sweep(spark):
+    pairs = [(0, 0), (0, 0), *[((i + 1) // 2, i // 2) for i in range(1, 401)]]
+    counts = table(spark, "a int, b int", *pairs).groupBy("a", "b").count()
+    dropped = peel_singletons(counts, [["a"], ["b"]], "count")
+    assert rows(dropped) == peel_one_round_at_a_time(pairs)
+    assert rows(dropped)[0] == (1, 0, 400) and "Union" not in plan_of(dropped)
+
+
+def test_peeling_in_several_blocks_numbers_the_rounds_alike(spark):
+    pairs = list(map(tuple, np.random.default_rng(4).integers(40, size=(70, 2)).tolist()))
+    counts = table(spark, "a int, b int", *pairs).groupBy("a", "b").count()
+    dropped = peel_singletons(counts, [["a"], ["b"]], "count", rows_per_block=25)
+    assert rows(dropped) == peel_one_round_at_a_time(pairs)
+
+
+def test_a_thousand_stray_years_change_nothing(spark, small):
+    strays = small.dropna(subset="y").sample(1000, replace=True, random_state=0)
+    dirty = pd.concat([small, strays.assign(year=range(3000, 4000))])
+    fits = [fe_ols(to_spark(spark, f), ["y"], ["shale_post"], "fips_5", "year") for f in (small, dirty)]
+    assert_same_rows(*fits)
+
+
+def test_five_hundred_periods_match_dense_least_squares(spark):
+    draw = np.random.default_rng(5)
+    frame = pd.DataFrame(itertools.product(range(8), range(500)), columns=["fips_5", "year"])
+    frame = frame.assign(shale_post=draw.normal(size=4000), y=draw.normal(size=4000))
+    frame = brute.sample(frame.sample(3000, random_state=1), "y")
+    fitted = fe_ols(to_spark(spark, frame), ["y"], ["shale_post"], "fips_5", "year")
+    slope = fitted.where("term = 'shale_post'").select("coef", "se", "pval", "n_obs", "n_clusters")
+    assert_same_rows(slope, [brute.fit(frame, "y").absorbed()])
+
+
 def test_effects_are_anchored_in_each_connected_set(spark):
     units, periods = {"a": 10.0, "b": 20.0, "c": 1.0, "d": 2.0}, {1: 0.0, 2: 3.0, 5: 0.0, 6: -4.0}
     keys = [*itertools.product("ab", (1, 2)), *itertools.product("cd", (5, 6))]
@@ -184,8 +226,8 @@ def test_effects_are_anchored_in_each_connected_set(spark):
     assert_same_rows(effects.select("level", "effect"), wanted)
 
 
-@pytest.mark.parametrize("spells_per_task", [0, 1000], ids=["across tasks", "inside a task"])
-def test_grouped_effects_with_movers(spark, spells_per_task):
+@pytest.mark.parametrize("spells_per_block", [6, 1000], ids=["three blocks", "one block"])
+def test_grouped_effects_with_movers(spark, spells_per_block):
     draw = np.random.default_rng(2)
     frame = pd.DataFrame(itertools.product(range(20), range(5)), columns=["fips_5", "year"])
     moved = (frame.fips_5 < 4) & (frame.year > frame.fips_5 % 3)
@@ -194,7 +236,7 @@ def test_grouped_effects_with_movers(spark, spells_per_task):
     frame = frame.sample(90, random_state=3)
     df = to_spark(spark, frame)
     cells = collapse_to_cells(df, ["y"], "fips_5", "year", ["group", "shale_post"])
-    absorbed = absorb_grouped(cells, ["shale_post", "y"], spells_per_task)
+    absorbed = absorb_grouped(cells, ["shale_post", "y"], spells_per_block)
     fitted = Regression(absorbed, ["shale_post"], CLUSTERS_ONLY).estimates()
     wanted = brute.fit(frame, "y", effects=("fips_5", "cell")).untested()
     assert_same_rows(fitted.select("coef", "se", "n_obs", "n_clusters"), [wanted])
@@ -205,8 +247,6 @@ def test_an_unconverged_fit_is_an_error(spark):
     spell = (0, 1, 1, [2.0], [0.5], 1.0, 1.0)
     spells = table(spark, f"{schema}, target double, scale double", spell)
     with pytest.raises(ConvergenceError):
-        solve_mover_effects(spells, ["s"], spells_per_task=0, max_steps=1)
-    with pytest.raises(Exception, match="did not converge"):
         solve_mover_effects(spells, ["s"], max_steps=1)
 
 

@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 from wattpanel.operators.small import summary_frame
 from wattpanel.scratch import ScratchTable
 
-MAX_PERIODS = 400
 _MIN_CELLS_PER_TASK, _MAX_CELLS_PER_TASK = 20_000, 200_000
 
 Model = tuple
@@ -33,6 +32,7 @@ class Cells:
         varying: The variables that differ between the records of a cell. For each pair of them
             there is a `spread` column.
         partitioned: Whether `frame` is already partitioned by unit.
+        thin: Whether some period has no cell of several records, as is so for stray years.
     """
 
     frame: DataFrame
@@ -42,18 +42,20 @@ class Cells:
     models: tuple[Model, ...] = ()
     varying: tuple[str, ...] = ("y",)
     partitioned: bool = False
+    thin: bool = False
 
     @classmethod
     def store(cls, frame: DataFrame, by: Sequence[str], models: Sequence[Model] = ()) -> Cells:
         """Compute `frame` once. It is the only step of a fit whose work grows with the records."""
-        stored = ScratchTable(frame, periods=F.collect_set("period"), size=F.count("*"))
-        periods = tuple(sorted(stored.metrics["periods"]))
-        if len(periods) > MAX_PERIODS:
-            raise ValueError(
-                f"{len(periods)} periods are more than the {MAX_PERIODS} that can be solved for"
-                " at once; split the effect into a group and a period, and use absorb_grouped"
-            )
-        return cls(stored.frame, tuple(by), periods, stored.metrics["size"], tuple(models))
+        stored = ScratchTable(
+            frame,
+            periods=F.collect_set("period"),
+            filled=F.size(F.collect_set(F.expr("IF(n > 1, period, NULL)"))),
+            size=F.count("*"),
+        )
+        periods, size = tuple(sorted(stored.metrics["periods"])), stored.metrics["size"]
+        thin = stored.metrics["filled"] < len(periods)
+        return cls(stored.frame, tuple(by), periods, size, tuple(models), thin=thin)
 
     def by_unit(self) -> Cells:
         """The cells hashed by unit into tasks of bounded size.

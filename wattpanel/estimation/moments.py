@@ -7,14 +7,13 @@ Kapteyn, 1989). There is no iteration, and no dummy column per unit.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattpanel.estimation.cells import Cells, Model, spread
 from wattpanel.functions.vectors import sums_of
@@ -23,6 +22,9 @@ from wattpanel.operators.small import collect_summary
 _RANK_TOLERANCE = 1e-11
 # After its cross-products, each row of sums has: records, weight, weighted sum, sum of squares.
 _N_MARGINS = 4
+_ENTRY = "entry bigint, value double"
+# Units are summed in blocks of at most this many pairs of a unit and a period.
+_MAX_BLOCK = 2**22
 
 
 @dataclass(frozen=True)
@@ -67,23 +69,31 @@ def panel_moments(
     """The moments of `variables` in every model, from one pass over the cells.
 
     Spark has no aggregate for a matrix of cross-products, and spelling one out as hundreds of
-    sums takes three times as long as one matrix product per task.
+    sums takes three times as long as matrix products in the tasks. Only entries that are not 0
+    leave a task, so periods that no unit has in common cost nothing.
     """
     cells = cells.by_unit()
-    by, periods, spreads = list(cells.by), cells.periods, _spreads(cells, variables)
+    by, periods, spreads = list(cells.by), np.array(cells.periods), _spreads(cells, variables)
+    height = len(periods) + len(variables)
 
     def sum_units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = list(batches)
         for model, rows in pd.concat(held).groupby(by) if held else ():
-            table = _sum_cells(rows, periods, list(variables), spreads, unit_trends)
-            yield pd.DataFrame([(*model, *row) for row in enumerate(table)])
+            blocks = rows.groupby(pd.factorize(rows["unit"])[0] * len(periods) // _MAX_BLOCK)
+            parts = [_sum_cells(b, periods, list(variables), spreads, unit_trends) for _, b in blocks]
+            entries = pd.concat(parts).groupby("entry", as_index=False).sum()
+            yield entries.assign(**dict(zip(by, model)))
 
     needed = [*by, "unit", "period", "n", "w", *variables, *sorted(set(spreads.values()))]
-    schema = cells.model_schema("row int, sums array<double>")
-    parts = cells.frame.select(*needed).mapInPandas(sum_units, schema)
-    width = len(periods) + len(variables) + _N_MARGINS
-    sums = parts.groupBy(*by, "row").agg(sums_of(f"sums[{i}]" for i in range(width)))
-    return _solve_models(sums, len(periods))
+    parts = cells.frame.select(*needed).mapInPandas(sum_units, cells.model_schema(_ENTRY))
+    sums = parts.repartition(*by).groupBy(*by, "entry").agg(F.sum("value").alias("value"))
+    listed = sums.groupBy(*by).agg(F.collect_list(F.struct("entry", "value")).alias("sums"))
+    moments = {}
+    for *model, entries, values in collect_summary(listed.select(*by, "sums.entry", "sums.value")):
+        table = np.zeros((height, height + _N_MARGINS))
+        table.flat[entries] = values
+        moments[tuple(model)] = _partial_out(table, len(periods))
+    return moments
 
 
 def absorbed_moments(cells: Cells, variables: Sequence[str]) -> dict[Model, Moments]:
@@ -98,7 +108,10 @@ def absorbed_moments(cells: Cells, variables: Sequence[str]) -> dict[Model, Mome
 
     rows = {str(i): sums_of(row(i, name)) for i, name in enumerate(variables)}
     sums = cells.frame.groupBy(*cells.by).agg(*[value.alias(i) for i, value in rows.items()])
-    return _solve_models(sums.unpivot(list(cells.by), list(rows), "row", "sums"), 0)
+    return {
+        cells.model_of(found): _partial_out(np.array([found[i] for i in rows]), 0)
+        for found in collect_summary(sums)
+    }
 
 
 def invert_period_system(system: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -122,43 +135,47 @@ def _spreads(cells: Cells, variables: Sequence[str]) -> dict[tuple[int, int], st
 
 def _sum_cells(
     cells: pd.DataFrame,
-    periods: tuple[int, ...],
+    periods: np.ndarray,
     variables: list[str],
     spreads: dict[tuple[int, int], str],
     unit_trends: bool,
-) -> np.ndarray:
-    """A row of sums for each period dummy and each variable, over the cells of whole units."""
-    unit, size = pd.factorize(cells["unit"])[0], len(periods)
-    n, w = cells["n"].to_numpy(), cells["w"].to_numpy()
+) -> pd.DataFrame:
+    """What the cells of whole units add to a table with a row per period and per variable."""
+    unit = pd.factorize(cells["unit"])[0]
+    present, period = np.unique(cells["period"], return_inverse=True)
+    n, w, size = cells["n"].to_numpy(), cells["w"].to_numpy(), len(present)
 
-    def project_out(values: np.ndarray, basis: np.ndarray | float) -> np.ndarray:
+    def normalised(basis: np.ndarray) -> np.ndarray:
+        norm = np.sqrt(np.bincount(unit, w * basis**2))[unit]
+        return np.divide(basis, norm, out=0 * norm, where=norm > 0)
+
+    def project_out(values: np.ndarray, basis: np.ndarray) -> np.ndarray:
         overlap, norm = (np.bincount(unit, w * basis * other) for other in (values, basis))
         return values - basis * np.divide(overlap, norm, out=0 * norm, where=norm > 0)[unit]
 
-    dummies = np.equal.outer(periods, cells["period"].to_numpy())
-    columns = np.vstack([dummies, cells[variables].to_numpy(float).T])
-    within = np.array([project_out(values, 1.0) for values in columns])
+    bases = [np.ones(len(w))]
     if unit_trends:
-        time = project_out(cells["period"].to_numpy(float), 1.0)
-        within = np.array([project_out(values, time) for values in within])
-
-    inside = np.zeros((len(columns), len(columns)))
+        bases.append(project_out(cells["period"].to_numpy(float), bases[0]))
+    within = columns = cells[variables].to_numpy(float).T
+    system = np.diag(weights := np.bincount(period, w))
+    for basis in bases:
+        within = np.array([project_out(values, basis) for values in within])
+        loads = np.bincount(unit * size + period, w * normalised(basis), (unit.max() + 1) * size)
+        system -= loads.reshape(-1, size).T @ loads.reshape(-1, size)
+    targets = np.array([np.bincount(period, w * values) for values in within])
+
+    inside = np.zeros((len(variables), len(variables)))
     for (i, j), name in spreads.items():
-        inside[size + i, size + j] = cells[name].sum()
-    covered = np.vstack([dummies, np.ones((len(variables), len(w)))])
-    margins = covered @ n, covered @ w, columns @ w, np.square(columns) @ w + np.diag(inside)
-    return np.column_stack([(within * w) @ within.T + inside, *margins])
-
-
-def _solve_models(sums: DataFrame, n_periods: int) -> dict[Model, Moments]:
-    """`sums` has the model columns, a row number and that row of sums."""
-    tables = defaultdict(dict)
-    for *model, row, values in collect_summary(sums):
-        tables[tuple(model)][int(row)] = values
-    return {
-        model: _partial_out(np.array([rows[i] for i in sorted(rows)]), n_periods)
-        for model, rows in tables.items()
-    }
+        inside[i, j] = cells[name].sum()
+    totals = np.broadcast_arrays(n.sum(), w.sum(), columns @ w, columns**2 @ w + np.diag(inside))
+    table = np.block([
+        [system, targets.T, np.column_stack([np.bincount(period, n), weights, weights, weights])],
+        [targets, (within * w) @ within.T + inside, np.column_stack(totals)],
+    ])
+    others = len(periods) + np.arange(len(variables) + _N_MARGINS)
+    place, (row, col) = np.append(np.searchsorted(periods, present), others), np.nonzero(table)
+    entry = place[row] * (others[-1] + 1) + place[col]
+    return pd.DataFrame({"entry": entry, "value": table[row, col]})
 
 
 def _partial_out(table: np.ndarray, size: int) -> Moments:

@@ -241,8 +241,9 @@ def two_way_regression(
 ) -> Regression:
     """Regress `y` on `terms` with unit and period effects. Clusters must hold whole units."""
     variables, dropping = [*terms, "y"], convention.drops_singletons
-    absorbed = absorb(without_lone_units(cells) if dropping else cells, variables)
-    # A period with a single record is rare, and the sums just taken show whether there is one.
+    thinned = without_singletons if cells.thin else without_lone_units
+    absorbed = absorb(thinned(cells) if dropping else cells, variables)
+    # Otherwise a period with a single record is rare, and the sums just taken would show it.
     if dropping and any(1 in moments.period_sizes for moments in absorbed.moments.values()):
         absorbed = absorb(without_singletons(cells), variables)
     return Regression(absorbed, terms, convention, cluster)

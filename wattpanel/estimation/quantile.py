@@ -22,32 +22,34 @@ from wattpanel.scratch import materialize
 BANDWIDTH = 0.025
 
 
-def quantile_effects(records: DataFrame, term: str, levels: Sequence[float]) -> DataFrame:
-    """The estimates for `term` per `outcome` and `quantile`, beside the `quantile_value`.
+def quantile_effects(
+    records: DataFrame, term: str, levels: Sequence[float], by: Sequence[str] = ("outcome",)
+) -> DataFrame:
+    """The estimates for `term` per model in `by` and `quantile`, beside the `quantile_value`.
 
-    `records` has the columns `outcome`, `unit`, `period`, `term` and `y`, none of them null.
+    `records` has the columns `by`, `unit`, `period`, `term` and `y`, none of them null.
     """
-    cell = ["outcome", "unit", "period", term]
+    by, cell = list(by), [*by, "unit", "period", term]
     counts = materialize(records.groupBy(*cell, "y").agg(F.count("*").alias("n")))
     wanted, around = {}, []
     for i, level in enumerate(levels):
         low, high = max(level - BANDWIDTH, 0.0), min(level + BANDWIDTH, 1.0)
         wanted |= {f"low_{i}": low, f"at_{i}": level, f"high_{i}": high}
         around.append(f"{level!r}D, at_{i}, (high_{i} - low_{i}) / {high - low!r}D")
-    values = counts.groupBy("outcome", "y").agg(F.sum("n").alias("n"))
+    values = counts.groupBy(*by, "y").agg(F.sum("n").alias("n"))
     marks = materialize(
-        exact_quantiles(values, ["outcome"], "y", "n", wanted).selectExpr(
-            "outcome",
+        exact_quantiles(values, by, "y", "n", wanted).selectExpr(
+            *by,
             f"stack({len(levels)}, {', '.join(around)}) AS (quantile, quantile_value, sparsity)",
         )
     )
 
     above = "sum(IF(y > quantile_value, n, 0)) / sum(n)"
-    cells = lookup(counts, marks, ["outcome"]).groupBy(*cell, "quantile", "sparsity").agg(
+    cells = lookup(counts, marks, by).groupBy(*cell, "quantile", "sparsity").agg(
         F.expr(f"sparsity * {above} AS y"),
         F.expr(f"sparsity * sparsity * sum(n) * {above} * (1 - {above}) AS {spread('y', 'y')}"),
         F.expr("double(sum(n)) AS w"),
         F.expr("sum(n) AS n"),
     )
-    estimates = two_way_regression(Cells.store(cells, ["outcome", "quantile"]), [term]).estimates()
-    return marks.drop("sparsity").join(estimates, ["outcome", "quantile"])
+    estimates = two_way_regression(Cells.store(cells, [*by, "quantile"]), [term]).estimates()
+    return marks.drop("sparsity").join(estimates, [*by, "quantile"])

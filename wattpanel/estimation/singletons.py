@@ -11,13 +11,18 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattpanel.estimation.cells import Cells
-from wattpanel.operators.small import collect_summary
+from wattpanel.operators.joins import salted_join
 from wattpanel.scratch import ScratchTable
 
+ROWS_PER_BLOCK = 1_000_000
+
 
 def without_lone_units(cells: Cells) -> Cells:
     """Drop the units that have a single record."""
@@ -26,46 +31,103 @@ def without_lone_units(cells: Cells) -> Cells:
 
 
 def without_singletons(cells: Cells) -> Cells:
-    """Drop records alone in their unit or in their period, until none is."""
-    keys, remaining, lone_periods = [*cells.by, "period"], cells, []
+    """Drop records alone in their unit or in their period, until none is, and emptied periods."""
+    keys, remaining = [*cells.by, "period"], cells
     while True:
         kept = without_lone_units(remaining)
-        sizes = kept.frame.groupBy(*keys).agg(F.sum("n").alias("n"))
-        found = collect_summary(sizes.where("n = 1").drop("n"))
-        if not found:
-            return kept
-        lone_periods += found
-        dropped = F.broadcast(cells.model_table(lone_periods, "period int"))
-        remaining = replace(cells, frame=cells.frame.join(dropped, keys, "left_anti"))
+        sizes = ScratchTable(
+            kept.frame.groupBy(*keys).agg(F.sum("n").alias("n")),
+            lone=F.count_if(F.col("n") == 1),
+            periods=F.collect_set(F.expr("IF(n > 1, period, NULL)")),
+        )
+        if not sizes.metrics["lone"]:
+            return replace(kept, periods=tuple(sorted(sizes.metrics["periods"])), thin=False)
+        # One row per model and remaining period, far less than the system solved for them.
+        shared = F.broadcast(sizes.frame.where("n > 1"))
+        remaining = replace(cells, frame=cells.frame.join(shared, keys, "left_semi"))
 
 
-def peel_singletons(counts: DataFrame, effects: Sequence[Sequence[str]], count: str) -> DataFrame:
+def peel_singletons(
+    counts: DataFrame,
+    effects: Sequence[Sequence[str]],
+    count: str,
+    rows_per_block: int = ROWS_PER_BLOCK,
+) -> DataFrame:
     """The keys of the records to drop when all `effects` may have any number of groups.
 
-    `counts` holds the number of records for each combination of keys and is read once per pass,
-    so it should be a stored table. Each pass drops every record that is alone at its start, and
-    `pass_no` tells which did. After the first pass, only the groups that have just lost a record
-    are counted again, so `counts` is neither shuffled whole a second time nor rewritten.
+    `counts` is a stored table of the number of records for each combination of keys. Each round
+    drops every record that is alone at its start, and `pass_no` tells which did.
+
+    The rows are cut into sorted blocks of bounded size, and each block plays out the rounds by
+    itself. That is exact up to the first round in which a group that spans blocks loses a record,
+    and the next sweep starts from there. Rows that a block proves safe leave the table, so later
+    sweeps read only those that can still fall.
     """
     keys = list(dict.fromkeys(itertools.chain(*effects)))
+    order = list(dict.fromkeys(itertools.chain(*reversed(effects))))
+    held = [f"held_{i}" for i in range(len(effects))]
+    several = F.col(count) > 1
+    rows = counts.select(*keys, *[several.alias(name) for name in ("safe", *held)])
+    size, rounds_done, sweeps = counts.count(), 0, []
+    while True:
+        ranged = rows.repartitionByRange(size // rows_per_block + 1, *order)
+        blocks = ScratchTable(ranged.withColumn("block", F.spark_partition_id()))
+        played = ScratchTable(
+            _play_blocks(blocks.frame, effects),
+            horizon=F.min(F.expr("IF(on_border, round, NULL)")),
+            size=F.count("*"),
+        )
+        blocks.discard()
+        horizon, size = played.metrics["horizon"], played.metrics["size"]
+        settled = F.col("round") <= horizon if horizon else F.col("round").isNotNull()
+        number = (F.col("round") + rounds_done).alias("pass_no")
+        sweeps.append(played.frame.where(settled).select(*keys, number))
+        if not horizon:
+            return reduce(DataFrame.union, sweeps)
+        rows = played.frame.where(~settled.eqNullSafe(True)).select(*rows.columns)
+        rounds_done += horizon
+
+
+def _play_blocks(rows: DataFrame, effects: Sequence[Sequence[str]]) -> DataFrame:
+    """For each row not yet safe: the `round` in which its block drops it, or that it is `safe`.
+
+    A group is `held` if it has a safe row, and then never falls to one record.
+    """
+    open_rows, numbers = rows.where("NOT safe"), range(len(effects))
+    for i, effect in enumerate(effects):
+        groups = rows.groupBy(*effect).agg(
+            F.expr(f"bool_or(safe OR held_{i}) AS held_{i}"),
+            F.expr(f"min(block) != max(block) AS split_{i}"),
+        )
+        groups = groups.withColumn(f"group_{i}", F.to_json(F.struct(*effect)))
+        open_rows = salted_join(open_rows.drop(f"held_{i}"), groups, effect, profile=rows)
+    on_border = F.expr(" OR ".join(f"split_{i} AND NOT held_{i}" for i in numbers))
+    open_rows = open_rows.withColumns({"on_border": on_border, "round": F.lit(None).cast("int")})
+    schema = open_rows.select(*rows.drop("block").columns, "on_border", "round").schema.toNullable()
+
+    def play(block: pa.Table) -> pa.Table:
+        groups = [pd.factorize(block[f"group_{i}"].to_numpy())[0] for i in numbers]
+        held, split = (np.array([block[f"{kind}_{i}"] for i in numbers]) for kind in ("held", "split"))
+        rounds = _rounds(groups, held | split)
+        found = {"round": pa.array(rounds, mask=rounds == 0), "safe": _rounds(groups, held) == 0}
+        return pa.table({name: found.get(name, block[name]) for name in schema.names})
+
+    return open_rows.groupBy("block").applyInArrow(play, schema)
+
 
-    def alone(rows: DataFrame, effect: Sequence[str]) -> DataFrame:
-        """A group of one gives away its record's other keys in the aggregate that counts it."""
-        others = [F.max(key).alias(key) for key in keys if key not in effect]
-        groups = rows.groupBy(*effect).agg(F.sum(count).alias("_size"), *others)
-        return groups.where("_size = 1").select(*keys)
-
-    suspects, dropped = [counts] * len(effects), None
-    for pass_no in itertools.count(1):
-        found = reduce(DataFrame.union, map(alone, suspects, effects)).distinct()
-        found = found.withColumn("pass_no", F.lit(pass_no))
-        previous = dropped
-        so_far = found.union(previous.frame) if previous else found
-        dropped = ScratchTable(so_far, last_pass=F.max("pass_no"))
-        if previous:
-            previous.discard()
-        if dropped.metrics["last_pass"] != pass_no:
-            return dropped.frame
-        latest = dropped.frame.where(F.col("pass_no") == pass_no)
-        touched = [counts.join(latest, list(effect), "left_semi") for effect in effects]
-        suspects = [rows.join(dropped.frame, keys, "left_anti") for rows in touched]
+def _rounds(groups: list[np.ndarray], held: np.ndarray) -> np.ndarray:
+    """The round in which each row falls, or 0. A round costs only as much as it drops, because
+    the sum of a group's row numbers gives away its last row."""
+    numbers = np.arange(held.shape[1])
+    sizes = [np.bincount(group) + 2 * (np.bincount(group, h) > 0) for group, h in zip(groups, held)]
+    sums = [np.bincount(group, numbers).astype(np.int64) for group in groups]
+    rounds, touched = np.zeros(len(numbers), dtype=np.int32), numbers
+    for number in itertools.count(1):
+        lone = [s[g[touched]][n[g[touched]] == 1] for g, n, s in zip(groups, sizes, sums)]
+        touched = np.unique(np.concatenate(lone))
+        if not len(touched):
+            return rounds
+        rounds[touched] = number
+        for group, size, total in zip(groups, sizes, sums):
+            np.subtract.at(size, group[touched], 1)
+            np.subtract.at(total, group[touched], touched)

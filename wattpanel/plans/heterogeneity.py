@@ -74,15 +74,17 @@ def plant_profiles(tables: Tables) -> DataFrame:
 def quantile_did(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how shale potential shifted the median and upper quantiles of plant capacity.
 
-    Each outcome covers the filings that have some of that capacity; among all filings these
-    quantiles are mostly 0 and cannot move. `coef` is in megawatts per unit of the shale index,
-    with county and year effects and errors clustered by county.
+    The `sample` called `all` has every filing. Most plants lack any one source, so some of its
+    quantiles are 0 and cannot move. The sample `positive` has only the filings with some of that
+    capacity; it describes active plants, but misses those that gave the source up. `coef` is in
+    megawatts per unit of the shale index, with county and year effects and county clusters.
     """
     rows = load_analysis_rows(Tables(spark, data_dir)).select(*PANEL_KEY, TREATMENT, *OUTCOMES)
-    records = outcome_records(rows.dropna(subset=[TREATMENT])).where("y > 0")
-    return quantile_effects(records, TREATMENT, QUANTILES).selectExpr(
-        "outcome", "quantile", "quantile_value AS quantile_mw", *SLOPE_COLUMNS
-    )
+    samples = F.explode(F.expr("IF(y > 0, array('all', 'positive'), array('all'))"))
+    records = outcome_records(rows.dropna(subset=[TREATMENT])).where("y IS NOT NULL")
+    by = ["sample", "outcome"]
+    effects = quantile_effects(records.withColumn("sample", samples), TREATMENT, QUANTILES, by)
+    return effects.selectExpr(*by, "quantile", "quantile_value AS quantile_mw", *SLOPE_COLUMNS)
 
 
 @job
