@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 _QUOTED = r'(?:"[^"]*+")*+'
 _FIELD = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_INSIDE = r'(?:[^"]++|"")*+'
+_WHOLE_FIELD = rf'(?:"{_INSIDE}"|(?!"))[^,]*+'
+_OPEN_FIELD = rf'"{_INSIDE}\z'
 _BYTE_ORDER_MARK = r"(?:\A\ufeff)?+"
 
 
@@ -26,6 +29,16 @@ def first_record(text: Column | str) -> Column:
     return F.regexp_extract(text, rf"\A{_BYTE_ORDER_MARK}(?:\r?\n)*+({_RECORD})", 1)
 
 
+def opens_field(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return line.rlike(rf"\A(?:{_WHOLE_FIELD},)*+{_OPEN_FIELD}")
+
+
+def closes_field(line: Column) -> Column:
+    """Whether a line that starts inside a quoted field ends its record."""
+    return line.rlike(rf'\A{_INSIDE}"(?:,{_WHOLE_FIELD})*+\r?\z')
+
+
 def split_fields(record: Column) -> Column:
     """The unquoted fields of one record."""
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"({_QUOTED}[^,]*+),"))

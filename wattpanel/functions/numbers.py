@@ -52,6 +52,14 @@ def normalize_id(raw: Column | str) -> Column:
     )
 
 
+def parse_as(text: Column, kind: str) -> Column:
+    """Text as the type `kind`, or null. `2010.0` is an integer and `1,234.5` a double, as
+    spreadsheets and data frames write them."""
+    if kind in ("tinyint", "smallint", "int", "bigint"):
+        return normalize_id(F.replace(text, F.lit(","))).try_cast(kind)
+    return parse_number(text) if kind == "double" else text.try_cast(kind)
+
+
 def value_kind(text: Column | str) -> Column:
     """The narrowest class of a field: `missing` (null), `integer`, `decimal` or `text`."""
     text = as_column(text)

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattpanel.operators.columns import rename
+from wattpanel.filesystem import SharedPath
+from wattpanel.functions.numbers import parse_as
+from wattpanel.operators.columns import column, rename
 from wattpanel.operators.small import summary_frame
 from wattpanel.plans.crosswalks import COUNTY_COLUMNS, STATE_COLUMNS
 from wattpanel.plans.design import SOURCE_NAMES, capacity_column
 from wattpanel.plans.intake import decoded_county_code
 from wattpanel.registry import job
+from wattpanel.scratch import ScratchTable
 from wattpanel.session import run_together
-from wattpanel.sources.csv import assign_types, read_csv_as_text
+from wattpanel.sources.csv import column_types, scan_csv
 from wattpanel.sources.dta import decode_dta, require_decoded
 from wattpanel.sources.files import read_binary_files, read_text_files
 from wattpanel.sources.outputs import Outputs
@@ -31,27 +36,51 @@ _KNOWN_TYPES = {
 }
 
 
-def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV table with its headings in snake case: `Plant Code` becomes `plant_code`."""
-    texts = rename(read_csv_as_text(spark, path), lambda name: "_".join(name.lower().split()))
-    return assign_types(texts, {n: kind for n, kind in _KNOWN_TYPES.items() if n in texts.columns})
+class Imported(NamedTuple):
+    """A stored table, and what did not make it there."""
 
+    table: DataFrame
+    n_lost_values: int = 0
+    n_quarantined: int = 0
 
-def read_raw_sheet(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """The CSV export of one sheet as `row_no` and a text column per cell."""
-    return sheet_grid(sheet_rows(read_text_files(spark, path)), width).drop("file_name")
 
+def import_table(out: Outputs, name: str, path: str) -> Imported:
+    """Store a CSV table with its headings in snake case: `Plant Code` becomes `plant_code`.
 
-def read_raw_scores(spark: SparkSession, path: str) -> DataFrame:
-    """County codes and scores from `.dta` files. One that cannot be read stops the import."""
-    files = read_binary_files(spark, path).where(F.col("file_name").endswith(".dta"))
-    variables = {"fips": "mixed", "valScoreW": "double", "valScoreM": "double"}
-    return require_decoded(decode_dta(files, variables)).select(
-        decoded_county_code().alias("fips"),
-        F.lit(None).cast("string").alias("play"),
-        F.col("valScoreW").alias("valscorew"),
-        F.col("valScoreM").alias("valscorem"),
-    )
+    Records that do not fit the header go to `NAME_quarantined`. Values that do not fit their
+    column's type become null, and the report counts them by column.
+    """
+    scan = scan_csv(out.spark, path)
+    texts = rename(scan.rows, lambda heading: "_".join(heading.lower().split()))
+    kinds = column_types(texts, {n: kind for n, kind in _KNOWN_TYPES.items() if n in texts.columns})
+    typed = [parse_as(column(n), kind).alias(n) for n, kind in kinds.items()]
+    given = {n: f"_given_{i}" for i, n in enumerate(kinds) if kinds[n] != "string"}
+    rows = texts.select(*typed, *[column(n).isNotNull().alias(flag) for n, flag in given.items()])
+    lost = {f"lost_{n}": F.count_if(column(n).isNull() & F.col(flag)) for n, flag in given.items()}
+    stored = out.table(name, rows, list(given.values()), **lost)
+    out.table(f"{name}_quarantined", scan.ragged)
+    return Imported(stored, sum(out.figures(name).values()), out.size(f"{name}_quarantined"))
+
+
+def import_sheet(out: Outputs, name: str, path: str, width: int) -> Imported:
+    """Store the CSV export of one sheet as `row_no` and at least `width` columns of cells."""
+    rows = ScratchTable(sheet_rows(read_text_files(out.spark, path)), width=F.max(F.size("cells")))
+    grid = sheet_grid(rows.frame, max(rows.metrics["width"] or 0, width))
+    return Imported(out.table(name, grid.drop("file_name")))
+
+
+def import_scores(out: Outputs, name: str, path: str) -> Imported:
+    """Store county codes, plays and scores from `.dta` files. A labelled play keeps its code."""
+    variables = {"fips": "mixed", "play": "string", "valScoreW": "double", "valScoreM": "double"}
+    scores = _read_dta(out.spark, path, variables, optional=["play"])
+    columns = [F.col(variable).alias(variable.lower()) for variable in list(variables)[1:]]
+    return Imported(out.table(name, scores.select(decoded_county_code().alias("fips"), *columns)))
+
+
+def import_adjacency(out: Outputs, name: str, path: str) -> Imported:
+    """Store the pairs of bordering counties from `.dta` files."""
+    variables = dict.fromkeys(("county_fips", "neighbor_fips"), "double")
+    return Imported(out.table(name, _read_dta(out.spark, path, variables).select(*variables)))
 
 
 @job
@@ -59,23 +88,37 @@ def import_raw_files(spark: SparkSession, raw_dir: str, out_dir: str | None = No
     """Convert the study's raw CSV, sheet and `.dta` inputs into its Parquet input tables.
 
     `raw_dir` holds `plant_capacity.csv`, `plant_generation.csv`, `plant_locations.csv`,
-    `state_sheet.csv`, `county_sheet.csv` and `shale_scores.dta`, each a file or a folder of files.
-    Afterwards `out_dir` serves as the `data_dir` of the other jobs.
+    `state_sheet.csv`, `county_sheet.csv`, `shale_scores.dta` and, if the spatial jobs are to run,
+    `county_adjacency.dta`, each a file or a folder of files. Afterwards `out_dir` serves as the
+    `data_dir` of the other jobs. The result counts what could not be converted.
     """
     out = Outputs(spark, out_dir)
-    readers = {
-        "plant_capacity.csv": read_raw_table,
-        "plant_generation.csv": read_raw_table,
-        "plant_locations.csv": read_raw_table,
-        "state_sheet.csv": partial(read_raw_sheet, width=1 + len(STATE_COLUMNS)),
-        "county_sheet.csv": partial(read_raw_sheet, width=1 + len(COUNTY_COLUMNS)),
-        "shale_scores.dta": read_raw_scores,
+    importers = {
+        "plant_capacity.csv": import_table,
+        "plant_generation.csv": import_table,
+        "plant_locations.csv": import_table,
+        "state_sheet.csv": partial(import_sheet, width=1 + len(STATE_COLUMNS)),
+        "county_sheet.csv": partial(import_sheet, width=1 + len(COUNTY_COLUMNS)),
+        "shale_scores.dta": import_scores,
     }
+    if SharedPath(spark, f"{raw_dir}/county_adjacency.dta").exists():
+        importers["county_adjacency.dta"] = import_adjacency
 
     def convert(source: str) -> tuple:
         name = source.partition(".")[0]
-        stored = out.table(name, readers[source](spark, f"{raw_dir}/{source}"))
-        return name, out.size(name), ", ".join(map(" ".join, stored.dtypes))
+        stored, *losses = importers[source](out, name, f"{raw_dir}/{source}")
+        return name, out.size(name), *losses, ", ".join(map(" ".join, stored.dtypes))
+
+    return summary_frame(
+        spark,
+        run_together(spark, *[partial(convert, source) for source in importers]),
+        "table_name string, n_rows bigint, n_lost_values bigint, n_quarantined bigint, columns string",
+    )
+
 
-    tables = run_together(spark, *[partial(convert, source) for source in readers])
-    return summary_frame(spark, tables, "table_name string, n_rows bigint, columns string")
+def _read_dta(
+    spark: SparkSession, path: str, variables: dict[str, str], optional: Sequence[str] = ()
+) -> DataFrame:
+    """A file that cannot be read stops the import."""
+    files = read_binary_files(spark, path).where(F.col("file_name").endswith(".dta"))
+    return require_decoded(decode_dta(files, variables, optional))

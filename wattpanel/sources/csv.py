@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from wattpanel.functions.numbers import narrowest_type, value_kind
+from wattpanel.functions.csv_text import split_fields
+from wattpanel.functions.numbers import narrowest_type, parse_as, value_kind
 from wattpanel.functions.text import missing_to_null
-from wattpanel.operators.columns import column, map_columns, rename, require_columns
+from wattpanel.operators.columns import column, rename, require_columns
 from wattpanel.operators.small import collect_summary
+from wattpanel.sources.csv_records import read_records
 
 # Left alone, Spark escapes quotes with a backslash and trims what it writes.
 _DIALECT = {
@@ -34,51 +36,83 @@ def write_csv(
     writer.csv(path, quoteAll=quote_all, emptyValue="", lineSep="\n")
 
 
-def read_csv_as_text(
-    spark: SparkSession, path: str, multi_line: bool = True, line_end: str | None = None
-) -> DataFrame:
-    """Read files with a common header, keeping every value as text; missing tokens become null.
+class CsvScan(NamedTuple):
+    """The records that fit the header as all-text `rows`, and the `ragged` others as they came."""
+
+    rows: DataFrame
+    ragged: DataFrame
+
 
-    While quoted fields may span lines, each file is one unit of work; turn `multi_line` off to
-    let Spark split large files. If `line_end` is not given it is detected per file, and line
-    breaks inside fields are then read as LF.
+def scan_csv(spark: SparkSession, path: str, strict: bool = False) -> CsvScan:
+    """Read a file, or a folder of files with a common header. Missing tokens become null.
+
+    Large files are split among tasks. No record is padded or cut to fit: one with too few or too
+    many fields is set aside with its `file`, `line_no` and `fields`, or with `strict` is an error.
     """
-    # By default the NUL character has this role, and vanishes from fields with a quote in them.
-    reader = spark.read.options(**_DIALECT, charToEscapeQuoteEscaping='"')
-    df = reader.csv(path, multiLine=multi_line, lineSep=line_end, enforceSchema=False)
-    return map_columns(df, StringType, missing_to_null)
+    records = read_records(spark, path)
+    headers = records.where("line_no = 1").select(split_fields(F.col("record"))).distinct().take(2)
+    if len(headers) != 1:
+        raise ValueError(f"The files in {path} do not have one header in common")
+    names = [name or f"_c{i}" for i, name in enumerate(headers[0][0])]
+
+    # Generating the fields keeps Spark from splitting a record again for every use of them.
+    split = records.where("line_no > 1 AND record != ''").select(
+        "file", "line_no", F.explode(F.array(split_fields(F.col("record")))).alias("fields")
+    )
+    fits = F.size("fields") == len(names)
+    complaint = F.format_string("Line %d of %s does not fit the header", "line_no", "file")
+    fitting = split.where(F.assert_true(fits, complaint).isNull() if strict else fits)
+    rows = fitting.select(*[missing_to_null(F.get("fields", i)) for i in range(len(names))])
+    return CsvScan(rows.toDF(*names), split.where(~fits))
+
+
+def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a strict `scan_csv`, character for character."""
+    return scan_csv(spark, path, strict=True).rows
 
 
 def read_csv(
     spark: SparkSession,
     path: str,
     types: Mapping[str | int, str] | None = None,
-    fold_names: bool = False,
-    multi_line: bool = True,
+    fold_names: bool | Callable[[str], str] = False,
+    others: str | None = None,
 ) -> DataFrame:
     """Read files with a common header and `assign_types` to their columns.
 
-    With `fold_names`, headings are first put in lower case and lose their spaces.
+    With `fold_names`, headings are first put in lower case and lose their spaces, or pass through
+    the given function.
     """
-    df = read_csv_as_text(spark, path, multi_line)
+    df = read_csv_as_text(spark, path)
     if fold_names:
-        df = rename(df, lambda name: name.lower().replace(" ", ""))
-    return assign_types(df, types or {})
+        df = rename(df, fold_names if callable(fold_names) else lambda n: n.lower().replace(" ", ""))
+    return assign_types(df, types or {}, others)
 
 
-def assign_types(df: DataFrame, types: Mapping[str | int, str]) -> DataFrame:
+def assign_types(
+    df: DataFrame, types: Mapping[str | int, str], others: str | None = None
+) -> DataFrame:
     """Give each column of an all-text table a type.
 
     `types` pins columns by name or by position from 1; values that do not fit become null. Every
-    other column gets the narrowest type that holds all its values, at the cost of one more pass.
+    other column gets the type `others` or, at the cost of one more pass, the narrowest that holds
+    all its values.
     """
+    kinds = column_types(df, types, others)
+    return df.select(*[parse_as(column(name), kind).alias(name) for name, kind in kinds.items()])
+
+
+def column_types(
+    df: DataFrame, types: Mapping[str | int, str], others: str | None = None
+) -> dict[str, str]:
+    """The type that `assign_types` gives each column."""
     pinned = {df.columns[k - 1] if isinstance(k, int) else k: kind for k, kind in types.items()}
     require_columns(df, pinned)
     chosen = {name.lower(): kind for name, kind in pinned.items()}
     open_columns = [name for name in df.columns if name.lower() not in chosen]
-    if open_columns:
+    if open_columns and not others:
         chosen |= _infer_types(df.select(*map(column, open_columns)))
-    return df.select(*[column(n).try_cast(chosen[n.lower()]).alias(n) for n in df.columns])
+    return {name: chosen.get(name.lower(), others) for name in df.columns}
 
 
 def _infer_types(texts: DataFrame) -> dict[str, str]:

@@ -5,29 +5,36 @@ from __future__ import annotations
 import io
 import itertools
 import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.io.stata import StataWriterUTF8
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     BooleanType,
     ByteType,
-    DataType,
+    DateType,
+    DecimalType,
     DoubleType,
     IntegerType,
+    LongType,
     NumericType,
     ShortType,
+    StructField,
+    TimestampNTZType,
+    TimestampType,
 )
 
 from wattpanel.filesystem import SharedPath
 from wattpanel.operators.columns import blank_null_strings, column, map_columns
 from wattpanel.sources.csv import write_csv
-from wattpanel.sources.files import get_file, put_file
+from wattpanel.sources.files import put_file, with_content
 
 FORMAT = 118
 SHARD_BYTES = 32 * 2**20
@@ -35,6 +42,7 @@ SHARD_BYTES = 32 * 2**20
 # The ranges of the format's `long` and `double`; the values above them encode "missing".
 _INT_RANGE = (-2_147_483_647, 2_147_483_620)
 _DOUBLE_RANGE = (-1.7976931348623157e308, 8.988465674311579e307)
+_TIMES = (DateType, TimestampNTZType, TimestampType)
 # Wider text is stored out of line. That is slow, so the rows that need it get files of their own.
 _FIXED_WIDTH_BYTES = 244
 _ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "double": pa.float64()}
@@ -43,13 +51,15 @@ _DECODING_ERRORS = (
 )
 
 
-def decode_dta(files: DataFrame, variables: Mapping[str, str]) -> DataFrame:
+def decode_dta(
+    files: DataFrame, variables: Mapping[str, str], optional: Sequence[str] = ()
+) -> DataFrame:
     """Decode rows of `file_name` and `content` into `file_name`, `row_no`, `variables`, `error`.
 
     `variables` maps each name to `string`, `int` or `double`, or to `mixed` for one that is text
     in some files and a number in others, which gives the columns `NAME_text` and `NAME_number`.
-    Labelled values keep their stored codes. A file that cannot be read gives a single row in
-    which only `file_name` and `error` are set.
+    Labelled values keep their stored codes, and an `optional` variable that a file lacks is null.
+    A file that cannot be read gives a single row in which only `file_name` and `error` are set.
     """
     columns = []
     for name, kind in variables.items():
@@ -59,7 +69,7 @@ def decode_dta(files: DataFrame, variables: Mapping[str, str]) -> DataFrame:
             columns.append((name, kind))
     declared = "".join(f"`{name}` {kind}, " for name, kind in columns)
     return files.select("file_name", "content").mapInArrow(
-        partial(_decode_batches, variables=dict(variables), columns=columns),
+        partial(_decode_batches, variables=dict(variables), columns=columns, optional=optional),
         f"file_name string, row_no bigint, {declared}error string",
     )
 
@@ -70,22 +80,30 @@ def require_decoded(decoded: DataFrame) -> DataFrame:
     return decoded.where(intact.isNull()).drop("error")
 
 
-def write_dta(df: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES) -> None:
+def write_dta(df: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES) -> dict[str, str]:
     """Replace `folder` with `.dta` files that are each valid alone, and a CSV manifest of them.
 
-    Null text is written as empty text, and numbers that the format cannot hold as missing. Other
-    types become the nearest of `int`, `double` and `string`. Only the manifest passes through
-    Spark's commit, so a file left by a failed task attempt is never listed.
+    Null text is written as empty text, and numbers that the format cannot hold as missing. Times
+    become its date-times, which are milliseconds since 1960. A column of long integers or decimals
+    becomes text if a double would change any of them. A table without rows gives one empty file.
+    Only the manifest passes through Spark's commit, so a file left by a failed task attempt is
+    never listed. Returns the type in which each column is stored.
     """
-    df = df.select(*[column(f.name).cast(_storage_type(f.dataType)) for f in df.schema])
+    times = [field.name for field in df.schema if isinstance(field.dataType, _TIMES)]
+    inexact = _inexact_as_doubles(df)
+    df = df.select(*[_stored(field, field.name in inexact).alias(field.name) for field in df.schema])
     df = map_columns(df, IntegerType, lambda value: F.when(value.between(*_INT_RANGE), value))
     df = map_columns(df, DoubleType, lambda value: F.when(value.between(*_DOUBLE_RANGE), value))
-    uri = str(SharedPath(df.sparkSession, folder))
+    target, written = SharedPath(df.sparkSession, folder), Observation()
     manifest = blank_null_strings(df).mapInArrow(
-        partial(_write_shards, folder=uri, shard_bytes=shard_bytes),
+        partial(_write_shards, folder=str(target), shard_bytes=shard_bytes, times=times),
         "file_name string, n_rows bigint",
     )
-    write_csv(manifest, uri)
+    write_csv(manifest.observe(written, F.count("*").alias("files")), str(target))
+    if not written.get["files"]:
+        put_file(f"{target}/empty.dta", _encode(to_arrow_schema(df.schema).empty_table(), times))
+        (target / "empty.csv").write_text("file_name,n_rows\nempty.dta,0\n")
+    return dict(df.dtypes)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,27 +115,34 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def read_dta_export(spark: SparkSession, folder: str, variables: Mapping[str, str]) -> DataFrame:
     """The rows of the files in the manifest of `folder`. A lost or damaged file is an error."""
     uri = str(SharedPath(spark, folder))
-    names = read_manifest(spark, folder).select("file_name")
-    files = names.repartition(spark.sparkContext.defaultParallelism).mapInArrow(
-        partial(_fetch_files, folder=uri), "file_name string, content binary"
-    )
-    return require_decoded(decode_dta(files, variables)).select(*variables)
+    listed = read_manifest(spark, folder).withColumn("uri", F.concat(F.lit(f"{uri}/"), "file_name"))
+    return require_decoded(decode_dta(with_content(listed), variables)).select(*variables)
 
 
-def _storage_type(kind: DataType) -> str:
-    if isinstance(kind, (BooleanType, ByteType, ShortType, IntegerType)):
-        return "int"
-    return "double" if isinstance(kind, NumericType) else "string"
+def _inexact_as_doubles(df: DataFrame) -> set[str]:
+    """The columns with a value that a double cannot hold. Tables without such types are not read."""
+    wide = [field for field in df.schema if isinstance(field.dataType, (LongType, DecimalType))]
+    kept = [column(f.name).eqNullSafe(column(f.name).cast("double").try_cast(f.dataType)) for f in wide]
+    exact = df.agg(*map(F.bool_and, kept)).first() if wide else ()
+    return {field.name for field, is_exact in zip(wide, exact) if is_exact is False}
 
 
-def _fetch_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for name in batch["file_name"].to_pylist():
-            yield pa.record_batch({"file_name": [name], "content": [get_file(f"{folder}/{name}")]})
+def _stored(field: StructField, as_text: bool) -> Column:
+    value, kind = column(field.name), field.dataType
+    if isinstance(kind, _TIMES):
+        epoch = F.expr("TIMESTAMP_NTZ '1960-01-01 00:00:00'")
+        micros = F.timestamp_diff("MICROSECOND", epoch, value.cast("timestamp_ntz"))
+        return F.floor(micros.cast("decimal(20, 0)") / 1000).cast("double")
+    if isinstance(kind, (BooleanType, ByteType, ShortType, IntegerType)):
+        return value.cast("int")
+    return value.cast("double" if isinstance(kind, NumericType) and not as_text else "string")
 
 
 def _decode_batches(
-    batches: Iterator[pa.RecordBatch], variables: dict[str, str], columns: list[tuple[str, str]]
+    batches: Iterator[pa.RecordBatch],
+    variables: dict[str, str],
+    columns: list[tuple[str, str]],
+    optional: Sequence[str],
 ) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([
         ("file_name", pa.string()),
@@ -128,7 +153,7 @@ def _decode_batches(
     for batch in batches:
         for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
             try:
-                values = _decode(content.as_py(), variables)
+                values = _decode(content.as_py(), variables, optional)
             except _DECODING_ERRORS as error:
                 failure = {"file_name": name, "error": f"{type(error).__name__}: {error}"}
                 yield pa.RecordBatch.from_pylist([failure], schema)
@@ -138,13 +163,14 @@ def _decode_batches(
             yield pa.record_batch(arrays, schema=schema)
 
 
-def _decode(content: bytes, variables: dict[str, str]) -> list[pa.Array]:
+def _decode(content: bytes, variables: dict[str, str], optional: Sequence[str]) -> list[pa.Array]:
     if content.startswith(b"<stata_dta>") and b"</stata_dta>" not in content:
         raise ValueError("the file is cut short")
     table = pd.read_stata(io.BytesIO(content), convert_categoricals=False, convert_dates=False)
     arrays = []
     for name, kind in variables.items():
-        values = pa.array(table[name], from_pandas=True)
+        absent = name in optional and name not in table
+        values = pa.nulls(len(table)) if absent else pa.array(table[name], from_pandas=True)
         if kind != "mixed":
             arrays.append(values.cast(_ARROW_TYPES[kind]))
         elif pa.types.is_string(values.type):
@@ -155,12 +181,12 @@ def _decode(content: bytes, variables: dict[str, str]) -> list[pa.Array]:
 
 
 def _write_shards(
-    batches: Iterator[pa.RecordBatch], folder: str, shard_bytes: int
+    batches: Iterator[pa.RecordBatch], folder: str, shard_bytes: int, times: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
     shards = itertools.chain.from_iterable(map(_split_by_width, _gather(batches, shard_bytes)))
     for number, shard in enumerate(shards):
         name = f"part-{TaskContext.get().partitionId():05d}-{number:04d}.dta"
-        put_file(f"{folder}/{name}", _encode(shard))
+        put_file(f"{folder}/{name}", _encode(shard, times))
         yield pa.record_batch({"file_name": [name], "n_rows": [shard.num_rows]})
 
 
@@ -187,9 +213,12 @@ def _split_by_width(rows: pa.Table) -> list[pa.Table]:
     return [part for part in (rows.filter(pc.invert(wide)), rows.filter(wide)) if part.num_rows]
 
 
-def _encode(shard: pa.Table) -> bytes:
+def _encode(shard: pa.Table, times: Sequence[str]) -> bytes:
     wide = [name for name, marks in _wide_values(shard).items() if pc.any(marks).as_py()]
     buffer = io.BytesIO()
     table = shard.to_pandas(types_mapper={pa.int32(): pd.Int32Dtype()}.get)
-    table.to_stata(buffer, write_index=False, version=FORMAT, convert_strl=wide)
+    writer = StataWriterUTF8(buffer, table, write_index=False, version=FORMAT, convert_strl=wide)
+    for name in times:
+        writer.fmtlist[shard.column_names.index(name)] = "%tc"
+    writer.write_file()
     return buffer.getvalue()

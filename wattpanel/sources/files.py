@@ -3,30 +3,72 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from fnmatch import fnmatchcase
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattpanel.filesystem import SharedPath
-from wattpanel.operators.small import summary_frame
+from wattpanel.filesystem import COMPLETE, SharedPath
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# What writers leave beside their data: markers, checksums and unfinished files.
+_BOOKKEEPING = ("_SUCCESS", COMPLETE, ".*.crc", ".attempt-*", "*._COPYING_")
 
 
 def read_binary_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_name` and `content` of every file in `folder`, including those of no bytes."""
-    scan = spark.read.format("binaryFile").load(folder)
+    """`file_name` and `content` of every file in `folder`, whatever its name or size."""
+    scan = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(folder)
     files = scan.select(_base_name("path").alias("file_name"), "content")
-    # Spark lists files of no bytes but never scans them, and a delivery log must show them.
-    empty = [(name, b"") for name in _empty_files(str(SharedPath(spark, folder)))]
-    return files.union(summary_frame(spark, empty, files.schema)) if empty else files
+    return files.union(with_content(overlooked_files(spark, folder)).select(*files.columns))
+
+
+def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`uri`, `file_name` and `received_at` of the files that Spark's readers pass over: those of
+    no bytes, and those whose names start with `_` or `.`. A task lists them."""
+    uri = str(SharedPath(spark, folder))
+
+    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, path = _locate(uri)
+        target = files.get_file_info(path)
+        for item in [target] if target.is_file else files.get_file_info(fs.FileSelector(path)):
+            name = item.base_name
+            skipped = item.is_file and (item.size == 0 or name.startswith(("_", ".")))
+            if skipped and not any(fnmatchcase(name, pattern) for pattern in _BOOKKEEPING):
+                own = uri if target.is_file else f"{uri}/{name}"
+                yield pa.record_batch({"uri": [own], "name": [name], "ms": [item.mtime_ns // 10**6]})
+
+    found = spark.range(1, numPartitions=1).mapInArrow(listing, "uri string, name string, ms bigint")
+    received = F.timestamp_millis("ms").cast("timestamp_ntz").alias("received_at")
+    return found.select("uri", F.col("name").alias("file_name"), received)
+
+
+def with_content(listed: DataFrame) -> DataFrame:
+    """Add the `content` of the file at each `uri`. The files are dealt out over all cores."""
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, uri in enumerate(batch["uri"].to_pylist()):
+                yield batch.slice(row, 1).append_column("content", pa.array([get_file(uri)]))
+
+    schema = listed.withColumn("content", F.lit(None).cast("binary")).schema
+    cores = listed.sparkSession.sparkContext.defaultParallelism
+    return listed.repartition(cores).mapInArrow(fetch, schema)
+
+
+def dataset_signature(spark: SparkSession, path: str) -> str:
+    """A digest of the path, length and time of every data file. No content is read."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return "{}:{}".format(*files.agg(F.count("*"), digest).first())
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """`file_name` and `csv_text` of every UTF-8 file in `folder`."""
-    return read_binary_files(spark, folder).select("file_name", _as_text("content"))
+    return read_binary_files(spark, folder).select("file_name", as_csv_text("content"))
 
 
 def stream_text_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -35,7 +77,7 @@ def stream_text_files(spark: SparkSession, folder: str, files_per_batch: int) ->
     return reader.load(folder, maxFilesPerTrigger=files_per_batch).select(
         _base_name("path").alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        _as_text("content"),
+        as_csv_text("content"),
     )
 
 
@@ -72,5 +114,6 @@ def _base_name(path: str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def _as_text(content: str) -> Column:
+def as_csv_text(content: str) -> Column:
+    """A file's bytes as the column `csv_text`; invalid UTF-8 is replaced."""
     return F.make_valid_utf8(F.col(content).cast("string")).alias("csv_text")

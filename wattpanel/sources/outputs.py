@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Sequence
+import time
+from collections.abc import Iterable, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,22 +14,27 @@ from pyspark.sql import functions as F
 from wattpanel.filesystem import SharedPath
 from wattpanel.operators.columns import blank_null_strings
 from wattpanel.scratch import fresh_folder, write_and_measure
+from wattpanel.session import run_together
 from wattpanel.sources.csv import write_csv
+from wattpanel.sources.dta import write_dta
 
 log = logging.getLogger(__name__)
 
-BLANKED = ".blanked"
+_BLANKED = ".blanked.parquet"
+_SUFFIXES = (".parquet", _BLANKED, ".csv", ".dta", ".txt", ".report.json")
 
 
 class Outputs:
     """A folder of named outputs. Writing a name again replaces it.
 
-    Without a `folder`, the outputs go to a new one under the shared checkpoint folder.
+    Without a `folder`, the outputs go to a new one under the shared checkpoint folder. With `dta`,
+    every table is also exported as the folder `NAME.dta`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, dta: bool = False):
         self.spark = spark
         self.folder = str(folder) if folder else fresh_folder(spark, "outputs")
+        self.dta = dta
         self._reports: dict[str, dict] = {}
         self._sizes: dict[str, int] = {}
 
@@ -42,7 +49,14 @@ class Outputs:
         `figures` are computed on the way and reported. They may use the columns in `without`,
         which are not stored.
         """
-        return self._store(name, name, df, without, figures)
+        path, metrics = self.path(f"{name}.parquet"), {"_size": F.count("*"), **figures}
+        stored, values = write_and_measure(df, path, "overwrite", metrics, without)
+        self._sizes[name] = values.pop("_size")
+        if values:
+            self.report(name, **values)
+        if self.dta:
+            write_dta(stored, self.path(f"{name}.dta"))
+        return stored
 
     def has_stored(self, name: str) -> bool:
         """Whether `NAME.parquet` was written through this object."""
@@ -70,13 +84,14 @@ class Outputs:
     def publish_blanked(
         self, name: str, df: DataFrame, without: Sequence[str] = (), **figures: Column
     ) -> DataFrame:
-        """Like `publish`, but the typed copy, `NAME.blanked.parquet`, has no null text.
-
-        That copy cannot tell null from empty, so the rows returned are those of `df`.
-        """
-        blanked = blank_null_strings(df)
-        self.csv(name, self._store(name, name + BLANKED, blanked, without, figures))
-        return df.drop(*without)
+        """Like `publish`, with one more copy, `NAME.blanked.parquet`, that has no null text."""
+        stored, path = self.table(name, df, without, **figures), self.path(name + _BLANKED)
+        run_together(
+            self.spark,
+            lambda: self.csv(name, stored),
+            lambda: blank_null_strings(stored).write.parquet(path, "overwrite"),
+        )
+        return stored
 
     def text(self, file_name: str, text: str) -> None:
         SharedPath(self.spark, self.path(file_name)).write_text(text)
@@ -88,12 +103,18 @@ class Outputs:
         report.update(figures)
         self.text(f"{name}.report.json", json.dumps(report, indent=2) + "\n")
 
-    def _store(
-        self, name: str, table: str, df: DataFrame, without: Sequence[str], figures: dict
-    ) -> DataFrame:
-        path, metrics = self.path(f"{table}.parquet"), {"_size": F.count("*"), **figures}
-        stored, values = write_and_measure(df, path, "overwrite", metrics, without)
-        self._sizes[table] = values.pop("_size")
-        if values:
-            self.report(name, **values)
-        return stored
+    def figures(self, name: str) -> dict:
+        """All that this object has reported under `name`."""
+        return dict(self._reports.get(name, {}))
+
+    def withdraw(self, names: Iterable[str]) -> None:
+        """Take every form of these outputs out of use, so that nobody reads a stale one.
+
+        An earlier run made them, so they are not deleted but kept in a folder under `_withdrawn`.
+        """
+        folder = SharedPath(self.spark, self.folder)
+        archive = folder / f"_withdrawn/{time.time_ns()}"
+        for name, suffix in product(names, _SUFFIXES):
+            if (output := folder / (name + suffix)).exists():
+                output.move_into(archive)
+                log.warning("%s%s: withdrawn to %s", name, suffix, archive)

@@ -21,6 +21,12 @@ def sheet_rows(files: DataFrame) -> DataFrame:
 
 
 def sheet_grid(rows: DataFrame, width: int) -> DataFrame:
-    """Spread the first `width` of the `cells` over the columns `cell_a`, `cell_b` and so on."""
-    letters = enumerate(ascii_lowercase[:width])
-    return rows.withColumns({f"cell_{c}": F.get("cells", i) for i, c in letters}).drop("cells")
+    """Spread the first `width` of the `cells` over `cell_a` to `cell_z`, `cell_aa` and so on."""
+    columns = {f"cell_{column_letters(i)}": F.get("cells", i) for i in range(width)}
+    return rows.withColumns(columns).drop("cells")
+
+
+def column_letters(position: int) -> str:
+    """The name that a spreadsheet gives the column at `position` from 0."""
+    leading, last = divmod(position, len(ascii_lowercase))
+    return (column_letters(leading - 1) if leading else "") + ascii_lowercase[last]
