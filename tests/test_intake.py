@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.helpers import assert_same_rows, capacity_filing, rows, table, write_tables
+from tests.helpers import assert_same_rows, capacity_filing, read_report, rows, table, write_tables
 from wattpanel.functions.text import MISSING_TOKENS
 from wattpanel.plans import intake
 from wattpanel.plans.panels import county_year_panel
@@ -178,7 +178,8 @@ def test_raw_files_become_tables_that_the_study_can_use(spark, tmp_path):
     titles = "A,B,C,D\n" + ",title,title\n" * 4
     texts = {
         "plant_capacity": f'{HEADER},Extra\n012,7,2010,"1,500",0,NA,2,3\n',
-        "plant_generation": "facilid,utilid\n12,7\n",
+        "plant_generation": 'facilid,utilid,year,month,net_mwh\n12,7,2010.0,May,"1,234.5"\n'
+        "12,7,2010,5,1,500\n",
         "plant_locations": "Plant_Code,Utility_ID,Plant_Name,Utility_Name,County,State,Longitude,"
         "Latitude\n12.0,7,A,B,Ash,North,-90.5,40\n",
         "state_sheet": titles + ",01,North,01\n",
@@ -186,9 +187,35 @@ def test_raw_files_become_tables_that_the_study_can_use(spark, tmp_path):
     }
     for name, text in texts.items():
         (tmp_path / f"{name}.csv").write_text(text)
-    scores = pd.DataFrame({"fips": [1001.0], "valScoreW": 3.0, "valScoreM": 4.0})
+    scores = pd.DataFrame({"fips": [1001.0], "play": "Deep", "valScoreW": 3.0, "valScoreM": 4.0})
     scores.to_stata(tmp_path / "shale_scores.dta")
+    borders = pd.DataFrame({"county_fips": [1001], "neighbor_fips": 1003})
+    borders.to_stata(tmp_path / "county_adjacency.dta")
     data = str(tmp_path / "tables")
     imported = rows(import_raw_files(spark, str(tmp_path), data))
-    assert [n for _, n, _ in imported] == [5, 1, 1, 1, 1, 5] and "extra bigint" in imported[1][2]
+    assert [line[1] for line in imported] == [1, 5, 1, 1, 1, 1, 5]
+    assert "extra bigint" in imported[2][4] and imported[3][2:4] == (1, 1)
+    assert read_report(data, "plant_generation") == {"lost_year": 0, "lost_month": 1, "lost_net_mwh": 0}
+    stored = {name: pd.read_parquet(f"{data}/{name}.parquet").iloc[0] for name, *_ in imported}
+    assert (stored["plant_generation"].year, stored["plant_generation"].net_mwh) == (2010, 1234.5)
+    assert (stored["shale_scores"].play, stored["county_adjacency"].neighbor_fips) == ("Deep", 1003)
     assert county_year_panel(spark, data).first()[:8] == ("01001", 2010, 1500, 0, 0, 2, 3, 4)
+
+
+def test_sheets_of_any_name_are_read_but_bookkeeping_files_are_not(spark, tmp_path):
+    for name in ("a.csv", "_b.csv", ".c.csv", "_SUCCESS"):
+        (tmp_path / name).write_text("heading\n007,x\n")
+    found = rows(intake.read_sheet_exports(spark, str(tmp_path)))
+    assert found == [(name, 1, ["007", "x"]) for name in (".c.csv", "_b.csv", "a.csv")]
+
+
+def test_a_later_upsert_parses_and_stores_only_the_new_file(spark, tmp_path):
+    filings = [capacity_filing(str(plant), 2020) for plant in range(1, 20)]
+    files, out = [], tmp_path / "out"
+    for plant in (1, 2):
+        text = f"{HEADER}\n{plant},1,2020,5,0,0,0\n"
+        files.append({"file_name": f"{plant}", "received_at": datetime(2022, 1, 1), "csv_text": text})
+        data = write_tables(tmp_path / "data", plant_capacity=filings, capacity_files=files)
+        current = intake.upsert_capacity_files(spark, data, str(out))
+    assert rows(current.groupBy("action").count()) == [("kept", 17), ("updated", 2)]
+    assert list(pd.read_parquet(out / "current_capacity" / "delta-2-2").file_name) == ["2"]

@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+import random
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 from tests.helpers import FEW, assert_same_rows, rows, table
 from wattpanel.filesystem import COMPLETE
 from wattpanel.functions.text import MISSING_TOKENS
+from wattpanel.operators.rows import greatest_per_key
 from wattpanel.scratch import ScratchTable, shared_root
 from wattpanel.sources import dta
-from wattpanel.sources.csv import read_csv, read_csv_as_text, write_csv
+from wattpanel.sources.csv import read_csv, read_csv_as_text, scan_csv, write_csv
 from wattpanel.sources.sheets import sheet_grid, sheet_rows
 from wattpanel.sources.versioned import VersionedTable
 
@@ -33,7 +35,7 @@ def test_csv_keeps_text_character_for_character(spark, tmp_path_factory, values)
     path = str(tmp_path_factory.mktemp("csv"))
     write_csv(table(spark, "a string, b string", *values), path, quote_all=True)
     wanted = [tuple(None if v in MISSING_TOKENS else v for v in pair) for pair in values]
-    assert_same_rows(read_csv_as_text(spark, path, line_end="\n"), wanted)
+    assert_same_rows(read_csv_as_text(spark, path), wanted)
 
 
 def test_csv_types_are_pinned_or_inferred_from_every_value(spark, tmp_path):
@@ -50,6 +52,34 @@ def test_csv_types_are_pinned_or_inferred_from_every_value(spark, tmp_path):
     ]
 
 
+def test_pinned_numbers_may_be_written_as_data_frames_write_them(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('year,mwh\n2010.0,"1,234.5"\n,7\n2010.5,x\n')
+    df = read_csv(spark, str(tmp_path), types={"year": "int", "mwh": "double"})
+    assert rows(df) == [(None, None), (None, 7.0), (2010, 1234.5)]
+
+
+def test_one_file_is_read_by_many_tasks_although_fields_span_lines(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "2000")
+    draw = random.Random(1)
+    records = [(str(i), "x" + "".join(draw.choices('ab",\n\r', k=draw.randrange(30)))) for i in range(900)]
+    records.append(("900", "long\n" * 2000))
+    with open(tmp_path / "a.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("n", "note"), *records])
+        file.write('901,a 5" pipe\n902,after\n')
+    found = read_csv_as_text(spark, str(tmp_path))
+    assert rows(found) == sorted([*records, ("901", 'a 5" pipe'), ("902", "after")])
+    assert len(found.inputFiles()) > 10
+
+
+def test_ragged_records_are_set_aside_or_refused_but_never_cut(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("coal,gas\n1,500,2\n\n3,4\nend\n")
+    scan = scan_csv(spark, str(tmp_path))
+    assert rows(scan.rows) == [("3", "4")]
+    assert rows(scan.ragged.drop("file")) == [(2, ["1", "500", "2"]), (5, ["end"])]
+    with pytest.raises(PySparkException, match="Line 2 "):
+        read_csv_as_text(spark, str(tmp_path)).collect()
+
+
 def test_headings_that_fold_together_are_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("plant name,PlantName\n1,2\n")
     with pytest.raises(ValueError, match="plantname"):
@@ -74,6 +104,12 @@ def test_a_sheet_grid_pads_short_rows(spark):
     assert rows(sheet_grid(sheet_rows(files), 2)) == [("f", 1, "01", None), ("f", 2, "", "b")]
 
 
+def test_a_sheet_grid_goes_on_after_z(spark):
+    files = table(spark, "file_name string, csv_text string", ("f", "h\n" + "x," * 29 + "last"))
+    grid = sheet_grid(sheet_rows(files), 30).first()
+    assert (len(grid), grid.cell_z, grid.cell_ad) == (32, "x", "last")
+
+
 def test_dta_files_keep_values_and_replace_earlier_ones(spark, tmp_path, setting):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
     folder = tmp_path / "an export"
@@ -95,24 +131,50 @@ def test_dta_files_keep_values_and_replace_earlier_ones(spark, tmp_path, setting
         dta.read_dta_export(spark, str(folder), dict(df.dtypes)).collect()
 
 
-def test_dta_files_take_the_nearest_type(spark, tmp_path):
-    row = (True, 2**40, datetime(2020, 1, 2, 3, 4))
-    dta.write_dta(table(spark, "flag boolean, n bigint, at timestamp_ntz", row), str(tmp_path))
+def test_dta_files_take_the_nearest_type_that_loses_no_digit(spark, tmp_path):
+    row = (True, 2**40, 2**53 + 1, datetime(2020, 1, 2, 3, 4, 5, 678_999))
+    df = table(spark, "flag boolean, n bigint, id bigint, at timestamp_ntz", row)
+    dta.write_dta(df, str(tmp_path))
+    (path,) = tmp_path.glob("*.dta")
+    wanted = (1, 2.0**40, "9007199254740993", datetime(2020, 1, 2, 3, 4, 5, 678_000))
+    assert tuple(pd.read_stata(path).iloc[0]) == wanted
+
+
+def test_an_empty_table_gives_one_empty_dta_file(spark, tmp_path):
+    types = dta.write_dta(table(spark, "name string, year int, at timestamp_ntz"), str(tmp_path))
     (path,) = tmp_path.glob("*.dta")
-    assert tuple(pd.read_stata(path).iloc[0]) == (1, 2.0**40, "2020-01-02 03:04:00")
+    assert list(pd.read_stata(path).columns) == ["name", "year", "at"]
+    assert rows(dta.read_manifest(spark, str(tmp_path))) == [(path.name, 0)]
+    assert rows(dta.read_dta_export(spark, str(tmp_path), types)) == []
+
+
+def open_versioned(spark, folder):
+    return VersionedTable(
+        spark, str(folder), "id int, mw int", lambda df: greatest_per_key(df, ["id"], ["mw"])
+    )
 
 
-def test_a_versioned_table_reads_each_partition_from_its_last_complete_version(spark, tmp_path):
-    schema = "year int, mw int"
-    stored = VersionedTable(spark, str(tmp_path), schema, partition_by="year")
+def test_an_upsert_stores_only_its_changes_and_counts_only_when_complete(spark, tmp_path):
+    stored = open_versioned(spark, tmp_path)
     assert rows(stored.read()) == []
-    stored.write(table(spark, schema, (2001, 1), (2002, 2)))
-    stored.write(table(spark, schema, (2002, 3)))
-    stored.write(table(spark, schema, (2001, 99), (2003, 99)))
-    (tmp_path / "version=2" / COMPLETE).unlink()
-    assert (rows(stored.read()), stored.superseded()) == ([(2001, 1), (2002, 3)], [])
-    stored.write(table(spark, schema, (2001, 4)))
-    assert (rows(stored.read()), stored.superseded()) == ([(2001, 4), (2002, 3)], [0])
+    stored.write(table(spark, "id int, mw int", *[(i, 1) for i in range(5)]))
+    stored.upsert(table(spark, "id int, mw int", (0, 2), (0, 3)))
+    stored.upsert(table(spark, "id int, mw int", (1, 99)))
+    (tmp_path / "delta-2-2" / COMPLETE).unlink()
+    assert len(pd.read_parquet(tmp_path / "delta-1-1")) == 1
+    assert [mw for _, mw in rows(open_versioned(spark, tmp_path).read())] == [3, 1, 1, 1, 1]
+
+
+def test_changes_are_compacted_and_only_this_run_s_versions_expire(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wattpanel.sources.versioned.MAX_DELTAS", 2)
+    open_versioned(spark, tmp_path).write(table(spark, "id int, mw int", (0, 0), (9, 9)))
+    stored = open_versioned(spark, tmp_path)
+    for change in range(3):
+        stored.upsert(table(spark, "id int, mw int", (change, 5)))
+        assert rows(stored.read()) == [(i, 5) for i in range(change + 1)] + [(9, 9)]
+    stored.expire(keep=0)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["base-0-0", "base-0-5"]
+    assert [Path(path).name for path in stored.superseded()] == ["base-0-0"]
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):

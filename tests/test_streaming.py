@@ -55,7 +55,7 @@ def test_current_generation(replay, data_dir, expected, tmp_path):
 
 
 def test_the_monitor_counts_each_filing_once(replay, spark, setting, tmp_path):
-    setting("spark.sql.shuffle.partitions", "2000")
+    setting("spark.sql.shuffle.partitions", "11")
     march, place = datetime(2020, 3, 31, 23, 59), {"state": "North", "county": "Ash"}
     arrivals = [("1", march), ("2", march), ("x", None), ("1", march), ("3", march)]
     data = write_tables(
@@ -67,8 +67,10 @@ def test_the_monitor_counts_each_filing_once(replay, spark, setting, tmp_path):
     )
     counts = replay(filings.stream_match_monitor, f"{data}/plant_generation.parquet", data)
     assert rows(counts) == [(None, 1, 1, 0, 0, 0.0), (date(2020, 3, 1), 4, 0, 3, 2, 0.5)]
-    assert len(list(tmp_path.glob("out/*.progress/state/0/[0-9]*"))) < 2000
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    assert len(list(tmp_path.glob("out/*.progress/state/0/[0-9]*"))) == 11
+    filings.stream_match_monitor(spark, data, f"{tmp_path}/landing", f"{tmp_path}/two", state_partitions=2)
+    assert len(list(tmp_path.glob("two/*.progress/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "11"
 
 
 def test_a_repeated_state_stops_the_stream_before_it_starts(spark, tmp_path):
@@ -96,7 +98,10 @@ def test_file_intake(replay, spark, data_dir, tmp_path):
 def test_plain_files_are_loaded_once_as_they_land(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
-    for name in ("a.csv", "b.csv"):
+    (landing / "none.csv").touch()
+    for name in ("_a.csv", "b.csv", "c.csv"):
         (landing / name).write_text(",".join(intake.REQUIRED_FIELDS) + "\n1,1,2021,1,2,3,4\nend\n")
         log = deliveries.stream_capacity_folder_intake(spark, str(landing), f"{tmp_path}/out")
-    assert rows(log.drop("received_at")) == [("a.csv", "ok", 1, 1), ("b.csv", "ok", 1, 1)]
+    loaded = [(name, "ok", 1, 1) for name in ("_a.csv", "b.csv", "c.csv")]
+    assert rows(log.drop("received_at")) == [*loaded, ("none.csv", "empty", 0, 0)]
+    assert spark.read.parquet(f"{tmp_path}/out/capacity_records").count() == 3

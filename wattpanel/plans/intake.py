@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wattpanel.functions.codes import format_code, zero_pad
 from wattpanel.functions.numbers import normalize_id, parse_number
 from wattpanel.functions.text import clean_text
-from wattpanel.operators.rows import greatest_per_key
+from wattpanel.operators.joins import unmatched
+from wattpanel.operators.rows import drop_missing, greatest_per_key
 from wattpanel.plans.design import CAPACITY_SOURCES
 from wattpanel.plans.filings import current_capacity
 from wattpanel.registry import job
@@ -73,18 +74,15 @@ def decoded_county_code() -> Column:
     return F.coalesce(from_text, format_code("fips_number"))
 
 
-def merge_capacity_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The table of current capacities after `changes`, which carry their file's `received_at`.
+def latest_capacities(rows: DataFrame) -> DataFrame:
+    """One row per plant and year from stored rows and offered ones, whose action is `inserted`.
 
-    Stored rows and changes compete in one ordering: by time, then by file name, so that a
-    delivery beats a filing of the same moment. The outcome is therefore the same in whatever
-    order, and however often, files are applied.
+    They compete in one ordering: by time, then by file name, so that a delivery beats a filing of
+    the same moment. The outcome is therefore the same in whatever order, and however often, files
+    are applied.
     """
-    offered = changes.dropna(subset=["facilid", "year"]).withColumns(
-        {"valid_from": F.col("received_at"), "action": F.lit("inserted")}
-    )
     winners = greatest_per_key(
-        stored.union(offered.select(*stored.columns)),
+        rows,
         ["facilid", "year"],
         ["valid_from", "file_name", *CAPACITY_SOURCES],
         F.bool_or(F.col("action") != "inserted").alias("was_filed"),
@@ -94,7 +92,7 @@ def merge_capacity_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
         .when(F.col("was_filed"), "updated")
         .otherwise("inserted")
     )
-    return winners.withColumn("action", action).select(*stored.columns)
+    return winners.withColumn("action", action).select(*rows.columns)
 
 
 @job
@@ -153,11 +151,13 @@ def upsert_capacity_files(
     """Merge delivered corrections and new years into the stored table of current capacities.
 
     The first run starts the table from the latest filings. `action` tells whether a row of that
-    starting table was `kept` or `updated`, or whether a delivery `inserted` it.
+    starting table was `kept` or `updated`, or whether a delivery `inserted` it. A log keeps the
+    name and time of receipt of each applied file, so a later run parses and stores only new ones.
     """
     tables, out = Tables(spark, data_dir), Outputs(spark, out_dir)
-    table = VersionedTable(spark, out.path("current_capacity"), CURRENT_CAPACITY_SCHEMA)
-    if not table.versions():
+    path, identity = out.path("current_capacity"), ["file_name", "received_at"]
+    table = VersionedTable(spark, path, CURRENT_CAPACITY_SCHEMA, latest_capacities)
+    if not table.exists():
         start = {
             **{name: F.col(f"mw_{source}") for name, source in CAPACITY_SOURCES.items()},
             "valid_from": F.col("filed_at"),
@@ -165,6 +165,15 @@ def upsert_capacity_files(
             "action": F.lit("kept"),
         }
         table.write(current_capacity(tables.capacity).withColumns(start))
-    changes = accepted_records(parse_deliveries(tables.capacity_files), "received_at")
-    table.write(merge_capacity_changes(table.read(), changes))
+
+    files = tables.capacity_files
+    applied = VersionedTable(spark, f"{path}/_applied", files.select(*identity).schema)
+    new = ScratchTable(unmatched(files, applied.read(), identity), size=F.count("*"))
+    if new.metrics["size"]:
+        changes = accepted_records(parse_deliveries(new.frame), "received_at")
+        offer = {"valid_from": F.col("received_at"), "action": F.lit("inserted")}
+        table.upsert(drop_missing(changes, ["facilid", "year"]).withColumns(offer))
+        # The log comes last: after a stop in between, the files are harmlessly applied again.
+        applied.upsert(new.frame)
+    new.discard()
     return table.read()

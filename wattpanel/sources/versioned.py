@@ -1,20 +1,46 @@
-"""A Parquet table that is updated by writing a new version beside the old one."""
+"""Parquet tables that are updated by writing a new version beside the old ones."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattpanel.filesystem import SharedPath
+from wattpanel.filesystem import COMPLETE, OwnedPath, SharedPath
 from wattpanel.operators.small import summary_frame
+from wattpanel.scratch import write_and_measure
+
+MAX_DELTAS = 64
+
+
+class _Version(NamedTuple):
+    """A `base` holds the whole table, and a `delta` the changes of the versions from `first` on."""
+
+    number: int
+    kind: str
+    first: int
+
+    @classmethod
+    def parse(cls, folder_name: str) -> _Version:
+        kind, first, number = folder_name.split("-")
+        return cls(int(number), kind, int(first))
+
+    @property
+    def folder_name(self) -> str:
+        return f"{self.kind}-{self.first}-{self.number}"
 
 
 class VersionedTable:
     """Numbered folders, of which only those marked as complete are ever read.
 
-    A stop in mid-write therefore leaves the previous version in force. With `partition_by`, a
-    version need only hold the partitions it changes, and each partition is read from the latest
-    version that has it. Old versions are kept; `superseded` lists those that may be expired.
+    A stop in mid-write therefore leaves the previous state in force. `write` replaces the table.
+    `upsert` stores only its changes, which `resolve` merges with the older rows when the table is
+    read; that function must give one row per key, and the same whichever rows it is given first.
+    Changes are compacted when they outgrow what they apply to, so over time an update costs a
+    small multiple of its own size, and not that of the table. There must be one writer at a time.
     """
 
     def __init__(
@@ -22,49 +48,75 @@ class VersionedTable:
         spark: SparkSession,
         folder: str,
         schema: StructType | str,
-        partition_by: str | None = None,
+        resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self._spark = spark
         self._folder = SharedPath(spark, folder)
         self._empty = summary_frame(spark, [], schema)
-        self._partition_by = partition_by
+        self._resolve = resolve
+        self._stored = sorted(map(_Version.parse, self._folder.complete_folders("*-*-*")))
+        self._written: dict[_Version, OwnedPath] = {}
 
-    def versions(self) -> list[int]:
-        """The complete versions, oldest first."""
-        return sorted(map(_version_of, self._folder.complete_folders("version=*")))
+    def exists(self) -> bool:
+        return bool(self._stored)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        paths = [f"{self._folder}/{part}" for part in self._current_parts()]
-        if not paths:
-            return self._empty
-        reader = self._spark.read.schema(self._empty.schema).option("basePath", str(self._folder))
-        return reader.parquet(*paths).select(*self._empty.columns)
+        return self._merged(self._current())
 
     def write(self, df: DataFrame) -> None:
-        """Commit `df` as the next version. It may be computed from the current one."""
-        target = self._folder / f"version={max(self.versions(), default=-1) + 1}"
-        df = df.select(*self._empty.columns)
-        if self._partition_by:
-            # Otherwise every task writes a file per partition. Large ones are still split.
-            df = df.hint("rebalance", self._partition_by)
-        writer = df.write.option("partitionOverwriteMode", "static")
-        writer.parquet(str(target), "overwrite", self._partition_by)
-        target.mark_complete()
-
-    def superseded(self) -> list[int]:
-        """The versions from which no current row is read."""
-        in_use = set(map(_version_of, self._current_parts()))
-        return [version for version in self.versions()[:-1] if version not in in_use]
-
-    def _current_parts(self) -> list[str]:
-        versions = self.versions()
-        if not self._partition_by:
-            return [f"version={version}" for version in versions[-1:]]
-        parts = sorted(self._folder.glob(f"version=*/{self._partition_by}=*"), key=_version_of)
-        latest = {part.split("/")[1]: part for part in parts if _version_of(part) in versions}
-        return list(latest.values())
-
-
-def _version_of(path: str) -> int:
-    return int(path.split("/")[0].removeprefix("version="))
+        """Commit `df` as the whole table. It may be computed from the current one."""
+        self._commit(df, "base", first=0)
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Commit `changes`. Doing so twice gives the same table as doing it once."""
+        self._commit(self._resolve(changes.select(*self._empty.columns)), "delta")
+        oldest, *newer = current = self._current()
+        if sum(map(self._size, newer)) > self._size(oldest):
+            self.write(self._merged(current))
+        elif len(newer) >= MAX_DELTAS:
+            self._commit(self._merged(newer), "delta", newer[0].first)
+
+    def superseded(self) -> list[str]:
+        """The folders from which no current row is read. They may be deleted at any time."""
+        unused = set(self._stored) - set(self._current())
+        return [str(self._folder / version.folder_name) for version in sorted(unused)]
+
+    def expire(self, keep: int = 1) -> None:
+        """Delete the folders that this object wrote and has since superseded.
+
+        The `keep` states before the current one stay readable, for queries that are under way.
+        Folders of earlier runs are left to whoever owns them; `superseded` lists them.
+        """
+        needed = {version for back in range(keep + 1) for version in self._current(back)}
+        for version in set(self._written) - needed:
+            self._written.pop(version).discard()
+            self._stored.remove(version)
+
+    def _current(self, back: int = 0) -> list[_Version]:
+        """The versions that make up the table, or did so `back` commits ago, oldest first."""
+        chain = []
+        for version in self._stored[::-1][back:]:
+            if not chain or version.number < chain[-1].first:
+                chain.append(version)
+        return chain[::-1]
+
+    def _merged(self, versions: list[_Version]) -> DataFrame:
+        if not versions:
+            return self._empty
+        paths = [str(self._folder / version.folder_name) for version in versions]
+        rows = self._spark.read.schema(self._empty.schema).parquet(*paths)
+        return self._resolve(rows).select(*rows.columns) if len(paths) > 1 else rows
+
+    def _size(self, version: _Version) -> int:
+        return int((self._folder / version.folder_name / COMPLETE).read_text() or 0)
+
+    def _commit(self, df: DataFrame, kind: str, first: int | None = None) -> None:
+        number = self._stored[-1].number + 1 if self._stored else 0
+        version = _Version(number, kind, number if first is None else first)
+        target = OwnedPath(self._spark, self._folder / version.folder_name)
+        rows = df.select(*self._empty.columns)
+        _, measured = write_and_measure(rows, str(target), "overwrite", {"size": F.count("*")})
+        target.mark_complete(str(measured["size"]))
+        self._stored.append(version)
+        self._written[version] = target

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattpanel.operators.joins import lookup, unmatched
+from wattpanel.operators.small import collect_summary
 from wattpanel.plans.intake import (
     accepted_records,
     parse_deliveries,
@@ -12,14 +17,15 @@ from wattpanel.plans.intake import (
     rejected_files,
 )
 from wattpanel.registry import job
-from wattpanel.scratch import ScratchTable
+from wattpanel.scratch import ScratchTable, materialize
 from wattpanel.session import run_together
 from wattpanel.sources.deliveries import fits_header
-from wattpanel.sources.files import stream_text_files
+from wattpanel.sources.files import as_csv_text, overlooked_files, stream_text_files, with_content
 from wattpanel.sources.outputs import Outputs
 from wattpanel.streaming.runner import FILES_PER_BATCH, BatchLog, catch_up, read_landed
 
 DELIVERY_SCHEMA = "file_name string, received_at timestamp_ntz, csv_text string"
+_LOG = "intake_log"
 
 
 def intake_log(parsed: DataFrame) -> DataFrame:
@@ -30,28 +36,44 @@ def intake_log(parsed: DataFrame) -> DataFrame:
     )
 
 
+def load_batch(out: Outputs, files: DataFrame, batch_id: int | str) -> None:
+    """Store the records, rejects and log lines of one batch of `DELIVERY_SCHEMA` rows."""
+    stored = ScratchTable(parse_deliveries(files))
+    parts = {
+        "capacity_records": accepted_records(stored.frame),
+        "quarantined_records": quarantined_records(stored.frame),
+        "rejected_files": rejected_files(stored.frame, "csv_text"),
+    }
+    appends = [partial(BatchLog(out, name).append, rows, batch_id) for name, rows in parts.items()]
+    run_together(out.spark, *appends)
+    # The log comes last, so that it never lists a file whose records are not stored.
+    BatchLog(out, _LOG).append(intake_log(stored.frame), batch_id)
+    stored.discard()
+
+
 def load_deliveries(files: DataFrame, out: Outputs) -> DataFrame:
     """Load a stream of `DELIVERY_SCHEMA` rows until it has caught up, and return the log."""
-    loaded = BatchLog(out, "capacity_records")
-    quarantined = BatchLog(out, "quarantined_records")
-    rejected = BatchLog(out, "rejected_files")
-    log = BatchLog(out, "intake_log")
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        stored = ScratchTable(parse_deliveries(batch))
-        parsed = stored.frame
-        run_together(
-            out.spark,
-            lambda: loaded.append(accepted_records(parsed), batch_id),
-            lambda: quarantined.append(quarantined_records(parsed), batch_id),
-            lambda: rejected.append(rejected_files(parsed, "csv_text"), batch_id),
-        )
-        # The log comes last, so that it never lists a file whose records are not stored.
-        log.append(intake_log(parsed), batch_id)
-        stored.discard()
-
-    catch_up(files.writeStream.foreachBatch(load), out, "intake_log")
-    return log.read(intake_log(parse_deliveries(files)).schema)
+    catch_up(files.writeStream.foreachBatch(partial(load_batch, out)), out, _LOG)
+    return BatchLog(out, _LOG).read(intake_log(parse_deliveries(files)).schema)
+
+
+def load_overlooked(landing_dir: str, out: Outputs, log: DataFrame) -> None:
+    """Load the files that the stream passes over, and that `log` does not list yet.
+
+    Like a stream, it records which batch a file belongs to before loading it, so that a run that
+    stops half-way is taken up again with the same files.
+    """
+    plans, schema = BatchLog(out, "overlooked_files"), "file_name string, sweep string"
+    waiting = materialize(unmatched(overlooked_files(out.spark, landing_dir), log, ["file_name"]))
+    if waiting.isEmpty():
+        return
+    sweep = f"overlooked-{uuid.uuid4().hex}"
+    unplanned = unmatched(waiting, plans.read(schema), ["file_name"])
+    plans.append(unplanned.select("file_name", F.lit(sweep).alias("sweep")), sweep)
+    waiting = lookup(waiting, plans.read(schema), ["file_name"])
+    for (name,) in collect_summary(waiting.select("sweep").distinct()):
+        files = with_content(waiting.where(F.col("sweep") == name))
+        load_batch(out, files.select("file_name", "received_at", as_csv_text("content")), name)
 
 
 @job
@@ -67,6 +89,8 @@ def stream_capacity_file_intake(
 def stream_capacity_folder_intake(
     spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Load capacity files that land as plain CSV. Spark passes over files of no bytes."""
-    files = stream_text_files(spark, landing_dir, files_per_batch)
-    return load_deliveries(files, Outputs(spark, out_dir))
+    """Load capacity files that land as plain CSV, and log every one, even if it is empty."""
+    out = Outputs(spark, out_dir)
+    log = load_deliveries(stream_text_files(spark, landing_dir, files_per_batch), out)
+    load_overlooked(landing_dir, out, log)
+    return BatchLog(out, _LOG).read(log.schema)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattpanel.functions.numbers import normalize_id
 from wattpanel.operators.joins import lookup
 from wattpanel.operators.rows import greatest_per_key
-from wattpanel.operators.small import collect_summary
 from wattpanel.plans.design import SOURCE_NAMES, capacity_column
 from wattpanel.plans.enrichment import (
     COUNTY_CODE,
@@ -31,6 +32,7 @@ from wattpanel.streaming.runner import (
     FILES_PER_BATCH,
     BatchLog,
     catch_up,
+    landed_so_far,
     publish_totals,
     read_landed,
 )
@@ -61,7 +63,8 @@ def stream_enrich_generation(
     """Append arriving generation filings, with location and county codes, to a stored table."""
     tables, out, name = Tables(spark, data_dir), Outputs(spark, out_dir), "coded_generation"
     filings = read_landed(spark, landing_dir, GENERATION_SCHEMA, files_per_batch)
-    coded = coded_filings(filings, materialize(coded_register(tables))).drop(*FLAGS)
+    profile = clean_filings(landed_so_far(spark, landing_dir, GENERATION_SCHEMA))
+    coded = coded_filings(filings, materialize(coded_register(tables)), profile=profile).drop(*FLAGS)
     catch_up(coded.writeStream.format("parquet").option("path", out.path(name)), out, name)
     return spark.read.schema(coded.schema).parquet(out.path(name))
 
@@ -73,12 +76,14 @@ def stream_county_year_panel(
     landing_dir: str,
     out_dir: str,
     files_per_batch: int = FILES_PER_BATCH,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep the county panel current as capacity filings arrive; the state is the panel itself."""
     filings = read_landed(spark, landing_dir, CAPACITY_SCHEMA, files_per_batch)
     register = materialize(exposure_register(Tables(spark, data_dir)))
-    scored = attach_exposure(clean_filings(filings), register)
-    return publish_totals(build_panel(scored), Outputs(spark, out_dir), "county_year_panel")
+    profile = clean_filings(landed_so_far(spark, landing_dir, CAPACITY_SCHEMA))
+    panel = build_panel(attach_exposure(clean_filings(filings), register, profile=profile))
+    return publish_totals(panel, Outputs(spark, out_dir), "county_year_panel", state_partitions)
 
 
 @job
@@ -88,13 +93,15 @@ def stream_match_monitor(
     landing_dir: str,
     out_dir: str,
     files_per_batch: int = FILES_PER_BATCH,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Publish, by filing month, how many arriving generation filings can be placed in a county."""
     register = coded_register(Tables(spark, data_dir))
     plants = register.groupBy("plant_code").agg((F.count(COUNTY_CODE) > 0).alias("coded"))
     filings = clean_generation(read_landed(spark, landing_dir, GENERATION_SCHEMA, files_per_batch))
+    profile = clean_generation(landed_so_far(spark, landing_dir, GENERATION_SCHEMA))
     counts = (
-        lookup(filings, materialize(plants), {"facilid": "plant_code"})
+        lookup(filings, materialize(plants), {"facilid": "plant_code"}, profile=profile)
         .groupBy(F.trunc("filed_at", "month").alias("filing_month"))
         .agg(
             F.count("*").alias("n_rows"),
@@ -104,7 +111,7 @@ def stream_match_monitor(
         )
         .withColumn("coded_share", F.col("n_coded") / F.col("n_rows"))
     )
-    return publish_totals(counts, Outputs(spark, out_dir), "match_monitor")
+    return publish_totals(counts, Outputs(spark, out_dir), "match_monitor", state_partitions)
 
 
 @job
@@ -113,21 +120,20 @@ def stream_upsert_generation(
 ) -> DataFrame:
     """Keep a table of current generation figures up to date as amendments and late filings arrive.
 
-    The table is its own state, and a batch rewrites only the years it touches. Keeping the latest
-    of old and new rows is harmless to repeat, so a replayed batch changes nothing. Filings with
-    an incomplete key are set aside as they came.
+    The table is its own state, and a batch stores only its own latest rows, which are merged with
+    the others on reading. Keeping the latest is harmless to repeat, so a replayed batch changes
+    nothing. Filings with an incomplete key are set aside as they came.
     """
     out, name = Outputs(spark, out_dir), "current_generation"
-    table = VersionedTable(spark, out.path(name), CURRENT_GENERATION_SCHEMA, partition_by="year")
+    latest = partial(greatest_per_key, keys=GENERATION_KEY, order=GENERATION_PRECEDENCE)
+    table = VersionedTable(spark, out.path(name), CURRENT_GENERATION_SCHEMA, latest)
     quarantine = BatchLog(out, "quarantined_generation")
     any_null = F.expr(" OR ".join(f"{part} IS NULL" for part in GENERATION_KEY))
     incomplete = any_null | normalize_id("facilid").isNull()
 
     def upsert(batch: DataFrame) -> None:
-        years = [row.year for row in collect_summary(batch.select("year").dropna().distinct())]
-        stored = table.read().where(F.col("year").isin(years))
-        changes = clean_generation(batch.where(~incomplete)).select(*stored.columns)
-        table.write(greatest_per_key(stored.union(changes), GENERATION_KEY, GENERATION_PRECEDENCE))
+        table.upsert(clean_generation(batch.where(~incomplete)))
+        table.expire()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         set_aside = batch.where(incomplete)

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from wattpanel.filesystem import SharedPath
 from wattpanel.operators.small import summary_frame
+from wattpanel.session import setting
 from wattpanel.sources.outputs import Outputs
 from wattpanel.sources.versioned import VersionedTable
 
 FILES_PER_BATCH = 1000
-_MIN_PARTITIONS = 8
 
 
 def read_landed(
@@ -26,54 +23,52 @@ def read_landed(
     return reader.parquet(str(folder))
 
 
-def catch_up(writer: DataStreamWriter, out: Outputs, name: str, stateful: bool = False) -> None:
-    """Process all that has landed, resuming from the progress kept in `NAME.progress`."""
+def landed_so_far(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The same files as a static table, in which a join can look for hot keys."""
+    return spark.read.schema(schema).parquet(str(folder))
+
+
+def catch_up(writer: DataStreamWriter, out: Outputs, name: str, partitions: int | None = None) -> None:
+    """Process all that has landed, resuming from the progress kept in `NAME.progress`.
+
+    A stream keeps the number of shuffle partitions that it first starts with: `partitions` if
+    given, else the session's. With state, every batch commits one store per partition.
+    """
     writer = writer.option("checkpointLocation", out.path(f"{name}.progress"))
-    with _one_partition_per_core(out.spark) if stateful else nullcontext():
+    key = "spark.sql.shuffle.partitions"
+    with setting(out.spark, key, partitions or out.spark.conf.get(key)):
         query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
 
 
-def publish_totals(totals: DataFrame, out: Outputs, name: str) -> DataFrame:
+def publish_totals(totals: DataFrame, out: Outputs, name: str, partitions: int | None) -> DataFrame:
     """Store a streaming aggregate whole after every batch, and return its last version."""
     table = VersionedTable(out.spark, out.path(name), totals.schema)
-    writer = totals.writeStream.outputMode("complete")
-    catch_up(writer.foreachBatch(lambda current, _: table.write(current)), out, name, stateful=True)
+
+    def publish(current: DataFrame, _: int) -> None:
+        table.write(current)
+        table.expire()
+
+    catch_up(totals.writeStream.outputMode("complete").foreachBatch(publish), out, name, partitions)
     return table.read()
 
 
 class BatchLog:
-    """An append-only table with a folder per batch, so that a replayed batch replaces itself."""
+    """An append-only table with a folder per batch, so that a replayed batch is stored once."""
 
     def __init__(self, out: Outputs, name: str):
         self._spark = out.spark
         self._folder = SharedPath(out.spark, out.path(name))
 
-    def append(self, df: DataFrame, batch_id: int) -> None:
-        target = self._folder / f"batch={batch_id}"
-        df.write.mode("overwrite").parquet(str(target))
-        target.mark_complete()
+    def append(self, df: DataFrame, batch_id: int | str) -> None:
+        """A batch is written out of sight and then moved in, so it is there whole or not at all."""
+        if not (self._folder / f"batch={batch_id}").exists():
+            staged = self._folder / f"_staging/batch={batch_id}"
+            df.write.mode("overwrite").parquet(str(staged))
+            staged.move_into(self._folder)
 
     def read(self, schema: StructType | str) -> DataFrame:
-        """The rows of all complete batches."""
-        batches = self._folder.complete_folders("batch=*")
-        if not batches:
+        """The rows of all batches."""
+        if not self._folder.exists():
             return summary_frame(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(*[f"{self._folder}/{b}" for b in batches])
-
-
-@contextmanager
-def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """Hold the shuffle partitions down to the number of cores for a stream that starts now.
-
-    A stateful stream keeps its first setting for good, and commits a state store per partition in
-    every batch. With a setting meant for large batch jobs, it would do little else.
-    """
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    cores = max(spark.sparkContext.defaultParallelism, _MIN_PARTITIONS)
-    spark.conf.set(key, min(int(before), cores))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+        return self._spark.read.schema(schema).parquet(str(self._folder), recursiveFileLookup=True)
