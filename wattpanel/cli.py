@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from wattpanel.registry import all_jobs
 from wattpanel.session import get_session
 
-_OPTION_TYPES = {"int": int, "float": float}
+_OPTION_TYPES = {"int": int, "int | None": int, "float": float}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -28,9 +28,13 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=text, parents=[common])
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            flag = "--" + parameter.name.replace("_", "-")
+            if parameter.annotation == "bool":
+                command.add_argument(flag, action="store_true")
+                continue
             required = parameter.default is parameter.empty
             command.add_argument(
-                "--" + parameter.name.replace("_", "-"),
+                flag,
                 type=_OPTION_TYPES.get(parameter.annotation, str),
                 required=required,
                 default=None if required else parameter.default,

@@ -5,34 +5,58 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattpanel import __version__
 from wattpanel.filesystem import SharedPath
+from wattpanel.operators.columns import MissingColumnError
+from wattpanel.operators.joins import DuplicateKeyError
 from wattpanel.operators.small import summary_frame
 from wattpanel.plans.crosswalks import CountyDirectory, clean_county_sheet, clean_state_sheet
 from wattpanel.plans.enrichment import (
     attach_county_codes,
     attach_scores,
+    clean_filings,
+    clean_register,
+    roll_up_scores,
     store_coded_capacity,
     store_coded_generation,
     store_located,
     store_scored_capacity,
 )
-from wattpanel.plans.panels import build_analysis_rows, build_panel, store_panel
+from wattpanel.plans.panels import build_analysis_rows, build_panel, require_capacities, store_panel
 from wattpanel.plans.study import estimate_on_counties, estimate_on_plants, store_results_table
 from wattpanel.registry import job
 from wattpanel.session import run_together
-from wattpanel.sources.outputs import BLANKED, Outputs
+from wattpanel.sources.files import dataset_signature
+from wattpanel.sources.outputs import Outputs
 from wattpanel.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
 RECEIPT = "_FINISHED.json"
 
+_CROSSWALKS = ("state_crosswalk", "county_crosswalk")
+# What each stage reads: input tables, and stages listed before it.
+STAGE_INPUTS = {
+    "state_crosswalk": ("state_sheet",),
+    "county_crosswalk": ("county_sheet",),
+    "capacity_add_location": ("plant_capacity", "plant_locations"),
+    "generation_add_location": ("plant_generation", "plant_locations"),
+    "capacity_add_fips": ("capacity_add_location", *_CROSSWALKS),
+    "generation_add_fips": ("generation_add_location", *_CROSSWALKS),
+    "capacity_add_shale": ("capacity_add_fips", "shale_scores"),
+    "county_year_panel": ("capacity_add_shale",),
+    "plant_analysis_rows": ("capacity_add_shale",),
+    "county_did_study": ("county_year_panel",),
+    "plant_did_study": ("plant_analysis_rows",),
+    "published_results_table": ("plant_did_study",),
+}
+_TABLES = sorted(set().union(*STAGE_INPUTS.values()) - set(STAGE_INPUTS))
+
 
 class StudyRun:
     """Stages that read input tables or the stored results of earlier stages.
@@ -42,94 +66,117 @@ class StudyRun:
     """
 
     def __init__(self, tables: Tables, out: Outputs):
-        self.tables = tables
         self.out = out
-        self.receipts: dict[str, dict] = {}
+        self.sizes: dict[str, int] = {}
+        self.frames: dict[str, DataFrame] = {}
+        self._versions: dict[str, str] = {}
 
-    def stage(
-        self, name: str, inputs: Sequence[str], build: Callable[..., DataFrame], copy: str = ""
-    ) -> None:
-        """Store `build(*inputs)` under `name`, unless that was done from the same inputs.
+        def open_table(name: str) -> None:
+            self._versions[name] = dataset_signature(out.spark, tables.path(name))
+            self.frames[name] = tables.read(name)
 
-        A stage that no other reads may name the suffix of a `copy` that `build` stores anyway.
-        """
-        table = name + copy
-        versions = [__version__, name, *map(self._version, inputs)]
+        run_together(out.spark, *[partial(open_table, name) for name in _TABLES])
+
+    def stage(self, name: str, build: Callable[..., DataFrame]) -> None:
+        """Store what `build` makes of the stage's inputs, unless that was done from the same ones."""
+        inputs = STAGE_INPUTS[name]
+        versions = [__version__, name, self.out.dta, *[self._versions[source] for source in inputs]]
         fingerprint = hashlib.sha256(json.dumps(versions).encode()).hexdigest()
-        path = SharedPath(self.out.spark, self.out.path(f"{table}.parquet/{RECEIPT}"))
+        path = SharedPath(self.out.spark, self.out.path(f"{name}.parquet/{RECEIPT}"))
         receipt = _read_receipt(path)
         if receipt.get("fingerprint") == fingerprint:
             log.info("%s: already finished", name)
         else:
             if receipt:
                 path.write_text("{}")
-            result = build(*map(self._read, inputs))
-            if not self.out.has_stored(table):
-                self.out.table(table, result)
-            receipt = {"fingerprint": fingerprint, "n_rows": self.out.size(table)}
+            result = build(*[self.frames[source] for source in inputs])
+            if not self.out.has_stored(name):
+                self.out.table(name, result)
+            receipt = {"fingerprint": fingerprint, "n_rows": self.out.size(name)}
             path.write_text(json.dumps(receipt))
-        self.receipts[name] = receipt
+        self._versions[name], self.sizes[name] = fingerprint, receipt["n_rows"]
+        self.frames[name] = self.out.read(name)
 
-    def _read(self, name: str) -> DataFrame:
-        return self.out.read(name) if name in self.receipts else self.tables.read(name)
+    def validate(self, checks: Mapping[tuple[str, ...], Callable[[], object]]) -> list:
+        """Run every check, and return their results or raise the first failure.
 
-    def _version(self, name: str) -> object:
-        if name in self.receipts:
-            return self.receipts[name]["fingerprint"]
-        return SharedPath(self.out.spark, self.tables.path(name)).signature()
+        A failed check withdraws what earlier runs left of its stages and of all that follow them.
+        """
+        results, failures, stale = [], [], set()
+        for stages, check in checks.items():
+            try:
+                results.append(check())
+            except (MissingColumnError, DuplicateKeyError) as failure:
+                failures.append(failure)
+                stale.update(stages)
+        if not failures:
+            return results
+        for name, inputs in STAGE_INPUTS.items():
+            if stale.intersection(inputs):
+                stale.add(name)
+        self.out.withdraw(sorted(stale))
+        raise failures[0]
 
 
 @job
-def full_study_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def full_study_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, dta: bool = False
+) -> DataFrame:
     """Run and store all twelve stages of the study, and return the size of each.
 
     Run again into the same folder, it skips finished stages and redoes those whose inputs changed.
+    All validation comes before any filings are written. With `dta`, every stage is also exported
+    as `.dta` files.
     """
-    out = Outputs(spark, out_dir)
+    out = Outputs(spark, out_dir, dta)
     run = StudyRun(Tables(spark, data_dir), out)
+    frames = run.frames
 
-    def crosswalk(level: str, clean: Callable[[DataFrame], DataFrame]) -> None:
-        name = f"{level}_crosswalk"
-        run.stage(name, [f"{level}_sheet"], lambda sheet: out.publish(name, clean(sheet)))
-
-    def locate_and_code(kind: str, store: Callable[..., DataFrame], copy: str = "") -> None:
-        def code(located: DataFrame, states: DataFrame, counties: DataFrame) -> DataFrame:
-            return store(out, attach_county_codes(located, CountyDirectory(states, counties)))
+    def crosswalk(name: str, clean: Callable[[DataFrame], DataFrame]) -> None:
+        run.stage(name, lambda sheet: out.publish(name, clean(sheet)))
 
-        name = f"{kind}_add_location"
-        run.stage(name, [f"plant_{kind}", "plant_locations"], partial(store_located, out, name))
-        run.stage(f"{kind}_add_fips", [name, "state_crosswalk", "county_crosswalk"], code, copy)
+    def locate_and_code(kind: str, store: Callable[..., DataFrame]) -> None:
+        run.stage(f"{kind}_add_location", partial(store_located, out, f"{kind}_add_location"))
+        run.stage(f"{kind}_add_fips", lambda rows, *_: store(out, attach_county_codes(rows, directory)))
 
     def county_study() -> None:
-        scored, panel = "capacity_add_shale", "county_year_panel"
-        run.stage(panel, [scored], lambda rows: store_panel(out, build_panel(rows)))
-        run.stage("county_did_study", [panel], partial(estimate_on_counties, out))
+        run.stage("county_year_panel", lambda rows: store_panel(out, build_panel(rows)))
+        run.stage("county_did_study", partial(estimate_on_counties, out))
 
     def plant_study() -> None:
-        run.stage("plant_analysis_rows", ["capacity_add_shale"], build_analysis_rows)
-        run.stage("plant_did_study", ["plant_analysis_rows"], estimate_on_plants)
-        run.stage("published_results_table", ["plant_did_study"], partial(store_results_table, out))
+        run.stage("plant_analysis_rows", build_analysis_rows)
+        run.stage("plant_did_study", estimate_on_plants)
+        run.stage("published_results_table", partial(store_results_table, out))
 
     def capacity_branch() -> None:
         locate_and_code("capacity", store_coded_capacity)
-        run.stage(
-            "capacity_add_shale",
-            ["capacity_add_fips", "shale_scores"],
-            lambda coded, scores: store_scored_capacity(out, attach_scores(coded, scores)),
-        )
+        run.stage("capacity_add_shale", lambda *both: store_scored_capacity(out, attach_scores(*both)))
         run_together(spark, county_study, plant_study)
 
-    def generation_branch() -> None:
-        locate_and_code("generation", store_coded_generation, copy=BLANKED)
-
+    run.validate(_column_checks(frames))
     run_together(
         spark,
-        lambda: crosswalk("state", clean_state_sheet),
-        lambda: crosswalk("county", clean_county_sheet),
+        lambda: crosswalk("state_crosswalk", clean_state_sheet),
+        lambda: crosswalk("county_crosswalk", clean_county_sheet),
     )
-    run_together(spark, capacity_branch, generation_branch)
-    sizes = sorted((name, receipt["n_rows"]) for name, receipt in run.receipts.items())
-    return summary_frame(spark, sizes, "stage string, n_rows bigint")
+    coding = "capacity_add_fips", "generation_add_fips"
+    (directory,) = run.validate({coding: lambda: CountyDirectory(*map(frames.get, _CROSSWALKS))})
+    run_together(spark, capacity_branch, lambda: locate_and_code("generation", store_coded_generation))
+    return summary_frame(spark, sorted(run.sizes.items()), "stage string, n_rows bigint")
+
+
+def _column_checks(tables: Mapping[str, DataFrame]) -> dict[tuple[str, ...], Callable[[], object]]:
+    """The first step of a stage checks its columns while it is planned, and reads no rows."""
+    steps = {
+        ("state_crosswalk",): (clean_state_sheet, "state_sheet"),
+        ("county_crosswalk",): (clean_county_sheet, "county_sheet"),
+        ("capacity_add_location",): (clean_filings, "plant_capacity"),
+        ("generation_add_location",): (clean_filings, "plant_generation"),
+        ("capacity_add_location", "generation_add_location"): (clean_register, "plant_locations"),
+        ("capacity_add_shale",): (roll_up_scores, "shale_scores"),
+        ("county_year_panel", "plant_analysis_rows"): (require_capacities, "plant_capacity"),
+    }
+    return {stages: partial(step, tables[name]) for stages, (step, name) in steps.items()}
 
 
 def _read_receipt(path: SharedPath) -> dict:
