@@ -1,5 +1,8 @@
 """What the study stores and reports, and how it fails and resumes, on a made-up country."""
 
+import os
+import shutil
+
 import pandas as pd
 import pytest
 
@@ -18,8 +21,11 @@ from tests.helpers import (
 from wattpanel import cli
 from wattpanel.operators.columns import MissingColumnError
 from wattpanel.operators.joins import BROADCAST_SETTING, DuplicateKeyError
-from wattpanel.plans import audits, crosswalks, enrichment, exports, panels
+from wattpanel.plans import audits, corrections, crosswalks, enrichment, exports, panels
 from wattpanel.plans.full_run import RECEIPT, full_study_run
+from wattpanel.plans.restart import study_from_stage_csv
+from wattpanel.sources.files import dataset_signature
+from wattpanel.sources.outputs import Outputs
 from wattpanel.sources.tables import Tables
 
 STATE = ("01", "North\t", "01")
@@ -125,24 +131,139 @@ def test_a_missing_source_is_zero_in_the_panel_but_null_in_a_row(out):
 
 def test_a_resumed_run_redoes_only_what_was_not_finished(spark, country, out):
     before = finish_times(out)
-    (out / "generation_add_fips.blanked.parquet" / RECEIPT).unlink()
+    (out / "generation_add_fips.parquet" / RECEIPT).unlink()
     assert dict(full_study_run(spark, country, str(out)).collect()) == STAGE_ROWS
-    assert redone(out, before) == ["generation_add_fips.blanked"]
+    assert redone(out, before) == ["generation_add_fips"]
+
+
+def stages_in(out):
+    return {path.name.split(".")[0] for path in out.glob("[a-z]*")}
 
 
-def test_a_failed_validation_leaves_nothing_and_a_corrected_input_is_noticed(spark, tmp_path):
+def test_validation_comes_first_and_a_failed_rerun_leaves_nothing_stale(spark, tmp_path):
     broken = COUNTRY | {"state_sheet": sheet(STATE, ("09", "Unused", "09"), ("09", "Twice", "09"))}
     data, out = write_tables(tmp_path / "data", **broken), tmp_path / "out"
     with pytest.raises(DuplicateKeyError):
         full_study_run(spark, data, str(out))
     before = finish_times(out)
-    assert {path.name.split(".")[0] for path in out.glob("[a-z]*")} == set(list(STAGE_ROWS)[:4])
+    assert stages_in(out) == {"state_crosswalk", "county_crosswalk"}
 
     sheet_file = tmp_path / "data" / "state_sheet.parquet"
-    pd.read_parquet(sheet_file, dtype_backend="pyarrow")[:-2].to_parquet(sheet_file)
+    states = pd.read_parquet(sheet_file, dtype_backend="pyarrow")
+    states[:-2].to_parquet(sheet_file)
     assert dict(full_study_run(spark, data, str(out)).collect()) == STAGE_ROWS
     assert redone(out, before) == ["state_crosswalk"]
 
+    states.to_parquet(sheet_file)
+    with pytest.raises(DuplicateKeyError):
+        full_study_run(spark, data, str(out))
+    assert stages_in(out) == set(list(STAGE_ROWS)[:4])
+    assert len(list(out.glob("_withdrawn/*/published_results_table.txt"))) == 1
+
+
+def test_a_part_file_rewritten_at_equal_size_changes_the_signature(spark, tmp_path):
+    part = tmp_path / "year=2010" / "part-0.parquet"
+    part.parent.mkdir()
+    part.write_bytes(b"before")
+    os.utime(part, (1e9, 1e9))
+    before = dataset_signature(spark, str(tmp_path))
+    assert dataset_signature(spark, str(tmp_path)) == before
+    part.write_bytes(b"after!")
+    assert dataset_signature(spark, str(tmp_path)) != before
+
+
+def test_the_study_can_start_from_a_hand_edited_export(spark, out, tmp_path):
+    records = read_csv_folder(out / "capacity_add_shale.csv")
+    records = records.assign(
+        year=records.year + ".0",
+        fips_5="99999",
+        fips_state_county_5digit=records.fips_state_county_5digit.str.lstrip("0"),
+    )
+    records = records.iloc[:, ::-1].rename(columns=lambda name: name.replace("_", " ").upper())
+    records.to_csv(path := f"{tmp_path}/edited.csv", index=False)
+    slopes = study_from_stage_csv(spark, "scored", path, f"{tmp_path}/again")
+    wanted = pd.read_parquet(out / "plant_did_study.parquet").query("term == 'shale_post'")
+    columns = slopes.columns[2:]
+    assert_same_rows(slopes.where("study = 'plant_did_study'").select(columns), wanted[columns])
+    name = "county_year_panel.parquet"
+    assert_same_rows(pd.read_parquet(tmp_path / "again" / name), pd.read_parquet(out / name))
+
+    records.drop(columns="CAPACITY SOURCE 3").to_csv(path, index=False)
+    with pytest.raises(MissingColumnError, match="capacity_source_3"):
+        study_from_stage_csv(spark, "scored", path, f"{tmp_path}/never")
+    assert not (tmp_path / "never").exists()
+
+
+def test_a_start_from_located_records_codes_and_scores_them(spark, country, out, tmp_path):
+    paths = [f"{out}/{name}.csv" for name in ("state_crosswalk", "county_crosswalk")]
+    records = f"{out}/capacity_add_location.csv"
+    study_from_stage_csv(spark, "located", records, str(tmp_path), country, *paths)
+    for stage in ("capacity_add_fips", "capacity_add_shale"):
+        assert read_report(tmp_path, stage) == read_report(out, stage)
+    published = "published_results_table.txt"
+    assert (tmp_path / published).read_text() == (out / published).read_text()
+    with pytest.raises(ValueError, match="state_csv"):
+        study_from_stage_csv(spark, "located", records, data_dir=country)
+
+
+def test_proposed_and_reviewed_corrections(spark, country, tmp_path):
+    def repair(**options):
+        repaired = corrections.repair_county_codes(spark, country, **options)
+        return rows(repaired.groupBy("code_source", "fips_5", "shale_valscorew_sum").count())
+
+    kept = [("exact", "01001", 3.0, 3), ("exact", "01003", 0.0, 2), ("exact", "01005", 0.0, 2)]
+    lost = ("none", None, 0.0, 2)
+    assert repair(out_dir=f"{tmp_path}/out") == [*kept, ("name", "01001", 3.0, 1), lost]
+
+    reviewed = tmp_path / "reviewed"
+    shutil.copytree(tmp_path / "out/nearest_corrections.csv", reviewed / "nearest_corrections.csv")
+    names = "state_clean,county_clean,suggested_fips\nnorth,Ash County,1003\n"
+    (reviewed / "name_corrections.csv").write_text(names)
+    (reviewed / "score_corrections.csv").write_text("fips_5,current_fips\n1003.0,1003\n")
+    kept[1] = ("exact", "01003", 9.0, 2)
+    assert repair(reviewed_dir=str(reviewed)) == [*kept, ("name", "01003", 9.0, 1), lost]
+
+    (reviewed / "name_corrections.csv").write_text(names + "NORTH,ASH COUNTY,01005\n")
+    with pytest.raises(DuplicateKeyError):
+        repair(out_dir=f"{tmp_path}/never", reviewed_dir=str(reviewed))
+    assert not (tmp_path / "never").exists()
+
+
+def test_any_table_can_also_be_stored_as_dta(spark, tmp_path):
+    Outputs(spark, str(tmp_path), dta=True).table("codes", table(spark, "code string", ("007",)))
+    (path,) = tmp_path.glob("codes.dta/*.dta")
+    assert list(pd.read_stata(path).code) == ["007"]
+
+
+@pytest.mark.job("export_study_dta_package")
+def test_the_codebook_describes_every_stage(result, expected):
+    wanted = []
+    for stage in result.stage.unique():
+        for name, values in expected(stage).items():
+            line, present = [stage, name], values[values.notna() & (values != "")]
+            counts = [len(values), len(values) - len(present)]
+            if values.dtype == object:
+                size = sum(len(text.encode()) for text in present)
+                wanted.append((*line, "text", *counts, present.nunique(), size, None, None, None))
+                continue
+            kind = "time" if name == "filed_at" else "number"
+            if kind == "time":
+                present = (present - pd.Timestamp("1960-01-01")) // pd.Timedelta(milliseconds=1)
+            spread = present.astype(float).agg(["min", "max", "mean"])
+            wanted.append((*line, kind, *counts, None, None, *spread))
+    assert result.stage.nunique() == 5
+    assert_same_rows(result, wanted)
+
+
+@pytest.mark.job("repair_county_codes")
+def test_repairs_lose_no_row_and_keep_every_code(result, expected):
+    before = expected("capacity_add_shale")[["facilid", "year", "fips_5", "shale_valscorew_sum"]]
+    old = result[["facilid", "year", "old_fips", "old_score"]]
+    assert_same_rows(old, before.set_axis(old.columns, axis=1))
+    assert ((result.fips_5 == result.old_fips) == (result.code_source == "exact")).all()
+    assert (result.fips_5.isna() == (result.code_source == "none")).all()
+    assert (result.code_source == "name").any()
+
 
 def test_absent_columns_fail_before_writing_and_unknown_ones_pass(spark, tmp_path):
     data, out = write_tables(tmp_path / "data", **COUNTRY), tmp_path / "out"
@@ -193,6 +314,12 @@ def test_the_panel_reads_few_columns_and_never_shuffles_the_filings(spark, data_
     plan = plan_of(panels.load_panel(Tables(spark, data_dir)))
     for unwanted in ("SortMergeJoin", "Python", "capacity_source_2", "site_notes", "filed_at"):
         assert unwanted not in plan
+    assert any("PushedFilters" in line and "IsNotNull(year)" in line for line in plan.splitlines())
+
+
+def test_jobs_return_their_stored_rows_instead_of_joining_again(spark, country):
+    for job in (enrichment.generation_add_fips, enrichment.capacity_add_shale):
+        assert "Join" not in plan_of(job(spark, country))
 
 
 def test_the_panel_is_the_same_when_nothing_can_be_broadcast(spark, data_dir, expected, setting):
