@@ -8,23 +8,26 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattpanel.llm.prefix_join import GroupedPrefixJoin, prefix_length
+from wattpanel.llm.prefix_join import GroupedPrefixJoin
+from wattpanel.llm.prefixes import prefix_length, with_prefixes
 from wattpanel.llm.shingles import shingle_sets
+from wattpanel.operators.aggregates import total
 from wattpanel.operators.graph import connected_components
-from wattpanel.operators.joins import lookup, salted_join
-from wattpanel.scratch import ScratchTable, materialize
+from wattpanel.scratch import ScratchTable, freeing_shuffles, materialize
 
+MAX_BROADCAST_IDS = 1_000_000
 # The screen counts this much more of the hash range than a prefix takes of a set.
 _SCREEN_MARGIN = 0.15
+# What a row's other columns weigh, in shingles.
+_ROW_OVERHEAD = 8
 
 
 class NearDuplicates(NamedTuple):
     """The result of the join.
 
     Attributes:
-        members: Per input row: `doc_id`, `n_shingles`, `representative_id` (the smallest id with
-            the very same set), `component_id` (the smallest id that links lead to), and
-            `component_size`.
+        members: Per input row: `doc_id`, `n_shingles`, `component_id` (the smallest id that links
+            lead to) and `representative_id` (the smallest id with the very same set).
         links: Verified pairs of representatives: `doc_id_a`, `doc_id_b` and `jaccard`.
     """
 
@@ -49,22 +52,19 @@ def find_near_duplicates(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10_000)
-    rows = _screen(docs, width, ratio)
-    distinct = materialize(
-        rows.groupBy("fingerprint").agg(
-            F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.min("alone").alias("alone")
-        )
-    )
-    sets = shingle_sets(_with_ids(docs, distinct.where("NOT alone")), width).where("size > 0")
-    sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
-
-    join = GroupedPrefixJoin(sets, ratio)
-    if all_links:
-        links = join.links_between()
-    else:
-        links = join.leader_links()
-        links = links.union(join.links_between(connected_components(links)))
-    members = _label_rows(rows, distinct, sets, connected_components(links))
+    with freeing_shuffles(docs.sparkSession):
+        rows = _screen(docs, width, ratio)
+        firsts = rows.where("NOT alone").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
+        representatives = ScratchTable(firsts, n=F.count("*"))
+        sets = _whole_sets(_matching(docs, representatives, "left_semi"), width, ratio)
+
+        join = GroupedPrefixJoin(sets, ratio)
+        links = join.links_between() if all_links else join.leader_links()
+        components = connected_components(links)
+        if not all_links and not (further := join.links_between(components)).isEmpty():
+            links = links.union(further)
+            components = connected_components(links)
+        members = _label_rows(rows, representatives.frame, sets.join(components.hint("merge"), "node"))
     for end in "ab":
         links = links.join(sets.selectExpr(f"node AS {end}", f"doc_id AS doc_id_{end}"), end)
     return NearDuplicates(members, links.select("doc_id_a", "doc_id_b", "jaccard"))
@@ -79,55 +79,60 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     members = find_near_duplicates(docs, width, threshold).members
     stays = F.bool_or(F.expr("doc_id <=> component_id")).alias("stays")
     fates = members.groupBy("doc_id").agg(stays, F.count("*").alias("rows"))
-    special = ScratchTable(fates.where("NOT stays OR rows > 1"), repeated=F.count_if("stays"))
-    packed = docs.select("doc_id", F.struct("*").alias("doc"))
-    judged = lookup(packed, special.frame.drop("rows"), ["doc_id"], null_safe=True)
-    kept = judged.where("stays IS NULL").select("doc")
-    if special.metrics["repeated"]:
-        repeated = judged.where("stays").groupBy("doc_id", "doc.text")
-        kept = kept.union(repeated.agg(F.first("doc").alias("doc")).select("doc"))
-    return kept.select("doc.*")
+    special = fates.where("NOT stays OR rows > 1")
+    special = ScratchTable(special, n=F.count("*"), repeated=F.count_if("stays"))
+    kept = _matching(docs, special, "left_anti")
+    if not special.metrics["repeated"]:
+        return kept
+    repeated = ScratchTable(special.frame.where("stays"), n=F.count("*"))
+    return kept.union(_matching(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
+def _matching(docs: DataFrame, listed: ScratchTable, how: str) -> DataFrame:
+    """Filter by a list of `n` ids, which is broadcast if it is short, to spare the texts a shuffle."""
+    strategy = "broadcast" if listed.metrics["n"] <= MAX_BROADCAST_IDS else "shuffle_hash"
+    ids = listed.frame.select("doc_id").hint(strategy)
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), how)
+
+
+def _store_sets(docs: DataFrame, width: int, share: float = 1.0) -> ScratchTable:
+    sets = shingle_sets(docs, width, share).withColumn("node", F.monotonically_increasing_id())
+    return ScratchTable(sets, n=total(F.size("shingles") + _ROW_OVERHEAD))
 
 
 def _screen(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Each row's set `size` and `fingerprint`, and whether it is proven to stand `alone`.
 
-    In rarest-first order, shingles that no other row has come first, and a row with enough of them
-    to fill its prefix has no partner. To prove that for most rows it suffices to count the shingles
-    in one part of the hash range. A row for which the proof fails simply goes on to the join.
+    A row with enough private shingles to fill its prefix has no partner. To prove that for most
+    rows it suffices to count the shingles in one part of the hash range. A row for which the proof
+    fails simply goes on to the join.
     """
-    sets = shingle_sets(docs, width, share=float(1 - threshold) + _SCREEN_MARGIN)
-    stored = ScratchTable(sets.withColumn("row", F.monotonically_increasing_id()))
-    postings = stored.frame.select("row", F.explode("shingles").alias("token"))
-    owners = postings.groupBy("token").agg(F.count("*").alias("rows"), F.min("row").alias("row"))
-    private = owners.where("rows = 1").groupBy("row").count().hint("merge")
-    alone = F.expr("size = 0") | (F.expr("nvl(count, 0)") >= prefix_length("size", threshold))
-    rows = stored.frame.join(private, "row", "left")
-    rows = materialize(rows.select("doc_id", "size", "fingerprint", alone.alias("alone")))
+    stored = _store_sets(docs, width, share=float(1 - threshold) + _SCREEN_MARGIN)
+    counted = with_prefixes(stored.frame, stored.metrics["n"], threshold, keep_shingles=False)
+    alone = F.expr("size = 0") | (F.col("n_private") >= prefix_length(F.col("size"), threshold))
+    rows = materialize(counted.select("doc_id", "size", "fingerprint", alone.alias("alone")))
     stored.discard()
     return rows
 
 
-def _with_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    ids = wanted.select("doc_id").distinct()
-    marked = lookup(docs.select("doc_id", "text"), ids, ["doc_id"], indicator="wanted", null_safe=True)
-    return marked.where("wanted")
+def _whole_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    stored = _store_sets(docs, width)
+    sets = with_prefixes(stored.frame, stored.metrics["n"], threshold)
+    sets = materialize(sets.where(F.size("prefix") > 0))
+    stored.discard()
+    return sets
 
 
-def _label_rows(
-    rows: DataFrame, distinct: DataFrame, sets: DataFrame, components: DataFrame
-) -> DataFrame:
-    linked = sets.join(components.hint("merge"), "node").groupBy("fingerprint")
-    linked = linked.agg(F.min("component").alias("component"))
-    linked = materialize(distinct.join(linked.hint("merge"), "fingerprint"))
-    totals = linked.groupBy("component").agg(F.min("doc_id").alias("first"), F.sum("copies").alias("n"))
-    named = salted_join(linked, totals, ["component"]).select("fingerprint", "first", "n")
-    labels = distinct.where("NOT alone").selectExpr("fingerprint", "doc_id AS same", "copies")
-    labels = labels.join(named.hint("merge"), "fingerprint", "left")
-    return salted_join(rows, labels, ["fingerprint"], "left").selectExpr(
+def _label_rows(rows: DataFrame, representatives: DataFrame, linked: DataFrame) -> DataFrame:
+    linked = materialize(linked.select("fingerprint", "doc_id", "component"))
+    firsts = materialize(linked.groupBy("component").agg(F.min("doc_id").alias("first")))
+    offered = linked.join(firsts.hint("merge"), "component").select("fingerprint", "doc_id", "first")
+    labels = offered.union(representatives.select("fingerprint", "doc_id", "doc_id"))
+    labels = labels.groupBy("fingerprint").agg(F.min("first"), F.min("doc_id"))
+    labels = materialize(labels.toDF("fingerprint", "first", "same"))
+    return rows.join(labels.hint("merge"), "fingerprint", "left").selectExpr(
         "doc_id",
         "size AS n_shingles",
-        "coalesce(first, same, doc_id) AS component_id",
-        "coalesce(n, copies, 1) AS component_size",
-        "coalesce(same, doc_id) AS representative_id",
+        "nvl(first, doc_id) AS component_id",
+        "nvl(same, doc_id) AS representative_id",
     )

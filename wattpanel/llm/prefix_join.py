@@ -1,8 +1,10 @@
 """An exact Jaccard self-join of sets by grouped prefixes (Bouros, Ge and Mamoulis 2012).
 
-With all elements in one order, rarest first, two similar sets must share one of their first few.
 Sets with the same prefix and size pass the same filters, so they collapse into a group. Pairs of
 groups are filtered, then expanded into pairs of members, and those are verified.
+
+Every join here has a plain shuffle on both sides, never the output of an aggregate. That lets
+adaptive execution split the partition of a hot element, group or leader among several tasks.
 """
 
 from __future__ import annotations
@@ -12,131 +14,104 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattpanel.operators.joins import salted_join
 from wattpanel.scratch import ScratchTable, materialize
 
-_LEADERS_PER_GROUP = 2
-
-
-def prefix_length(size: str, threshold: Fraction) -> Column:
-    """One more than the number of its elements that a set's partner may lack."""
-    spare = 1 - threshold
-    return F.expr(f"{size} * {spare.numerator} DIV {spare.denominator} + 1")
+_GROUP = ("group", "size", "n_private", "prefix")
 
 
 class GroupedPrefixJoin:
-    """The join over a stored table of `sets`: a unique `node`, its `size` and its `shingles`.
+    """The join over the stored result of `with_prefixes`.
 
     Links are rows (`a`, `b`, `jaccard`) of two nodes whose similarity reaches `threshold`.
     """
 
     def __init__(self, sets: DataFrame, threshold: Fraction):
-        self._sets, self._threshold = sets, threshold
-        prefixes = self._prefixes()
-        self._members = prefixes.select("node", "group")
-        groups = prefixes.groupBy("group", "size", "n_shared", "prefix")
-        self._groups = materialize(groups.agg(F.min("node").alias("head")))
+        self._sets = sets.withColumn("group", F.xxhash64("size", "prefix"))
+        self._threshold = threshold
 
     def leader_links(self) -> DataFrame:
-        """Links from each set to the head of its group and to the leaders of its prefix.
+        """Links from each set to the head of its own group, and to those of two leading groups.
 
-        The leader of an element is the group in which it comes earliest. This verifies at most
-        three pairs per set, and still joins up a family of copies of any size.
+        Of the groups whose prefix has an element, the one with the smallest private share is likely
+        the original of a family of copies, and one picked by hash is likely a typical member. This
+        verifies at most three pairs per set, and still joins up a family of any size.
         """
-        entries = _entries(self._groups)
-        earliest = F.struct(F.expr("-entry.rest / entry.size"), "head")
-        leader = F.min_by(F.struct("entry.*", "head"), earliest).alias("other")
-        led = salted_join(entries, entries.groupBy("token").agg(leader), ["token"])
-        votes = led.where(self._may_reach_threshold() & F.expr("head != other.head"))
-        votes = votes.groupBy("group", F.col("other.head").alias("b")).count()
-        ranked = F.sort_array(F.collect_list(F.struct("count", "b")), asc=False)["b"]
-        chosen = votes.groupBy("group").agg(F.slice(ranked, 1, _LEADERS_PER_GROUP).alias("b"))
-        partners = chosen.withColumn("b", F.explode("b")).union(self._groups.select("group", "head"))
-        pairs = salted_join(self._members, partners, ["group"]).selectExpr("node AS a", "b")
-        return self._verify(pairs.where("a != b"))
+        groups = self._sets.groupBy(*_GROUP).agg(F.min("node").alias("head"))
+        entries = _entries(materialize(groups))
+        orders = {
+            "plainest": F.struct(F.expr("n_private / size"), -F.col("size"), "head"),
+            "typical": F.struct(F.xxhash64("head"), "head"),
+        }
+        leaders = entries.groupBy("token").agg(
+            *[F.min(F.struct(by.alias("by"), "entry")).alias(name) for name, by in orders.items()]
+        )
+        passing = [
+            F.min(F.when(self._may_link("entry", f"{name}.entry"), F.col(f"{name}.by")))["head"]
+            for name in orders
+        ]
+        led = entries.join(materialize(leaders).hint("merge"), "token").groupBy("group")
+        partners = materialize(led.agg(F.array_distinct(F.array(F.min("head"), *passing)).alias("b")))
+        members = self._sets.selectExpr("node AS a", "group").join(partners.hint("merge"), "group")
+        return self._verify(members.select("a", F.explode("b").alias("b")).where("a != b"))
 
     def links_between(self, components: DataFrame | None = None) -> DataFrame:
         """Every link, except those within one of the known `components` (node, component)."""
-        members = self._members.withColumn("label", F.col("node"))
+        labelled = self._sets.withColumn("label", F.col("node"))
         if components:
-            joined = self._members.join(components.hint("merge"), "node", "left")
-            members = materialize(joined.selectExpr("node", "group", "nvl(component, node) AS label"))
-        pairs = materialize(self._group_pairs(materialize(members.select("group", "label").distinct())))
+            labelled = labelled.join(components.hint("merge"), "node", "left")
+            labelled = labelled.withColumn("label", F.coalesce("component", "node"))
+        labelled = materialize(labelled.select("node", "label", *_GROUP))
+        found = ScratchTable(self._group_pairs(labelled.drop("node").distinct()), n=F.count("*"))
+        pairs = found.frame if found.metrics["n"] else found.frame.limit(0)
         for end in "ab":
             keys = [f"group_{end}", f"label_{end}"]
-            pairs = salted_join(pairs, members.toDF(end, *keys), keys)
+            members = labelled.select("node", "group", "label").toDF(end, *keys)
+            pairs = pairs.join(members.hint("merge"), keys)
         return self._verify(pairs.select("a", "b"))
 
-    def _prefixes(self) -> DataFrame:
-        """The `prefix` and `group` of each set that can have a partner.
-
-        Elements that only one set has come first and can match nothing. They are left out of the
-        prefix, so copies that differ only in such elements fall into one group.
-        """
-        postings = self._sets.select("node", "size", F.explode("shingles").alias("token"))
-        shared = ScratchTable(postings.groupBy("token").count().where("count > 1"))
-        rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-        length = prefix_length("size", self._threshold) - F.expr("size - n_shared")
-        prefixes = materialize(
-            salted_join(postings, shared.frame, ["token"])
-            .repartition("node")
-            .groupBy("node", "size")
-            .agg(rarest_first.alias("prefix"), F.count("*").alias("n_shared"))
-            .where(length > 0)
-            .withColumn("prefix", F.slice("prefix", 1, length))
-            .withColumn("group", F.xxhash64("size", "prefix"))
-        )
-        shared.discard()
-        return prefixes
-
     def _group_pairs(self, cells: DataFrame) -> DataFrame:
-        """The pairs of `cells` (group, label) with different labels that pass all filters.
+        """The pairs of `cells`, groups split by label, that differ in label and pass all filters.
 
         Cells with an element's most common label never meet each other on it, so a large family
         that is already joined up costs no pairs.
         """
-        entries = materialize(_entries(salted_join(cells, self._groups, ["group"])).drop("head"))
-        by_label = entries.groupBy("token", "label").count().groupBy("token")
-        contested = by_label.agg(
+        entries = _entries(cells)
+        contested = entries.groupBy("token", "label").count().groupBy("token").agg(
             F.max_by("label", F.struct("count", "label")).alias("usual"), F.count("*").alias("n")
         )
-        entries = materialize(
-            salted_join(entries, contested.where("n > 1"), ["token"]).select(
-                "token",
-                F.struct("entry.*", "group", "label", F.expr("label = usual AS usual")).alias("entry"),
-            )
-        )
+        entry = F.struct("entry.*", "group", "label", F.expr("label = usual AS usual"))
+        entries = entries.join(materialize(contested.where("n > 1")).hint("merge"), "token")
+        entries = materialize(entries.select("token", entry.alias("entry")))
+
         outsiders = entries.where("NOT entry.usual").withColumnRenamed("entry", "other")
         # Groups that agree on the element before this one have already met there.
-        first_meeting = F.expr("entry.previous IS NULL OR NOT entry.previous <=> other.previous")
-        met = salted_join(entries, outsiders, ["token"]).where(
+        met = entries.join(outsiders.hint("merge"), "token").where(
             F.expr("entry.usual OR entry.label < other.label")
-            & first_meeting
-            & self._may_reach_threshold()
+            & F.expr("entry.previous IS NULL OR NOT entry.previous <=> other.previous")
+            & self._may_link("entry", "other")
         )
         ends = [F.struct(f"{side}.group", f"{side}.label") for side in ("entry", "other")]
-        ordered = met.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        return ordered.select("a.*", "b.*").toDF("group_a", "label_a", "group_b", "label_b").distinct()
+        ordered = met.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).select("a.*", "b.*")
+        return ordered.toDF("group_a", "label_a", "group_b", "label_b").distinct()
 
-    def _may_reach_threshold(self) -> Column:
-        """The size and position filters: from their first shared element on, `entry` and `other`
-        cannot share more than the shorter rest."""
-        return self._reaches(F.expr("least(entry.rest, other.rest)"), F.expr("entry.size + other.size"))
+    def _may_link(self, one: str, other: str) -> Column:
+        """The size and position filters: from their first shared element on, two sets cannot share
+        more than the shorter of their rests."""
+        most = F.least(f"{one}.rest", f"{other}.rest")
+        return self._reaches(most, F.col(f"{one}.size") + F.col(f"{other}.size"))
 
     def _reaches(self, overlap: Column, both_sizes: Column) -> Column:
         union = both_sizes - overlap
         return overlap * self._threshold.denominator >= union * self._threshold.numerator
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
-        joined = pairs = materialize(pairs)
         for end in "ab":
-            sets = self._sets.selectExpr(f"node AS {end}", f"shingles AS set_{end}")
-            joined = salted_join(joined, sets, [end], profile=pairs)
-        sizes = "size(array_intersect(set_a, set_b))", "size(set_a) + size(set_b)"
-        measured = joined.select("a", "b", *[F.expr(size).cast("bigint") for size in sizes])
-        measured = materialize(measured.toDF("a", "b", "overlap", "both"))
-        linked = measured.where(self._reaches(F.col("overlap"), F.col("both")))
-        return linked.selectExpr("a", "b", "overlap / (both - overlap) AS jaccard")
+            sets = self._sets.selectExpr(f"node AS {end}", f"shingles AS set_{end}", f"size AS n_{end}")
+            pairs = pairs.join(sets.hint("merge"), end)
+        overlap = F.size(F.array_intersect("set_a", "set_b")).cast("bigint").alias("overlap")
+        measured = materialize(pairs.select("a", "b", overlap, F.expr("n_a + n_b AS total")))
+        linked = measured.where(self._reaches(F.col("overlap"), F.col("total")))
+        return linked.selectExpr("a", "b", "overlap / (total - overlap) AS jaccard")
 
 
 def _entries(groups: DataFrame) -> DataFrame:
@@ -144,9 +119,9 @@ def _entries(groups: DataFrame) -> DataFrame:
     from that token on, and the `previous` token."""
     previous = F.slice(F.array_prepend("prefix", F.lit(None).cast("bigint")), 1, F.size("prefix"))
     steps = F.arrays_zip(F.col("prefix").alias("token"), previous.alias("previous"))
-    entry = F.struct("size", F.expr("n_shared - position AS rest"), "step.previous")
+    entry = F.struct("size", F.expr("size - n_private - position AS rest"), "step.previous")
     return (
         groups.select("*", F.posexplode(steps).alias("position", "step"))
         .withColumns({"token": F.col("step.token"), "entry": entry})
-        .drop("size", "n_shared", "prefix", "position", "step")
+        .drop("prefix", "position", "step")
     )

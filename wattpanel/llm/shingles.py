@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from wattpanel.llm.text import list_array, run_starts, split_words, with_text_columns
+from wattpanel.llm.text import list_array, ranges, with_text_columns
 
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+_FOLD = bytes.maketrans(b"\t\n\v\f\r", b" " * 5).lower()
+_LONG_WORD = 32
 
 
 def shingle_sets(docs: DataFrame, width: int, share: float = 1.0) -> DataFrame:
@@ -34,22 +35,46 @@ def shingle_sets(docs: DataFrame, width: int, share: float = 1.0) -> DataFrame:
 
 
 def _sorted_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    vocabulary, codes, rows = split_words(texts)
-    spelled = vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64, len(spelled))
-
+    words, counts = _hash_words(texts)
     # Each text is followed by blanks, which fill up the one shingle of a short text.
-    padded = np.zeros(len(codes) + width * (len(texts) + 1), dtype=np.uint64)
-    padded[np.arange(len(codes)) + rows * width] = word_hashes[codes]
+    starts = np.cumsum(counts + width) - counts - width
+    padded = np.zeros(len(words) + width * (len(texts) + 1), dtype=np.uint64)
+    padded[ranges(starts, counts)] = words
     hashes = np.zeros(len(padded) - width, dtype=np.uint64)
     for offset in range(width):
-        hashes += padded[offset : offset + len(hashes)]
-        hashes *= _MIX
-        hashes ^= hashes >> np.uint64(32)
+        hashes = _mix(hashes + padded[offset : offset + len(hashes)])
 
-    sets, start = [], 0
-    for n_words in np.bincount(rows, minlength=len(texts)).tolist():
+    sets = []
+    for start, n_words in zip(starts.tolist(), counts.tolist()):
         own = np.sort(hashes[start : start + max(n_words - width + 1, min(n_words, 1))])
-        sets.append(own[run_starts(own)])
-        start += n_words + width
+        repeats = own[1:] == own[:-1]
+        sets.append(own[np.append(True, ~repeats)] if repeats.any() else own)
     return sets
+
+
+def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word, read eight bytes at a time, and the number of words in each text."""
+    raw = texts.cast(pa.binary()).to_pylist()
+    joined = b" ".join([b"", *raw, b" " * 8]).translate(_FOLD)
+    in_word = np.frombuffer(joined, dtype=np.uint8) != ord(" ")
+    starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
+    eights = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+
+    def piece(at: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return eights[at] << (np.maximum(at + 8 - end, 0) << 3).view(np.uint64)
+
+    hashes = _mix(piece(starts, ends) + _mix((ends - starts).view(np.uint64)))
+    longer = np.flatnonzero(ends - starts > 8)
+    for offset in range(8, _LONG_WORD, 8):
+        hashes[longer] = _mix(_mix(hashes[longer]) + piece(starts[longer] + offset, ends[longer]))
+        longer = longer[ends[longer] - starts[longer] > offset + 8]
+    hashes[longer] = [xxh3_64_intdigest(joined[starts[i] : ends[i]]) for i in longer]
+    return hashes, np.diff(np.searchsorted(starts, np.cumsum([1, *[len(t) + 1 for t in raw]])))
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    """A one-to-one scramble, done in place."""
+    values ^= values >> np.uint64(29)
+    values *= np.uint64(0x9E3779B97F4A7C15)
+    values ^= values >> np.uint64(32)
+    return values

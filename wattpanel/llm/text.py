@@ -68,6 +68,18 @@ def list_array(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 
 
+def pack(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """`values` cut at `starts` into byte strings, which Spark moves without looking inside."""
+    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+
+def unpack(packed: pa.Array | pa.ChunkedArray, dtype: str) -> np.ndarray:
+    """The values of all byte strings that `pack` made, end to end."""
+    return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), dtype)
+
+
 def map_texts(function: Callable[[pa.Array], object], text: Column | str, returns: str) -> Column:
     """One value of type `returns` per text, computed by `function` a chunk at a time.
 
