@@ -18,6 +18,8 @@ from wattpanel.scratch import ScratchTable
 Target = Mapping[str | None, float] | float
 TARGETS: Mapping[str, Target] = {"source": 0.5, "lang": 0.7, "topic": 0.9}
 
+_CELLS_PER_TASK = 1_000_000
+_MAX_BROADCAST_LEVELS = 100_000
 _log = logging.getLogger(__name__)
 
 
@@ -59,7 +61,7 @@ def mix_corpus(
     rate = F.coalesce(F.when(F.col("n") > 0, F.col("rate")), F.lit(0.0))
     copies = F.floor(rate + uniform(F.col("doc.doc_id"), F.lit(seed)))
     mixed = F.col("doc").withField("rate", rate).withField("copies", copies)
-    return rated.select(F.inline(F.array(mixed)))
+    return rated.select(mixed.alias("doc")).select("doc.*")
 
 
 def take_copies(mixed: DataFrame) -> DataFrame:
@@ -82,33 +84,50 @@ def rake(
     Explicit weights are shared among the values that occur; a value without one gets nothing.
     Targets that contradict each other end in a warning, with the last marginal met exactly.
     """
-    names = list(targets)
-    stored = ScratchTable(cells.where("tokens > 0"), total=F.sum("tokens"))
-    cells, total = stored.frame, budget * (stored.metrics["total"] or 0)
-    goals = [_marginal_goals(cells, name, targets[name], total) for name in names]
+    stored = ScratchTable(cells.where("tokens > 0"), total=F.sum("tokens"), size=F.count("*"))
+    total = budget * (stored.metrics["total"] or 0)
+    # The cells are far fewer than the documents that the session's partitions are meant for.
+    tasks = stored.metrics["size"] // _CELLS_PER_TASK + 1
+    cells = stored.frame.coalesce(tasks).withColumn("weight", F.col("tokens") * float(budget))
+    marginals = [_Marginal(cells, name, target, total, tasks) for name, target in targets.items()]
 
-    cells, error = cells.withColumn("weight", F.col("tokens") * float(budget)), 0.0
     for _ in range(max_sweeps):
         cells = cells.withColumns({"error": F.lit(0.0), "before": F.col("weight")})
-        for name, goal in zip(names, goals):
-            cells = _scale_to_marginal(cells, name, goal)
+        for marginal in marginals:
+            cells = marginal.fit(cells)
         moved = F.sum(F.abs(F.expr("weight - before")))
         previous, stored = stored, ScratchTable(cells, error=F.max("error"), moved=moved)
         previous.discard()
-        cells, error = stored.frame, stored.metrics["error"] or 0.0
+        cells, error = stored.frame.coalesce(tasks), stored.metrics["error"] or 0.0
         if error <= tolerance or stored.metrics["moved"] <= total * tolerance**2:
             break
     if error > tolerance:
         _log.warning("The targets cannot all be met: a marginal is off by %.2g%%", 100 * error)
-    return cells.select(*names, "tokens", "weight")
+    return cells.select(*targets, "tokens", "weight")
 
 
-def _marginal_goals(cells: DataFrame, name: str, target: Target, total: float) -> DataFrame:
-    """The `goal` in tokens for each `level` of one column."""
-    levels = cells.groupBy(column(name).alias("level")).agg(F.sum("tokens").alias("tokens"))
-    stored = ScratchTable(levels.select("level", _preference(target)), sum=F.sum("preference"))
-    goal = F.col("preference") * (total / (stored.metrics["sum"] or 1))
-    return stored.frame.select("level", goal.alias("goal"), F.lit(0.0).alias("weight"))
+class _Marginal:
+    """The goal, in tokens, for each value of one column."""
+
+    def __init__(self, cells: DataFrame, name: str, target: Target, total: float, tasks: int):
+        self._level, self._tasks = column(name), tasks
+        levels = cells.groupBy(self._level.alias("level")).agg(F.sum("tokens").alias("tokens"))
+        stored = ScratchTable(
+            levels.select("level", _preference(target)), sum=F.sum("preference"), size=F.count("*")
+        )
+        goal = F.col("preference") * (total / (stored.metrics["sum"] or 1))
+        self._goals = stored.frame.select("level", goal.alias("goal"), F.lit(0.0).alias("weight"))
+        self._strategy = "broadcast" if stored.metrics["size"] <= _MAX_BROADCAST_LEVELS else "merge"
+
+    def fit(self, cells: DataFrame) -> DataFrame:
+        """Scale the weights to the goals, and keep the largest relative change in `error`."""
+        both = self._goals.union(cells.select(self._level, F.lit(0.0), "weight"))
+        factor = F.coalesce(F.try_divide(F.sum("goal"), F.sum("weight")), F.lit(1.0))
+        factors = both.coalesce(self._tasks).groupBy("level").agg(factor.alias("factor"))
+        scaled = cells.join(factors.hint(self._strategy), self._level.eqNullSafe(F.col("level")))
+        changes = {"weight": "weight * factor", "error": "greatest(error, abs(factor - 1))"}
+        scaled = scaled.withColumns({name: F.expr(value) for name, value in changes.items()})
+        return scaled.drop("level", "factor")
 
 
 def _preference(target: Target) -> Column:
@@ -116,14 +135,3 @@ def _preference(target: Target) -> Column:
         return F.pow("tokens", target).alias("preference")
     given = [F.when(F.col("level").eqNullSafe(level), float(w)) for level, w in target.items()]
     return F.coalesce(*given, F.lit(0.0)).alias("preference")
-
-
-def _scale_to_marginal(cells: DataFrame, name: str, goals: DataFrame) -> DataFrame:
-    current = cells.select(column(name).alias("level"), F.lit(0.0).alias("goal"), "weight")
-    factor = F.coalesce(F.try_divide(F.sum("goal"), F.sum("weight")), F.lit(1.0))
-    factors = current.union(goals).groupBy("level").agg(factor.alias("factor"))
-    scaled = cells.join(factors, column(name).eqNullSafe(F.col("level"))).withColumns({
-        "weight": F.expr("weight * factor"),
-        "error": F.expr("greatest(error, abs(factor - 1))"),
-    })
-    return scaled.drop("level", "factor")
