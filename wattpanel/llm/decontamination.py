@@ -127,12 +127,15 @@ def _passage_blocks(
         folded = _fold(items, alphabet, 1).chars.tobytes().decode("utf-32-le")
         return [cut(item.strip()) for item in folded.split(chr(BARRIER))[:-1]]
 
-    passage = F.explode(map_texts(passages, "text", "array<string>")).alias("passage")
-    distinct = benchmark.select(F.col("item_id").cast("bigint"), passage).distinct()
-    stored = ScratchTable(distinct, size=F.sum(F.length("passage")))
+    numbered = F.posexplode(map_texts(passages, "text", "array<string>")).alias("number", "passage")
+    # An item's passages stay together, unless there are very many.
+    lots = benchmark.select("item_id", F.xxhash64("text").alias("item"), numbered).selectExpr(
+        "bigint(item_id) AS item_id", "passage", "xxhash64(item, number DIV 1000) AS lot"
+    )
+    stored = ScratchTable(lots.distinct(), size=F.sum(F.length("passage")))
     blocks = math.ceil((stored.metrics["size"] or 0) / block_chars)
     for number in range(blocks):
-        block = stored.frame.where(F.pmod(F.xxhash64("item_id", "passage"), blocks) == number)
+        block = stored.frame.where(F.pmod(F.xxhash64("item_id", "lot"), blocks) == number)
         if table := block.toArrow():
             yield table
     stored.discard()

@@ -220,7 +220,8 @@ def _as_pairs(found: list[tuple[np.ndarray, ...]], k: int) -> pa.Table:
     none = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0)
     query, row, distance = map(np.concatenate, zip(none, *found))
     order = np.lexsort([row, distance, query])
-    order = order[query[order] != row[order]]
+    repeated = pd.MultiIndex.from_arrays([query[order], row[order]]).duplicated()
+    order = order[(query[order] != row[order]) & ~repeated]
     firsts = run_starts(query[order])
     best = order[ranges(firsts, np.minimum(np.diff(firsts, append=len(order)), k))]
     return pa.table({"query_id": query[best], "vec_id": row[best], "distance": distance[best]})

@@ -169,7 +169,7 @@ def _set_suspects_apart(
 
 def _unpack(suspects: DataFrame, results: DataFrame, doc: Column) -> DataFrame:
     joined = suspects.join(results.hint("merge"), "row", "left")
-    return joined.select(F.inline(F.array(doc)))
+    return joined.select(doc.alias("doc")).select("doc.*")
 
 
 def _parts(suspects: DataFrame, shapes: Sequence[Shape]) -> DataFrame:

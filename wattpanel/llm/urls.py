@@ -74,7 +74,7 @@ def filter_urls(
     page = F.col("page")
     for name in ("host", "path", "rule", "template", "purity", "verdict"):
         page = page.withField(name, F.col(name))
-    return judged.select(F.inline(F.array(page)))
+    return judged.select(page.alias("page")).select("page.*")
 
 
 def learn_templates(
