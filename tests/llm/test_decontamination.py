@@ -67,7 +67,8 @@ def test_whole_edited_and_partial_leaks_are_found(spark, benchmark, block_chars)
         FILLER,
     ]
     leaks = by_id(find_leaks(documents(spark, *texts), benchmark, block_chars=block_chars), "leaks")
-    assert [{leak.item_id for leak in found} for found in leaks] == [{7}] * 4 + [{None}] + [set()] * 4
+    items = [{leak.item_id for leak in found} for found in leaks]
+    assert items == [{7}] * 4 + [{None}] + [set()] * 4
     assert leaks[0][0].start == pytest.approx(len(lead), abs=10) and leaks[0][0].edits == 0
     assert leaks[0][-1].end == len(texts[0])
 

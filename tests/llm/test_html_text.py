@@ -7,7 +7,8 @@ from tests.llm.helpers import with_clashing
 from wattpanel.llm.html_text import block_lengths, extract_main_text, main_text, surges_and_dives
 
 LONG = " ".join(["A sentence of the story."] * 9)
-BODY, STORY = f"<h1>Title</h1><p>{LONG}</p><p>Short.</p><p>{LONG}</p>", f"Title {LONG} Short. {LONG}"
+BODY = f"<h1>Title</h1><p>{LONG}</p><p>Short.</p><p>{LONG}</p>"
+STORY = f"Title {LONG} Short. {LONG}"
 MENU = "<ul>" + '<li><a href="/x">A menu entry</a></li>' * 30 + "</ul>"
 PAGES = {
     "marked": (
@@ -21,18 +22,20 @@ PAGES = {
         STORY,
     ),
     "named": (
-        f'<body class="has-sidebar"><div class="content-sidebar-wrap"><div id="content">{BODY}</div>'
+        f'<body class="has-sidebar"><div class="content-sidebar-wrap"><div id="text">{BODY}</div>'
         f'<div class="userComments"><p>{LONG * 5}</p></div></div>',
         STORY,
     ),
     "interrupted": (
         f'<article><header><h1>Title</h1></header><div><p>{LONG}</p></div><div class="ad">Buy</div>'
-        f'<p><a href="/">Short.</a></p><form><p>Sign up</p></form><p hidden>x</p><p>{LONG}</article>',
+        f'<p><a href="/">Short.</a></p><form><p>Join</p></form><p hidden>x</p><p>{LONG}</article>',
         STORY,
     ),
     "table": (f"<table><tr><td>{MENU}<td>{BODY}<td><p>Weather<p>Sunny</table>", STORY),
     "inside a form": (f"<form><div>{MENU}</div><div>{BODY}</div></form>", STORY),
-    "references": ('<p title="a>b">x&lt;p&gt; &amp;amp; caf&eacute;\n\t<b>b</b>old<br>1 < 2<!-- <p>c -->',
+    "advert between": (f'<div>{BODY}<div class="promo">Buy</div><p>End.</div>', f"{STORY} End."),
+    "framed": (f'<div class="page-sidebar-left"><article><p>{LONG}</article></div>', LONG),
+    "references": ('<p title="a>b">x&lt;p&gt; &amp;amp; caf&eacute;\n<b>b</b>old<br>1 < 2<!--<p>c',
                    "x<p> &amp; café bold 1 < 2"),
     "tiny article": (f"<div>{LONG}</div><article><p>Hi.</p></article>", "Hi."),
     "links only": (MENU, ""),
@@ -57,5 +60,6 @@ def test_only_rises_that_reach_the_threshold_are_kept():
 def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     records = (None, "<p>a"), (1, "<p>b"), (1, "<p>b"), (2, None), (3, "")
     pages = with_clashing(table(spark, "page_id int, html string", *records), "text")
-    assert rows(extract_main_text(pages)) == [(*row, text) for row, text in zip(records, [*"abb", "", ""])]
+    wanted = [(*row, text) for row, text in zip(records, ["a", "b", "b", "", ""])]
+    assert rows(extract_main_text(pages)) == wanted
     assert rows(extract_main_text(pages.limit(0))) == []

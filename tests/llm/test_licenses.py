@@ -13,7 +13,7 @@ from wattpanel.llm.licenses import scan_licenses
 EXPRESSIONS = [
     ("MIT OR GPL-3.0 AND MPL-2.0", "mit OR gpl-3.0 AND mpl-2.0", "permissive"),
     ("(MIT or GPL-3.0) and MPL-2.0", "(mit OR gpl-3.0) AND mpl-2.0", "weak-copyleft"),
-    ("GPL-2.0+ WITH Font-exception AND MIT", "gpl-2.0+ WITH font-exception AND mit", "weak-copyleft"),
+    ("GPL-2.0+ WITH GCC-exception AND MIT", "gpl-2.0+ WITH gcc-exception AND mit", "weak-copyleft"),
     ("((CC-BY-NC-4.0)). Or else", "cc-by-nc-4.0", "restricted"),
     ("MIT AND (GPL-3.0 OR", "mit", "permissive"),
     ("MIT with some changes", "mit", "permissive"),
@@ -49,7 +49,7 @@ def test_tags_and_notices(spark):
 
 def test_every_place_of_a_phrase_is_found(spark):
     draw, phrases = random.Random(0), ("cc by", "all rights reserved", "general public license")
-    parts = ["CC ", "by-", "all rights ", "Reserved", ". ", "é", "general_public\n", "license ", "sa "]
+    parts = "CC |by-|all rights |Reserved|. |é|general_public\n|license |sa ".split("|")
     texts = ["".join(draw.choices(parts, k=size)) for size in [30] * 100 + [50_000]]
     for text, row in zip(texts, sorted(scan_licenses(documents(spark, *texts)).collect())):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())

@@ -43,7 +43,8 @@ def test_the_sample_meets_every_marginal(spark):
     whole, taken = to_pandas(docs), to_pandas(take_copies(mixed))
     assert taken.n_tokens.sum() == pytest.approx(0.6 * whole.n_tokens.sum(), rel=0.02)
     assert taken["copy"].max() == 2
-    for name, wanted in {"source": [1 / 8] * 8, "lang": [0.5, 0.5], "topic": [9 / 11, 2 / 11]}.items():
+    marginals = {"source": [1 / 8] * 8, "lang": [0.5, 0.5], "topic": [9 / 11, 2 / 11]}
+    for name, wanted in marginals.items():
         shares = taken.groupby(name, dropna=False).n_tokens.sum() / taken.n_tokens.sum()
         assert list(shares) == pytest.approx(wanted, abs=0.01)
 
@@ -56,10 +57,14 @@ def test_contradictory_targets_end_in_a_warning(spark, caplog):
 
 
 def test_tokens_and_topics(spark):
-    texts = None, " \t", "A theorem,\na Protein. market", "market license", "word " * 100_000 + "court"
+    texts = None, " \t", "A theorem,\na Protein. market", "market license", "a " * 99_999 + "court"
     profiled = with_tokens_and_topic(with_clashing(documents(spark, *texts), "topic"))
     assert rows(profiled.drop("text")) == [
-        (0, 0, "general"), (1, 0, "general"), (2, 5, "science"), (3, 2, "business"), (4, 100_001, "legal"),
+        (0, 0, "general"),
+        (1, 0, "general"),
+        (2, 5, "science"),
+        (3, 2, "business"),
+        (4, 100_000, "legal"),
     ]
 
 
@@ -68,5 +73,6 @@ def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     docs = table(spark, "doc_id int, source string, n_tokens int", *records)
     docs = with_clashing(docs, "rate", "doc", "n", "level_0")
     mixed = mix_corpus(docs, {"source": {"a": 1, "b": 1}}, budget=1).where(F.col("n") == "mine")
-    assert rows(mixed.select("doc_id", "copies")) == [(None, 2), (1, 2), (1, 2), (2, 0), (3, 0), (4, 0)]
+    wanted = [(None, 2), (1, 2), (1, 2), (2, 0), (3, 0), (4, 0)]
+    assert rows(mixed.select("doc_id", "copies")) == wanted
     assert rows(mix_corpus(docs.limit(0), {"source": 1.0})) == []

@@ -44,7 +44,8 @@ def drifting_copies(draw, n):
 def test_components_match_all_pairs(spark, width, percent):
     draw = random.Random(width)
     long, count = prose(draw, 20_000), " ".join(map(str, range(9 + width)))
-    odd = [None, "", " \n", "One", "one\t", "É", "é", "a b", "a b a b", "x" * 40, "x" * 39 + "y", "a\0"]
+    odd = [None, "", " \n", "One", "one\t", "É", "é", "a b", "a b a b", "a", "a\0"]
+    odd += ["x" * 40, "x" * 39 + "y"]
     at_threshold = [count, count[2 * (100 - percent) // 10 :]]
     texts = [*drifting_copies(draw, 200), *odd, *at_threshold, long, long[300:]]
     draw.shuffle(texts)
@@ -54,7 +55,8 @@ def test_components_match_all_pairs(spark, width, percent):
         labels = [low if label == high else label for label in labels]
     sets = [shingles(text, width) for text in texts]
     wanted = [(i, len(own), labels[i], sets.index(own) if own else i) for i, own in enumerate(sets)]
-    assert rows(find_near_duplicates(documents(spark, *texts), width, percent / 100).members) == wanted
+    found = find_near_duplicates(documents(spark, *texts), width, percent / 100)
+    assert rows(found.members) == wanted
 
 
 def test_every_link_on_request(spark):
@@ -83,7 +85,8 @@ def test_one_row_of_each_group_stays(spark, monkeypatch, max_ids):
     monkeypatch.setattr(near_duplicates, "MAX_BROADCAST_IDS", max_ids)
     a, b, c = (prose(random.Random(seed), 60) for seed in range(3))
     kept = [(None, c), (1, a), (4, b), (5, None), (6, ""), (7, "")]
-    docs = table(spark, "doc_id bigint, text string", (2, a.upper()), (3, f"{a} more"), (4, b), *kept)
+    dropped = [(2, a.upper()), (3, f"{a} more"), (4, b)]
+    docs = table(spark, "doc_id bigint, text string", *dropped, *kept)
     result = drop_near_duplicates(with_clashing(docs, "size", "node"))
     assert rows(result) == [(*row, "mine", "mine") for row in kept]
 

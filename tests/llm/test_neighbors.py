@@ -33,14 +33,15 @@ def test_the_queue_starts_with_the_own_leaves_and_gives_each_leaf_once():
 
 def test_recall_on_clustered_vectors_from_a_small_share_of_the_leaves(spark):
     draw = np.random.default_rng(1)
-    vectors = draw.normal(size=(30, 24))[draw.integers(30, size=3000)] + draw.normal(0, 0.3, (3000, 24))
+    centres = draw.normal(size=(30, 24))
+    vectors = draw.normal(centres[draw.integers(30, size=3000)], 0.3)
     embeddings = table(spark, SCHEMA, *enumerate(vectors.tolist()))
     index = build_index(embeddings, sample_rows=1500)
     found = {row[::2]: row[3] for row in rows(index.search(embeddings.where("vec_id % 100 = 0")))}
     wanted = {row[::2]: row[3] for row in brute_force(vectors, range(0, 3000, 100))}
     both = found.keys() & wanted.keys()
     assert len(both) >= 0.9 * len(wanted) and len(found) == len(wanted)
-    assert [found[pair] for pair in both] == pytest.approx([wanted[pair] for pair in both], rel=1e-14)
+    assert all(found[pair] == pytest.approx(wanted[pair], rel=1e-14) for pair in both)
     assert index.n_rows == 3000 and index.probes < index.forest.n_leaves / 8
 
 

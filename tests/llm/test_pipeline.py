@@ -31,7 +31,7 @@ def write_folder(spark, folder, texts):
     ]
     tables = {
         "documents": table(spark, SCHEMA, *records, *records[50:51]),
-        "labels": table(spark, "doc_id bigint, toxic int", *[(i, int(i < 30)) for i in range(5, 120)]),
+        "labels": spark.range(5, 120).selectExpr("id AS doc_id", "int(id < 30) AS toxic"),
         "benchmark": table(spark, "item_id bigint, text string", (0, ITEM)),
     }
     for name, df in tables.items():

@@ -78,7 +78,7 @@ def test_every_verbatim_item_is_a_leak_and_little_else_is(report, read):
 
 def test_page_text_is_that_of_the_article_element(report, read):
     articles = read("pages").html.str.extract("(?s)<article>(.*)</article>")[0]
-    wanted = [" ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split()) for article in articles]
+    wanted = [" ".join(html.unescape(re.sub("<[^>]*>", " ", body)).split()) for body in articles]
     assert list(report(queries.page_texts).text) == wanted
 
 

@@ -29,7 +29,9 @@ CASES = {
         ("endpoint", "pg://bob:pw@db.example.com"), ("url_login", "bob:pw"),
     ],
     "login=bob TOKEN = \"0123456789abcdef\"": [
-        ("account", "login=bob"), ("assign", 'TOKEN = "0123456789abcdef'), ("hex", "0123456789abcdef"),
+        ("account", "login=bob"),
+        ("assign", 'TOKEN = "0123456789abcdef'),
+        ("hex", "0123456789abcdef"),
     ],
 }
 
@@ -37,20 +39,23 @@ CASES = {
 def base_spans(text):
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     found = [(m.span(), 0, "assign") for m in re.finditer(assignment, text) if len(m[2]) >= 12]
-    found += [(m.span(), 1, "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
+    found += [(m.span(), 1, "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) > 17]
     found += [(m.span(), 2, "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
     return [(*span, kind) for span, _, kind in sorted(found, key=lambda f: (f[0][0], f[1]))]
 
 
 def test_weak_parts_are_reported_only_beside_a_complement_in_their_scope(spark):
     found = by_id(scan_secrets(documents(spark, *CASES)), "secrets")
-    pieces = {text: [(s.kind, text[s.start : s.end]) for s in spans] for text, spans in zip(CASES, found)}
+    pieces = {
+        text: [(span.kind, text[span.start : span.end]) for span in spans]
+        for text, spans in zip(CASES, found)
+    }
     assert pieces == CASES
 
 
 def test_strong_spans_match_plain_regular_expressions(spark):
     draw = random.Random(0)
-    parts = ["token=", "Api_Key: ", "secret", "'", " ", "\n", "AKIA", "AB12CD3", "deadbeef", "é", "𝒳", "="]
+    parts = ["token=", "Api_Key: ", "secret", "AKIA", "AB12CD3", "deadbeef", *"' \né𝒳="]
     texts = ["".join(draw.choices(parts, k=size)) for size in [60] * 150 + [40_000]]
     found = by_id(scan_secrets(documents(spark, *texts)), "secrets")
     base = [[s[:3] for s in spans if s.kind in ("assign", "access", "hex")] for spans in found]
@@ -62,13 +67,16 @@ def test_redaction_masks_values_and_keeps_all_else(spark):
     masked = {
         'token = "0123456789abcdef" end': 'token = "[SECRET]" end',
         f"{KEY_ID} {OPAQUE}": "[SECRET] [SECRET]",
-        f"{filler}user=al pwd=abcd {filler}{KEY_ID}": f"{filler}user=[SECRET] pwd=[SECRET] {filler}[SECRET]",
+        f"{filler}user=al pwd=abcd {filler}{KEY_ID}": (
+            f"{filler}user=[SECRET] pwd=[SECRET] {filler}[SECRET]"
+        ),
         "password=hunter2": "password=hunter2",
         None: None,
     }
     docs = documents(spark, *masked).selectExpr("*", "-1L AS n_chars")
     lengths = [len(after) if after != before else -1 for before, after in masked.items()]
-    assert rows(redact_secrets(docs, length="n_chars")) == list(zip(range(5), masked.values(), lengths))
+    wanted = list(zip(range(5), masked.values(), lengths))
+    assert rows(redact_secrets(docs, length="n_chars")) == wanted
 
 
 def test_odd_rows_and_clashing_columns_without_any_python(spark):

@@ -13,7 +13,7 @@ RULES = [
     Rule("allow", "www.example.com", "/en/"),
 ]
 RULED = {
-    "HTTP://WWW.Example.com/en/É?x=/y": ("www.example.com", "/en/É", "www.example.com/en/", "allow"),
+    "HTTP://WWW.Example.com/en/É?/y": ("www.example.com", "/en/É", "www.example.com/en/", "allow"),
     "https://a.example.com/en/1#top": ("a.example.com", "/en/1", "example.com/en/", "block"),
     "https://badexample.com/en/": ("badexample.com", "/en/", "com/", "allow"),
     "https://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
@@ -42,7 +42,7 @@ def judged(spark):
     result = filter_urls(df, F.col("bad"), RULES)
     assert "Python" not in plan_of(result)
     found = result.collect()
-    assert len(found) == len(pages) and {(row.page, row.shape) for row in found} == {("mine", "mine")}
+    assert [(row.page, row.shape) for row in found] == [("mine", "mine")] * len(pages)
     return {row.url: row for row in found}
 
 
@@ -65,9 +65,10 @@ def test_like_branches_merge_and_a_single_label_condemns_nothing(judged):
 
 
 def test_junk_is_told_by_visible_symbols(spark):
-    pages = "<script>a=b|c&&d</script><p>Plain words &copy; here</p>", "<p>buy$$$ now!!!", "<br>", None
+    pages = "<script>a=b|c&&d</script><p>Plain words &copy; here", "<p>buy$$$ now!!!", "<br>", None
     df = table(spark, "n int, html string", *enumerate(pages))
-    assert [bad for _, bad in rows(df.select("n", looks_like_junk(df.html)))] == [False, True, None, None]
+    labels = [bad for _, bad in rows(df.select("n", looks_like_junk(df.html)))]
+    assert labels == [False, True, None, None]
 
 
 def test_an_empty_table(spark):

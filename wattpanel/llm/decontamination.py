@@ -67,7 +67,7 @@ def find_leaks(
     block_chars: int = 2_000_000,
     text: str = "text",
 ) -> DataFrame:
-    """Add `leaks`: the stretches of each text that match an item (`item_id`, `text`) of `benchmark`.
+    """Add `leaks`: the stretches of each text that match an item (item_id, text) of `benchmark`.
 
     A leak has the `item_id`, its `start` and `end` in code points, and the fewest `edits` that one
     of its passages needs. The corpus is never shuffled. The benchmark goes to the tasks in blocks
@@ -154,7 +154,8 @@ def _search(block: pa.Table, rule: LeakRule, alphabet: np.ndarray, text: str) ->
         row = np.searchsorted(folded.starts, middle, side="right") - 1
         start = np.maximum(start - folded.starts[row], 0)
         end = np.minimum(last + 1 - folded.starts[row], pc.utf8_length(texts).to_numpy()[row])
-        row, item, *found = _merge_overlaps(row, items.indices.to_numpy()[passage], start, end, edits)
+        item = items.indices.to_numpy()[passage]
+        row, item, *found = _merge_overlaps(row, item, start, end, edits)
         names = ["item_id", "start", "end", "edits"]
         leaks = pa.StructArray.from_arrays([items.dictionary.take(item), *found], names)
         return list_array(leaks, np.bincount(row, minlength=len(texts)))

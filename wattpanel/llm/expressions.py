@@ -40,7 +40,7 @@ def keyword_topic(
     A keyword may be capitalised, and followed by a comma or a full stop.
     """
     forms = {
-        topic: [case + end for word in listed for case in (word, word.title()) for end in ("", *".,")]
+        topic: [w + end for w in (*listed, *map(str.title, listed)) for end in ("", ".", ",")]
         for topic, listed in keywords.items()
     }
 

@@ -29,6 +29,7 @@ _FURNITURE_NAMES = frozenset(
     "comment comments reply replies".split()
 )
 _ARTICLE_NAMES = frozenset("article articlebody post entry story".split())
+_FRAME_NAMES = frozenset("layout page site".split())
 _STATE_NAMES = frozenset("has with no tag category".split())
 
 _MARKUP = re.compile(
@@ -64,10 +65,11 @@ class _Element:
     in_link: bool = False
     in_headline: bool = False
     suspect: bool = False
+    may_frame: bool = False
 
 
 def page_lines(html: str) -> list[Line]:
-    """The visible blocks of a page in order. Removed parts and edges of containers are blank."""
+    """The visible blocks of a page in order. The edges of containers are blank lines."""
     page, position = _Page(), 0
     while found := _MARKUP.search(html, position):
         if found.start() > position:
@@ -108,7 +110,7 @@ class _Page:
         self._open = Counter()
         self._pieces: list[str] = []
         self._link_length = 0
-        self._last_landmark = -1
+        self._last_headline = -1
 
     def add_text(self, text: str) -> None:
         element = self._stack[-1]
@@ -143,6 +145,7 @@ class _Page:
             in_link=parent.in_link or name == "a" and "href" in attributes.lower(),
             in_headline=parent.in_headline or name == "h1",
             suspect=name == "form" or bool((names & _FURNITURE_NAMES) - exempt),
+            may_frame=name == "form" or bool(names & _FRAME_NAMES),
         ))
 
     def close(self, name: str) -> None:
@@ -164,7 +167,7 @@ class _Page:
             own_length = len(text) - self._link_length
             length = own_length if own_length > self._link_length / 2 else 0
             if element.in_headline:
-                self._last_landmark = len(self.lines)
+                self._last_headline = len(self.lines)
             self.lines.append(Line(text, length, element.depth, element.in_headline))
         self._pieces, self._link_length = [], 0
 
@@ -173,22 +176,23 @@ class _Page:
         self._open[element.name] -= 1
         first, outer_depth = element.first_line, self._stack[-1].depth
         if element.suspect and not self._wraps_content(element):
-            self.lines[first:] = [Line(depth=outer_depth)] * (len(self.lines) > first)
-            self._last_landmark = min(self._last_landmark, first - 1)
+            del self.lines[first:]
+            self._last_headline = min(self._last_headline, first - 1)
         elif element.name in _CONTAINERS and len(self.lines) > first + 1:
             # A container of a single line is no more than a paragraph.
             if self.lines[first].text:
                 self.lines.insert(first, Line(depth=outer_depth))
-                self._last_landmark += self._last_landmark >= first
+                self._last_headline += self._last_headline >= first
             if self.lines[-1].text:
                 self.lines.append(Line(depth=outer_depth))
         return element.name
 
     def _wraps_content(self, element: _Element) -> bool:
-        """Whether a suspect name, as in `content-sidebar-wrap`, is on a frame around the article."""
+        """Whether a suspect name, as in `content-sidebar-wrap`, is on a frame of the article."""
         if element.name in ("html", "body", "main"):
             return True
-        if self._last_landmark < element.first_line:
-            return False
-        body = self.lines[self._last_landmark + 1 :]
+        if self._last_headline < element.first_line:
+            inside = self.lines[element.first_line :]
+            return element.may_frame and any(line.depth > element.depth for line in inside)
+        body = self.lines[self._last_headline + 1 :]
         return any(line.depth > element.depth or line.length > 120 for line in body)

@@ -46,7 +46,7 @@ def main_text(html: str, window: int, surge: int) -> str:
     sums = block_lengths([line.length for line in lines], window)
     threshold = max(min(surge, max(sums, default=0)), 1)
     # A headline opens an article however short that is.
-    sums = [max(total, threshold) if line.is_headline else total for line, total in zip(lines, sums)]
+    sums = [total + threshold * line.is_headline for line, total in zip(lines, sums)]
     stretches = [lines[part] for part in surges_and_dives(sums, threshold)]
     return " ".join(line.text for stretch in _main(stretches) for line in stretch if line.text)
 
@@ -71,8 +71,8 @@ def surges_and_dives(sums: list[int], threshold: int) -> Iterator[slice]:
 def _layout(lines: list[Line], window: int) -> list[Line]:
     """Widen each blank to a whole window, so that a change of layout shows as a dive.
 
-    If the page marks its article, lines outside are blank. Within it, links and the traces of
-    removed adverts do not interrupt the text.
+    If the page marks its article, lines outside are blank. Within it, links and inner containers
+    do not interrupt the text.
     """
     depth = max((line.depth for line in lines if line.length), default=0)
     spread = []

@@ -143,7 +143,8 @@ def _tokenize(texts: pa.Array) -> Words:
     every_row = np.arange(len(texts))
     ends = np.searchsorted(rows, every_row, side="right")
     with_end = pa.concat_arrays([vocabulary, pa.array([END], vocabulary.type)])
-    return Words(with_end, np.insert(codes, ends, len(vocabulary)), np.insert(rows, ends, every_row))
+    codes = np.insert(codes, ends, len(vocabulary))
+    return Words(with_end, codes, np.insert(rows, ends, every_row))
 
 
 def _word_classes(tokens: pa.Array, classes: int) -> np.ndarray:
@@ -230,7 +231,7 @@ def _sum_expected_counts(segments: DataFrame, hmm: Hmm) -> np.ndarray:
         table = pa.record_batch({"row": np.arange(len(total)), **dict(zip(states, total.T))})
         yield table.filter(total.any(axis=1))
 
-    partial = segments.mapInArrow(count, ", ".join(["row bigint", *[f"{s} double" for s in states]]))
+    partial = segments.mapInArrow(count, "row bigint" + "".join(f", {s} double" for s in states))
     summed = partial.groupBy("row").agg(*[F.sum(state).alias(state) for state in states]).toArrow()
     counts = np.zeros(shape)
     counts[summed["row"].to_numpy()] = np.column_stack([summed[state] for state in states])

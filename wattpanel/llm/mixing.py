@@ -24,10 +24,10 @@ _log = logging.getLogger(__name__)
 
 
 def with_tokens_and_topic(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add `n_tokens`, the number of words, and a `topic` from keywords, for corpora without them."""
+    """Add `n_tokens`, the number of words, and a keyword `topic`, for corpora that lack them."""
     both = let(
         words(column(text)),
-        lambda found: F.struct(F.size(found).alias("n_tokens"), keyword_topic(found).alias("topic")),
+        lambda each: F.struct(F.size(each).alias("n_tokens"), keyword_topic(each).alias("topic")),
     )
     return docs.drop("n_tokens", "topic").select("*", F.inline(F.array(both)))
 
@@ -53,7 +53,7 @@ def mix_corpus(
     """
     weight = F.greatest(column(tokens), F.lit(0))
     levels = [column(name).cast("string").alias(f"level_{i}") for i, name in enumerate(targets)]
-    keyed = docs.select(F.struct(*map(column, docs.columns)).alias("doc"), *levels, weight.alias("n"))
+    keyed = docs.select(F.struct("*").alias("doc"), *levels, weight.alias("n"))
     keys = keyed.columns[1:-1]
     cells = keyed.groupBy(*keys).agg(F.sum("n").alias("tokens"))
     raked = rake(cells, dict(zip(keys, targets.values())), budget)

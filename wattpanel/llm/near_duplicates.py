@@ -64,7 +64,8 @@ def find_near_duplicates(
         if not all_links and not (further := join.links_between(components)).isEmpty():
             links = links.union(further)
             components = connected_components(links)
-        members = _label_rows(rows, representatives.frame, sets.join(components.hint("merge"), "node"))
+        linked = sets.join(components.hint("merge"), "node")
+        members = _label_rows(rows, representatives.frame, linked)
     for end in "ab":
         links = links.join(sets.selectExpr(f"node AS {end}", f"doc_id AS doc_id_{end}"), end)
     return NearDuplicates(members, links.select("doc_id_a", "doc_id_b", "jaccard"))
@@ -89,7 +90,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
 
 def _matching(docs: DataFrame, listed: ScratchTable, how: str) -> DataFrame:
-    """Filter by a list of `n` ids, which is broadcast if it is short, to spare the texts a shuffle."""
+    """Filter by a list of `n` ids. A short list is broadcast, which spares the texts a shuffle."""
     strategy = "broadcast" if listed.metrics["n"] <= MAX_BROADCAST_IDS else "shuffle_hash"
     ids = listed.frame.select("doc_id").hint(strategy)
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), how)
@@ -126,7 +127,7 @@ def _whole_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
 def _label_rows(rows: DataFrame, representatives: DataFrame, linked: DataFrame) -> DataFrame:
     linked = materialize(linked.select("fingerprint", "doc_id", "component"))
     firsts = materialize(linked.groupBy("component").agg(F.min("doc_id").alias("first")))
-    offered = linked.join(firsts.hint("merge"), "component").select("fingerprint", "doc_id", "first")
+    offered = linked.join(firsts.hint("merge"), "component").drop("component")
     labels = offered.union(representatives.select("fingerprint", "doc_id", "doc_id"))
     labels = labels.groupBy("fingerprint").agg(F.min("first"), F.min("doc_id"))
     labels = materialize(labels.toDF("fingerprint", "first", "same"))

@@ -51,7 +51,8 @@ class NeighborIndex:
         """
         forest, probes, k = self.forest, self.probes, self.neighbors
         width, dimensions = forest.thresholds.shape[1], forest.directions.shape[2]
-        bin_bits = max(width * min(block_rows, self.n_rows) // max(self.n_rows, 1), 1).bit_length() - 1
+        leaves_per_bin = width * block_rows // max(self.n_rows, block_rows)
+        bin_bits = max(leaves_per_bin, 1).bit_length() - 1
 
         def probe(vectors: np.ndarray) -> pa.Array:
             leaves = np.sort([list(islice(forest.nearest_leaves(v), probes)) for v in vectors])
@@ -74,12 +75,12 @@ class NeighborIndex:
 
     def exact_search(self, queries: pa.Table) -> DataFrame:
         """What `search` should find for a few queries (`vec_id`, `vector`), from all rows."""
-        ids, vectors, k = queries["vec_id"].to_numpy(), _matrix(queries["vector"]), self.neighbors
+        (ids, vectors), k = _ids_and_vectors(queries), self.neighbors
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = _without_spare_copies(pa.table(batch), k)
-                found = _nearest(ids, vectors, rows["vec_id"].to_numpy(), _matrix(rows["vector"]), k)
+                found = _nearest(ids, vectors, *_ids_and_vectors(rows), k)
                 yield from _as_pairs(found, k).to_batches()
 
         return _top(self.rows.select("vec_id", "vector").mapInArrow(scan, _PAIRS), k)
@@ -109,15 +110,19 @@ def build_index(
     index that finds nothing.
     """
     usable = _usable(embeddings)
-    usual = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    lengths = usable.groupBy(F.size("vector").alias("n")).count()
+    usual = lengths.orderBy(F.desc("count"), "n").first()
     usable = usable.where(F.size("vector") == (usual.n if usual else 1))
-    sample = usable.orderBy(F.xxhash64("vec_id", "vector", F.lit(seed))).limit(sample_rows).toArrow()
-    forest = Forest.fit(_matrix(sample["vector"]) if usual else np.ones((1, 1)), trees, leaf_size, seed)
+    draw = F.xxhash64("vec_id", "vector", F.lit(seed))
+    sample = usable.orderBy(draw).limit(sample_rows).toArrow()
+    points = _matrix(sample["vector"]) if usual else np.ones((1, 1))
+    forest = Forest.fit(points, trees, leaf_size, seed)
 
     def route(vectors: np.ndarray) -> pa.Array:
         return list_array(forest.leaves_of(vectors).ravel(), np.full(len(vectors), trees))
 
-    stored = ScratchTable(usable.withColumn("leaves", _map_vectors(route, "array<int>")), n=F.count("*"))
+    routed = usable.withColumn("leaves", _map_vectors(route, "array<int>"))
+    stored = ScratchTable(routed, n=F.count("*"))
     index = NeighborIndex(forest, stored.frame, stored.metrics["n"], forest.n_leaves, neighbors)
     if not usual:
         return index
@@ -136,6 +141,10 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
 
 
+def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return rows["vec_id"].to_numpy(), _matrix(rows["vector"])
+
+
 def _map_vectors(function: Callable[[np.ndarray], pa.Array], returns: str) -> Column:
     def apply(vectors: pa.Array) -> pa.Array:
         starts = range(0, len(vectors), 1000)
@@ -157,7 +166,7 @@ def _probes_needed(index: NeighborIndex, queries: pa.Table) -> Iterator[int]:
 
 
 def _meet_in_blocks(visits: DataFrame, filed: DataFrame, block_rows: int) -> list[DataFrame]:
-    """Give both sides a `query_block` and a `row_block`: one by hash, and every one of the other."""
+    """Give each side its own kind of block by hash, and a copy for each block of the other."""
     sides = {"query_block": visits, "row_block": filed}
     counts = [
         side.groupBy("bin").agg(F.ceil(F.count("*") / block_rows).alias(f"{name}s"))
@@ -178,7 +187,8 @@ def _without_spare_copies(rows: pa.Table, k: int) -> pa.Table:
     """Of equal vectors, only the k + 1 smallest ids can be among any query's k nearest."""
     vectors = _matrix(rows["vector"])
     keys = pd.DataFrame({"id": rows["vec_id"], "bytes": [vector.tobytes() for vector in vectors]})
-    return rows.take(keys.drop_duplicates().sort_values("id").groupby("bytes").head(k + 1).index.values)
+    needed = keys.drop_duplicates().sort_values("id").groupby("bytes").head(k + 1)
+    return rows.take(needed.index.to_numpy())
 
 
 def _rerank(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
@@ -186,8 +196,8 @@ def _rerank(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     if not len(queries) or not len(rows):
         return _as_pairs([], k)
     rows = _without_spare_copies(rows, k).sort_by("leaf")
-    row_ids, row_vectors = rows["vec_id"].to_numpy(), _matrix(rows["vector"])
-    ids, vectors = queries["vec_id"].to_numpy(), _matrix(queries["vector"])
+    row_ids, row_vectors = _ids_and_vectors(rows)
+    ids, vectors = _ids_and_vectors(queries)
     probed = pd.Series(pc.list_parent_indices(queries["leaves"]))
     visitors = probed.groupby(pc.list_flatten(queries["leaves"]).to_numpy()).indices
     leaves, probed = rows["leaf"].to_numpy(), probed.to_numpy()

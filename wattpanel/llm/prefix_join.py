@@ -50,7 +50,8 @@ class GroupedPrefixJoin:
             for name in orders
         ]
         led = entries.join(materialize(leaders).hint("merge"), "token").groupBy("group")
-        partners = materialize(led.agg(F.array_distinct(F.array(F.min("head"), *passing)).alias("b")))
+        heads = F.array_distinct(F.array(F.min("head"), *passing))
+        partners = materialize(led.agg(heads.alias("b")))
         members = self._sets.selectExpr("node AS a", "group").join(partners.hint("merge"), "group")
         return self._verify(members.select("a", F.explode("b").alias("b")).where("a != b"))
 
@@ -91,7 +92,7 @@ class GroupedPrefixJoin:
             & self._may_link("entry", "other")
         )
         ends = [F.struct(f"{side}.group", f"{side}.label") for side in ("entry", "other")]
-        ordered = met.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).select("a.*", "b.*")
+        ordered = met.select(F.least(*ends), F.greatest(*ends)).toDF("a", "b").select("a.*", "b.*")
         return ordered.toDF("group_a", "label_a", "group_b", "label_b").distinct()
 
     def _may_link(self, one: str, other: str) -> Column:
@@ -106,7 +107,7 @@ class GroupedPrefixJoin:
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
         for end in "ab":
-            sets = self._sets.selectExpr(f"node AS {end}", f"shingles AS set_{end}", f"size AS n_{end}")
+            sets = self._sets.select("node", "shingles", "size").toDF(end, f"set_{end}", f"n_{end}")
             pairs = pairs.join(sets.hint("merge"), end)
         overlap = F.size(F.array_intersect("set_a", "set_b")).cast("bigint").alias("overlap")
         measured = materialize(pairs.select("a", "b", overlap, F.expr("n_a + n_b AS total")))

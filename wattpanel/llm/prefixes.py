@@ -72,7 +72,7 @@ def _distinct(elements: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _ask(number: pa.Scalar, block: pa.Table, buckets: int) -> pa.Table:
-    """One request per bucket. Buckets are ranges, so their replies line up with the sorted elements."""
+    """One request per bucket. Buckets are ranges, so replies line up with the sorted elements."""
     elements, counts = _distinct(_elements(block))
     bucket = ((elements >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
     starts = run_starts(bucket)
@@ -101,7 +101,8 @@ def _cut_prefixes(block: pa.Table, totals: np.ndarray, threshold: Fraction) -> d
 
     # Each set is sorted already, so a stable sort breaks ties in all of them alike.
     shared = np.flatnonzero((place >= 0) & (room > 0)[owner])
-    shared = shared[np.argsort(owner[shared] << 32 | totals[totals > 1][place[shared]], kind="stable")]
+    frequency = totals[totals > 1][place[shared]]
+    shared = shared[np.argsort(owner[shared] << 32 | frequency, kind="stable")]
     n_shared = np.bincount(owner[shared], minlength=len(block))
     lengths = np.clip(room, 0, n_shared)
     prefix = elements[shared[ranges(np.cumsum(n_shared) - n_shared, lengths)]]

@@ -25,7 +25,12 @@ class PassageIndex:
     """The q-grams of passages that lie at `starts` in `chars`, each with its budget of edits."""
 
     def __init__(
-        self, chars: np.ndarray, starts: np.ndarray, lengths: np.ndarray, budgets: np.ndarray, q: int
+        self,
+        chars: np.ndarray,
+        starts: np.ndarray,
+        lengths: np.ndarray,
+        budgets: np.ndarray,
+        q: int,
     ):
         self.chars, self.starts, self.lengths, self.budgets = chars, starts, lengths, budgets
         self.q, self.thresholds = q, lengths + 1 - q * (budgets + 1)
@@ -84,9 +89,10 @@ class PassageIndex:
             yield full >> 32, (full & 0xFFFFFFFF) - self.reach + start
 
     def _band_starts(self, hits: np.ndarray) -> np.ndarray:
-        """Every hit opens a band. In sorted hits, it is full if the t-th from there is still in it."""
+        """Every hit opens a band, which is full if it still holds the t-th sorted hit from it."""
         least = int(self.thresholds.min()) - 1
-        near = np.flatnonzero(hits[least:] - hits[: max(len(hits) - least, 0)] <= self.budgets.max())
+        widths = hits[least:] - hits[: max(len(hits) - least, 0)]
+        near = np.flatnonzero(widths <= self.budgets.max())
         passages = hits[near] >> 32
         last = near + self.thresholds[passages] - 1
         width = hits.take(last, mode="clip") - hits[near]
@@ -100,7 +106,8 @@ class PassageIndex:
         lengths, band = self.lengths[passages], int(self.budgets[passages].max())
         width, rows = 2 * band + 1, int(lengths.max())
         places = diagonals - band + np.arange(rows + width)[:, None]
-        nearby = np.where((places >= 0) & (places < len(text)), text.take(places, mode="clip"), BARRIER)
+        inside = (places >= 0) & (places < len(text))
+        nearby = np.where(inside, text.take(places, mode="clip"), BARRIER)
         wanted = self.chars.take(self.starts[passages] + np.arange(rows)[:, None], mode="clip")
 
         columns = np.arange(width, dtype=np.int32)[:, None]

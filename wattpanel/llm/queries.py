@@ -63,7 +63,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
 
     linked = F.filter("secrets", lambda span: F.size(span.linked_kinds) > 0)
     return scan_secrets(Tables(spark, data_dir).read("documents").select("doc_id", "text")).select(

@@ -186,7 +186,9 @@ def _parts(suspects: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
 
         between = F.transform(F.split(text, shape.pattern), F.length)
         found = F.arrays_zip(
-            between.alias("gap"), lengths(0).alias("size"), lengths(shape.value_group).alias("value")
+            between.alias("gap"),
+            lengths(0).alias("size"),
+            lengths(shape.value_group).alias("value"),
         )
         traits = {name: getattr(shape, name) for name in ("kind", "role", "weak", "min_value")}
         return F.struct(

@@ -1,4 +1,4 @@
-"""DuckDB statements of the report columns that plain SQL can express, to test the reports against."""
+"""DuckDB statements of the report columns that plain SQL can express, to test them against."""
 
 _LOWER = "translate(coalesce({}, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _WORDS = rf"regexp_extract_all({_LOWER.format('text')}, '[^\x20\x09-\x0D]+')"

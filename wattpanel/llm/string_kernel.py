@@ -54,11 +54,14 @@ class SubsequenceKernel:
             owners = rows[fits]
             for length in (n for n in self.lengths if 0 <= span - n <= self.max_gaps):
                 for inner in combinations(range(1, span - 1), length - 2):
-                    total = sum(h[at : at + len(rows)] for h, at in zip(hashed, (0, *inner, span - 1)))
+                    places = 0, *inner, span - 1
+                    total = sum(own[at : at + len(rows)] for own, at in zip(hashed, places))
                     yield owners, total.take(fits) >> np.uint32(32 - _SLOT_BITS), span - length
 
     def features(self, strings: pa.Array) -> Features:
-        keys = [(rows << _SLOT_BITS | slots) << 4 | gaps for rows, slots, gaps in self.occurrences(strings)]
+        """Each string's normalised feature vector. Sorting packed keys brings repeats together."""
+        found = self.occurrences(strings)
+        keys = [(rows << _SLOT_BITS | slots) << 4 | gaps for rows, slots, gaps in found]
         keys = np.sort(np.concatenate(keys))
         firsts = run_starts(keys >> 4)
         values = np.add.reduceat((self.decay ** np.arange(16))[keys & 15], firsts)
@@ -143,7 +146,8 @@ def _squared_hinge(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) ->
         inside = signs * (points @ weights) < 1
         root = np.sqrt(costs[inside])
         scaled = points[inside] * root[:, None]
-        target = np.linalg.solve(scaled.T @ scaled + np.diag(ridge), (signs[inside] * root) @ scaled)
+        curvature = scaled.T @ scaled + np.diag(ridge)
+        target = np.linalg.solve(curvature, (signs[inside] * root) @ scaled)
         before = loss(weights)
         weights = min((weights + (target - weights) / 2**n for n in range(5)), key=loss)
         if loss(weights) > 0.999 * before:

@@ -45,7 +45,9 @@ class ToxicityModel(NamedTuple):
         """
         return docs.withColumn("toxicity", map_texts(self.probabilities, text, "double"))
 
-    def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
+    def drop_toxic(
+        self, docs: DataFrame, threshold: float = THRESHOLD, text: str = "text"
+    ) -> DataFrame:
         """The rows of `docs`, unchanged, that score below `threshold`."""
         return docs.where(map_texts(self.probabilities, text, "double") < threshold)
 
@@ -96,7 +98,8 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_byte
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     present = ScratchTable(labels.join(docs.select("doc_id").distinct(), "doc_id"))
     draw = [F.xxhash64("doc_id"), "doc_id"]
-    clean, toxic = (present.frame.where(f"toxic = {n}").orderBy(*draw).limit(max_rows) for n in (0, 1))
+    classes = [present.frame.where(F.col("toxic") == label) for label in (0, 1)]
+    clean, toxic = (ids.orderBy(*draw).limit(max_rows) for ids in classes)
     size = F.octet_length("text")
     chosen = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
     chosen = chosen.where(F.col("text").rlike(r"\S") & (size <= max_bytes)).groupBy("text")
@@ -128,7 +131,7 @@ def _fit_sentences(
     """
     words, in_toxic = sentences.vocabulary, toxic[sentences.rows]
     scores, clean = _suspicion(sentences, toxic, kernel), np.empty(0, dtype=np.int64)
-    uses = np.bincount(sentences.codes[np.repeat(~in_toxic, sentences.lengths)], minlength=len(words))
+    uses = np.bincount(sentences.codes, np.repeat(~in_toxic, sentences.lengths), len(words))
     common = np.argsort(-uses, kind="stable")[: min(landmarks // 4, np.count_nonzero(uses))]
     for _ in range(_ROUNDS):
         table = pd.DataFrame({"row": sentences.rows, "word": sentences.witnesses(scores)})
@@ -200,8 +203,8 @@ def _evidence(sentences: Sentences, word_margins: np.ndarray, n_texts: int) -> n
     worst = np.full(n_texts, -1.0)
     np.maximum.at(worst, sentences.rows, margins)
     flagged = np.bincount(sentences.rows, np.clip(margins + 0.5, 0, 1), n_texts)
-    per_hundred_words = 100 * flagged / (np.bincount(sentences.rows, sentences.lengths, n_texts) + 100)
-    return np.column_stack([np.ones(n_texts), worst, np.tanh(per_hundred_words), np.tanh(flagged / 3)])
+    density = 100 * flagged / (np.bincount(sentences.rows, sentences.lengths, n_texts) + 100)
+    return np.column_stack([np.ones(n_texts), worst, np.tanh(density), np.tanh(flagged / 3)])
 
 
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray, ridge: float = 0.05) -> np.ndarray:

@@ -138,7 +138,7 @@ def _longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     fitting = [
         F.when(
             F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.named_struct(*map(F.lit, ("rule", rule.host + rule.path, "verdict", rule.verdict))),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]
@@ -146,7 +146,7 @@ def _longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 
 def _tree_steps(shapes: DataFrame, min_support: int) -> DataFrame:
-    """One row per shape and `depth`: the `segment` or a wildcard, and a key of its `parent` node."""
+    """One row per shape and `depth`: the `segment` or a wildcard, and its `parent` node's key."""
     place = ["host", "depth", "segment"]
     steps = shapes.select(
         "id", "host", *_COUNTS, F.posexplode(F.split("shape", "/")).alias("depth", "segment")
