@@ -8,7 +8,6 @@ because only then are the token counts final.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattpanel.llm.decontamination import drop_contaminated
 from wattpanel.llm.mixing import mix_corpus, take_copies, with_tokens_and_topic
