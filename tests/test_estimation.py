@@ -201,7 +201,8 @@ def test_peeling_in_several_blocks_numbers_the_rounds_alike(spark):
 def test_a_thousand_stray_years_change_nothing(spark, small):
     strays = small.dropna(subset="y").sample(1000, replace=True, random_state=0)
     dirty = pd.concat([small, strays.assign(year=range(3000, 4000))])
-    fits = [fe_ols(to_spark(spark, f), ["y"], ["shale_post"], "fips_5", "year") for f in (small, dirty)]
+    tables = [to_spark(spark, frame) for frame in (small, dirty)]
+    fits = [fe_ols(df, ["y"], ["shale_post"], "fips_5", "year") for df in tables]
     assert_same_rows(*fits)
 
 

@@ -195,7 +195,8 @@ def test_raw_files_become_tables_that_the_study_can_use(spark, tmp_path):
     imported = rows(import_raw_files(spark, str(tmp_path), data))
     assert [line[1] for line in imported] == [1, 5, 1, 1, 1, 1, 5]
     assert "extra bigint" in imported[2][4] and imported[3][2:4] == (1, 1)
-    assert read_report(data, "plant_generation") == {"lost_year": 0, "lost_month": 1, "lost_net_mwh": 0}
+    lost = {"lost_year": 0, "lost_month": 1, "lost_net_mwh": 0}
+    assert read_report(data, "plant_generation") == lost
     stored = {name: pd.read_parquet(f"{data}/{name}.parquet").iloc[0] for name, *_ in imported}
     assert (stored["plant_generation"].year, stored["plant_generation"].net_mwh) == (2010, 1234.5)
     assert (stored["shale_scores"].play, stored["county_adjacency"].neighbor_fips) == ("Deep", 1003)
@@ -214,7 +215,7 @@ def test_a_later_upsert_parses_and_stores_only_the_new_file(spark, tmp_path):
     files, out = [], tmp_path / "out"
     for plant in (1, 2):
         text = f"{HEADER}\n{plant},1,2020,5,0,0,0\n"
-        files.append({"file_name": f"{plant}", "received_at": datetime(2022, 1, 1), "csv_text": text})
+        files += [{"file_name": f"{plant}", "received_at": datetime(2022, 1, 1), "csv_text": text}]
         data = write_tables(tmp_path / "data", plant_capacity=filings, capacity_files=files)
         current = intake.upsert_capacity_files(spark, data, str(out))
     assert rows(current.groupBy("action").count()) == [("kept", 17), ("updated", 2)]

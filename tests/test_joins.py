@@ -101,7 +101,8 @@ def test_a_stream_spreads_the_hot_keys_of_its_profile(spark, setting, tmp_path):
     landing, spread = f"{tmp_path}/landing", []
     spark.range(0, 16_000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id) AS id").write.parquet(landing)
     facts = spark.readStream.schema("id bigint").parquet(landing)
-    joined = lookup(facts, spark.range(9), ["id"], indicator="found", profile=spark.read.parquet(landing))
+    profile = spark.read.parquet(landing)
+    joined = lookup(facts, spark.range(9), ["id"], indicator="found", profile=profile)
 
     def count_tasks(batch, _):
         spread.append(batch.select("id", F.spark_partition_id()).where("id = 0").distinct().count())

@@ -61,7 +61,8 @@ def test_pinned_numbers_may_be_written_as_data_frames_write_them(spark, tmp_path
 def test_one_file_is_read_by_many_tasks_although_fields_span_lines(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", "2000")
     draw = random.Random(1)
-    records = [(str(i), "x" + "".join(draw.choices('ab",\n\r', k=draw.randrange(30)))) for i in range(900)]
+    notes = ["x" + "".join(draw.choices('ab",\n\r', k=draw.randrange(30))) for _ in range(900)]
+    records = [(str(number), note) for number, note in enumerate(notes)]
     records.append(("900", "long\n" * 2000))
     with open(tmp_path / "a.csv", "w", newline="") as file:
         csv.writer(file).writerows([("n", "note"), *records])

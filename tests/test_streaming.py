@@ -68,7 +68,8 @@ def test_the_monitor_counts_each_filing_once(replay, spark, setting, tmp_path):
     counts = replay(filings.stream_match_monitor, f"{data}/plant_generation.parquet", data)
     assert rows(counts) == [(None, 1, 1, 0, 0, 0.0), (date(2020, 3, 1), 4, 0, 3, 2, 0.5)]
     assert len(list(tmp_path.glob("out/*.progress/state/0/[0-9]*"))) == 11
-    filings.stream_match_monitor(spark, data, f"{tmp_path}/landing", f"{tmp_path}/two", state_partitions=2)
+    folders = f"{tmp_path}/landing", f"{tmp_path}/two"
+    filings.stream_match_monitor(spark, data, *folders, state_partitions=2)
     assert len(list(tmp_path.glob("two/*.progress/state/0/[0-9]*"))) == 2
     assert spark.conf.get("spark.sql.shuffle.partitions") == "11"
 

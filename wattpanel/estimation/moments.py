@@ -80,7 +80,7 @@ def panel_moments(
         held = list(batches)
         for model, rows in pd.concat(held).groupby(by) if held else ():
             blocks = rows.groupby(pd.factorize(rows["unit"])[0] * len(periods) // _MAX_BLOCK)
-            parts = [_sum_cells(b, periods, list(variables), spreads, unit_trends) for _, b in blocks]
+            parts = [_sum_cells(b, periods, [*variables], spreads, unit_trends) for _, b in blocks]
             entries = pd.concat(parts).groupby("entry", as_index=False).sum()
             yield entries.assign(**dict(zip(by, model)))
 

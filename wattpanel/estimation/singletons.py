@@ -107,7 +107,8 @@ def _play_blocks(rows: DataFrame, effects: Sequence[Sequence[str]]) -> DataFrame
 
     def play(block: pa.Table) -> pa.Table:
         groups = [pd.factorize(block[f"group_{i}"].to_numpy())[0] for i in numbers]
-        held, split = (np.array([block[f"{kind}_{i}"] for i in numbers]) for kind in ("held", "split"))
+        held = np.array([block[f"held_{i}"] for i in numbers])
+        split = np.array([block[f"split_{i}"] for i in numbers])
         rounds = _rounds(groups, held | split)
         found = {"round": pa.array(rounds, mask=rounds == 0), "safe": _rounds(groups, held) == 0}
         return pa.table({name: found.get(name, block[name]) for name in schema.names})

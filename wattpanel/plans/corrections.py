@@ -99,5 +99,6 @@ def repair_county_codes(
         return checked_codes(kind, out.publish(name, propose(spark, data_dir)))
 
     codes = run_together(spark, *[partial(obtain, kind) for kind in CORRECTIONS])
-    repaired = apply_corrections(scored_capacity(tables), tables.scores, dict(zip(CORRECTIONS, codes)))
+    by_kind = dict(zip(CORRECTIONS, codes))
+    repaired = apply_corrections(scored_capacity(tables), tables.scores, by_kind)
     return out.publish("repaired_capacity", repaired).select(*REPAIRED_COLUMNS)

@@ -78,7 +78,7 @@ class StudyRun:
         run_together(out.spark, *[partial(open_table, name) for name in _TABLES])
 
     def stage(self, name: str, build: Callable[..., DataFrame]) -> None:
-        """Store what `build` makes of the stage's inputs, unless that was done from the same ones."""
+        """Store what `build` makes of the stage's inputs, unless it was made from the same ones."""
         inputs = STAGE_INPUTS[name]
         versions = [__version__, name, self.out.dta, *[self._versions[source] for source in inputs]]
         fingerprint = hashlib.sha256(json.dumps(versions).encode()).hexdigest()
@@ -137,7 +137,8 @@ def full_study_run(
 
     def locate_and_code(kind: str, store: Callable[..., DataFrame]) -> None:
         run.stage(f"{kind}_add_location", partial(store_located, out, f"{kind}_add_location"))
-        run.stage(f"{kind}_add_fips", lambda rows, *_: store(out, attach_county_codes(rows, directory)))
+        code = partial(attach_county_codes, directory=directory)
+        run.stage(f"{kind}_add_fips", lambda located, *_: store(out, code(located)))
 
     def county_study() -> None:
         run.stage("county_year_panel", lambda rows: store_panel(out, build_panel(rows)))
@@ -150,7 +151,10 @@ def full_study_run(
 
     def capacity_branch() -> None:
         locate_and_code("capacity", store_coded_capacity)
-        run.stage("capacity_add_shale", lambda *both: store_scored_capacity(out, attach_scores(*both)))
+        run.stage(
+            "capacity_add_shale",
+            lambda coded, scores: store_scored_capacity(out, attach_scores(coded, scores)),
+        )
         run_together(spark, county_study, plant_study)
 
     run.validate(_column_checks(frames))
@@ -161,7 +165,8 @@ def full_study_run(
     )
     coding = "capacity_add_fips", "generation_add_fips"
     (directory,) = run.validate({coding: lambda: CountyDirectory(*map(frames.get, _CROSSWALKS))})
-    run_together(spark, capacity_branch, lambda: locate_and_code("generation", store_coded_generation))
+    generation_branch = partial(locate_and_code, "generation", store_coded_generation)
+    run_together(spark, capacity_branch, generation_branch)
     return summary_frame(spark, sorted(run.sizes.items()), "stage string, n_rows bigint")
 
 

@@ -112,7 +112,8 @@ def import_raw_files(spark: SparkSession, raw_dir: str, out_dir: str | None = No
     return summary_frame(
         spark,
         run_together(spark, *[partial(convert, source) for source in importers]),
-        "table_name string, n_rows bigint, n_lost_values bigint, n_quarantined bigint, columns string",
+        "table_name string, n_rows bigint, n_lost_values bigint, n_quarantined bigint,"
+        " columns string",
     )
 
 

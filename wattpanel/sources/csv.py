@@ -85,7 +85,7 @@ def read_csv(
     """
     df = read_csv_as_text(spark, path)
     if fold_names:
-        df = rename(df, fold_names if callable(fold_names) else lambda n: n.lower().replace(" ", ""))
+        df = rename(df, fold_names if callable(fold_names) else _without_case_and_spaces)
     return assign_types(df, types or {}, others)
 
 
@@ -115,6 +115,10 @@ def column_types(
     return {name: chosen.get(name.lower(), others) for name in df.columns}
 
 
+def _without_case_and_spaces(name: str) -> str:
+    return name.lower().replace(" ", "")
+
+
 def _infer_types(texts: DataFrame) -> dict[str, str]:
     """The narrowest type of each text column, by lower-case name."""
     fields = texts.select(F.posexplode(F.array(*map(column, texts.columns))))

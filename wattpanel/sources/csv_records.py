@@ -37,7 +37,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:
-    """Ids are consecutive within a block, so the sizes of the blocks turn them into line numbers."""
+    """Ids are consecutive within a block, so the blocks' sizes turn them into line numbers."""
     blocks = lines.groupBy("file", "block").agg(F.max("id").alias("last"), F.count("*").alias("n"))
     shift = F.sum("n").over(Window.partitionBy("file").orderBy("block")) - F.col("last")
     shifted = lookup(lines, blocks.select("file", "block", shift.alias("shift")), ["file", "block"])

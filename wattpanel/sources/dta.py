@@ -90,8 +90,8 @@ def write_dta(df: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES) -> dic
     never listed. Returns the type in which each column is stored.
     """
     times = [field.name for field in df.schema if isinstance(field.dataType, _TIMES)]
-    inexact = _inexact_as_doubles(df)
-    df = df.select(*[_stored(field, field.name in inexact).alias(field.name) for field in df.schema])
+    names, inexact = df.columns, _inexact_as_doubles(df)
+    df = df.select(*[_stored(field, field.name in inexact) for field in df.schema]).toDF(*names)
     df = map_columns(df, IntegerType, lambda value: F.when(value.between(*_INT_RANGE), value))
     df = map_columns(df, DoubleType, lambda value: F.when(value.between(*_DOUBLE_RANGE), value))
     target, written = SharedPath(df.sparkSession, folder), Observation()
@@ -120,9 +120,10 @@ def read_dta_export(spark: SparkSession, folder: str, variables: Mapping[str, st
 
 
 def _inexact_as_doubles(df: DataFrame) -> set[str]:
-    """The columns with a value that a double cannot hold. Tables without such types are not read."""
+    """The columns with a value that a double cannot hold. Only wide number types are read."""
     wide = [field for field in df.schema if isinstance(field.dataType, (LongType, DecimalType))]
-    kept = [column(f.name).eqNullSafe(column(f.name).cast("double").try_cast(f.dataType)) for f in wide]
+    typed = [(column(field.name), field.dataType) for field in wide]
+    kept = [value.eqNullSafe(value.cast("double").try_cast(kind)) for value, kind in typed]
     exact = df.agg(*map(F.bool_and, kept)).first() if wide else ()
     return {field.name for field, is_exact in zip(wide, exact) if is_exact is False}
 

@@ -39,9 +39,10 @@ def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
             skipped = item.is_file and (item.size == 0 or name.startswith(("_", ".")))
             if skipped and not any(fnmatchcase(name, pattern) for pattern in _BOOKKEEPING):
                 own = uri if target.is_file else f"{uri}/{name}"
-                yield pa.record_batch({"uri": [own], "name": [name], "ms": [item.mtime_ns // 10**6]})
+                millis = item.mtime_ns // 10**6
+                yield pa.record_batch({"uri": [own], "name": [name], "ms": [millis]})
 
-    found = spark.range(1, numPartitions=1).mapInArrow(listing, "uri string, name string, ms bigint")
+    found = spark.range(1, numPartitions=1).mapInArrow(listing, "uri string, name string, ms long")
     received = F.timestamp_millis("ms").cast("timestamp_ntz").alias("received_at")
     return found.select("uri", F.col("name").alias("file_name"), received)
 
@@ -97,14 +98,6 @@ def put_file(uri: str, content: bytes) -> None:
     files.move(attempt, path)
 
 
-def _empty_files(uri: str) -> list[str]:
-    files, path = _locate(uri)
-    target = files.get_file_info(path)
-    listing = [target] if target.is_file else files.get_file_info(fs.FileSelector(path))
-    names = [item.base_name for item in listing if item.is_file and item.size == 0]
-    return [name for name in names if not name.startswith(("_", "."))]
-
-
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a Hadoop URI; tasks have no access to Hadoop's own."""
     return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))

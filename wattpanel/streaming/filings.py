@@ -64,7 +64,8 @@ def stream_enrich_generation(
     tables, out, name = Tables(spark, data_dir), Outputs(spark, out_dir), "coded_generation"
     filings = read_landed(spark, landing_dir, GENERATION_SCHEMA, files_per_batch)
     profile = clean_filings(landed_so_far(spark, landing_dir, GENERATION_SCHEMA))
-    coded = coded_filings(filings, materialize(coded_register(tables)), profile=profile).drop(*FLAGS)
+    register = materialize(coded_register(tables))
+    coded = coded_filings(filings, register, profile=profile).drop(*FLAGS)
     catch_up(coded.writeStream.format("parquet").option("path", out.path(name)), out, name)
     return spark.read.schema(coded.schema).parquet(out.path(name))
 

@@ -28,7 +28,9 @@ def landed_so_far(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(str(folder))
 
 
-def catch_up(writer: DataStreamWriter, out: Outputs, name: str, partitions: int | None = None) -> None:
+def catch_up(
+    writer: DataStreamWriter, out: Outputs, name: str, partitions: int | None = None
+) -> None:
     """Process all that has landed, resuming from the progress kept in `NAME.progress`.
 
     A stream keeps the number of shuffle partitions that it first starts with: `partitions` if
