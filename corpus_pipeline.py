@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattpanel.cli import main
 from wattpanel.llm.decontamination import drop_contaminated
 from wattpanel.llm.mixing import mix_corpus, take_copies, with_tokens_and_topic
 from wattpanel.llm.near_duplicates import drop_near_duplicates
@@ -84,3 +85,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = stored.frame, stored
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
