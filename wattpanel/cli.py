@@ -5,16 +5,16 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from wattpanel.registry import all_jobs
+from wattpanel.registry import Job, all_jobs
 from wattpanel.session import get_session
 
 _OPTION_TYPES = {"int": int, "int | None": int, "float": float}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, by default for those of the study."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master, unless spark-submit sets it")
     common.add_argument("--save", metavar="PATH", help="store the result as Parquet, at a new path")
@@ -22,7 +22,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="wattpanel")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text, parents=[common])
@@ -43,9 +43,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job and print the start of its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     job, master, save, show = (options.pop(key) for key in ("job", "master", "save", "show"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("wattpanel").setLevel(logging.INFO)

@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from wattpanel.filesystem import OwnedPath
 from wattpanel.session import setting
 
+# A row group is the least that a task can read, so modest ones let later steps split a file.
+ROW_GROUP_ROWS = 100_000
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder in `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
@@ -72,5 +75,5 @@ def write_and_measure(
     if metrics:
         df = df.observe(observation, *[value.alias(name) for name, value in metrics.items()])
     df = df.drop(*without)
-    df.write.mode(mode).parquet(path)
+    df.write.mode(mode).option("parquet.block.row.count.limit", ROW_GROUP_ROWS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path), observation.get if metrics else {}
