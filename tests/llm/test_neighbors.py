@@ -31,6 +31,12 @@ def test_the_queue_starts_with_the_own_leaves_and_gives_each_leaf_once():
     assert sorted(order) == list(range(forest.n_leaves))
 
 
+def test_a_query_probes_on_until_it_has_enough_rows():
+    sample = np.random.default_rng(0).normal(size=(64, 3))
+    forest = Forest.fit(sample, trees=1, leaf_size=4, seed=0)
+    assert [len(forest.probe(sample[0], 1, n_rows)) for n_rows in (4, 11, 999)] == [1, 3, 16]
+
+
 def test_recall_on_clustered_vectors_from_a_small_share_of_the_leaves(spark):
     draw = np.random.default_rng(1)
     centres = draw.normal(size=(30, 24))

@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -55,10 +54,11 @@ class NeighborIndex:
         bin_bits = max(leaves_per_bin, 1).bit_length() - 1
 
         def probe(vectors: np.ndarray) -> pa.Array:
-            leaves = np.sort([list(islice(forest.nearest_leaves(v), probes)) for v in vectors])
-            bins = (np.arange(len(vectors))[:, None] << 32 | leaves >> bin_bits).ravel()
+            found = [forest.probe(vector, probes, k + 1) for vector in vectors]
+            leaves = np.concatenate(found)
+            bins = np.arange(len(found)).repeat(list(map(len, found))) << 32 | leaves >> bin_bits
             firsts = run_starts(bins)
-            by_bin = list_array(leaves.ravel().astype(np.int32), np.diff(firsts, append=len(bins)))
+            by_bin = list_array(leaves.astype(np.int32), np.diff(firsts, append=len(bins)))
             return list_array(by_bin, np.bincount(bins[firsts] >> 32))
 
         queries = _usable(queries).where(F.size("vector") == dimensions)

@@ -14,11 +14,12 @@ class Forest(NamedTuple):
 
     All nodes of a level split along one of `directions[tree, level]`, each at its own
     `thresholds[tree, node]`, so one matrix product routes a vector through every tree. Leaves are
-    numbered through the whole forest, tree by tree.
+    numbered through the whole forest, tree by tree, and `sampled` counts the sample rows in each.
     """
 
     directions: np.ndarray
     thresholds: np.ndarray
+    sampled: np.ndarray
 
     @classmethod
     def fit(cls, sample: np.ndarray, trees: int, leaf_size: int, seed: int) -> Forest:
@@ -26,7 +27,7 @@ class Forest(NamedTuple):
         random, (rows, dimensions) = np.random.default_rng(seed), sample.shape
         depth = max(rows // leaf_size, 2).bit_length() - 1
         directions, thresholds = np.empty((trees, depth, dimensions)), np.zeros((trees, 2**depth))
-        centred = sample - sample.mean(axis=0)
+        centred, sampled = sample - sample.mean(axis=0), []
         for tree in range(trees):
             # Random sums of rows favour the directions in which the data spread.
             for level in range(0, depth, dimensions):
@@ -40,7 +41,8 @@ class Forest(NamedTuple):
                 below, above = ordered[first + (sizes - 1) // 2], ordered[first + sizes // 2]
                 thresholds[tree, nodes] = (below + above) / 2
                 node = 2 * node + (heights > thresholds[tree, node])
-        return cls(directions, thresholds)
+            sampled.append(np.bincount(node - 2**depth, minlength=2**depth))
+        return cls(directions, thresholds, np.concatenate(sampled))
 
     @property
     def n_leaves(self) -> int:
@@ -54,6 +56,17 @@ class Forest(NamedTuple):
             node = 2 * node + (heights > self.thresholds[tree, node])
         return (node + (tree - 1) * width).astype(np.int32)
 
+    def probe(self, query: np.ndarray, n_leaves: int, n_rows: int) -> list[int]:
+        """The best `n_leaves` in ascending order, and more until they surely hold `n_rows`."""
+        trees, width = self.thresholds.shape
+        leaves, held = [], [0] * trees
+        for leaf in self.nearest_leaves(query):
+            leaves.append(leaf)
+            held[leaf // width] += self.sampled.item(leaf)
+            if len(leaves) >= n_leaves and max(held) >= n_rows:
+                break
+        return sorted(leaves)
+
     def nearest_leaves(self, query: np.ndarray) -> Iterator[int]:
         """All leaves, best first, from one priority queue that the trees share.
 
