@@ -33,6 +33,10 @@ PAGES = {
     ),
     "table": (f"<table><tr><td>{MENU}<td>{BODY}<td><p>Weather<p>Sunny</table>", STORY),
     "inside a form": (f"<form><div>{MENU}</div><div>{BODY}</div></form>", STORY),
+    "unmarked comments": (f"<div>{BODY}</div><div><h3>Replies</h3><p>{LONG * 4}</p></div>", STORY),
+    "sections": (f"<main><section>{BODY}</section><section><p>End.</main>", f"{STORY} End."),
+    "title block": (f"<div><h1>A</h1>Al</div><div><p>{LONG}<p>End.</div>", f"A Al {LONG} End."),
+    "site title": (f"<div><h1>Site</h1>{MENU}</div><div><p>{LONG}<p>End.</div>", f"{LONG} End."),
     "advert between": (f'<div>{BODY}<div class="promo">Buy</div><p>End.</div>', f"{STORY} End."),
     "framed": (f'<div class="page-sidebar-left"><article><p>{LONG}</article></div>', LONG),
     "references": ('<p title="a>b">x&lt;p&gt; &amp;amp; caf&eacute;\n<b>b</b>old<br>1 < 2<!--<p>c',

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import compress
 from typing import NamedTuple
 
 # HTML elements by how they shape the lines of a page.
@@ -31,6 +33,7 @@ _FURNITURE_NAMES = frozenset(
 _ARTICLE_NAMES = frozenset("article articlebody post entry story".split())
 _FRAME_NAMES = frozenset("layout page site".split())
 _STATE_NAMES = frozenset("has with no tag category".split())
+_LONG_LINE = 120
 
 _MARKUP = re.compile(
     r"""<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)"""
@@ -45,13 +48,20 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 class Line(NamedTuple):
-    """A block of text. `length` leaves out link text, and `depth` tells how surely it is content:
-    2 inside an article element, 1 inside the main element, otherwise 0."""
+    """A block of text.
+
+    Attributes:
+        length: That of the text outside links, or 0 if links make up most of it.
+        depth: 2 inside an article element, 1 inside the main element, otherwise 0.
+        flow: For a paragraph, the number of the container that it runs in, and otherwise 0.
+            Sections, and siblings of one class, count as one container.
+    """
 
     text: str = ""
     length: int = 0
     depth: int = 0
     is_headline: bool = False
+    flow: int = 0
 
 
 @dataclass
@@ -61,6 +71,7 @@ class _Element:
     name: str
     first_line: int = 0
     depth: int = 0
+    flow: int = 1
     hidden: bool = False
     in_link: bool = False
     in_headline: bool = False
@@ -109,8 +120,10 @@ class _Page:
         self._stack = [_Element("")]
         self._open = Counter()
         self._pieces: list[str] = []
+        self._flows: dict[object, int] = {}
         self._link_length = 0
-        self._last_headline = -1
+        # The places of the lines that show an element to hold the article, by kind of sign.
+        self._signs = {sign: [-1] for sign in ("headline", "long", "depth 1", "depth 2")}
 
     def add_text(self, text: str) -> None:
         element = self._stack[-1]
@@ -141,6 +154,7 @@ class _Page:
             name,
             first_line=len(self.lines),
             depth=max(parent.depth, depth),
+            flow=self._flow_of(name, attributes) if name in _CONTAINERS else parent.flow,
             hidden=parent.hidden or invisible or furniture or name in _CONTROLS,
             in_link=parent.in_link or name == "a" and "href" in attributes.lower(),
             in_headline=parent.in_headline or name == "h1",
@@ -161,14 +175,21 @@ class _Page:
             self._pop()
         return self.lines
 
+    def _flow_of(self, name: str, attributes: str) -> int:
+        alike = name == "section" or attributes.strip()
+        key = (self._stack[-1].flow, name, attributes) if alike else len(self._flows)
+        return self._flows.setdefault(key, len(self._flows) + 2)
+
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             element = self._stack[-1]
             own_length = len(text) - self._link_length
             length = own_length if own_length > self._link_length / 2 else 0
-            if element.in_headline:
-                self._last_headline = len(self.lines)
-            self.lines.append(Line(text, length, element.depth, element.in_headline))
+            shown = element.in_headline, length > _LONG_LINE, element.depth > 0, element.depth > 1
+            for places in compress(self._signs.values(), shown):
+                places.append(len(self.lines))
+            flow = element.flow if self._open["p"] else 0
+            self.lines.append(Line(text, length, element.depth, element.in_headline, flow))
         self._pieces, self._link_length = [], 0
 
     def _pop(self) -> str:
@@ -177,12 +198,12 @@ class _Page:
         first, outer_depth = element.first_line, self._stack[-1].depth
         if element.suspect and not self._wraps_content(element):
             del self.lines[first:]
-            self._last_headline = min(self._last_headline, first - 1)
+            for places in self._signs.values():
+                del places[bisect_left(places, first) :]
         elif element.name in _CONTAINERS and len(self.lines) > first + 1:
             # A container of a single line is no more than a paragraph.
             if self.lines[first].text:
                 self.lines.insert(first, Line(depth=outer_depth))
-                self._last_headline += self._last_headline >= first
             if self.lines[-1].text:
                 self.lines.append(Line(depth=outer_depth))
         return element.name
@@ -191,8 +212,7 @@ class _Page:
         """Whether a suspect name, as in `content-sidebar-wrap`, is on a frame of the article."""
         if element.name in ("html", "body", "main"):
             return True
-        if self._last_headline < element.first_line:
-            inside = self.lines[element.first_line :]
-            return element.may_frame and any(line.depth > element.depth for line in inside)
-        body = self.lines[self._last_headline + 1 :]
-        return any(line.depth > element.depth or line.length > 120 for line in body)
+        held = {sign for sign, places in self._signs.items() if places[-1] >= element.first_line}
+        if f"depth {element.depth + 1}" in held:
+            return element.may_frame or "headline" in held
+        return {"headline", "long"} <= held

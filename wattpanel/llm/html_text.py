@@ -41,14 +41,16 @@ def extract_main_text(
 
 
 def main_text(html: str, window: int, surge: int) -> str:
-    """The text between each surge and the following dive of one page."""
+    """The text of one page from its article's surge to its dive, less bare links at the ends."""
     lines = _layout(page_lines(html), window)
     sums = block_lengths([line.length for line in lines], window)
     threshold = max(min(surge, max(sums, default=0)), 1)
     # A headline opens an article however short that is.
     sums = [total + threshold * line.is_headline for line, total in zip(lines, sums)]
-    stretches = [lines[part] for part in surges_and_dives(sums, threshold)]
-    return " ".join(line.text for stretch in _main(stretches) for line in stretch if line.text)
+    stretches = list(surges_and_dives(sums, threshold))
+    kept = lines[_article(lines, stretches)] if stretches else []
+    filled = [at for at, line in enumerate(kept) if line.length or line.is_headline] or [0]
+    return " ".join(line.text for line in kept[filled[0] : filled[-1] + 1] if line.text)
 
 
 def block_lengths(lengths: list[int], window: int) -> list[int]:
@@ -71,34 +73,47 @@ def surges_and_dives(sums: list[int], threshold: int) -> Iterator[slice]:
 def _layout(lines: list[Line], window: int) -> list[Line]:
     """Widen each blank to a whole window, so that a change of layout shows as a dive.
 
-    If the page marks its article, lines outside are blank. Within it, links and inner containers
-    do not interrupt the text.
+    If the page marks its article, lines outside are blank. Within it, and between two paragraphs
+    of one flow, links and inner containers do not interrupt the text.
     """
     depth = max((line.depth for line in lines if line.length), default=0)
-    spread = []
-    for line in lines:
-        if line.depth == 2:
-            spread += [line._replace(length=len(line.text))] if line.text else []
+    last_of_flow = {line.flow: at for at, line in enumerate(lines) if line.flow and line.length}
+    spread, running_to = [], 0
+    for at, line in enumerate(lines):
+        if line.depth == 2 or at < running_to:
+            spread += [line._replace(length=line.length or 1)] if line.text else []
         elif line.text and line.depth == depth:
             spread.append(line)
         else:
             spread += [Line()] * window
+        if line.length and line.depth == depth:
+            running_to = max(running_to, last_of_flow.get(line.flow, 0))
     return spread
 
 
-def _main(stretches: list[list[Line]]) -> list[list[Line]]:
-    """Drop stretches that are slight beside the largest, and bare links at the ends of the rest.
+def _article(lines: list[Line], stretches: list[slice]) -> slice:
+    """Of several stretches, the article is the largest, or an earlier one with the headline.
 
-    The last headline before the largest stretch stays, and nothing before it does.
+    It runs on into the next if nothing stands between and that opens with a paragraph, whereas
+    comments and sidebars open with a heading, a name or a link.
     """
-    sizes = [sum(line.length for line in stretch) for stretch in stretches]
-    if not stretches:
-        return []
-    largest = sizes.index(max(sizes))
-    headed = [i for i in range(largest + 1) if any(line.is_headline for line in stretches[i])]
-    kept = []
-    for i in range(max(headed, default=0), len(stretches)):
-        if i in headed or 4 * sizes[i] >= sizes[largest]:
-            filled = [n for n, line in enumerate(stretches[i]) if line.length or line.is_headline]
-            kept.append(stretches[i][filled[0] : filled[-1] + 1])
-    return kept
+
+    def size(part: slice) -> int:
+        return sum(line.length for line in lines[part])
+
+    largest = stretches.index(max(stretches, key=size))
+    headed = [i for i in range(largest + 1) if any(one.is_headline for one in lines[stretches[i]])]
+    first, *later = stretches[max(headed, default=largest) :]
+    start, stop = first.start, first.stop
+    if first != stretches[largest] and not any(line.flow for line in lines[first]):
+        # A headline without a body belongs to the largest stretch only if no menu parts them.
+        between = lines[stop : stretches[largest].start]
+        if any(line.text and not line.length for line in between):
+            start = stretches[largest].start
+        stop, later = stretches[largest].stop, stretches[largest + 1 :]
+    for part in later:
+        opening = next(line for line in lines[stop : part.stop] if line.text)
+        if not opening.flow or 4 * size(part) < size(stretches[largest]):
+            break
+        stop = part.stop
+    return slice(start, stop)
