@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattpanel.operators.joins import lookup, unmatched
+from wattpanel.operators.joins import unmatched
 from wattpanel.operators.small import collect_summary
 from wattpanel.plans.intake import (
     accepted_records,
@@ -64,15 +64,17 @@ def load_overlooked(landing_dir: str, out: Outputs, log: DataFrame) -> None:
     stops half-way is taken up again with the same files.
     """
     plans, schema = BatchLog(out, "overlooked_files"), "file_name string, sweep string"
-    waiting = materialize(unmatched(overlooked_files(out.spark, landing_dir), log, ["file_name"]))
+    listed = materialize(overlooked_files(out.spark, landing_dir))
+    waiting = unmatched(listed, log, ["file_name"])
     if waiting.isEmpty():
         return
     sweep = f"overlooked-{uuid.uuid4().hex}"
     unplanned = unmatched(waiting, plans.read(schema), ["file_name"])
     plans.append(unplanned.select("file_name", F.lit(sweep).alias("sweep")), sweep)
-    waiting = lookup(waiting, plans.read(schema), ["file_name"])
-    for (name,) in collect_summary(waiting.select("sweep").distinct()):
-        files = with_content(waiting.where(F.col("sweep") == name))
+    planned = listed.join(plans.read(schema), "file_name")
+    unfinished = planned.join(waiting, "file_name", "left_semi").select("sweep").distinct()
+    for (name,) in collect_summary(unfinished):
+        files = with_content(planned.where(F.col("sweep") == name))
         load_batch(out, files.select("file_name", "received_at", as_csv_text("content")), name)
 
 

@@ -56,21 +56,17 @@ def publish_totals(totals: DataFrame, out: Outputs, name: str, partitions: int |
 
 
 class BatchLog:
-    """An append-only table with a folder per batch, so that a replayed batch is stored once."""
+    """An append-only table with a folder per batch, so that a replayed batch replaces itself."""
 
     def __init__(self, out: Outputs, name: str):
         self._spark = out.spark
         self._folder = SharedPath(out.spark, out.path(name))
 
     def append(self, df: DataFrame, batch_id: int | str) -> None:
-        """A batch is written out of sight and then moved in, so it is there whole or not at all."""
-        if not (self._folder / f"batch={batch_id}").exists():
-            staged = self._folder / f"_staging/batch={batch_id}"
-            df.write.mode("overwrite").parquet(str(staged))
-            staged.move_into(self._folder)
+        df.write.mode("overwrite").parquet(str(self._folder / f"batch={batch_id}"))
 
     def read(self, schema: StructType | str) -> DataFrame:
-        """The rows of all batches."""
+        """The rows of all batches. Once the stream has caught up, none of them is half written."""
         if not self._folder.exists():
             return summary_frame(self._spark, [], schema)
         return self._spark.read.schema(schema).parquet(str(self._folder), recursiveFileLookup=True)
