@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,13 +37,18 @@ def with_prefixes(
     out of `prefix`, so it is empty for a set without a partner.
     """
     blocks = n_elements // per_block + 1
-    dealt = sets.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).repartition("block")
-    requests = dealt.groupBy("block").applyInArrow(
-        lambda key, block: _ask(key[0], block, buckets=blocks),
-        "block bigint, bucket bigint, elements binary, counts binary",
+
+    def one_task_each(rows: DataFrame, number: str) -> GroupedData:
+        return rows.repartitionById(blocks, number).groupBy(number)
+
+    block = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    dealt = one_task_each(sets.withColumn("block", block), "block")
+    requests = dealt.applyInArrow(
+        lambda key, rows: _ask(key[0], rows, buckets=blocks),
+        "block int, bucket int, elements binary, counts binary",
     )
-    replies = requests.groupBy("bucket").applyInArrow(
-        _answer, "asker bigint, bucket bigint, counts binary"
+    replies = one_task_each(requests, "bucket").applyInArrow(
+        _answer, "asker int, bucket int, counts binary"
     )
     kept = (sets if keep_shingles else sets.drop("shingles")).schema
 
@@ -52,7 +57,7 @@ def with_prefixes(
         return pa.table({name: block[name] for name in kept.names} | added)
 
     schema = StructType([*kept, *StructType.fromDDL("n_private bigint, prefix array<bigint>")])
-    return dealt.groupBy("block").cogroup(replies.groupBy("asker")).applyInArrow(cut, schema)
+    return dealt.cogroup(one_task_each(replies, "asker")).applyInArrow(cut, schema)
 
 
 def prefix_length(size, threshold: Fraction):
@@ -74,7 +79,7 @@ def _distinct(elements: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _ask(number: pa.Scalar, block: pa.Table, buckets: int) -> pa.Table:
     """One request per bucket. Buckets are ranges, so replies line up with the sorted elements."""
     elements, counts = _distinct(_elements(block))
-    bucket = ((elements >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
+    bucket = ((elements >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
     starts = run_starts(bucket)
     return pa.table({
         "block": pa.repeat(number, len(starts)),
