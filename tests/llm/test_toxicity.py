@@ -60,6 +60,11 @@ def test_sentences_and_disguises():
     assert list(found.rows) == [0, 0, 0, 2]
 
 
+def test_an_endless_word_is_read_whole_in_pieces():
+    found = split_sentences(pa.array(["é" * 2500]))
+    assert list(map(len, found.vocabulary.take(found.codes).to_pylist())) == [1000, 1000, 500]
+
+
 def test_held_out_accuracy(spark, model):
     draw = random.Random(1)
     texts = [insulting(draw) if i % 2 else prose(draw, draw.randint(1, 300)) for i in range(200)]

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wattpanel.llm.text import list_array, ranges, run_starts, split_words
+from wattpanel.llm.text import Words, list_array, ranges, run_starts, split_words
 
 _MIN_SPACED_LETTERS = 3
+_LONGEST_WORD = 1000
+_WORD_PIECE = re.compile(rf"\S{{1,{_LONGEST_WORD}}}", re.ASCII)
 
 
 class Sentences(NamedTuple):
@@ -25,6 +28,10 @@ class Sentences(NamedTuple):
     def lengths(self) -> np.ndarray:
         return np.diff(self.starts, append=len(self.codes))
 
+    @property
+    def word_rows(self) -> np.ndarray:
+        return np.repeat(self.rows, self.lengths)
+
     def highest(self, word_scores: np.ndarray) -> np.ndarray:
         """The highest score among the words of each sentence."""
         return np.maximum.reduceat(word_scores[self.codes], self.starts)
@@ -39,9 +46,9 @@ def split_sentences(texts: pa.Array) -> Sentences:
     """A sentence ends at a line break, or with a word that ends in `.`, `!` or `?`.
 
     Words keep only their letters, in lower case, so `I.d.i.o.t!` is `idiot`. Letters that are set
-    apart by spaces are also read as one word.
+    apart by spaces are also read as one word, and a run of over 1,000 characters as several.
     """
-    spelled, codes, rows = split_words(pc.replace_substring(texts, "\n", ". "))
+    spelled, codes, rows = _bounded_words(pc.replace_substring(texts, "\n", ". "))
     last = pc.utf8_slice_codeunits(spelled, -1)
     closes = pc.is_in(last, pa.array([*".!?"], last.type)).to_numpy(zero_copy_only=False)[codes]
     starts = run_starts(np.cumsum(closes) - closes + rows)
@@ -57,3 +64,11 @@ def split_sentences(texts: pa.Array) -> Sentences:
     joined = pc.binary_join(letters, pa.scalar("", plain.type))
     merged = pa.concat_arrays([plain, joined]).dictionary_encode()
     return Sentences(merged.dictionary, merged.indices.to_numpy()[codes], starts, rows[starts])
+
+
+def _bounded_words(texts: pa.Array) -> Words:
+    """The kernel holds all subsequences of a word at once, so an encoded blob is cut up."""
+    words = split_words(texts)
+    if pc.binary_length(words.vocabulary).to_numpy().max(initial=0) <= _LONGEST_WORD:
+        return words
+    return split_words(pa.array([" ".join(_WORD_PIECE.findall(t)) for t in texts.to_pylist()]))
