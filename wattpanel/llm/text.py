@@ -9,12 +9,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 CHUNK_BYTES = 2 * 2**20
+BATCH_BYTES = 8 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BYTES_PER_ROW = 32
 
 
@@ -26,9 +28,20 @@ class Words(NamedTuple):
     rows: np.ndarray
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send `BATCH_BYTES` at a time, unless the session already has its own limit.
+
+    The default suits rows of numbers. For documents it means tens of megabytes per batch, which
+    each task holds several times over outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def slices_by_size(sizes: np.ndarray, limit: int) -> list[slice]:
-    """Consecutive slices that each total less than `limit` plus their first item."""
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit)) + 1
+    """Consecutive slices of even totals near `limit`; only a large item makes one much larger."""
+    before, total = np.cumsum(sizes, dtype=np.int64) - sizes, int(sizes.sum())
+    cuts = np.flatnonzero(np.diff(before * max(round(total / limit), 1) // max(total, 1))) + 1
     return [slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(sizes)]) if len(sizes)]
 
 
@@ -80,11 +93,17 @@ def unpack(packed: pa.Array | pa.ChunkedArray, dtype: str) -> np.ndarray:
     return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), dtype)
 
 
-def map_texts(function: Callable[[pa.Array], object], text: Column | str, returns: str) -> Column:
+def map_texts(
+    function: Callable[[pa.Array], object],
+    text: Column | str,
+    returns: str,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> Column:
     """One value of type `returns` per text, computed by `function` a chunk at a time.
 
     The function gives a list or an array of values or, for a struct, a dict of such columns.
     """
+    limit_batches(SparkSession.active())
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
@@ -96,7 +115,8 @@ def map_texts(function: Callable[[pa.Array], object], text: Column | str, return
         return pa.array(values, arrow_type)
 
     def apply(texts: pa.Array) -> pa.Array:
-        parts = [as_array(function(chunk)) for chunk in chunks(texts)]
+        parts = [as_array(function(chunk)) for chunk in chunks(texts, chunk_bytes)]
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     text = F.col(text) if isinstance(text, str) else text

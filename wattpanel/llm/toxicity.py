@@ -8,6 +8,7 @@ curve then turns the margins of a text's sentences into its score.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wattpanel.llm.sentences import Sentences, split_sentences
 from wattpanel.llm.string_kernel import SLOTS, KernelSvm, SubsequenceKernel
-from wattpanel.llm.text import map_texts
+from wattpanel.llm.text import map_texts, run_starts
 from wattpanel.scratch import ScratchTable
 
 THRESHOLD = 0.7
@@ -86,8 +87,14 @@ def _fit(
 ) -> ToxicityModel:
     if toxic.all() or not toxic.any():
         return ToxicityModel()
-    novel = _mostly_novel(split_sentences(texts), toxic)
-    sentences, toxic = split_sentences(texts.filter(novel)), toxic[novel]
+
+    def split(chosen: pa.Array) -> Sentences:
+        sentences = split_sentences(chosen)
+        pa.default_memory_pool().release_unused()
+        return sentences
+
+    novel = _mostly_novel(split(texts), toxic)
+    sentences, toxic = split(texts.filter(novel)), toxic[novel]
     svm, margins = _fit_sentences(sentences, toxic, kernel, landmarks)
     return ToxicityModel(svm, _calibrate(_evidence(sentences, margins, len(toxic)), toxic))
 
@@ -113,12 +120,17 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_byte
 def _mostly_novel(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
     """Whether half of a text's word 4-grams are new to its class. Otherwise a family of near
     copies would make all its words look telling."""
-    rows, grams = np.repeat(sentences.rows, sentences.lengths), sentences.codes.astype(np.uint64)
+    rows, grams = sentences.word_rows, sentences.codes.astype(np.uint32)
     for shift in (1, 2, 3):
-        before = np.where(np.roll(rows, shift) == rows, np.roll(sentences.codes, shift) + 1, 0)
-        grams = grams * np.uint64(0x9E3779B97F4A7C15) + before.astype(np.uint64)
-    first_row = pd.Series(rows).groupby(2 * grams + toxic[rows], sort=False).transform("first")
-    return np.bincount(rows, (first_row == rows) - 0.5, len(toxic)) >= 0
+        grams *= np.uint32(0x9E3779B1)
+        grams[shift:] += (sentences.codes[:-shift] + 1).view("u4") * (rows[shift:] == rows[:-shift])
+    grams ^= toxic[rows]
+    # Sorted by 4-gram and then by text, a 4-gram's first entry names the text that brought it.
+    entries = grams.astype(np.uint64) << np.uint64(32) | rows.view(np.uint32)
+    entries.sort()
+    entries = entries[run_starts(entries)].view("<u4").reshape(-1, 2)
+    brought = np.bincount(entries[run_starts(entries[:, 1]), 0], minlength=len(toxic))
+    return 2 * brought >= np.bincount(entries[:, 0], minlength=len(toxic))
 
 
 def _fit_sentences(
@@ -160,24 +172,24 @@ def _fit_sentences(
 def _suspicion(sentences: Sentences, toxic: np.ndarray, kernel: SubsequenceKernel) -> np.ndarray:
     """First scores for words: above 0 if toxic texts favour a word or many of its subsequences."""
     words = sentences.vocabulary
-    rows = np.repeat(sentences.rows.astype(np.int64), sentences.lengths)
-    pairs, repeats = np.unique(rows * len(words) + sentences.codes, return_counts=True)
-    rows, codes = np.divmod(pairs, len(words))
-    uses = np.bincount(codes + toxic[rows] * len(words), np.sqrt(repeats), 2 * len(words))
-    uses = uses.reshape(2, -1)
+    uses = np.zeros((2, len(words)), dtype=np.float32)
+    ends = np.searchsorted(sentences.word_rows, np.arange(1, len(toxic)))
+    for label, codes in zip(toxic.astype(int), np.split(sentences.codes, ends)):
+        used, repeats = np.unique(codes, return_counts=True)
+        uses[label, used] += np.sqrt(repeats)
     blocks = [slice(start, start + 20_000) for start in range(0, len(words), 20_000)]
 
-    totals = np.zeros((2, SLOTS))
+    totals = np.zeros((2, SLOTS), dtype=np.float32)
     for block in blocks:
         for owners, slots, _ in kernel.occurrences(words[block]):
             for total, used in zip(totals, uses[:, block]):
                 np.add.at(total, slots, used[owners])
     # Among this many words, some will by luck be seen `streak` times and only in toxic texts.
-    odds = (uses[1].sum() + 1) / (uses[0].sum() + 1)
-    streak = np.log(len(words) / 10 + 2) / np.log1p(1 / odds)
+    odds = float((uses[1].sum() + 1) / (uses[0].sum() + 1))
+    streak = math.log(len(words) / 10 + 2) / math.log1p(1 / odds)
 
     def beyond_chance(in_clean: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
-        return 1 - 1 / (1 + (in_toxic / (4 * odds * in_clean + streak)).astype(np.float32) ** 4)
+        return 1 - 1 / (1 + (in_toxic / (4 * odds * in_clean + streak)) ** 4)
 
     telling, sums, sizes = beyond_chance(*totals), np.zeros(len(words)), np.ones(len(words))
     for block in blocks:
