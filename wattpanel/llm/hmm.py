@@ -53,28 +53,33 @@ class Hmm(NamedTuple):
         """
         start, transition, emission = (table.astype(np.float32) for table in self)
         order, steps = _by_time(lengths)
-        symbols, ones = symbols[order].astype(np.intp), np.ones_like(start)
-        evidence = emission.take(symbols, axis=0)
+        symbols = symbols[order].astype(np.intp)
+        # One row per state keeps every inner loop long and contiguous.
+        evidence = np.ascontiguousarray(emission.T).take(symbols, axis=1)
         posterior = np.empty_like(evidence)
-        predicted = np.tile(start, (len(lengths), 1))
+        predicted = np.tile(start[:, None], len(lengths))
         for step in steps:
-            seen = evidence[step]
-            predicted = predicted[: len(seen)]
-            seen /= ((seen * predicted) @ ones)[:, None]
-            predicted = np.multiply(seen, predicted, out=posterior[step]) @ transition
+            seen = evidence[:, step]
+            forward = seen * predicted[:, : seen.shape[1]]
+            scale = 1 / forward.sum(axis=0)
+            seen *= scale
+            forward *= scale
+            posterior[:, step], predicted = forward, transition.T @ forward
 
         moves = np.zeros(transition.shape)
-        ahead = evidence[:0]
+        ahead = evidence[:, :0]
         for step in reversed(steps):
-            continued = posterior[step][: len(ahead)]
-            moves += continued.T @ ahead
-            backward = ahead @ transition.T
-            continued *= backward
-            ahead = evidence[step]
-            ahead[: len(backward)] *= backward
-        emitted = [np.bincount(symbols, state, len(emission)) for state in posterior.T]
-        starts = posterior[steps[0]].sum(axis=0, dtype=np.float64)
-        return np.vstack([starts, moves * self.transition, np.transpose(emitted)])
+            going_on = slice(step.start, step.start + ahead.shape[1])
+            moves += posterior[:, going_on] @ ahead.T
+            backward = transition @ ahead
+            posterior[:, going_on] *= backward
+            evidence[:, going_on] *= backward
+            ahead = evidence[:, step]
+        emitted = np.zeros_like(emission.T, order="C")
+        for counts, state in zip(emitted, posterior):
+            np.add.at(counts, symbols, state)
+        starts = posterior[:, steps[0]].sum(axis=1, dtype=np.float64)
+        return np.vstack([starts, moves * self.transition, emitted.T])
 
 
 def _by_time(lengths: np.ndarray) -> tuple[np.ndarray, list[slice]]:

@@ -21,7 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattpanel.llm.hmm import Hmm
-from wattpanel.llm.text import Words, chunks, list_array, map_texts, ranges, split_words
+from wattpanel.llm.text import (
+    Words,
+    chunks,
+    limit_batches,
+    list_array,
+    map_texts,
+    pack,
+    ranges,
+    split_words,
+    unpack,
+)
 from wattpanel.operators.joins import salted_join
 from wattpanel.scratch import ScratchTable, materialize
 
@@ -32,7 +42,11 @@ _MAX_LISTED_BYTES = 64
 _MIN_SYMBOL_COUNT = 5
 _SEGMENT = 256
 _SEEDS_PER_STATE = 2
+# More segments are drawn than are needed, since copies of one count once.
+_SEGMENTS_DRAWN = 256
 _TRAINING_CHUNK_BYTES = 2**18
+# Each chunk indexes the lexicon anew and steps through its longest text, so large ones are cheaper.
+_TEXT_CHUNK_BYTES = 8 * 2**20
 
 
 class Lexicon(NamedTuple):
@@ -81,6 +95,7 @@ class LanguageModel:
             "text",
             "n_tokens bigint, n_listed bigint, log_counts double, log_model double, "
             "unlisted array<string>",
+            _TEXT_CHUNK_BYTES,
         )
         partial = docs.select("doc_id", sums.alias("sums")).select("doc_id", "sums.*")
         partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
@@ -125,6 +140,7 @@ def train_language_model(
     """
     if own_symbols + classes > 2**16:
         raise ValueError("own_symbols and classes may add up to 65,536 at most")
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col("text").cast("string"))
     counted = ScratchTable(_count_tokens(texts, classes), n=F.sum("count"), distinct=F.count("*"))
     lexicon = _build_lexicon(counted.frame, own_symbols, classes, listed_tokens)
@@ -158,7 +174,7 @@ def _word_classes(tokens: pa.Array, classes: int) -> np.ndarray:
 def _count_tokens(texts: DataFrame, classes: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch["text"]):
+            for chunk in chunks(batch["text"], _TEXT_CHUNK_BYTES):
                 tokens, codes, _ = _tokenize(chunk)
                 counts = np.bincount(codes, minlength=len(tokens))
                 table = {"token": tokens, "class": _word_classes(tokens, classes), "count": counts}
@@ -190,15 +206,12 @@ def _encode_segments(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch["text"]):
+            for chunk in chunks(batch["text"], _TEXT_CHUNK_BYTES):
                 tokens, codes, rows = _tokenize(chunk)
                 symbols = lexicon.look_up(tokens)[0].astype("<u2")[codes]
                 lengths = np.bincount(rows)
                 starts = np.flatnonzero(ranges(np.zeros_like(lengths), lengths) % _SEGMENT == 0)
-                offsets = 2 * np.append(starts, len(symbols)).astype(np.int32)
-                buffers = [None, pa.py_buffer(offsets), pa.py_buffer(symbols)]
-                packed = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
-                yield pa.record_batch({"symbols": packed})
+                yield pa.record_batch({"symbols": pack(symbols, starts)})
 
     return texts.mapInArrow(encode, "symbols binary")
 
@@ -208,11 +221,12 @@ def _seed_states(segments: DataFrame, lexicon: Lexicon, states: int) -> Hmm:
 
     States that start almost alike would take many passes to part ways.
     """
-    seeds = segments.distinct().orderBy(F.xxhash64("symbols")).take(states * _SEEDS_PER_STATE)
+    drawn = segments.orderBy(F.xxhash64("symbols")).limit(_SEGMENTS_DRAWN).toArrow()
+    seeds = list(dict.fromkeys(drawn["symbols"].to_pylist()))[: states * _SEEDS_PER_STATE]
     overall = np.append(lexicon.counts[: lexicon.n_own], lexicon.class_mass)
     emitted = np.outer(overall / overall.sum(), np.full(states, float(_SEGMENT)))
     for number, seed in enumerate(seeds):
-        np.add.at(emitted[:, number % states], np.frombuffer(seed.symbols, "<u2"), 1)
+        np.add.at(emitted[:, number % states], np.frombuffer(seed, "<u2"), 1)
     transition = 0.9 * np.eye(states) + 0.1 / states
     return Hmm(np.full(states, 1 / states), transition, emitted / emitted.sum(axis=0))
 
@@ -226,8 +240,8 @@ def _sum_expected_counts(segments: DataFrame, hmm: Hmm) -> np.ndarray:
         total = np.zeros(shape)
         for batch in batches:
             for chunk in chunks(batch["symbols"], _TRAINING_CHUNK_BYTES):
-                symbols = np.frombuffer(b"".join(chunk.to_pylist()), "<u2")
-                total += hmm.expected_counts(symbols, pc.binary_length(chunk).to_numpy() // 2)
+                lengths = pc.binary_length(chunk).to_numpy() // 2
+                total += hmm.expected_counts(unpack(chunk, "<u2"), lengths)
         table = pa.record_batch({"row": np.arange(len(total)), **dict(zip(states, total.T))})
         yield table.filter(total.any(axis=1))
 
