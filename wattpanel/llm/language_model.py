@@ -44,7 +44,7 @@ _SEGMENT = 256
 _SEEDS_PER_STATE = 2
 # More segments are drawn than are needed, since copies of one count once.
 _SEGMENTS_DRAWN = 256
-_TRAINING_CHUNK_BYTES = 2**18
+_TRAINING_CHUNK_BYTES = 2**20
 # Each chunk indexes the lexicon anew and steps through its longest text, so large ones are cheaper.
 _TEXT_CHUNK_BYTES = 8 * 2**20
 
