@@ -46,6 +46,41 @@ def test_the_filter_loses_no_match_and_alignment_admits_no_other(q, alphabet, mo
     assert 5 < len(best) < 40
 
 
+@pytest.mark.parametrize("q, alphabet", [(3, "abcš"), (6, "abcdefg")])
+def test_a_sliding_window_finds_what_aligning_every_window_does(q, alphabet, monkeypatch):
+    monkeypatch.setattr(qgrams, "_SPAN", 64)
+    draw, lengths, matched = random.Random(q), np.full(30, 90), 0
+    passages = ["".join(draw.choices(alphabet, k=90)) for _ in lengths]
+    chars, starts = code_points("".join(passages)), np.cumsum(lengths) - lengths
+    index = qgrams.PassageIndex(chars, starts, lengths, np.full(30, 4), q, window=40)
+    for number, passage in enumerate(passages):
+        letters = list(passage[draw.randint(0, 46) :][:44])
+        for at in draw.sample(range(44), draw.randint(0, 10)):
+            letters[at] = draw.choice(["", "x", f"x{letters[at]}"])
+        text = "".join(letters)
+        exact = min(fewest_edits(passage[at : at + 40], text) for at in range(51))
+        found = index.search(code_points(text))
+        assert found[found[:, 0] == number, 3].min(initial=5) == min(exact, 5)
+        matched += exact <= 4
+    assert 5 < matched < 30
+
+
+def test_excerpts_are_found_at_every_offset(spark):
+    item = prose(random.Random(1), 200).replace(".", "")
+    words = item.split()
+    copied = [item[at : at + 100] for at in range(len(item) - 99)]
+    changed = ["".join("x" if i % 10 == 5 else c for i, c in enumerate(text)) for text in copied]
+    runs, short = ([" ".join(words[at : at + n]) for at in range(201 - n)] for n in (13, 12))
+    docs = documents(spark, *[f"qq {text} qq" for text in runs + copied + changed + short])
+    items = table(spark, "item_id bigint, text string", (1, item))
+    leaks = by_id(find_leaks(docs, items), "leaks")
+    wanted = [[0]] * len(runs + copied) + [[10]] * len(changed) + [[]] * len(short)
+    assert [[leak.edits for leak in found] for found in leaks] == wanted
+    for (leak,), run in zip(leaks, runs):
+        # With its two spaces, a run of 88 characters is also within 10 edits of a whole passage.
+        assert (leak.start, leak.end) == ((3, len(run) + 3) if len(run) < 88 else (0, len(run) + 4))
+
+
 @pytest.fixture
 def benchmark(spark):
     items = (7, ITEM), (7, ITEM), (None, OTHER), (8, None), (9, ""), (10, FILLER[:12])

@@ -13,11 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattpanel.llm.qgrams import BARRIER, PassageIndex
-from wattpanel.llm.text import code_points, list_array, map_texts, run_starts
+from wattpanel.llm.qgrams import BARRIER, SPACE, PassageIndex, merge_overlaps
+from wattpanel.llm.text import code_points, list_array, map_texts
 from wattpanel.scratch import ScratchTable
 
-_SPACE = ord(" ")
 _LEAKS = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: bigint>>"
 
 
@@ -27,13 +26,15 @@ class LeakRule:
     letters and digits made one space.
 
     Attributes:
-        passage_chars: An item is searched as passages of this length that overlap by half, so a
-            part of it is found too. A shorter item is one passage.
-        min_chars: A shorter item is no evidence, and is ignored.
+        passage_chars: Every passage of this length is searched, at whatever offset of an item it
+            starts. A shorter item is one passage.
+        min_chars: A shorter item or run of words is no evidence, and is ignored.
         error_rate: The edits allowed per character of a passage.
         q: The length of a q-gram.
         min_shared: A short passage is allowed fewer edits, so that a match must still share this
             many q-grams.
+        run_words: This many words in a row that stand unchanged in an item are a leak too, even if
+            they are shorter than a passage.
     """
 
     passage_chars: int = 100
@@ -41,6 +42,7 @@ class LeakRule:
     error_rate: float = 0.1
     q: int = 8
     min_shared: int = 10
+    run_words: int = 13
 
     def __post_init__(self):
         if not self.q <= self.q + self.min_shared - 1 <= self.min_chars <= self.passage_chars:
@@ -100,7 +102,7 @@ def _folding_table() -> np.ndarray:
     """By code point: the lower case of a letter or digit, else a space. The planes after the
     first four hold no letters, and are read as the last entry."""
     every = map(chr, range(4 * 2**16))
-    return np.array([ord(c.lower()[0]) if c.isalnum() else _SPACE for c in every], dtype=np.uint32)
+    return np.array([ord(c.lower()[0]) if c.isalnum() else SPACE for c in every], dtype=np.uint32)
 
 
 def _fold(texts: pa.Array, alphabet: np.ndarray, barrier: int) -> _Folded:
@@ -108,7 +110,7 @@ def _fold(texts: pa.Array, alphabet: np.ndarray, barrier: int) -> _Folded:
     ends = np.cumsum(lengths + barrier)
     chars = alphabet.take(code_points((" " * barrier).join([*texts.to_pylist(), ""])), mode="clip")
     chars[ends[:, None] - 1 - np.arange(barrier)] = BARRIER
-    is_space = chars == _SPACE
+    is_space = chars == SPACE
     origins = np.flatnonzero(~(is_space & np.append(False, is_space[:-1])))
     return _Folded(chars[origins], origins, ends - lengths - barrier)
 
@@ -116,12 +118,15 @@ def _fold(texts: pa.Array, alphabet: np.ndarray, barrier: int) -> _Folded:
 def _passage_blocks(
     benchmark: DataFrame, rule: LeakRule, alphabet: np.ndarray, block_chars: int
 ) -> Iterator[pa.Table]:
-    """Tables of `item_id` and folded `passage`, dealt by hash into blocks of the measured size."""
+    """Tables of `item_id` and folded `passage`, dealt by hash into blocks of the measured size.
+
+    A long item is cut into pieces that overlap by the rule's length, so each window lies in one.
+    """
 
     def cut(item: str) -> list[str]:
-        last = max(len(item) - rule.passage_chars, 0)
-        starts = [*range(0, last, (rule.passage_chars + 1) // 2), last]
-        return [item[at : at + rule.passage_chars] for at in starts if len(item) >= rule.min_chars]
+        window = rule.passage_chars
+        starts = range(0, max(len(item) - window, 1), 4 * window)
+        return [item[at : at + 5 * window] for at in starts if len(item) >= rule.min_chars]
 
     def passages(items: pa.Array) -> list[list[str]]:
         folded = _fold(items, alphabet, 1).chars.tobytes().decode("utf-32-le")
@@ -130,7 +135,7 @@ def _passage_blocks(
     numbered = F.posexplode(map_texts(passages, "text", "array<string>")).alias("number", "passage")
     # An item's passages stay together, unless there are very many.
     lots = benchmark.select("item_id", F.xxhash64("text").alias("item"), numbered).selectExpr(
-        "bigint(item_id) AS item_id", "passage", "xxhash64(item, number DIV 1000) AS lot"
+        "bigint(item_id) AS item_id", "passage", "xxhash64(item, number DIV 200) AS lot"
     )
     stored = ScratchTable(lots.distinct(), size=F.sum(F.length("passage")))
     blocks = math.ceil((stored.metrics["size"] or 0) / block_chars)
@@ -143,35 +148,25 @@ def _passage_blocks(
 
 def _search(block: pa.Table, rule: LeakRule, alphabet: np.ndarray, text: str) -> Column:
     lengths = pc.utf8_length(block["passage"]).to_numpy().astype(np.int64)
-    chars, budgets = code_points("".join(block["passage"].to_pylist())), rule.budgets(lengths)
-    index = PassageIndex(chars, np.cumsum(lengths) - lengths, lengths, budgets, rule.q)
+    chars, starts = code_points("".join(block["passage"].to_pylist())), np.cumsum(lengths) - lengths
+    budgets = rule.budgets(np.minimum(lengths, rule.passage_chars))
+    index = PassageIndex(
+        chars, starts, lengths, budgets, rule.q, rule.passage_chars, rule.run_words, rule.min_chars
+    )
     items = block["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
 
     def search(texts: pa.Array) -> pa.Array:
-        folded = _fold(texts, alphabet, int(budgets.max()) + 1)
+        # Matches may reach into a barrier from both sides, and must not meet there.
+        folded = _fold(texts, alphabet, 2 * int(budgets.max()) + 1)
         passage, start, end, edits = index.search(folded.chars).T
         start, middle, last = folded.origins.take([start, (start + end) // 2, end - 1], mode="clip")
         row = np.searchsorted(folded.starts, middle, side="right") - 1
         start = np.maximum(start - folded.starts[row], 0)
         end = np.minimum(last + 1 - folded.starts[row], pc.utf8_length(texts).to_numpy()[row])
         item = items.indices.to_numpy()[passage]
-        row, item, *found = _merge_overlaps(row, item, start, end, edits)
+        row, item, *found = merge_overlaps(row, item, start, end, edits)
         names = ["item_id", "start", "end", "edits"]
         leaks = pa.StructArray.from_arrays([items.dictionary.take(item), *found], names)
         return list_array(leaks, np.bincount(row, minlength=len(texts)))
 
     return map_texts(search, text, _LEAKS)
-
-
-def _merge_overlaps(
-    row: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarray, edits: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """Join the matches of one item in one text where they overlap."""
-    order = np.lexsort([start, item, row])
-    row, item, start, end, edits = (values[order] for values in (row, item, start, end, edits))
-    # Moving each text and item to a range of its own lets one running maximum serve them all.
-    shift = np.unique((row << 32) + item, return_inverse=True)[1] << 32
-    reached = np.maximum.accumulate(end + shift)
-    firsts = run_starts(np.cumsum(start + shift > np.append(-1, reached[:-1])))
-    merged_end, fewest = np.maximum.reduceat(end, firsts), np.minimum.reduceat(edits, firsts)
-    return row[firsts], item[firsts], start[firsts], merged_end, fewest

@@ -1,8 +1,9 @@
 """Approximate search for many passages at once, by the q-gram lemma.
 
-A passage of n characters that occurs with at most k edits shares at least n + 1 - q(k + 1) of its
+A window of n characters that occurs with at most k edits shares at least n + 1 - q(k + 1) of its
 q-grams with the text, all within k + 1 neighbouring diagonals (Jokinen and Ukkonen 1991;
 Rasmussen, Stoye and Myers 2006). Only bands with that many hits are aligned, and no match is lost.
+A passage is indexed once, and its window is slid along each such band, one character at a time.
 """
 
 from __future__ import annotations
@@ -11,10 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from wattpanel.llm.text import ranges, slices_by_size
+from wattpanel.llm.text import ranges, run_starts, slices_by_size
 
 # A character that no passage holds. Enough of them between two texts keep a match from spanning.
 BARRIER = 0
+SPACE = ord(" ")
 _SPAN = 2**17
 _MAX_HITS = 2**21
 _MAX_CELLS = 2**20
@@ -22,7 +24,12 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class PassageIndex:
-    """The q-grams of passages that lie at `starts` in `chars`, each with its budget of edits."""
+    """The q-grams of passages that lie at `starts` in `chars`, each with its budget of edits.
+
+    A passage matches where any `window` of its characters fits the budget; without a window, or if
+    shorter, it must fit whole. With `run_words`, it also matches where that many words of the text
+    in a row, of `run_chars` characters or more, stand in it unchanged.
+    """
 
     def __init__(
         self,
@@ -31,10 +38,17 @@ class PassageIndex:
         lengths: np.ndarray,
         budgets: np.ndarray,
         q: int,
+        window: int | None = None,
+        run_words: int | None = None,
+        run_chars: int = 0,
     ):
         self.chars, self.starts, self.lengths, self.budgets = chars, starts, lengths, budgets
-        self.q, self.thresholds = q, lengths + 1 - q * (budgets + 1)
-        self.reach = int(lengths.max() + budgets.max())
+        self.longest, self.run_words, self.run_chars = lengths.max(), run_words, max(run_chars, q)
+        self.windows = np.minimum(lengths, window or self.longest)
+        self.q, self.thresholds = q, self.windows + 1 - q * (budgets + 1)
+        if run_words:
+            self.thresholds = np.minimum(self.thresholds, self.run_chars + 1 - q)
+        self.reach = int(max(self.windows.max() + budgets.max(), self.run_chars))
 
         n_grams = lengths - q + 1
         self.bits = min(int(n_grams.sum()).bit_length() + 4, 24)
@@ -42,7 +56,7 @@ class PassageIndex:
         passage = np.repeat(np.arange(len(starts)), n_grams)
         slots = self._slots(chars)[starts[passage] + offset]
         # Adding a text position to a posting gives the passage, and below it the diagonal.
-        self.postings = ((passage << 32) + self.reach - offset)[np.argsort(slots)]
+        self.postings = ((passage << 32) + self.longest - offset)[np.argsort(slots)]
         self.directory = np.zeros(2**self.bits + 1, dtype=np.int32)
         np.add.at(self.directory, slots + 1, 1)
         self.occupied = self.directory[1:] > 0
@@ -52,9 +66,10 @@ class PassageIndex:
         """Rows of (passage, start, end, edits). One occurrence may give several that overlap."""
         found = [np.empty((0, 4), dtype=np.int64)]
         for passages, diagonals in self._bands(text):
-            cells = self.reach + 2 * self.budgets[passages]
-            for part in slices_by_size(cells, _MAX_CELLS):
-                found.append(self._align(text, passages[part], diagonals[part]))
+            for part in slices_by_size(self.lengths[passages], _SPAN):
+                found.append(self._slide(text, passages[part], diagonals[part]))
+                if self.run_words:
+                    found.append(self._word_runs(text, passages[part], diagonals[part]))
         return np.concatenate(found)
 
     def _slots(self, chars: np.ndarray) -> np.ndarray:
@@ -86,7 +101,7 @@ class PassageIndex:
             hits = self.postings[ranges(first, n_hits)] + np.repeat(positions, n_hits)
             hits.sort()
             full = np.unique(self._band_starts(hits))
-            yield full >> 32, (full & 0xFFFFFFFF) - self.reach + start
+            yield full >> 32, (full & 0xFFFFFFFF) - self.longest + start
 
     def _band_starts(self, hits: np.ndarray) -> np.ndarray:
         """Every hit opens a band, which is full if it still holds the t-th sorted hit from it."""
@@ -98,27 +113,107 @@ class PassageIndex:
         width = hits.take(last, mode="clip") - hits[near]
         return hits[near[(last < len(hits)) & (width <= self.budgets[passages])]]
 
-    def _align(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Banded edit distance of each passage, free to start and end anywhere near its diagonal.
+    def _slide(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        """The matches of every window of each passage, joined where they overlap.
 
-        A cell holds edits * width + the column where its path began, so one minimum tracks both.
+        Neighbouring windows share a core, which needs no more edits than any of them. So one
+        alignment of the core rules out the whole group.
         """
-        lengths, band = self.lengths[passages], int(self.budgets[passages].max())
-        width, rows = 2 * band + 1, int(lengths.max())
-        places = diagonals - band + np.arange(rows + width)[:, None]
-        inside = (places >= 0) & (places < len(text))
-        nearby = np.where(inside, text.take(places, mode="clip"), BARRIER)
-        wanted = self.chars.take(self.starts[passages] + np.arange(rows)[:, None], mode="clip")
-
-        columns = np.arange(width, dtype=np.int32)[:, None]
-        cost = np.tile(columns, len(passages))
-        final = np.empty_like(cost)
-        for row in range(rows):
-            deleted = cost[1:] + width
-            cost += (nearby[row : row + width] != wanted[row]) * np.int32(width)
-            np.minimum(cost[:-1], deleted, out=cost[:-1])
-            cost = np.minimum.accumulate(cost - columns * width) + columns * width
-            np.copyto(final, cost, where=lengths == row + 1)
-        edits, first_column = np.divmod(final.min(axis=0), width)
-        start, end = places[0] + first_column, places[0] + lengths + final.argmin(axis=0)
-        return np.column_stack([passages, start, end, edits])[edits <= self.budgets[passages]]
+        windows = self.windows[passages]
+        count, step = self.lengths[passages] - windows + 1, windows // 3 + 1
+        groups = -(-count // step)
+        band = np.repeat(np.arange(len(passages)), groups)
+        first = ranges(np.zeros_like(groups), groups) * step[band]
+        size = np.minimum(step[band], count[band] - first)
+
+        def fitting(band: np.ndarray, offsets: np.ndarray, lengths: np.ndarray):
+            budgets, starts = self.budgets[passages[band]], self.starts[passages[band]] + offsets
+            found = self._match(text, starts, lengths, diagonals[band] + offsets, budgets)
+            return found, found[:, 2] <= budgets
+
+        _, fits = fitting(band, first + size - 1, windows[band] - size + 1)
+        band, offsets = np.repeat(band[fits], size[fits]), ranges(first[fits], size[fits])
+        found, fits = fitting(band, offsets, windows[band])
+        # Barriers keep the matches of two texts apart, so all of them can be merged as one row.
+        passage = passages[band[fits]]
+        return np.column_stack(merge_overlaps(np.zeros_like(passage), passage, *found[fits].T)[1:])
+
+    def _word_runs(
+        self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+    ) -> np.ndarray:
+        """The long enough runs of whole words in which the text equals a passage on a diagonal."""
+        lengths = self.lengths[passages]
+        passage, offsets = np.repeat(passages, lengths), ranges(np.zeros_like(lengths), lengths)
+        places = np.repeat(diagonals, lengths) + offsets
+        before, here, after = (_read(text, places + shift) for shift in (-1, 0, 1))
+        equal = here == self.chars[self.starts[passage] + offsets]
+        run, in_word = np.cumsum(~equal | (offsets == 0)), equal & (here > SPACE)
+        opens, closes = (np.flatnonzero(in_word & (beside <= SPACE)) for beside in (before, after))
+        first = opens[run_starts(run[opens])]
+        closed = np.searchsorted(run[closes], run[first], side="right")
+        enough = closed - np.searchsorted(closes, first) >= self.run_words
+        first, last = first[enough], closes[closed[enough] - 1]
+        found = [passage[first], places[first], places[last] + 1, np.zeros_like(first)]
+        return np.column_stack(found)[last + 1 - first >= self.run_chars]
+
+    def _match(
+        self,
+        text: np.ndarray,
+        starts: np.ndarray,
+        lengths: np.ndarray,
+        places: np.ndarray,
+        budgets: np.ndarray,
+    ) -> np.ndarray:
+        """Rows of (start, end, edits) for the pieces of `chars` at `starts`, each sought near its
+        place in the text. Only those that differ from the text there are aligned."""
+        found = np.column_stack([places, places + lengths, np.zeros_like(places)])
+        for part in slices_by_size(self.reach + 2 * budgets, _MAX_CELLS):
+            band, rows = int(budgets[part].max()), np.arange(lengths[part].max())[:, None]
+            nearby = _read(text, places[part] + np.arange(-band, len(rows) + band)[:, None])
+            wanted = self.chars.take(starts[part] + rows, mode="clip")
+            differs = ((nearby[band : band + len(rows)] != wanted) & (rows < lengths[part])).any(0)
+            at = part.start + np.flatnonzero(differs)
+            nearby, wanted = nearby.compress(differs, axis=1), wanted.compress(differs, axis=1)
+            found[at] = _align(nearby, wanted, lengths[at], places[at] - band, 2 * band + 1)
+        return found
+
+
+def merge_overlaps(
+    row: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarray, edits: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Join the matches of one item in one text where they overlap."""
+    order = np.lexsort([start, item, row])
+    row, item, start, end, edits = (values[order] for values in (row, item, start, end, edits))
+    # Moving each text and item to a range of its own lets one running maximum serve them all.
+    shift = np.unique((row << 32) + item, return_inverse=True)[1] << 32
+    reached = np.maximum.accumulate(end + shift)
+    firsts = run_starts(np.cumsum(start + shift > np.append(-1, reached[:-1])))
+    merged_end, fewest = np.maximum.reduceat(end, firsts), np.minimum.reduceat(edits, firsts)
+    return row[firsts], item[firsts], start[firsts], merged_end, fewest
+
+
+def _read(text: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return np.where((places >= 0) & (places < len(text)), text.take(places, mode="clip"), BARRIER)
+
+
+def _align(
+    nearby: np.ndarray, wanted: np.ndarray, lengths: np.ndarray, origins: np.ndarray, width: int
+) -> np.ndarray:
+    """Banded edit distance of each column of `wanted`, free to start and end anywhere in the band.
+
+    A cell holds edits * width + the column where its path began, so one minimum tracks both.
+    """
+    cost = np.tile(np.arange(width, dtype=np.int32)[:, None], len(lengths))
+    final = np.empty_like(cost)
+    for row in range(lengths.max(initial=0)):
+        deleted = cost[1:] + width
+        cost += (nearby[row : row + width] != wanted[row]) * np.int32(width)
+        np.minimum(cost[:-1], deleted, out=cost[:-1])
+        # Any number of insertions is a sum of powers of two.
+        for skip in (2**power for power in range((width - 1).bit_length())):
+            np.minimum(cost[skip:], cost[:-skip] + skip * width, out=cost[skip:])
+        if (ended := lengths == row + 1).any():
+            np.copyto(final, cost, where=ended)
+    edits, first_column = np.divmod(final.min(axis=0), width)
+    start, end = origins + first_column, origins + lengths + final.argmin(axis=0)
+    return np.column_stack([start, end, edits])
