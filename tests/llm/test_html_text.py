@@ -34,6 +34,29 @@ PAGES = {
     "table": (f"<table><tr><td>{MENU}<td>{BODY}<td><p>Weather<p>Sunny</table>", STORY),
     "inside a form": (f"<form><div>{MENU}</div><div>{BODY}</div></form>", STORY),
     "unmarked comments": (f"<div>{BODY}</div><div><h3>Replies</h3><p>{LONG * 4}</p></div>", STORY),
+    "largest part under a subheading": (
+        f"<div><h1>T</h1><p>intro</p></div><div><h2>Part 2</h2><p>{LONG}</p></div>",
+        f"T intro Part 2 {LONG}",
+    ),
+    "small parts": (
+        f"<div>{BODY}</div><div><p>{LONG}<p>A.</div><div><p>{LONG * 9}<p>B.</div>"
+        f"<div><h3>Last</h3><p>End.</div><div><p>About us.</p>{MENU}</div>",
+        f"{STORY} {LONG} A. {LONG * 9} B. Last End.",
+    ),
+    "menu between parts": (
+        f"<div>{BODY}</div><div>{MENU}</div><div><h2>Comments on the plan</h2><p>{LONG}</div>",
+        f"{STORY} Comments on the plan {LONG}",
+    ),
+    "comments between parts": (
+        f"<div>{BODY}</div><h3>2 comments</h3><div><p>{LONG}<p>Al.</div>"
+        f"<div><h2>Part 2</h2><p>{LONG}</div>",
+        f"{STORY} Part 2 {LONG}",
+    ),
+    "largest part under a caption": (
+        f"<div>{BODY}</div><div>Photo<p>{LONG * 4}</div>", f"{STORY} Photo {LONG * 4}"
+    ),
+    "copyright line": (f"<div>{BODY}</div><div><p>End.</div><div>© {LONG}</div>", f"{STORY} End."),
+    "teaser": (f'<article>{BODY}</article><article><h2><a href="/">B</a></h2><p>{LONG}', STORY),
     "sections": (f"<main><section>{BODY}</section><section><p>End.</main>", f"{STORY} End."),
     "title block": (f"<div><h1>A</h1>Al</div><div><p>{LONG}<p>End.</div>", f"A Al {LONG} End."),
     "site title": (f"<div><h1>Site</h1>{MENU}</div><div><p>{LONG}<p>End.</div>", f"{LONG} End."),

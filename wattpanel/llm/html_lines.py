@@ -21,6 +21,7 @@ _BLOCKS = _CONTAINERS | frozenset(
     "figure figcaption address details summary fieldset br hr".split()
 )
 _CLOSED_BY_SIBLING = frozenset("p li dt dd tr td th a".split())
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 
 # Words in a class, id or role that mark what surrounds an article, and the article itself.
 _FURNITURE_NAMES = frozenset(
@@ -62,6 +63,7 @@ class Line(NamedTuple):
     depth: int = 0
     is_headline: bool = False
     flow: int = 0
+    is_subheading: bool = False
 
 
 @dataclass
@@ -75,6 +77,7 @@ class _Element:
     hidden: bool = False
     in_link: bool = False
     in_headline: bool = False
+    in_subheading: bool = False
     suspect: bool = False
     may_frame: bool = False
 
@@ -158,6 +161,7 @@ class _Page:
             hidden=parent.hidden or invisible or furniture or name in _CONTROLS,
             in_link=parent.in_link or name == "a" and "href" in attributes.lower(),
             in_headline=parent.in_headline or name == "h1",
+            in_subheading=parent.in_subheading or name in _SUBHEADINGS,
             suspect=name == "form" or bool((names & _FURNITURE_NAMES) - exempt),
             may_frame=name == "form" or bool(names & _FRAME_NAMES),
         ))
@@ -189,7 +193,9 @@ class _Page:
             for places in compress(self._signs.values(), shown):
                 places.append(len(self.lines))
             flow = element.flow if self._open["p"] else 0
-            self.lines.append(Line(text, length, element.depth, element.in_headline, flow))
+            # A heading that is a link announces another page.
+            heads = element.in_subheading and length > 0
+            self.lines.append(Line(text, length, element.depth, element.in_headline, flow, heads))
         self._pieces, self._link_length = [], 0
 
     def _pop(self) -> str:

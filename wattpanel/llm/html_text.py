@@ -7,8 +7,9 @@ surges to where it dives.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +17,16 @@ from pyspark.sql import DataFrame
 from wattpanel.llm.html_lines import Line, page_lines
 from wattpanel.llm.text import map_texts
 
+_SENTENCE_END = re.compile(r"[.!?…](?!\w)|[。！？]")
+_COPYRIGHT = re.compile(r"©|copyright\W+\d{4}", re.IGNORECASE)
+_ASIDE_HEADING = re.compile(
+    r"[\W\d]*+(?:(?:(?:leave|add|post) a |(?:reader|user|recent|no|one) )?"
+    r"(?:comments?|repl(?:y|ies)|responses)"
+    r"|related|(?:related|recent|popular|more) (?:articles|posts|stories|links|news)"
+    r"|about us|advertisement|sponsored|newsletter|subscribe|share this)[\W\d]*+",
+    re.IGNORECASE,
+)
+
 
 def extract_main_text(
     pages: DataFrame, window: int = 3, surge: int = 150, html: str = "html"
@@ -48,7 +59,7 @@ def main_text(html: str, window: int, surge: int) -> str:
     # A headline opens an article however short that is.
     sums = [total + threshold * line.is_headline for line, total in zip(lines, sums)]
     stretches = list(surges_and_dives(sums, threshold))
-    kept = lines[_article(lines, stretches)] if stretches else []
+    kept = _article(lines, stretches) if stretches else []
     filled = [at for at, line in enumerate(kept) if line.length or line.is_headline] or [0]
     return " ".join(line.text for line in kept[filled[0] : filled[-1] + 1] if line.text)
 
@@ -91,29 +102,54 @@ def _layout(lines: list[Line], window: int) -> list[Line]:
     return spread
 
 
-def _article(lines: list[Line], stretches: list[slice]) -> slice:
-    """Of several stretches, the article is the largest, or an earlier one with the headline.
-
-    It runs on into the next if nothing stands between and that opens with a paragraph, whereas
-    comments and sidebars open with a heading, a name or a link.
-    """
+def _article(lines: list[Line], stretches: list[slice]) -> list[Line]:
+    """Of several stretches, the article opens with the largest, or an earlier one with the
+    headline. Each part of the page after that is judged on its own."""
 
     def size(part: slice) -> int:
         return sum(line.length for line in lines[part])
 
     largest = stretches.index(max(stretches, key=size))
     headed = [i for i in range(largest + 1) if any(one.is_headline for one in lines[stretches[i]])]
-    first, *later = stretches[max(headed, default=largest) :]
+    first = stretches[max(headed, default=largest)]
     start, stop = first.start, first.stop
     if first != stretches[largest] and not any(line.flow for line in lines[first]):
         # A headline without a body belongs to the largest stretch only if no menu parts them.
         between = lines[stop : stretches[largest].start]
         if any(line.text and not line.length for line in between):
             start = stretches[largest].start
-        stop, later = stretches[largest].stop, stretches[largest + 1 :]
-    for part in later:
-        opening = next(line for line in lines[stop : part.stop] if line.text)
-        if not opening.flow or 4 * size(part) < size(stretches[largest]):
-            break
-        stop = part.stop
-    return slice(start, stop)
+        stop = stretches[largest].stop
+    return [*lines[start:stop], *_continuation(lines, stop, stretches, stretches[largest])]
+
+
+def _continuation(
+    lines: list[Line], start: int, stretches: list[slice], largest: slice
+) -> Iterator[Line]:
+    """The lines of the parts between blanks, from `start` on, that carry the article further.
+
+    The largest stretch does, and so does one that opens with a paragraph or a subheading, whereas
+    comments and sidebars open with a name or a link. A part too short to surge must also follow the
+    article directly, and hold a sentence or a subheading and not mostly links. What stands under a
+    heading such as "Comments" is left out, up to the next part with a subheading of its own. A
+    copyright line counts as a blank.
+    """
+
+    def is_filled(at: int) -> bool:
+        return bool(lines[at].text) and not _COPYRIGHT.match(lines[at].text)
+
+    surging = {at for stretch in stretches for at in range(stretch.start, stretch.stop)}
+    adjoins, aside = True, False
+    for filled, group in groupby(range(start, len(lines)), is_filled):
+        if not filled:
+            continue
+        places = list(group)
+        opening, *_ = part = [lines[at] for at in places]
+        announces = bool(_ASIDE_HEADING.fullmatch(opening.text))
+        aside = announces or aside and not opening.is_subheading
+        is_prose = 2 * sum(line.length for line in part) > sum(len(line.text) for line in part)
+        is_prose &= any(line.is_subheading or _SENTENCE_END.search(line.text) for line in part)
+        is_content = adjoins and is_prose or not surging.isdisjoint(places)
+        is_largest = places[0] < largest.stop and places[-1] >= largest.start
+        opens_well = opening.flow or opening.is_subheading
+        if adjoins := not aside and (is_largest or opens_well and is_content):
+            yield from part
