@@ -13,6 +13,7 @@ import pytest
 
 from tests.helpers import rows, table
 from tests.llm.helpers import by_id, documents, insulting, prose, with_clashing
+from wattpanel.llm import phrases
 from wattpanel.llm.sentences import split_sentences
 from wattpanel.llm.string_kernel import KernelSvm, SubsequenceKernel
 from wattpanel.llm.toxicity import train_toxicity_model
@@ -77,6 +78,39 @@ def test_disguised_insults_are_caught(model, disguise):
     assert model.probabilities(pa.array([insulting(random.Random(2), [disguise])]))[0] >= 0.7
 
 
+@pytest.mark.parametrize("split", ["id iot", "mo ron", "imb ecile"])
+def test_insults_split_by_a_space_are_caught(model, split):
+    assert model.probabilities(pa.array([insulting(random.Random(2), [split])]))[0] >= 0.7
+
+
+def test_a_phrase_of_harmless_words_is_learnt(spark):
+    draw = random.Random(4)
+    harmless = ["go", "drop", "dead"]
+    texts = [
+        " ".join(f"{prose(draw, 8)} {word}" for word in harmless * 3)
+        if i % 4
+        else insulting(draw, [" ".join(harmless)])
+        for i in range(280)
+    ]
+    labels = table(spark, "doc_id bigint, toxic int", *[(i, int(i % 4 == 0)) for i in range(240)])
+    model = train_toxicity_model(documents(spark, *texts), labels, landmarks=120)
+    assert list(model.probabilities(pa.array(texts[240:])) >= 0.7) == [True, *[False] * 3] * 10
+
+
+def test_running_sums_give_the_margin_of_every_window(monkeypatch):
+    monkeypatch.setattr(phrases, "_BLOCK_CHARS", 50)
+    draw, known = random.Random(5), pa.array(["ba ke", "li mo nu", "pen dor", "wil gan", "se ti"])
+    signs = np.array([1.0, 1, -1, -1, -1])
+    svm = KernelSvm.fit(SubsequenceKernel(ends="  "), known, signs, np.full(5, 9.0), known)
+    texts = [prose(draw, draw.randint(1, 12)).replace(".", "") for _ in range(100)]
+    wanted = []
+    for words in map(str.split, texts):
+        windows = [" ".join(words[at : at + n]) for n in (2, 3) for at in range(len(words) - n + 1)]
+        wanted.append(svm.margins(pa.array(windows, pa.string()), floor=0.0).max(initial=0) or -1)
+    assert np.allclose(phrases.phrase_margins(svm, split_sentences(pa.array(texts))), wanted)
+    assert 5 < wanted.count(-1) < 95
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     draw = random.Random(3)
     clean = [(None, prose(draw, 50_000)), (2, None), (3, ""), (3, ""), (4, "?! 1"), (5, "z" * 9999)]

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -34,29 +35,36 @@ class Features(NamedTuple):
 @dataclass(frozen=True)
 class SubsequenceKernel:
     """Counts subsequences of the given `lengths` that skip at most `max_gaps` characters, each
-    weighted by `decay` per skipped character. The two ends of a string count as characters."""
+    weighted by `decay` per skipped character. A string is set between the two `ends`."""
 
     lengths: tuple[int, ...] = (3, 4)
     max_gaps: int = 2
     decay: float = 0.7
+    ends: str = "^$"
 
     def occurrences(self, strings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         """For each layout of gaps: the string and hash slot of every subsequence, and its gaps."""
-        chars = code_points(f"^{'$^'.join(strings.to_numpy(zero_copy_only=False))}$")
+        joined = self.ends[::-1].join(strings.to_numpy(zero_copy_only=False))
         sizes = pc.utf8_length(strings).to_numpy() + 2
         rows = np.repeat(np.arange(len(strings)), sizes)
         room = np.cumsum(sizes)[rows] - np.arange(len(rows))
-        longest = max(self.lengths)
-        chars = np.append(chars, np.zeros(longest + self.max_gaps, dtype=np.uint32))
-        hashed = [_scramble(chars + np.uint32(place << 21)) for place in range(longest)]
-        for span in range(min(self.lengths), longest + self.max_gaps + 1):
+        for span, layouts in groupby(self.layouts(joined), itemgetter(0)):
             fits = np.flatnonzero(room >= span)
             owners = rows[fits]
+            for _, slots, gaps in layouts:
+                yield owners, slots.take(fits), gaps
+
+    def layouts(self, text: str) -> Iterator[tuple[int, np.ndarray, int]]:
+        """For each layout, shortest first: its span, its slot at every position, and its gaps."""
+        longest, size = max(self.lengths), len(text) + 2
+        chars = code_points(text.join(self.ends) + "\0" * (longest + self.max_gaps))
+        hashed = [_scramble(chars + np.uint32(place << 21)) for place in range(longest)]
+        for span in range(min(self.lengths), longest + self.max_gaps + 1):
             for length in (n for n in self.lengths if 0 <= span - n <= self.max_gaps):
                 for inner in combinations(range(1, span - 1), length - 2):
                     places = 0, *inner, span - 1
-                    total = sum(own[at : at + len(rows)] for own, at in zip(hashed, places))
-                    yield owners, total.take(fits) >> np.uint32(32 - _SLOT_BITS), span - length
+                    total = sum(own[at : at + size] for own, at in zip(hashed, places))
+                    yield span, total >> np.uint32(32 - _SLOT_BITS), span - length
 
     def features(self, strings: pa.Array) -> Features:
         """Each string's normalised feature vector. Sorting packed keys brings repeats together."""
@@ -107,10 +115,38 @@ class KernelSvm(NamedTuple):
         used, places = np.unique(slots, return_inverse=True)
         return cls(kernel, used, np.bincount(places, features * (whiten @ direction)[rows]), bias)
 
-    def margins(self, strings: pa.Array, floor: float = -1.0) -> np.ndarray:
-        """The decision value of each string, or `floor` if that is higher."""
+    def table(self) -> np.ndarray:
+        """The weight of every slot."""
         table = np.zeros(SLOTS, dtype=np.float32)
         table[self.slots] = self.weights
+        return table
+
+    def substrings_above(
+        self, text: str, starts: np.ndarray, ends: np.ndarray, table: np.ndarray, floor: float
+    ) -> Iterator[tuple[int, str, float]]:
+        """The number, text and decision value of each `text[start:end]` that exceeds `floor`.
+
+        Each must stand between the kernel's `ends` in `text`. Running sums then give the bound of
+        `_margins` for all of them in one pass, however they overlap.
+        """
+        sizes = ends - starts + 2
+        product, squares = np.zeros(len(starts)), np.full(len(starts), 1e-12)
+        for span, layouts in groupby(self.kernel.layouts(text), itemgetter(0)):
+            values, square = np.zeros(len(text) + 3, dtype=np.float32), 0.0
+            for _, slots, gaps in layouts:
+                values[1:] += self.kernel.decay**gaps * table.take(slots)
+                square += self.kernel.decay ** (2 * gaps)
+            sums, count = np.cumsum(values, dtype=np.float64), np.maximum(sizes - span + 1, 0)
+            product += sums[starts + count] - sums[starts]
+            squares += square * count
+        close = np.flatnonzero(np.maximum(product, 0) / np.sqrt(squares) + self.bias > floor)
+        strings = [text[start:end] for start, end in zip(starts[close], ends[close])]
+        margins = self._margins(pa.array(strings), table, floor) if strings else []
+        return (found for found in zip(close, strings, margins) if found[2] > floor)
+
+    def margins(self, strings: pa.Array, floor: float = -1.0) -> np.ndarray:
+        """The decision value of each string, or `floor` if that is higher."""
+        table = self.table()
         parts = [self._margins(block, table, floor) for block in chunks(strings, _BLOCK_BYTES)]
         return np.concatenate([np.empty(0), *parts])
 

@@ -1,6 +1,8 @@
 """Toxicity scores from a string-kernel support vector machine, trained on labelled sentences.
 
-A sentence is as toxic as its worst word, its witness (Andrews, Tsochantaridis and Hofmann 2002).
+A sentence is as toxic as its worst word or window of words, its witness (Andrews, Tsochantaridis
+and Hofmann 2002). Words and windows each have a machine of their own.
+
 Sentences take their labels from their documents: all those of a clean document are clean, and the
 suspect ones of a toxic document are toxic. A labelled row may also be a single sentence. A logistic
 curve then turns the margins of a text's sentences into its score.
@@ -17,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattpanel.llm.phrases import fit_phrases, phrase_margins
 from wattpanel.llm.sentences import Sentences, split_sentences
 from wattpanel.llm.string_kernel import SLOTS, KernelSvm, SubsequenceKernel
 from wattpanel.llm.text import map_texts, run_starts
@@ -31,11 +34,12 @@ _NO_LETTER = "_"
 
 
 class ToxicityModel(NamedTuple):
-    """The sentence classifier, and the `calibration` of whole texts. Without labelled examples of
-    both classes there is no classifier, and every text scores 0."""
+    """The classifiers of words and of `phrases`, and the `calibration` of whole texts. Without
+    labelled examples of both classes there is no classifier, and every text scores 0."""
 
     svm: KernelSvm | None = None
     calibration: np.ndarray | None = None
+    phrases: KernelSvm | None = None
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add `toxicity`, from 0 to 1, which depends on the text alone. Nothing is shuffled.
@@ -56,7 +60,8 @@ class ToxicityModel(NamedTuple):
         if self.svm is None:
             return np.zeros(len(texts))
         sentences = split_sentences(texts)
-        evidence = _evidence(sentences, self.svm.margins(sentences.vocabulary), len(texts))
+        margins = self.svm.margins(sentences.vocabulary)
+        evidence = _evidence(sentences, margins, self.phrases, len(texts))
         return _logistic(evidence @ self.calibration)
 
 
@@ -76,7 +81,7 @@ def train_toxicity_model(
     Args:
         max_rows: The most documents of each class to learn from, picked by a hash of their ids.
         max_bytes: The most text of each class to learn from. Texts are taken whole or not at all.
-        landmarks: The number of words that span the kernel's feature space.
+        landmarks: The number of words, and of windows, that span the kernel's feature space.
     """
     sample = _labelled_sample(docs, labels, max_rows, max_bytes)
     return _fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1, kernel, landmarks)
@@ -96,7 +101,9 @@ def _fit(
     novel = _mostly_novel(split(texts), toxic)
     sentences, toxic = split(texts.filter(novel)), toxic[novel]
     svm, margins = _fit_sentences(sentences, toxic, kernel, landmarks)
-    return ToxicityModel(svm, _calibrate(_evidence(sentences, margins, len(toxic)), toxic))
+    phrases = fit_phrases(sentences, toxic, margins, kernel, landmarks)
+    evidence = _evidence(sentences, margins, phrases, len(toxic))
+    return ToxicityModel(svm, _calibrate(evidence, toxic), phrases)
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
@@ -209,9 +216,12 @@ def _with_disguises(insults: pa.Array, counts: np.ndarray) -> tuple[pa.Array, np
     return pa.array(strings, insults.type), np.array(costs, dtype=np.float64)
 
 
-def _evidence(sentences: Sentences, word_margins: np.ndarray, n_texts: int) -> np.ndarray:
+def _evidence(
+    sentences: Sentences, word_margins: np.ndarray, phrases: KernelSvm | None, n_texts: int
+) -> np.ndarray:
     """Per text: 1, its worst margin, and how dense and how many its toxic sentences are."""
-    margins = np.minimum(sentences.highest(word_margins), 1)
+    margins = np.maximum(sentences.highest(word_margins), phrase_margins(phrases, sentences))
+    margins = np.minimum(margins, 1)
     worst = np.full(n_texts, -1.0)
     np.maximum.at(worst, sentences.rows, margins)
     flagged = np.bincount(sentences.rows, np.clip(margins + 0.5, 0, 1), n_texts)
