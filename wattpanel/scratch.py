@@ -65,15 +65,22 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
 
 
 def write_and_measure(
-    df: DataFrame, path: str, mode: str, metrics: dict[str, Column], without: Sequence[str] = ()
+    df: DataFrame,
+    path: str,
+    mode: str,
+    metrics: dict[str, Column],
+    without: Sequence[str] = (),
+    **options: str,
 ) -> tuple[DataFrame, dict]:
     """Write `df` as Parquet; return the stored table and `metrics` over the written rows.
 
-    The columns in `without` are there for the metrics only, and are not stored.
+    The columns in `without` are there for the metrics only, and are not stored. `options` go to
+    the writer.
     """
     observation = Observation()
     if metrics:
         df = df.observe(observation, *[value.alias(name) for name, value in metrics.items()])
     df = df.drop(*without)
-    df.write.mode(mode).option("parquet.block.row.count.limit", ROW_GROUP_ROWS).parquet(path)
+    writer = df.write.mode(mode).option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
+    writer.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path), observation.get if metrics else {}

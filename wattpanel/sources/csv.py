@@ -22,17 +22,23 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# One task reads a whole gzip file, so these are kept short. Unpacked, each fits a spreadsheet.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 500_000}
 
 
 def write_csv(
-    df: DataFrame, path: str, order_by: Sequence[str] = (), quote_all: bool = False
+    df: DataFrame,
+    path: str,
+    order_by: Sequence[str] = (),
+    quote_all: bool = False,
+    compress: bool = False,
 ) -> None:
-    """Replace the folder `path` with CSV files, each with a header.
+    """Replace the folder `path` with CSV files, each with a header; `.csv.gz` with `compress`.
 
     With `order_by`, the files hold consecutive sorted ranges in the order of their names.
     """
     rows = df.orderBy(*order_by) if order_by else df
-    writer = rows.write.mode("overwrite").options(**_DIALECT)
+    writer = rows.write.mode("overwrite").options(**_DIALECT, **(_GZIP if compress else {}))
     writer.csv(path, quoteAll=quote_all, emptyValue="", lineSep="\n")
 
 
