@@ -1,9 +1,11 @@
 """Large outputs take little disk space and still hold every row. The plants are made up."""
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import rows, table
+from tests.helpers import county_line, rows, sheet, table, write_tables
+from wattpanel.plans import enrichment
 from wattpanel.sources.csv import read_csv_as_text
 from wattpanel.sources.outputs import Outputs
 
@@ -25,3 +27,22 @@ def test_a_large_table_is_published_compressed_and_reads_back(spark, tmp_path):
     assert {part.suffix for part in tmp_path.glob("notes.csv/part-*")} == {".gz"}
     assert codecs(tmp_path / "notes.parquet") == {"ZSTD"}
     assert rows(read_csv_as_text(spark, f"{tmp_path}/notes.csv")) == records
+
+
+@pytest.fixture
+def filings_dir(tmp_path):
+    return write_tables(
+        tmp_path / "tables",
+        state_sheet=sheet(("01", "North", "01")),
+        county_sheet=sheet(county_line("01001", "Ash")),
+        plant_locations=[{"plant_code": "1", "state": "North", "county": "Ash"}],
+        plant_generation=[{"facilid": str(n % 2), "net_mwh": float(n)} for n in range(2000)],
+    )
+
+
+def test_the_blanked_copy_of_coded_generation_is_packed_too(spark, filings_dir, tmp_path):
+    enrichment.generation_add_fips(spark, filings_dir, str(tmp_path))
+    blanked = tmp_path / "generation_add_fips.blanked.parquet"
+    assert codecs(blanked) == {"ZSTD"}
+    codes = pd.read_parquet(blanked).fips_state_county_5digit
+    assert codes.value_counts().to_dict() == {"": 1000, "01001": 1000}
