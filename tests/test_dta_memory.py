@@ -1,6 +1,6 @@
 """Exports to `.dta` keep little in each Python worker, and use few workers."""
 
-from tests.helpers import rows
+from tests.helpers import plan_of, rows
 from wattpanel.sources import dta
 
 
@@ -11,3 +11,10 @@ def test_files_of_many_short_values_are_bounded_by_their_number(spark, tmp_path)
     assert max(n for _, n in rows(dta.read_manifest(spark, folder))) * 60 <= 500_000
     back = dta.read_dta_export(spark, folder, {"id": "int", "c58": "string"})
     assert rows(back) == [(n, str(n % 7)) for n in range(9000)]
+
+
+def test_one_worker_fetches_and_decodes_a_file(spark, tmp_path):
+    dta.write_dta(spark.range(3).selectExpr("int(id) AS id"), folder := f"{tmp_path}/ids.dta")
+    back = dta.read_dta_export(spark, folder, {"id": "int"})
+    assert plan_of(back).count(") MapInArrow") == 1
+    assert rows(back) == [(0,), (1,), (2,)]

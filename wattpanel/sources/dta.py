@@ -35,7 +35,7 @@ from pyspark.sql.types import (
 from wattpanel.filesystem import SharedPath
 from wattpanel.operators.columns import blank_null_strings, column, map_columns
 from wattpanel.sources.csv import write_csv
-from wattpanel.sources.files import put_file, with_content
+from wattpanel.sources.files import get_file, put_file
 
 FORMAT = 118
 SHARD_BYTES = 32 * 2**20
@@ -63,6 +63,7 @@ def decode_dta(
     in some files and a number in others, which gives the columns `NAME_text` and `NAME_number`.
     Labelled values keep their stored codes, and an `optional` variable that a file lacks is null.
     A file that cannot be read gives a single row in which only `file_name` and `error` are set.
+    Given a `uri` in place of `content`, the worker that decodes a file also fetches it.
     """
     columns = []
     for name, kind in variables.items():
@@ -71,7 +72,7 @@ def decode_dta(
         else:
             columns.append((name, kind))
     declared = "".join(f"`{name}` {kind}, " for name, kind in columns)
-    return files.select("file_name", "content").mapInArrow(
+    return files.select("file_name", "content" if "content" in files.columns else "uri").mapInArrow(
         partial(_decode_batches, variables=dict(variables), columns=columns, optional=optional),
         f"file_name string, row_no bigint, {declared}error string",
     )
@@ -119,7 +120,8 @@ def read_dta_export(spark: SparkSession, folder: str, variables: Mapping[str, st
     """The rows of the files in the manifest of `folder`. A lost or damaged file is an error."""
     uri = str(SharedPath(spark, folder))
     listed = read_manifest(spark, folder).withColumn("uri", F.concat(F.lit(f"{uri}/"), "file_name"))
-    return require_decoded(decode_dta(with_content(listed), variables)).select(*variables)
+    dealt = listed.repartition(spark.sparkContext.defaultParallelism)
+    return require_decoded(decode_dta(dealt, variables)).select(*variables)
 
 
 def _inexact_as_doubles(df: DataFrame) -> set[str]:
@@ -155,9 +157,10 @@ def _decode_batches(
         ("error", pa.string()),
     ])
     for batch in batches:
-        for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
+        for name, source in zip(batch["file_name"].to_pylist(), batch.column(1)):
+            content = get_file(source.as_py()) if "uri" in batch.schema.names else source.as_py()
             try:
-                values = _decode(content.as_py(), variables, optional)
+                values = _decode(content, variables, optional)
             except _DECODING_ERRORS as error:
                 failure = {"file_name": name, "error": f"{type(error).__name__}: {error}"}
                 yield pa.RecordBatch.from_pylist([failure], schema)
