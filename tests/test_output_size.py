@@ -46,3 +46,11 @@ def test_the_blanked_copy_of_coded_generation_is_packed_too(spark, filings_dir,
     assert codecs(blanked) == {"ZSTD"}
     codes = pd.read_parquet(blanked).fips_state_county_5digit
     assert codes.value_counts().to_dict() == {"": 1000, "01001": 1000}
+
+
+def test_located_generation_is_exported_in_a_fraction_of_its_text(spark, filings_dir, tmp_path):
+    enrichment.generation_add_location(spark, filings_dir, str(tmp_path))
+    parts = list(tmp_path.glob("generation_add_location.csv/part-*"))
+    exported = pd.concat(map(pd.read_csv, parts))
+    assert sorted(exported.net_mwh) == list(range(2000))
+    assert sum(part.stat().st_size for part in parts) < len(exported.to_csv(index=False)) / 3
