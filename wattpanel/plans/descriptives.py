@@ -44,27 +44,37 @@ def fuel_mix_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the capacity of every source by county, state and nation, with its yearly share."""
     tables = Tables(spark, data_dir)
     filings = clean_filings(tables.capacity).withColumn("megawatts", all_megawatts())
-    # This is the only large shuffle: its partitioning also serves the distinct counts.
     plants = (
         by_source(filings, "megawatts", "mw")
         .where("mw > 0 AND year IS NOT NULL")
         .groupBy("facilid", "year", "source_code")
         .agg(F.sum("mw").alias("mw"))
     )
-    areas = {"county": F.col("fips_5"), "state": state_of("fips_5"), "nation": F.lit("all")}
-    each_area = F.explode(F.map_from_arrays(F.lit(list(areas)), F.array(*areas.values())))
+    # A plant counts at its first listing in an area, so no task has to keep the plants it has seen.
+    listings = exposure_register(tables).dropna(subset=["plant_code", "fips_5"])
+    in_order = Window.partitionBy("plant_code").orderBy("fips_5")
+    register = listings.withColumn("previous", F.lag("fips_5").over(in_order))
+    areas = {
+        "county": (F.col("fips_5"), F.col("previous")),
+        "state": (state_of("fips_5"), state_of("previous")),
+        "nation": (F.lit("all"), F.when(F.col("previous").isNotNull(), "all")),
+    }
+    each_area = F.array(*[
+        F.struct(F.lit(level), area.alias("area"), ~area.eqNullSafe(previous))
+        for level, (area, previous) in areas.items()
+    ])
     area_year = ["area_level", "area", "year"]
     source_name = F.element_at(F.lit(list(SOURCE_NAMES.values())), F.col("source_code"))
     overall = F.sum("total_mw").over(Window.partitionBy(*area_year))
     return (
-        attach_exposure(plants, exposure_register(tables), aggregated=True)
+        attach_exposure(plants, register, aggregated=True)
         .where("fips_5 IS NOT NULL")
-        .select("*", each_area.alias("area_level", "area"))
+        .select("*", F.inline(each_area).alias("area_level", "area", "first_listing"))
         .groupBy(*area_year, "source_code")
         .agg(
             source_name.alias("source_name"),
             F.sum("mw").alias("total_mw"),
-            F.count_distinct("facilid").alias("n_plants"),
+            F.count_if("first_listing").alias("n_plants"),
         )
         .withColumn("share", F.col("total_mw") / overall)
     )
