@@ -18,7 +18,7 @@ from tests.helpers import (
     table,
     write_tables,
 )
-from wattpanel import cli
+from wattpanel import cli, scratch
 from wattpanel.operators.columns import MissingColumnError
 from wattpanel.operators.joins import BROADCAST_SETTING, DuplicateKeyError
 from wattpanel.plans import audits, corrections, crosswalks, enrichment, exports, panels
@@ -206,6 +206,25 @@ def test_a_start_from_located_records_codes_and_scores_them(spark, country, out,
         study_from_stage_csv(spark, "located", records, data_dir=country)
 
 
+def test_a_start_from_csv_stores_its_parsed_records_once(spark, country, tmp_path, monkeypatch):
+    sources = ",".join(f"capacity_source_{n}" for n in (1, 3, 4, 5))
+    lines = [f"{code},2010,5,0,0,0\n" for code in ("1001", "901001", "")]
+    path = tmp_path / "coded.csv"
+    path.write_text(f"fips_state_county_5digit,year,{sources}\n" + "".join(lines))
+    copied, write = set(), scratch.write_and_measure
+
+    def noting_columns(df, *arguments):
+        copied.update(df.columns)
+        return write(df, *arguments)
+
+    monkeypatch.setattr(scratch, "write_and_measure", noting_columns)
+    study_from_stage_csv(spark, "coded", str(path), str(tmp_path), country)
+    assert "capacity_source_1" not in copied
+    matches = {"n_matched": 1, "n_rows": 3, "match_rate": 1 / 3}
+    assert read_report(tmp_path, "capacity_add_shale") == matches
+    assert list(read_csv_folder(tmp_path / "county_year_panel.csv").fips_5) == ["01001", "901001"]
+
+
 def test_proposed_and_reviewed_corrections(spark, country, tmp_path):
     def repair(**options):
         repaired = corrections.repair_county_codes(spark, country, **options)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattpanel.estimation.ols import DUMMY, two_way_regression
@@ -26,7 +26,6 @@ from wattpanel.plans.study import (
     store_results_table,
 )
 from wattpanel.registry import job
-from wattpanel.scratch import ScratchTable
 from wattpanel.session import run_together
 from wattpanel.sources.csv import assign_types, read_csv
 from wattpanel.sources.outputs import Outputs
@@ -93,11 +92,10 @@ def study_from_stage_csv(
         rows = attach_scores(rows.drop(SCORE_SUM, SCORE_MAX), Tables(spark, data_dir).scores)
 
     out = Outputs(spark, out_dir)
-    scored = _report_matches(out, rows)
+    stored = _store_analysis_rows(out, rows)
     on_plants, on_counties = run_together(
-        spark, lambda: _plant_study(out, scored.frame), lambda: _county_study(out, scored.frame)
+        spark, lambda: _plant_study(out, stored), lambda: _county_study(out, stored)
     )
-    scored.discard()
     both = stack("study", {"plant_did_study": on_plants, "county_did_study": on_counties})
     slopes = both.where(F.col("term") == TREATMENT)
     return slopes.select(F.lit(start_from).alias("start_from"), "study", "outcome", *SLOPE_COLUMNS)
@@ -111,26 +109,30 @@ def _check_arguments(start_from: str, **paths: str | None) -> None:
         raise ValueError(f"To start from {start_from} records, also give {', '.join(absent)}")
 
 
-def _report_matches(out: Outputs, rows: DataFrame) -> ScratchTable:
-    """Compute `rows` once, and report the match rate of each lookup that they have passed."""
+def _store_analysis_rows(out: Outputs, scored: DataFrame) -> DataFrame:
+    """Store the plant-level rows. The same pass takes each lookup's match rate over all records."""
     figures = {
         stage: F.struct(*[value.alias(name) for name, value in match_figures(flag).items()])
         for flag, stage in _STAGE_OF_FLAG.items()
-        if flag in rows.columns
+        if flag in scored.columns
     }
-    stored = ScratchTable(rows, **figures)
-    for stage, found in stored.metrics.items():
+    matches = Observation()
+    if figures:
+        scored = scored.observe(matches, *[value.alias(stage) for stage, value in figures.items()])
+    stored = out.table("plant_analysis_rows", build_analysis_rows(scored), FLAGS)
+    for stage, found in matches.get.items() if figures else ():
         out.report(stage, **found.asDict())
     return stored
 
 
-def _plant_study(out: Outputs, scored: DataFrame) -> DataFrame:
-    rows = out.table("plant_analysis_rows", build_analysis_rows(scored), FLAGS)
+def _plant_study(out: Outputs, rows: DataFrame) -> DataFrame:
     estimates = estimate_on_plants(rows)
     store_results_table(out, estimates)
     return estimates
 
 
-def _county_study(out: Outputs, scored: DataFrame) -> DataFrame:
+def _county_study(out: Outputs, rows: DataFrame) -> DataFrame:
+    """The panel has the same records as the plant-level `rows`, but never shortens a code."""
+    scored = rows.withColumn("fips_5", zero_pad(COUNTY_CODE))
     cells = county_year_cells(store_panel(out, build_panel(scored)))
     return two_way_regression(cells, TERMS, DUMMY).estimates()
