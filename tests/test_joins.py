@@ -83,6 +83,18 @@ def test_a_hot_key_of_identical_rows_is_spread_over_partitions(spark, setting):
     assert max(size for _, size in sizes) < 9_000
 
 
+def test_many_facts_get_more_partitions_and_are_shuffled_once(spark, setting):
+    setting(BROADCAST_SETTING, "0")
+    setting("spark.sql.shuffle.partitions", "2")
+    facts = spark.range(4_000_000).selectExpr("IF(id % 10 = 0, 0, id % 50000) AS id")
+    joined = lookup(facts, spark.range(50_000).selectExpr("id", "id + 1 AS next"), ["id"])
+    assert plan_of(joined).count(") Exchange") == 2
+    matched = F.count_if(F.expr("next = id + 1"))
+    sizes = joined.groupBy(F.spark_partition_id()).agg(matched).collect()
+    assert sum(size for _, size in sizes) == 4_000_000
+    assert max(size for _, size in sizes) < 1_700_000
+
+
 def test_a_table_that_only_compresses_well_is_not_broadcast(spark, setting, tmp_path):
     setting(BROADCAST_SETTING, str(2**20))
     spark.range(2000).withColumn("note", F.lit("x" * 5000)).write.parquet(f"{tmp_path}/notes")

@@ -1,5 +1,7 @@
 """Large outputs take little disk space and still hold every row. The plants are made up."""
 
+from itertools import groupby
+
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
@@ -54,3 +56,26 @@ def test_located_generation_is_exported_in_a_fraction_of_its_text(spark, filings
     exported = pd.concat(map(pd.read_csv, parts))
     assert sorted(exported.net_mwh) == list(range(2000))
     assert sum(part.stat().st_size for part in parts) < len(exported.to_csv(index=False)) / 3
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "generation_add_location", "generation_add_fips",
+        "capacity_add_location", "capacity_add_fips", "capacity_add_shale",
+    ],
+)
+def test_filings_that_arrive_by_year_are_published_by_plant(spark, tmp_path, name):
+    arrivals = [(str(plant), year) for year in range(2001, 2005) for plant in range(30)]
+    filings = [{"facilid": plant, "year": year} for plant, year in arrivals]
+    folder = write_tables(
+        tmp_path / "tables",
+        plant_locations=[{"plant_code": str(plant)} for plant in range(25)],
+        plant_generation=filings,
+        plant_capacity=filings,
+    )
+    stored = getattr(enrichment, name)(spark, folder, str(tmp_path))
+    assert rows(stored.select("facilid", "year")) == sorted(arrivals)
+    exported = pd.concat(map(pd.read_csv, tmp_path.glob(f"{name}.csv/part-*")))
+    for output in (pd.read_parquet(tmp_path / f"{name}.parquet"), exported):
+        assert len(list(groupby(output.facilid))) == 30

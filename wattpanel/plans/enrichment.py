@@ -3,6 +3,7 @@
 The three steps are left joins, so no filing is lost, and each adds a `has_` column that tells
 whether it found a partner. The last two depend on the plant alone. So where the steps run
 together, those two are applied to the register, and the filings meet a single join.
+Filings that are published leave that join clustered by plant, in which order they pack best.
 """
 
 from __future__ import annotations
@@ -115,19 +116,19 @@ def coded_filings(filings: DataFrame, register: DataFrame, **options) -> DataFra
     return located.fillna({"has_county": False})
 
 
-def coded_capacity(tables: Tables) -> DataFrame:
+def coded_capacity(tables: Tables, **options) -> DataFrame:
     """The capacity filings with all columns of the first two steps."""
-    return coded_filings(tables.capacity, coded_register(tables))
+    return coded_filings(tables.capacity, coded_register(tables), **options)
 
 
-def coded_generation(tables: Tables) -> DataFrame:
+def coded_generation(tables: Tables, **options) -> DataFrame:
     """The generation filings with all columns of the first two steps."""
-    return coded_filings(tables.generation, coded_register(tables))
+    return coded_filings(tables.generation, coded_register(tables), **options)
 
 
-def scored_capacity(tables: Tables) -> DataFrame:
+def scored_capacity(tables: Tables, **options) -> DataFrame:
     """The capacity filings with all columns of all three steps."""
-    return attach_scores(coded_capacity(tables), tables.scores)
+    return attach_scores(coded_capacity(tables, **options), tables.scores)
 
 
 def exposure_register(tables: Tables) -> DataFrame:
@@ -152,7 +153,7 @@ def plant_shale_index(tables: Tables) -> DataFrame:
 
 def store_located(out: Outputs, name: str, filings: DataFrame, locations: DataFrame) -> DataFrame:
     """Publish located filings, and report plant counts and the share without a county."""
-    located = attach_location(clean_filings(filings), clean_register(locations))
+    located = attach_location(clean_filings(filings), clean_register(locations), clustered=True)
     missing = null_fraction("county")
 
     def plants(table: DataFrame, id_column: str) -> int:
@@ -205,7 +206,7 @@ def generation_add_location(
 @job
 def capacity_add_fips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give located capacity filings their county codes, and report the match rate."""
-    coded = coded_capacity(Tables(spark, data_dir))
+    coded = coded_capacity(Tables(spark, data_dir), clustered=True)
     return store_coded_capacity(Outputs(spark, out_dir), coded)
 
 
@@ -214,14 +215,15 @@ def generation_add_fips(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Give located generation filings their county codes, and report the match rate."""
-    coded = coded_generation(Tables(spark, data_dir))
+    coded = coded_generation(Tables(spark, data_dir), clustered=True)
     return store_coded_generation(Outputs(spark, out_dir), coded)
 
 
 @job
 def capacity_add_shale(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Attach the county's shale scores to every coded capacity filing."""
-    return store_scored_capacity(Outputs(spark, out_dir), scored_capacity(Tables(spark, data_dir)))
+    scored = scored_capacity(Tables(spark, data_dir), clustered=True)
+    return store_scored_capacity(Outputs(spark, out_dir), scored)
 
 
 @job
