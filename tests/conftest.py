@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.helpers import TABLES, to_pandas, write_tables
 from wattpanel.plans.sql import statement
@@ -124,3 +125,23 @@ def setting(spark):
     yield change
     for key, value in before.items():
         spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@pytest.fixture
+def files_read(spark, monkeypatch) -> list[str]:
+    """The input files of every result that the test's session collects or stores as Parquet."""
+    files = []
+
+    def watch(owner, name, frame_of):
+        action = getattr(owner, name)
+
+        def noting_inputs(self, *arguments, **options):
+            if (df := frame_of(self)).sparkSession is spark:
+                files.extend(df.inputFiles())
+            return action(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, noting_inputs)
+
+    watch(type(spark.range(0)), "collect", lambda df: df)
+    watch(DataFrameWriter, "parquet", lambda writer: writer._df)
+    return files

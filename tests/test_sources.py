@@ -81,6 +81,41 @@ def test_ragged_records_are_set_aside_or_refused_but_never_cut(spark, tmp_path):
         read_csv_as_text(spark, str(tmp_path)).collect()
 
 
+def write_files(folder, texts) -> str:
+    for number, text in enumerate(texts):
+        (folder / f"{number}.csv").write_bytes(text.encode())
+    return str(folder)
+
+
+def test_stored_lines_are_read_only_to_number_and_to_parse_them(spark, tmp_path, files_read):
+    folder = write_files(tmp_path, ["a,b\r\n1,2\r\n", "a,b\r\n3,4\r\n"])
+    assert rows(read_csv_as_text(spark, folder)) == [("1", "2"), ("3", "4")]
+    assert max(map(files_read.count, files_read)) == 2
+
+
+@pytest.mark.parametrize(
+    ("texts", "names", "wanted"),
+    [
+        (["a,b\n,\n\n,NA\na,b\n", "a,b", ""], ["a", "b"], [(None, None)] * 2 + [("a", "b")]),
+        (["a,b\n1,2\n", '"a",b\r\n1,2\r\n'], ["a", "b"], [("1", "2")] * 2),
+        (['"a\nx",b\n1,2\n'] * 2, ["a\nx", "b"], [("1", "2")] * 2),
+        (['\ufeff"é",\n"1\n2",3\n'], ["é", "_c1"], [("1\n2", "3")]),
+    ],
+)
+def test_only_the_first_record_of_a_file_is_its_header(spark, tmp_path, texts, names, wanted):
+    found = read_csv_as_text(spark, write_files(tmp_path, texts))
+    assert (found.columns, rows(found)) == (names, wanted)
+
+
+@pytest.mark.parametrize(
+    "texts",
+    [["a,b\n1,2\n", "b,a\n"], ["a,b\n1,2\n", "\na,b\n"], ['"a\nx",b\n', '"a\ny",b\n'], [""]],
+)
+def test_files_without_a_common_header_are_refused(spark, tmp_path, texts):
+    with pytest.raises(ValueError, match="one header in common"):
+        scan_csv(spark, write_files(tmp_path, texts))
+
+
 def test_headings_that_fold_together_are_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("plant name,PlantName\n1,2\n")
     with pytest.raises(ValueError, match="plantname"):

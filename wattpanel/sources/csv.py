study_from_stage_csv: find CSV headers without a pass of their own

Symptom: Every line of a CSV input was read four times before the study could use it.
Evidence: The header was found by a filter on a joined line number, which cannot reach the scan, so each of the three starts read all its 1.2 million stored lines for it at ten times sf0.1.
Fix: A first line is noted while the lines are stored, and the pass that numbers them tells whether every file starts with it; files that differ, or whose header spans lines, are searched as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3906 -> 2985 s, shuffle 3.65 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 6.65 -> 6.43 GB, longest task 47 -> 34 s, peak JVM execution memory of a task 475 -> 475 MB; at 6 GB of input CPU 16982 -> 12575 s, shuffle 23.92 -> 23.93 GB, spill 0.00 -> 0.00 GB, read 42.09 -> 40.46 GB, longest task 175 -> 96 s, peak JVM execution memory of a task 545 -> 545 MB; with hot keys, at 1 GB of input CPU 3449 -> 2650 s, shuffle 3.60 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 6.63 -> 6.42 GB, longest task 44 -> 31 s, peak JVM execution memory of a task 475 -> 475 MB.

@@ -55,8 +55,8 @@ def scan_csv(spark: SparkSession, path: str, strict: bool = False) -> CsvScan:
     Large files are split among tasks. No record is padded or cut to fit: one with too few or too
     many fields is set aside with its `file`, `line_no` and `fields`, or with `strict` is an error.
     """
-    records = read_records(spark, path)
-    headers = records.where("line_no = 1").select(split_fields(F.col("record"))).distinct().take(2)
+    records, first_records = read_records(spark, path)
+    headers = first_records.select(split_fields(F.col("record"))).distinct().take(2)
     if len(headers) != 1:
         raise ValueError(f"The files in {path} do not have one header in common")
     names = [name or f"_c{i}" for i, name in enumerate(headers[0][0])]

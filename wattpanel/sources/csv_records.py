@@ -7,16 +7,32 @@ records end, so only they are put in order, and only the lines between them are
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattpanel.functions.csv_text import closes_field, opens_field
 from wattpanel.operators.joins import lookup
+from wattpanel.operators.small import summary_frame
 from wattpanel.scratch import ScratchTable
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """`file`, the `line_no` at which it starts and the text of every `record`, empty ones too."""
+class CsvRecords(NamedTuple):
+    """What a file, or a folder of files, holds.
+
+    Attributes:
+        records: `file`, the `line_no` at which it starts and the text of every `record`, empty
+            ones too.
+        headers: Each `record` with which a file starts, once or more.
+    """
+
+    records: DataFrame
+    headers: DataFrame
+
+
+def read_records(spark: SparkSession, path: str) -> CsvRecords:
+    """Split files into records. If all start with the same line, the header takes no search."""
     line, quoted = F.col("value"), F.col("value").contains('"')
     stored = ScratchTable(
         spark.read.text(path, lineSep="\n").select(
@@ -28,20 +44,42 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             (quoted & closes_field(line)).alias("closes"),
         ),
         spanning=F.count_if("opens"),
+        first_line=F.min_by("record", F.expr("IF(block = 0, id, NULL)")),
     )
-    lines = _number_lines(stored.frame)
+    first_line = stored.metrics["first_line"]
+    lines, is_common_header = _number_lines(stored.frame, first_line)
     records = _join_continued(lines) if stored.metrics["spanning"] else lines
     text = F.col("record")
     bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.select("file", "line_no", bare.alias("record"))
+    if is_common_header:
+        headers = summary_frame(spark, [(first_line,)], "record string")
+    else:
+        headers = records.where("line_no = 1")
+    record = bare.alias("record")
+    return CsvRecords(records.select("file", "line_no", record), headers.select(record))
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Ids are consecutive within a block, so the blocks' sizes turn them into line numbers."""
-    blocks = lines.groupBy("file", "block").agg(F.max("id").alias("last"), F.count("*").alias("n"))
+def _number_lines(lines: DataFrame, header: str | None) -> tuple[DataFrame, bool]:
+    """Ids are consecutive within a block, so the blocks' sizes turn them into line numbers.
+
+    The pass that takes those sizes also tells whether `header` is the first record of every file.
+    """
+    is_header = F.col("record").eqNullSafe(header) & ~F.col("opens")
+    blocks = lines.groupBy("file", "block").agg(
+        F.min("id").alias("first"),
+        F.max("id").alias("last"),
+        F.count("*").alias("n"),
+        F.min_by(is_header, "id").alias("headed"),
+    )
     shift = F.sum("n").over(Window.partitionBy("file").orderBy("block")) - F.col("last")
-    shifted = lookup(lines, blocks.select("file", "block", shift.alias("shift")), ["file", "block"])
-    return shifted.selectExpr("file", "id + shift AS line_no", "record", "opens", "closes")
+    stored = ScratchTable(
+        blocks.withColumn("shift", shift),
+        all_headed=F.bool_and(F.expr("IF(first + shift = 1, headed, NULL)")),
+    )
+    shifts = stored.frame.select("file", "block", "shift")
+    shifted = lookup(lines, shifts, ["file", "block"], fixed_inputs=[stored.frame])
+    numbered = shifted.selectExpr("file", "id + shift AS line_no", "record", "opens", "closes")
+    return numbered, bool(stored.metrics["all_headed"])
 
 
 def _join_continued(lines: DataFrame) -> DataFrame:
