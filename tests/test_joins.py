@@ -8,6 +8,7 @@ from wattpanel.operators.columns import MissingColumnError
 from wattpanel.operators.joins import (
     BROADCAST_SETTING,
     DuplicateKeyError,
+    count_keys,
     lookup,
     salted_join,
     unmatched,
@@ -95,6 +96,19 @@ def test_many_facts_get_more_partitions_and_are_shuffled_once(spark, setting):
     assert max(size for _, size in sizes) < 1_700_000
 
 
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_key_counts_size_the_shuffle_and_spread_a_hot_key(spark, setting, hot_key):
+    setting("spark.sql.shuffle.partitions", "2")
+    facts = spark.range(0, 4_000_000, 1, 12)
+    facts = facts.selectExpr(f"IF(id % 5 = 0, {hot_key}, id % 50000) AS id")
+    counts = count_keys(facts, "id")
+    joined = lookup(facts, spark.range(9), ["id"], key_counts=counts, clustered=True)
+    hot = F.count_if(F.expr(f"id <=> {hot_key}"))
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).agg(hot).collect()]
+    assert len(sizes) == 3
+    assert max(sizes) < sum(sizes) == 800_000
+
+
 def test_a_table_that_only_compresses_well_is_not_broadcast(spark, setting, tmp_path):
     setting(BROADCAST_SETTING, str(2**20))
     spark.range(2000).withColumn("note", F.lit("x" * 5000)).write.parquet(f"{tmp_path}/notes")

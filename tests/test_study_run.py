@@ -111,6 +111,30 @@ def test_reports(out):
     assert read_report(out, "county_did_study")["summary"][0]["coef_shale_post"] == 497.7298
 
 
+def test_each_plant_table_is_counted_once_and_otherwise_only_joined(spark, country, files_read):
+    full_study_run(spark, country)
+    tables = [os.path.basename(file) for file in files_read]
+    # Every table is also listed once for its signature, which reads no rows.
+    passes = {name: tables.count(f"{name}.parquet") - 1 for name in COUNTRY}
+    assert passes["plant_capacity"] == passes["plant_generation"] == 2
+    assert passes["plant_locations"] == 3
+
+
+@pytest.mark.parametrize(
+    ("ids", "n_plants", "n_rows"),
+    [([], 0, 0), ([None, "junk", ""], 0, 3), (["1", "1", " 01", "2.0", None], 2, 11)],
+)
+def test_plant_counts_skip_repeated_and_unusable_ids(spark, tmp_path, ids, n_plants, n_rows):
+    data = write_tables(
+        tmp_path / "data",
+        plant_generation=[{"facilid": plant} for plant in ids],
+        plant_locations=[{"plant_code": plant} for plant in ids],
+    )
+    assert enrichment.generation_add_location(spark, data, str(tmp_path)).count() == n_rows
+    report = read_report(tmp_path, "generation_add_location")
+    assert report["n_filing_plants"] == report["n_registered_plants"] == n_plants
+
+
 def test_exports(out):
     panel = read_csv_folder(out / "county_year_panel.csv")
     assert list(panel.fips_5) == ["01001", "01001", "01003", "01003", "01005", "01005"]

@@ -8,6 +8,8 @@ Filings that are published leave that join clustered by plant, in which order th
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -18,7 +20,7 @@ from wattpanel.functions.text import clean_name, clean_text
 from wattpanel.functions.treatment import log_index
 from wattpanel.operators.aggregates import collapse, distinct_count, match_figures, null_fraction
 from wattpanel.operators.columns import map_columns, require_columns
-from wattpanel.operators.joins import lookup
+from wattpanel.operators.joins import count_keys, lookup
 from wattpanel.plans.crosswalks import CountyDirectory
 from wattpanel.plans.design import SCORE_MAX, SCORE_SUM
 from wattpanel.registry import job
@@ -151,22 +153,33 @@ def plant_shale_index(tables: Tables) -> DataFrame:
     return plants.agg(F.max(log_index(SCORE_SUM))).toDF("facilid", "shale_index")
 
 
-def store_located(out: Outputs, name: str, filings: DataFrame, locations: DataFrame) -> DataFrame:
-    """Publish located filings, and report plant counts and the share without a county."""
-    located = attach_location(clean_filings(filings), clean_register(locations), clustered=True)
-    missing = null_fraction("county")
+def registered_plants(locations: DataFrame) -> int:
+    """The number of distinct plants in the register."""
+    spellings = locations.select("plant_code").distinct()
+    return spellings.agg(distinct_count(normalize_id("plant_code"))).first()[0]
+
 
-    def plants(table: DataFrame, id_column: str) -> int:
-        spellings = table.select(id_column).distinct()
-        return spellings.agg(distinct_count(normalize_id(id_column))).first()[0]
+def store_located(
+    out: Outputs,
+    name: str,
+    filings: DataFrame,
+    locations: DataFrame,
+    count_registered: Callable[[DataFrame], int] = registered_plants,
+) -> DataFrame:
+    """Publish located filings, and report plant counts and the share without a county.
 
-    stored, registered, filing = run_together(
+    One count of the filings by plant gives the number of plants, and the join its hot keys.
+    """
+    rows, register = clean_filings(filings), clean_register(locations)
+    by_plant = count_keys(rows, "facilid")
+    located = attach_location(rows, register, key_counts=by_plant, clustered=True)
+    missing = null_fraction("county")
+    stored, registered = run_together(
         out.spark,
         lambda: out.publish(name, located, FLAGS, missing_county_share=missing),
-        lambda: plants(locations, "plant_code"),
-        lambda: plants(filings, "facilid"),
+        lambda: count_registered(locations),
     )
-    out.report(name, n_registered_plants=registered, n_filing_plants=filing)
+    out.report(name, n_registered_plants=registered, n_filing_plants=by_plant.n_keys)
     return stored
 
 

@@ -21,6 +21,7 @@ from wattpanel.plans.enrichment import (
     attach_scores,
     clean_filings,
     clean_register,
+    registered_plants,
     roll_up_scores,
     store_coded_capacity,
     store_coded_generation,
@@ -30,7 +31,7 @@ from wattpanel.plans.enrichment import (
 from wattpanel.plans.panels import build_analysis_rows, build_panel, require_capacities, store_panel
 from wattpanel.plans.study import estimate_on_counties, estimate_on_plants, store_results_table
 from wattpanel.registry import job
-from wattpanel.session import run_together
+from wattpanel.session import run_once, run_together
 from wattpanel.sources.files import dataset_signature
 from wattpanel.sources.outputs import Outputs
 from wattpanel.sources.tables import Tables
@@ -130,13 +131,14 @@ def full_study_run(
     """
     out = Outputs(spark, out_dir, dta)
     run = StudyRun(Tables(spark, data_dir), out)
-    frames = run.frames
+    frames, count_registered = run.frames, run_once(registered_plants)
 
     def crosswalk(name: str, clean: Callable[[DataFrame], DataFrame]) -> None:
         run.stage(name, lambda sheet: out.publish(name, clean(sheet)))
 
     def locate_and_code(kind: str, store: Callable[..., DataFrame]) -> None:
-        run.stage(f"{kind}_add_location", partial(store_located, out, f"{kind}_add_location"))
+        name = f"{kind}_add_location"
+        run.stage(name, partial(store_located, out, name, count_registered=count_registered))
         code = partial(attach_county_codes, directory=directory)
         run.stage(f"{kind}_add_fips", lambda located, *_: store(out, code(located)))
 
