@@ -11,6 +11,7 @@ from wattpanel.operators.joins import (
     count_keys,
     lookup,
     salted_join,
+    store_lookup,
     unmatched,
 )
 
@@ -73,6 +74,17 @@ def test_a_table_of_doubtful_size_is_measured(spark, setting):
     assert "Broadcast" not in strategy(1000)
 
 
+def test_a_stored_table_is_broadcast_up_to_the_same_size_as_any_other(spark, places, setting):
+    facts = table(spark, "id string", ("1",))
+    stored, size = store_lookup(places, ["code"])
+    for limit in (size, size - 1):
+        setting(BROADCAST_SETTING, str(limit))
+        measured = lookup(facts, places, {"id": "code"}, indicator="found")
+        known = lookup(facts, stored, {"id": "code"}, indicator="found", table_bytes=size)
+        assert {"Broadcast" in plan_of(joined) for joined in (measured, known)} == {limit == size}
+        assert known.inputFiles() == stored.inputFiles()
+
+
 def test_a_hot_key_of_identical_rows_is_spread_over_partitions(spark, setting):
     setting(BROADCAST_SETTING, "0")
     setting("spark.sql.adaptive.enabled", "false")

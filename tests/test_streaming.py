@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import assert_same_rows, county_line, rows, sheet, write_tables
-from wattpanel.operators.joins import DuplicateKeyError
+from wattpanel import scratch
+from wattpanel.operators.joins import BROADCAST_SETTING, DuplicateKeyError
 from wattpanel.plans import intake
 from wattpanel.sources.tables import Tables
 from wattpanel.streaming import deliveries, filings
@@ -40,6 +41,28 @@ def test_enriched_generation(replay, data_dir, expected):
     assert_same_rows(stored, expected("generation_add_fips"))
 
 
+@pytest.mark.parametrize(
+    ("plants", "limit"),
+    [(["1", " 01", None], "1000000"), (["1", " 01", None], "0"), ([], "1000000")],
+)
+def test_the_register_is_stored_once(spark, setting, monkeypatch, tmp_path, plants, limit):
+    setting(BROADCAST_SETTING, limit)
+    data = write_tables(
+        tmp_path / "data",
+        state_sheet=sheet(("01", "North", "01")),
+        county_sheet=sheet(county_line("01001", "Ash")),
+        plant_locations=[{"plant_code": p, "state": "North", "county": "Ash"} for p in plants],
+        plant_generation=[{"facilid": plant} for plant in ("1", "1", "2", "junk", None)],
+    )
+    Tables(spark, data).generation.write.parquet(landing := f"{tmp_path}/landing")
+    monkeypatch.setattr(scratch, "shared_root", lambda _: f"{tmp_path}/scratch")
+    stored = filings.stream_enrich_generation(spark, data, landing, f"{tmp_path}/out")
+    first = [("1", "01001")] * 4 if plants else [("1", None)] * 2
+    wanted = [(None, None), (None, None), *first, ("2", None)]
+    assert rows(stored.select("facilid", "fips_state_county_5digit")) == wanted
+    assert sum("plant_code" in pd.read_parquet(copy) for copy in tmp_path.glob("scratch/*")) == 1
+
+
 def test_county_panel(replay, data_dir, expected):
     source = f"{data_dir}/plant_capacity.parquet"
     stored = replay(filings.stream_county_year_panel, source, data_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattpanel.functions.numbers import normalize_id
-from wattpanel.operators.joins import lookup
+from wattpanel.operators.joins import lookup, store_lookup
 from wattpanel.operators.rows import greatest_per_key
 from wattpanel.plans.design import SOURCE_NAMES, capacity_column
 from wattpanel.plans.enrichment import (
@@ -64,8 +64,8 @@ def stream_enrich_generation(
     tables, out, name = Tables(spark, data_dir), Outputs(spark, out_dir), "coded_generation"
     filings = read_landed(spark, landing_dir, GENERATION_SCHEMA, files_per_batch)
     profile = clean_filings(landed_so_far(spark, landing_dir, GENERATION_SCHEMA))
-    register = materialize(coded_register(tables))
-    coded = coded_filings(filings, register, profile=profile).drop(*FLAGS)
+    register, size = store_lookup(coded_register(tables), ["plant_code"])
+    coded = coded_filings(filings, register, table_bytes=size, profile=profile).drop(*FLAGS)
     catch_up(coded.writeStream.format("parquet").option("path", out.path(name)), out, name)
     return spark.read.schema(coded.schema).parquet(out.path(name))
 
