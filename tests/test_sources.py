@@ -4,6 +4,7 @@ import csv
 import io
 import math
 import random
+import re
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -116,6 +117,20 @@ def test_files_without_a_common_header_are_refused(spark, tmp_path, texts):
         scan_csv(spark, write_files(tmp_path, texts))
 
 
+def test_a_wide_file_is_parsed_by_methods_that_the_jit_accepts(spark, tmp_path, setting, capsys):
+    setting("spark.sql.adaptive.enabled", "false")
+    header = ",".join(f"c{number}" for number in range(40))
+    read_csv_as_text(spark, write_files(tmp_path, [header])).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
+def test_missing_tokens_become_null_except_in_ragged_records(spark, tmp_path):
+    scan = scan_csv(spark, write_files(tmp_path, ['a,b\nNA,""\n"n/a", NA\nNA,,nan\n']))
+    assert rows(scan.rows) == [(None, None), (None, " NA")]
+    assert rows(scan.ragged.drop("file")) == [(4, ["NA", "", "nan"])]
+
+
 def test_headings_that_fold_together_are_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("plant name,PlantName\n1,2\n")
     with pytest.raises(ValueError, match="plantname"):

study_from_stage_csv: test for missing tokens in one loop per record

Symptom: Parsing and storing the CSV records took two fifths of the query's task CPU.
Evidence: The test for missing tokens was generated once per column, which made a method of 11,560 bytes for a file of 40 columns, while the JVM compiles none above 8,000.
Fix: The tokens are turned into null in the array of fields as the record is split, so each column only picks its value; ragged records still keep their text.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3906 -> 2985 s, shuffle 3.65 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 6.65 -> 6.43 GB, longest task 47 -> 34 s, peak JVM execution memory of a task 475 -> 475 MB; at 6 GB of input CPU 16982 -> 12575 s, shuffle 23.92 -> 23.93 GB, spill 0.00 -> 0.00 GB, read 42.09 -> 40.46 GB, longest task 175 -> 96 s, peak JVM execution memory of a task 545 -> 545 MB; with hot keys, at 1 GB of input CPU 3449 -> 2650 s, shuffle 3.60 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 6.63 -> 6.42 GB, longest task 44 -> 31 s, peak JVM execution memory of a task 475 -> 475 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattpanel.functions.csv_text import split_fields
@@ -62,14 +62,18 @@ def scan_csv(spark: SparkSession, path: str, strict: bool = False) -> CsvScan:
     names = [name or f"_c{i}" for i, name in enumerate(headers[0][0])]
 
     # Generating the fields keeps Spark from splitting a record again for every use of them.
-    split = records.where("line_no > 1 AND record != ''").select(
-        "file", "line_no", F.explode(F.array(split_fields(F.col("record")))).alias("fields")
-    )
+    def split(fields: Column) -> DataFrame:
+        body = records.where("line_no > 1 AND record != ''")
+        return body.select("file", "line_no", F.explode(F.array(fields)).alias("fields"))
+
+    texts = split_fields(F.col("record"))
+    # Repeated for every column, the test for missing tokens makes too much code for the JIT.
+    values = split(F.transform(texts, missing_to_null))
     fits = F.size("fields") == len(names)
     complaint = F.format_string("Line %d of %s does not fit the header", "line_no", "file")
-    fitting = split.where(F.assert_true(fits, complaint).isNull() if strict else fits)
-    rows = fitting.select(*[missing_to_null(F.get("fields", i)) for i in range(len(names))])
-    return CsvScan(rows.toDF(*names), split.where(~fits))
+    fitting = values.where(F.assert_true(fits, complaint).isNull() if strict else fits)
+    rows = fitting.select(*[F.get("fields", i) for i in range(len(names))])
+    return CsvScan(rows.toDF(*names), split(texts).where(~fits))
 
 
 def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
